@@ -165,12 +165,15 @@ def _value(name: str, value: object) -> tuple[str, str | None, bool]:
     """A value's JSON type, its text, and whether it is null, zero, false or without content."""
     json_type = _JSON_TYPES[type(value)]
     is_container = json_type in ("object", "array")
+    text = None
     if name == "description":
-        text = " ".join(Page(value).stretches()) if json_type == "string" and value else None
+        if json_type == "string" and value:
+            text = " ".join(Page(value).stretches())
     elif name == "options":
-        text = json.dumps(value, ensure_ascii=False, separators=(",", ":")) if is_container else None
-    else:
-        text = None if is_container or value is None else str(value)
+        if is_container and value:
+            text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    elif not is_container and value is not None:
+        text = str(value)
     return json_type, text, not value
 
 

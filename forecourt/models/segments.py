@@ -15,11 +15,11 @@ def segmented_offers(offers: DataFrame, n_segments: int = 8, seed: int = 1) -> D
     """Every priced offer with year, mileage and power, and its `segment`, numbered from 0."""
     points, figures = materialise_counting(
         each_once(offers.where("price > 0"), F.log("price").alias("log_price"), *_AXES[1:]).dropna(),
-        n_points=F.count("*"),
         **{f"mean_{axis}": F.avg(axis) for axis in _AXES},
         **{f"deviation_{axis}": F.stddev_pop(axis) for axis in _AXES},
     )
-    if not figures["n_points"]:
+    # K-means needs at least two different points.
+    if not any(figures[f"deviation_{axis}"] for axis in _AXES):
         return points.withColumn("segment", F.lit(0))
     scaled = [(F.col(axis) - figures[f"mean_{axis}"]) / (figures[f"deviation_{axis}"] or 1.0) for axis in _AXES]
     points = points.withColumn("features", array_to_vector(F.array(*scaled)))

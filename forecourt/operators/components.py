@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_hot
-from forecourt.session import materialise, materialise_counting
+from forecourt.session import materialise, materialise_as_table
 
 
 def linked_groups(holdings: DataFrame, max_holders: int | None = None) -> DataFrame:
@@ -40,11 +40,11 @@ def linked_groups(holdings: DataFrame, max_holders: int | None = None) -> DataFr
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that an edge (`a`, `b`) links to another, with one node of its `component`."""
     merges = []
-    edges, n_edges = _proper_edges(edges)
-    while n_edges:
+    edges = _stored_edges(edges)
+    while not edges.isEmpty():
         merge = materialise(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges, n_edges = _proper_edges(_follow(_follow(edges, "a", merge), "b", merge))
+        edges = _stored_edges(_follow(_follow(edges, "a", merge), "b", merge))
     if not merges:
         return edges.toDF("node", "component")
     resolved = merges.pop()
@@ -53,21 +53,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.toDF("node", "component")
 
 
-def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, counts = materialise_counting(proper, n_edges=F.count("*"))
-    return stored, counts["n_edges"]
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialise_as_table(proper.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `target`: two steps towards the neighbour, or itself, with the lowest hash."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
-    step = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("winner"))
+    """Each node's `target`: its lowest neighbour by hash, or that one's lowest if that is lower.
+
+    Looking two steps ahead collapses a star of any size in a single pass.
+    """
+    a, b = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab")
+    lowest = (
+        edges.selectExpr(f"stack(2, a, {b}, b, {a}) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.min("winner")["node"].alias("target"))
+        .agg(F.min("neighbour").alias("near"))
     )
-    return _follow(step, "target", step)
+    two_steps = join_hot(lowest.withColumn("via", F.col("near.node")), lowest.toDF("via", "far"), ["via"])
+    return two_steps.selectExpr("node", "least(near, far).node AS target")
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

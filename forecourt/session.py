@@ -1,6 +1,7 @@
 """The Spark session, its shared folder, and checkpoints that survive the loss of an executor."""
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -38,6 +39,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but as Parquet, so that the optimizer knows the result's true size.
+
+    A checkpoint keeps the estimate of the plan that made it. Joins multiply estimates, so in a
+    loop they would soon have so many digits that planning never ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/forecourt/scratch-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialise_counting(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialise`, and evaluate the aggregates in `metrics` during the same pass."""
     observation = Observation()

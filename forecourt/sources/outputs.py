@@ -16,7 +16,12 @@ from forecourt.sources import storage
 log = logging.getLogger(__name__)
 
 # Quotes are doubled, a backslash is ordinary, and a carriage return inside a value is kept.
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def current_version(spark: SparkSession, root: str) -> str:
