@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED_BODY}(?:"[^,\r\n]*+)?|[^,\r\n]*+)'
 
+# What stands between the quotes, and any stray text after them.
+_QUOTED_FIELD = rf'(?s)"({_QUOTED_BODY})"?(.*)'
+
 
 def csv_records(text: str) -> Column:
     """The records of a file. Line breaks inside quotes end none, and blank lines hold none."""
     return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"), 0)
 
 
-def csv_fields(record: str | Column) -> Column:
-    """The values in a record, without their quotes."""
-
-    def unquoted(field: Column) -> Column:
-        content = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, unquoted)
+def csv_fields(record: str) -> Column:
+    """The values in the record that a SQL expression gives, without their quotes."""
+    return F.expr(
+        f"""
+        transform(regexp_extract_all(',' || {record}, r',({_FIELD})'), field -> IF(
+            startswith(field, '"'),
+            replace(regexp_extract(field, r'{_QUOTED_FIELD}', 1), '""', '"')
+                || regexp_extract(field, r'{_QUOTED_FIELD}', 2),
+            field
+        ))
+        """
+    )
 
 
 def ends_inside_quotes(record: str) -> Column:

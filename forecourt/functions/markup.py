@@ -9,21 +9,22 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from html.entities import html5
+from itertools import count
 
 _MARKUP = re.compile(
     r"""<(?:
-        ((script|style)(?![^\s/>]) | /?[a-z][^\s/>]*+)          # tag name
-        ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>         # attributes; '>' may be quoted
-        (?(2)((?:[^<]++ | <(?!/\2[\s/>]))*+))                   # code, in which nothing is a tag
+        ((?i:(script|style))(?![^\s/>]) | /?[a-zA-Z][^\s/>]*+)  # tag name
+        ([^>=]*+ (?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+)>    # attributes; '>' may be quoted
+        (?(2)((?:[^<]++ | <(?!/(?i:\2)[\s/>]))*+))              # code, in which nothing is a tag
       | !--.*?(?:-->|\Z)                                        # comment
       | [!?/][^>]*+>                                            # doctype and the like
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+))|)""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 _OVERLONG_CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_SELF_CLOSING = (" /", '"/', "'/")
+_SELF_CLOSING = {"/", " /", '"/', "'/"}
 
 # The elements that HTML defines to have neither content nor an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,23 +40,29 @@ class Page:
     """
 
     def __init__(self, markup: str):
-        parts = _MARKUP.split(markup)
-        self._texts, names, self._attributes, self._code = (parts[n::5] for n in (0, 1, 3, 4))
+        # No tag ends after the last '>'. Searching there would take quadratic time on junk.
+        tail_start = markup.rfind(">") + 1
+        parts = _MARKUP.split(markup[:tail_start])
+        parts[-1] += markup[tail_start:]
+        self._texts, names = parts[0::5], parts[1::5]
+        self._attributes, self._code = parts[3::5], parts[4::5]
         self._starts = starts = defaultdict(list)
         self._ends = ends = [len(names)] * (len(names) + 1)
         open_names, open_elements = [None], [WHOLE_PAGE]
-        for position, (name, attributes) in enumerate(zip(names, self._attributes)):
+        for position, name, attributes in zip(count(), names, self._attributes):
             if name is None:
                 continue
-            name = name.lower()
-            if name[0] != "/":
+            if name == open_names[-1]:
+                open_names.pop()
+                ends[open_elements.pop()] = position
+            elif (name := name.lower())[0] != "/":
                 starts[name].append(position)
-                if name in _VOID or attributes == "/" or attributes.endswith(_SELF_CLOSING):
+                if name in _VOID or (attributes and attributes[-2:] in _SELF_CLOSING):
                     ends[position] = position
                 else:
-                    open_names.append(name)
+                    open_names.append("/" + name)
                     open_elements.append(position)
-            elif (name := name[1:]) == open_names[-1] or name in open_names:
+            elif name in open_names:
                 closed = None
                 while closed != name:
                     closed = open_names.pop()
@@ -93,9 +100,14 @@ class Page:
         """All text of an element, or None without an element."""
         return None if element is None else "".join(self.stretches(element))
 
+    def compact_text(self, element: int) -> str:
+        """All text of an element, each stretch trimmed of white space."""
+        return "".join(map(str.strip, self.stretches(element)))
+
     def code(self, script: int) -> str:
         """The content of a script element, exactly as written."""
-        return self._code[script]
+        # Text follows the code directly only where the page ends inside the script.
+        return self._code[script] + self._texts[script + 1]
 
 
 def _unescape(text: str) -> str:

@@ -5,11 +5,12 @@ rewrite numbers and accept text after the end of a document.
 """
 
 import json
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import count, repeat
+from operator import itemgetter
 
 from forecourt.functions.markup import Page
-from forecourt.schema import DOCUMENT_ROOT, SECTIONS
+from forecourt.schema import DOCUMENT_PATHS, DOCUMENT_ROOT, SECTIONS
 
 # The attribute values by which the site marks the parts of its pages.
 HEADER_ID = "list-header-title"
@@ -31,7 +32,13 @@ DETAIL_PART_TYPES = {
     "pairs": "array<struct<section string, label string, value string, pair_no int>>",
     "shapes": "array<struct<path string, json_type string>>",
 }
-DOCUMENT_VALUE_TYPE = "struct<type string, text string, empty boolean>"
+DOCUMENT_TYPES = {
+    "script_state": "string",
+    "document": "map<string, string>",
+    "zero_or_false": "array<string>",
+    "has_string_id": "boolean",
+    "has_raw_data": "boolean",
+}
 
 
 def read_search_page(markup: str, parts: Sequence[str]) -> dict:
@@ -54,23 +61,18 @@ def read_search_page(markup: str, parts: Sequence[str]) -> dict:
     return found
 
 
-def read_detail_page(markup: str, paths: Mapping[str, tuple], parts: Sequence[str]) -> dict:
-    """The document's values at `paths`, and the requested parts of `DETAIL_PART_TYPES`."""
+def read_detail_page(markup: str, columns: Sequence[str], parts: Sequence[str]) -> dict:
+    """`DOCUMENT_TYPES` for the given record columns, and the requested `DETAIL_PART_TYPES`."""
     page = Page(markup)
     found = {"pairs": _section_pairs(page)} if "pairs" in parts else {}
-    if paths or "shapes" in parts:
+    if columns or "shapes" in parts:
         found["script_state"], document = _document(page)
-        found["document"] = {name: _value(name, _at(document, path)) for name, path in paths.items()}
+        found |= _document_values(document, columns)
         if "shapes" in parts:
             found["shapes"] = _shapes(document)
     return found
 
 
-def path_steps(path: str) -> tuple[str | int, ...]:
-    """The keys and array positions in a path like 'seller.phones[0].callTo'."""
-    return tuple(int(step) if step.isdigit() else step for step in re.findall(r"\w+", path))
-
-
 def _card(page: Page, card: int) -> tuple:
     own = page.attributes(card).get
     href = None
@@ -89,17 +91,13 @@ def _card(page: Page, card: int) -> tuple:
 
 def _section_pairs(page: Page) -> list[tuple]:
     """The last pair of each label, in the order of `SECTIONS` and then of the page."""
-
-    def trimmed(element: int) -> str:
-        return "".join(map(str.strip, page.stretches(element)))
-
     first_of = {page.attributes(one).get("data-cy"): one for one in page.find_all("section")[::-1]}
     pairs = []
     for name in filter(first_of.__contains__, SECTIONS):
-        terms = zip(page.find_all("dt", first_of[name]), page.find_all("dd", first_of[name]))
-        numbered = [(name, trimmed(dt), trimmed(dd), n) for n, (dt, dd) in enumerate(terms, 1)]
-        last_of = {pair[1]: pair for pair in numbered}
-        pairs += [pair for pair in numbered if last_of[pair[1]] is pair]
+        labels = map(page.compact_text, page.find_all("dt", first_of[name]))
+        values = map(page.compact_text, page.find_all("dd", first_of[name]))
+        last_of = {pair[1]: pair for pair in zip(repeat(name), labels, values, count(1))}
+        pairs += sorted(last_of.values(), key=itemgetter(3))
     return pairs
 
 
@@ -113,6 +111,7 @@ class _WrittenNumber(float):
         return self.spelling
 
 
+_SCALARS = {str, int, _WrittenNumber, bool}
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -122,7 +121,8 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_DOCUMENT_STEPS = path_steps(DOCUMENT_ROOT)
+_ROOT_STEPS = DOCUMENT_ROOT.split(".")
+_STEPS = {column: path.replace("[", ".[").split(".") for column, path in DOCUMENT_PATHS.items()}
 
 
 def _document(page: Page) -> tuple[str, object]:
@@ -138,7 +138,7 @@ def _document(page: Page) -> tuple[str, object]:
                 )
             except (ValueError, RecursionError):
                 return "bad_json", None
-            return "valid", _at(data, _DOCUMENT_STEPS)
+            return "valid", _at(data, _ROOT_STEPS)
     return "no_json", None
 
 
@@ -150,31 +150,33 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _at(value: object, path: tuple) -> object:
-    for step in path:
-        if isinstance(value, dict):
-            value = value.get(step)
-        elif isinstance(value, list) and isinstance(step, int) and step < len(value):
-            value = value[step]
-        else:
-            return None
+def _at(value: object, steps: Sequence[str]) -> object:
+    try:
+        for step in steps:
+            value = value[0 if step == "[0]" and type(value) is list else step]
+    except (LookupError, TypeError):
+        return None
     return value
 
 
-def _value(name: str, value: object) -> tuple[str, str | None, bool]:
-    """A value's JSON type, its text, and whether it is null, zero, false or without content."""
-    json_type = _JSON_TYPES[type(value)]
-    is_container = json_type in ("object", "array")
-    text = None
-    if name == "description":
-        if json_type == "string" and value:
-            text = " ".join(Page(value).stretches())
-    elif name == "options":
-        if is_container and value:
-            text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    elif not is_container and value is not None:
-        text = str(value)
-    return json_type, text, not value
+def _document_values(document: object, columns: Sequence[str]) -> dict:
+    values = {column: _at(document, _STEPS[column]) for column in columns}
+    if "model_orig" in values and values["model_orig"] in (None, ""):
+        values["model_orig"] = _at(document, _STEPS["model_orig_details"])
+    zero_or_false = [column for column, value in values.items() if value == 0]
+
+    description, options = values.pop("description", None), values.pop("options", None)
+    texts = [(column, str(value)) for column, value in values.items() if type(value) in _SCALARS]
+    if description and isinstance(description, str):
+        texts.append(("description", " ".join(Page(description).stretches())))
+    if options and isinstance(options, dict | list):
+        texts.append(("options", json.dumps(options, ensure_ascii=False, separators=(",", ":"))))
+    return {
+        "document": texts,
+        "zero_or_false": zero_or_false,
+        "has_string_id": isinstance(_at(document, _STEPS["record_id"]), str),
+        "has_raw_data": bool(_at(document, ["vehicle", "rawData"])),
+    }
 
 
 def _shapes(document: object) -> list[tuple[str, str]]:

@@ -107,7 +107,7 @@ def _records(files: DataFrame) -> DataFrame:
     """One row per record, the header being number 0; an empty file has one row without a number."""
     return (
         files.withColumn("records", csv_records("csv_text"))
-        .withColumns({"header": csv_fields(F.get("records", 0)), "n_records": F.size("records") - 1})
+        .withColumns({"header": csv_fields("get(records, 0)"), "n_records": F.size("records") - 1})
         .withColumn("places", F.expr(f"transform(array{RECORD_COLUMNS}, name -> int(array_position(header, name)) - 1)"))
         .select(
             "file_id",

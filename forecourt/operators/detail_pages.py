@@ -1,34 +1,22 @@
-"""What an ad's own page says: its embedded document and its labelled sections.
+"""What an ad's own page says: its embedded document and its labelled sections."""
 
-Rules that are applied to dozens of columns are written as SQL text, which Spark takes in one call
-where column objects would need thousands.
-"""
-
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.fetches import readable_html
-from forecourt.functions.page_readers import (
-    DETAIL_PART_TYPES,
-    DOCUMENT_VALUE_TYPE,
-    path_steps,
-    read_detail_page,
-)
+from forecourt.functions.page_readers import DETAIL_PART_TYPES, DOCUMENT_TYPES, read_detail_page
 from forecourt.operators.equipment import equipment_entries
 from forecourt.operators.parsing import parse_html
 from forecourt.operators.skew import commonest
-from forecourt.schema import DOCUMENT_PATHS, EQUIPMENT_SECTION, RECORD_COLUMNS, SECTION_LABELS
-
-_PATHS = DOCUMENT_PATHS | {"raw_data": "vehicle.rawData"}
+from forecourt.schema import EQUIPMENT_SECTION, RECORD_COLUMNS, SECTION_LABELS
 
 _STATUS = """
     CASE WHEN script_state IS NULL THEN 'no_page'
          WHEN script_state != 'valid' THEN script_state
-         WHEN document.record_id.type = 'string'
-          AND document.record_id.text NOT IN ('', 'None', 'null', 'nan') THEN 'ok'
+         WHEN has_string_id AND document['record_id'] NOT IN ('', 'None', 'null', 'nan') THEN 'ok'
          ELSE 'no_key' END
 """
 
@@ -39,19 +27,15 @@ _LABEL_COLUMNS = SECTION_LABELS | {
 
 
 def parse_detail_pages(
-    pages: DataFrame, fields: Iterable[str] = (), parts: Sequence[str] = ()
+    pages: DataFrame, columns: Sequence[str] = (), parts: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace `html` by a `document` struct with `fields`, and by the parts `pairs` or `shapes`.
+    """Replace `html` by the parts `pairs` or `shapes`, and a `document` map with `columns`.
 
-    If `record_id` is among the fields, `status` says whether the page is usable and if not, why.
+    If `record_id` is among the columns, `status` says whether the page is usable and if not, why.
     """
-    paths = {field: path_steps(_PATHS[field]) for field in fields}
-    types = {part: DETAIL_PART_TYPES[part] for part in parts}
-    if paths:
-        values = ", ".join(f"{field} {DOCUMENT_VALUE_TYPE}" for field in paths)
-        types |= {"script_state": "string", "document": f"struct<{values}>"}
-    parsed = parse_html(pages, partial(read_detail_page, paths=paths, parts=parts), types)
-    return parsed.withColumn("status", F.expr(_STATUS)) if "record_id" in paths else parsed
+    types = {part: DETAIL_PART_TYPES[part] for part in parts} | (DOCUMENT_TYPES if columns else {})
+    parsed = parse_html(pages, partial(read_detail_page, columns=columns, parts=parts), types)
+    return parsed.withColumn("status", F.expr(_STATUS)) if "record_id" in columns else parsed
 
 
 def with_html(detail_pages: DataFrame, *columns: str) -> DataFrame:
@@ -59,32 +43,23 @@ def with_html(detail_pages: DataFrame, *columns: str) -> DataFrame:
     return detail_pages.select(*columns, readable_html().alias("html"))
 
 
-def document_value(column: str) -> str:
-    """SQL for the document's value for a record column: a struct of `type`, `text` and `empty`."""
-    if column == "model_orig":
-        return "IF(document.model_orig.text != '', document.model_orig, document.model_orig_details)"
-    return f"document.{column}"
-
-
 def page_statuses(detail_pages: DataFrame) -> DataFrame:
     """Per fetch: its `status`, the ad's id, and whether the document lacks its raw data block."""
-    parsed = parse_detail_pages(with_html(detail_pages, "fetch_id", "url"), ["record_id", "raw_data"])
-    return parsed.selectExpr(
+    return parse_detail_pages(with_html(detail_pages, "fetch_id", "url"), ["record_id"]).selectExpr(
         "fetch_id",
         "url",
         "status",
-        "IF(status = 'ok', document.record_id.text, NULL) AS record_id",
-        "IF(script_state = 'valid', document.raw_data.empty, NULL) AS raw_data_missing",
+        "IF(status = 'ok', document['record_id'], NULL) AS record_id",
+        "IF(script_state = 'valid', NOT has_raw_data, NULL) AS raw_data_missing",
     )
 
 
 def document_texts(detail_pages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per fetch with valid JSON, the document's values for `columns` as text, none passed over."""
-    fields = dict.fromkeys([*columns, "model_orig_details"] if "model_orig" in columns else columns)
     return (
-        parse_detail_pages(with_html(detail_pages, "fetch_id"), fields)
+        parse_detail_pages(with_html(detail_pages, "fetch_id"), columns)
         .where("script_state = 'valid'")
-        .selectExpr("fetch_id", *[f"{document_value(column)}.text AS {column}" for column in columns])
+        .selectExpr("fetch_id", *[f"document['{column}'] AS {column}" for column in columns])
     )
 
 
@@ -108,8 +83,8 @@ def ad_features(detail_pages: DataFrame) -> DataFrame:
     latest = (
         parse_detail_pages(pages, ["record_id", "options"])
         .where("status = 'ok'")
-        .groupBy(F.col("document.record_id.text").alias("record_id"))
-        .agg(F.max_by("document.options.text", F.struct("fetched_at", "fetch_id")).alias("options"))
+        .groupBy(F.col("document.record_id").alias("record_id"))
+        .agg(F.max_by("document.options", F.struct("fetched_at", "fetch_id")).alias("options"))
     )
     return (
         equipment_entries(latest)
@@ -136,30 +111,22 @@ def with_section_columns(parsed: DataFrame) -> DataFrame:
     """Add `section_columns`: for each record column, the last of `pairs` that stands for it."""
     entries = ", ".join(f"'{label}', '{column}'" for label, column in _LABEL_COLUMNS.items())
     last_first = f"""
-        filter(
-            transform(reverse(pairs), pair -> struct(
+        reverse(filter(
+            transform(pairs, pair -> struct(
                 map({entries})[pair.label] AS column_name,
                 pair.value AS value, pair.label AS label, pair.section AS section
             )),
             pair -> pair.column_name IS NOT NULL AND pair.section != '{EQUIPMENT_SECTION}'
-        )
+        ))
     """
-    winners = "filter(_pairs, (pair, n) -> array_position(_columns, pair.column_name) = n + 1)"
+    winners = "transform(array_distinct(_names), name -> _pairs[array_position(_names, name) - 1])"
     return (
-        parsed.withColumn("_pairs", F.expr(last_first))
-        .withColumn("_columns", F.col("_pairs.column_name"))
-        .withColumn("section_columns", F.expr(winners))
-        .drop("_pairs", "_columns")
+        parsed.selectExpr("*", f"{last_first} AS _pairs")
+        .selectExpr("*", "_pairs.column_name AS _names")
+        .selectExpr(*parsed.columns, f"{winners} AS section_columns")
     )
 
 
-def equipment_section() -> Column:
-    """The equipment section among `pairs` as a JSON object, or null if it is empty."""
-    pairs = F.filter("pairs", lambda pair: pair["section"] == EQUIPMENT_SECTION)
-    entries = F.transform(pairs, lambda pair: F.struct(pair["label"], pair["value"]))
-    return F.nullif(F.to_json(F.map_from_entries(entries)), F.lit("{}"))
-
-
 def dropped_labels(detail_pages: DataFrame) -> DataFrame:
     """The section labels that stand for no record column, with what was seen under them."""
     known_label = F.col("label").isin(*SECTION_LABELS, *RECORD_COLUMNS)

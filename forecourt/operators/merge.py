@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import is_result_page
-from forecourt.operators.detail_pages import (
-    document_value,
-    equipment_section,
-    parse_detail_pages,
-    with_section_columns,
-)
+from forecourt.operators.detail_pages import parse_detail_pages, with_section_columns
 from forecourt.operators.links import LINK, first_card_per_link, with_last_fetch
 from forecourt.operators.records import with_run_columns
 from forecourt.operators.search_pages import extract_cards
-from forecourt.schema import CARD_COLUMNS, DOCUMENT_PATHS, RECORD_COLUMNS, RUN_COLUMNS
+from forecourt.schema import (
+    CARD_COLUMNS,
+    DOCUMENT_PATHS,
+    EQUIPMENT_SECTION,
+    RECORD_COLUMNS,
+    RUN_COLUMNS,
+)
 from forecourt.settings import DEFAULT_SITE, Site
 
 # Texts by which a source says that it has no value.
@@ -26,8 +27,9 @@ _UNUSABLE_TEXTS = ("", "None", "null")
 
 # Questions to which "no" is an answer. Elsewhere the site uses 0 and false for "not given".
 _YES_OR_NO_COLUMNS = ("vehicle_hadaccident", "vehicle_hasfullservicehistory")
+_IS_PASSED_OVER = f"array_contains(zero_or_false, name) AND name NOT IN {_YES_OR_NO_COLUMNS}"
 
-_MERGED_COLUMNS = [column for column in RECORD_COLUMNS if column not in RUN_COLUMNS]
+_MERGED_COLUMNS = tuple(column for column in RECORD_COLUMNS if column not in RUN_COLUMNS)
 _SOURCES = ("document", "card", "section")
 
 
@@ -52,92 +54,82 @@ def merge_records(
     `pages` needs `html` and `detail_fetched_at`, and may have any of the card's columns. With
     `keep_zeros`, a 0 or false in the document counts as a value in every column.
     """
-    merged = {
-        column: f"coalesce({', '.join(_candidates(column, pages, keep_zeros).values())}) AS {column}"
-        for column in _MERGED_COLUMNS
-    }
-    return with_run_columns(_with_sources(pages), "detail_fetched_at", site).selectExpr(
-        *keep, "status", *[merged.get(column, column) for column in RECORD_COLUMNS]
+    first_usable = "from_section"
+    for preferred in ("from_card", "from_document"):
+        first_usable = f"map_zip_with({preferred}, {first_usable}, (name, a, b) -> coalesce(a, b))"
+    merged = _with_usable_values(pages, list(DOCUMENT_PATHS), keep_zeros).selectExpr(
+        *keep, "status", "detail_fetched_at", f"{first_usable} AS merged"
+    )
+    values = {column: f"merged['{column}'] AS {column}" for column in _MERGED_COLUMNS}
+    return with_run_columns(merged, "detail_fetched_at", site).selectExpr(
+        *keep, "status", *[values.get(column, column) for column in RECORD_COLUMNS]
     )
 
 
 def provenance(pages: DataFrame) -> DataFrame:
     """Per merged column, how many usable pages had it filled by each source."""
-    origins = []
-    for column in _MERGED_COLUMNS:
-        cases = " ".join(
-            f"WHEN {value} IS NOT NULL THEN '{source}'"
-            for source, value in _candidates(column, pages).items()
-        )
-        origins.append(f"'{column}', CASE {cases} ELSE 'none' END, {_is_passed_over(column)}")
-    seen = (
-        _with_sources(pages)
-        .where("status = 'ok'")
-        .selectExpr(f"stack({len(origins)}, {', '.join(origins)}) AS (column_name, origin, passed_over)")
-    )
+    cases = " ".join(f"WHEN from_{source}[name] IS NOT NULL THEN '{source}'" for source in _SOURCES)
+    origins = f"""
+        inline_outer(transform(array{_MERGED_COLUMNS}, name -> struct(
+            name AS column_name,
+            CASE {cases} ELSE 'none' END AS origin,
+            {_IS_PASSED_OVER} AS is_passed_over
+        )))
+    """
+    seen = _with_usable_values(pages, list(DOCUMENT_PATHS)).where("status = 'ok'")
     # These rows count nowhere; they give each column its row even without any record.
-    all_columns = pages.sparkSession.range(0, 1, 1, 1).selectExpr(
-        f"explode(array{tuple(_MERGED_COLUMNS)}) AS column_name"
-    )
+    all_columns = pages.sparkSession.sql(f"SELECT explode(array{_MERGED_COLUMNS}) AS column_name")
     return (
-        seen.unionByName(all_columns, allowMissingColumns=True)
+        seen.selectExpr(origins)
+        .unionByName(all_columns, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            *[F.count_if(F.col("origin") == source).alias(f"from_{source}") for source in _SOURCES],
-            F.count_if(F.col("origin") == "none").alias("n_unfilled"),
-            F.count_if("passed_over").alias("n_zero_or_false"),
+            *[F.expr(f"count_if(origin = '{source}') AS from_{source}") for source in _SOURCES],
+            F.expr("count_if(origin = 'none') AS n_unfilled"),
+            F.expr("count_if(is_passed_over) AS n_zero_or_false"),
         )
     )
 
 
 def conflicts(pages: DataFrame) -> DataFrame:
     """The columns for which a card and its usable page's document give different values."""
-    on_card = {"record_id": "guid"} | {name: name for name in CARD_COLUMNS if name in DOCUMENT_PATHS}
-    compared = ", ".join(
-        f"'{column}', {_usable_in_document(column)}, {_usable(card_column)}"
-        for column, card_column in on_card.items()
-    )
+    columns = ["record_id", *[column for column in CARD_COLUMNS if column in DOCUMENT_PATHS]]
+    cards = pages.withColumnRenamed("guid", "record_id")
     return (
-        parse_detail_pages(pages, [*on_card, "model_orig_details"])
+        _with_usable_values(cards, columns, sections=False)
         .where("status = 'ok'")
+        .selectExpr(*LINK, "from_card", "explode_outer(from_document) AS (column_name, value)")
         .selectExpr(
-            *LINK, f"stack({len(on_card)}, {compared}) AS (column_name, document_value, card_value)"
+            *LINK, "column_name", "value AS document_value", "from_card[column_name] AS card_value"
         )
         .where("lower(document_value) != lower(card_value)")
     )
 
 
-def _with_sources(pages: DataFrame) -> DataFrame:
-    parsed = with_section_columns(parse_detail_pages(pages, DOCUMENT_PATHS, ["pairs"]))
-    entries = F.transform("section_columns", lambda pair: F.struct(pair["column_name"], pair["value"]))
-    return parsed.withColumns(
-        {"sections": F.map_from_entries(entries), "equipment_section": equipment_section()}
-    )
-
-
-def _candidates(column: str, pages: DataFrame, keep_zeros: bool = False) -> dict[str, str]:
-    """SQL for the usable value of each source that can fill `column`, in order of precedence."""
-    candidates = {}
-    if column in DOCUMENT_PATHS:
-        candidates["document"] = _usable_in_document(column, keep_zeros)
-    if column in CARD_COLUMNS and column in pages.columns:
-        candidates["card"] = _usable(column)
-    in_sections = "equipment_section" if column == "options" else _usable(f"sections['{column}']")
-    return candidates | {"section": in_sections}
-
-
-def _usable(text: str) -> str:
-    return f"IF({text} IN {_UNUSABLE_TEXTS}, NULL, {text})"
-
-
-def _usable_in_document(column: str, keep_zeros: bool = False) -> str:
-    text = _usable(f"{document_value(column)}.text")
-    return text if keep_zeros else f"IF({_is_passed_over(column)}, NULL, {text})"
+def _with_usable_values(
+    pages: DataFrame, columns: Sequence[str], keep_zeros: bool = False, sections: bool = True
+) -> DataFrame:
+    """Read the pages, and add for each source a map `from_<source>` of its usable values."""
 
+    def usable(values: str) -> str:
+        return f"map_filter({values}, (name, text) -> text NOT IN {_UNUSABLE_TEXTS})"
 
-def _is_passed_over(column: str) -> str:
-    """SQL for whether the document's value is a JSON 0 or false that counts as not given."""
-    if column not in DOCUMENT_PATHS or column in _YES_OR_NO_COLUMNS:
-        return "false"
-    value = document_value(column)
-    return f"({value}.empty AND {value}.type IN ('number', 'boolean'))"
+    parsed = parse_detail_pages(pages, columns, ["pairs"] if sections else [])
+    given = f"map_filter(document, (name, text) -> NOT ({_IS_PASSED_OVER}))"
+    on_card = ", ".join(f"'{name}', {name}" for name in pages.columns if name in RECORD_COLUMNS)
+    sources = {
+        "from_document": usable("document" if keep_zeros else given),
+        "from_card": usable(f"CAST(map({on_card}) AS map<string, string>)"),
+    }
+    if sections:
+        parsed = with_section_columns(parsed).withColumn(
+            "equipment", F.expr(f"filter(pairs, pair -> pair.section = '{EQUIPMENT_SECTION}')")
+        )
+        options = "to_json(map_from_arrays(equipment.label, equipment.value))"
+        sources["from_section"] = usable(
+            f"""map_from_arrays(
+                section_columns.column_name || array('options'),
+                section_columns.value || array(IF(size(equipment) > 0, {options}, NULL))
+            )"""
+        )
+    return parsed.selectExpr("*", *[f"{values} AS {name}" for name, values in sources.items()])

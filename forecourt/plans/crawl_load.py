@@ -13,8 +13,8 @@ from forecourt.operators.search_tree import overflow_report, planned_searches
 from forecourt.operators.skew import first_rows, spread
 from forecourt.operators.taxonomy import MODEL, wanted_models
 from forecourt.operators.walks import walked_cards
-from forecourt.schema import CARD_COLUMNS
-from forecourt.session import materialise, materialise_counting
+from forecourt.schema import CARD_COLUMNS, RECORD_COLUMNS
+from forecourt.session import materialise, materialise_counting, side_by_side
 from forecourt.settings import DEFAULT_SHEET, DEFAULT_SITE, Sheet, Site
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder
@@ -77,8 +77,9 @@ def run_daily_load(
     if n_commits < 1:
         raise ValueError("a load needs at least one commit")
     warehouse = Warehouse(spark, paths.target)
+    known = warehouse.known_ids()
     # A restart skips the cards that the first attempt skipped, and no others.
-    skipped_ids = warehouse.known_ids_before("daily")
+    skipped_ids = known.join(warehouse.unfinished("daily"), "record_id", "left_anti")
 
     search_pages = spread(read_path(spark, paths.search_pages, "search_pages"), "fetch_id")
     models = wanted_models(read_path(spark, paths.taxonomy, "taxonomy"), sheet)
@@ -86,7 +87,7 @@ def run_daily_load(
     outputs.replace_csv(overflow_report(leaves), paths.overflow)
 
     cards = walked_cards(search_pages, leaves.selectExpr("run_id", "url AS search_url", *MODEL), site)
-    records, counts = _new_records(flag_known(cards, skipped_ids, "guid"), warehouse, paths, site)
+    records, counts = _new_records(flag_known(cards, skipped_ids, "guid"), known, paths, site)
 
     parts = _by_whole_makes(records, n_commits)
     folders = [
@@ -104,8 +105,10 @@ def run_feed_load(spark: SparkSession, paths: LoadPaths, site: Site = DEFAULT_SI
     warehouse = Warehouse(spark, paths.target)
     search_pages = spread(read_path(spark, paths.search_pages, "search_pages"), "fetch_id")
     cards = walked_cards(search_pages.where(is_feed(site)), site=site)
-    records, counts = _new_records(cards.withColumn("is_known", F.lit(False)), warehouse, paths, site)
-    return _finish(records, warehouse.read_commits([warehouse.append(records, "feed")]), counts, paths)
+    cards = cards.withColumn("is_known", F.lit(False))
+    records, counts = _new_records(cards, warehouse.known_ids(), paths, site)
+    folder = warehouse.append(records, "feed")
+    return _finish(records, warehouse.read_commits([folder]), counts, paths)
 
 
 def daily_listing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,9 +162,9 @@ def _paths_with_copy(spark: SparkSession, data_dir: str, out_dir: str) -> LoadPa
 
 
 def _new_records(
-    cards: DataFrame, warehouse: Warehouse, paths: LoadPaths, site: Site
+    cards: DataFrame, known: DataFrame, paths: LoadPaths, site: Site
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The records behind the cards not marked `is_known`, once per id that the warehouse lacks.
+    """The records behind the cards not marked `is_known`, once per id that is not `known`.
 
     Also replaces the reports of failed links and rejected cards.
     """
@@ -187,15 +190,16 @@ def _new_records(
     card = ["run_id", "fetch_id", "position", "guid", "ad_url"]
     without_link = cards.where(has_no_link).selectExpr(*card, "'no_link' AS reason")
     without_record = merged.where(is_rejected).selectExpr(*card, "status AS reason")
-    outputs.replace_csv(without_link.unionByName(without_record), paths.rejected_cards)
-    outputs.replace_csv(failure_report(merged), paths.failed_links)
-
     earliest = first_rows(merged.where("status = 'ok'"), ["record_id"], _EARLIEST_CARD)
-    records, record_counts = materialise_counting(
-        flag_known(as_records(earliest, keep=origin), warehouse.known_ids()),
-        n_known_records=F.count_if("is_known"),
+    (records, record_counts), _, _ = side_by_side(
+        lambda: materialise_counting(
+            flag_known(earliest, known), n_known_records=F.count_if("is_known")
+        ),
+        lambda: outputs.replace_csv(without_link.unionByName(without_record), paths.rejected_cards),
+        lambda: outputs.replace_csv(failure_report(merged), paths.failed_links),
     )
-    return records.where("NOT is_known").drop("is_known"), card_counts | page_counts | record_counts
+    new = records.where("NOT is_known").select(*origin, *RECORD_COLUMNS)
+    return new, card_counts | page_counts | record_counts
 
 
 def _by_whole_makes(records: DataFrame, n_parts: int) -> list[DataFrame]:
@@ -210,4 +214,5 @@ def _by_whole_makes(records: DataFrame, n_parts: int) -> list[DataFrame]:
 def _finish(records: DataFrame, appended: DataFrame, counts: dict, paths: LoadPaths) -> LoadResult:
     counts = counts | {"n_written": appended.count()}
     outputs.report_figures(records.sparkSession, paths.counts, counts)
-    return LoadResult(records, appended, counts)
+    origin = [column for column in records.columns if column not in RECORD_COLUMNS]
+    return LoadResult(as_records(records, keep=origin), appended, counts)

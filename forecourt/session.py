@@ -1,8 +1,11 @@
 """The Spark session, its shared folder, and checkpoints that survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -57,3 +60,11 @@ def materialise_counting(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     named = [metric.alias(name) for name, metric in metrics.items()]
     stored = materialise(rows.observe(observation, *named))
     return stored, observation.get
+
+
+def side_by_side(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small ones fill idle cores."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        inherit = inheritable_thread_target(SparkSession.active())
+        running = [pool.submit(inherit(action)) for action in actions]
+    return [action.result() for action in running]

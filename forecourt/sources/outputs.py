@@ -15,10 +15,11 @@ from forecourt.sources import storage
 
 log = logging.getLogger(__name__)
 
-# Quotes are doubled, a backslash is ordinary, and a carriage return inside a value is kept.
+# Quotes are doubled; backslashes, carriage returns and NUL characters are ordinary text.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }

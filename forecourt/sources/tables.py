@@ -37,6 +37,16 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     return spread(read_table(spark, data_dir, table), _ROW_KEYS[table])
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files at or below `path`, one per row, in the shape of the table `staged_files`."""
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_modification_time AS written_at",
+        "_metadata.file_path AS file_name",
+        "value AS csv_text",
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """One table of a data folder, as a stream of the files that arrive in it."""
     path = table_path(data_dir, table)
@@ -49,7 +59,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def extract(

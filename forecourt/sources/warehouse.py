@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.records import as_records, known_ids
+from forecourt.operators.skew import spread
 from forecourt.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from forecourt.sources import storage
 from forecourt.sources.keyed_table import KeyedTable
@@ -24,7 +25,8 @@ class Warehouse:
         """The warehouse at `root`, which starts as an exact copy of `listings` on first use."""
         spark = listings.sparkSession
         if not storage.commits(spark, root):
-            storage.commit_next(spark, root, listings.select(*RECORD_COLUMNS).write.parquet, "copy")
+            records = spread(listings, "ad_url").selectExpr(*RECORD_COLUMNS)
+            storage.commit_next(spark, root, records.write.parquet, "copy")
         return cls(spark, root)
 
     @property
@@ -45,17 +47,15 @@ class Warehouse:
         """The distinct ids that the warehouse holds."""
         return known_ids(self._appended())
 
-    def known_ids_before(self, load: str) -> DataFrame:
-        """The ids that were held before an unfinished run of `load` made its first commit."""
-        unfinished = []
+    def unfinished(self, load: str) -> DataFrame:
+        """The records committed by a run of `load` that has not made its last commit."""
+        folders = []
         for folder in storage.commits(self.spark, self.root):
             if storage.label_of(folder) == load:
-                unfinished.clear()
+                folders.clear()
             elif storage.label_of(folder) == f"{load}-part":
-                unfinished.append(folder)
-        if not unfinished:
-            return self.known_ids()
-        return self.known_ids().join(self.read_commits(unfinished), "record_id", "left_anti")
+                folders.append(folder)
+        return self.read_commits(folders)
 
     def append(self, rows: DataFrame, load: str, more_to_come: bool = False) -> str:
         """Add `rows` as records, all or none, and return the new folder.
