@@ -7,8 +7,12 @@ The notation is JSON except that strings stand in either kind of quotes and may
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole string, the text between two strings, or the opening quote of one that was cut off.
-_TOKEN = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|."""
+_PUNCTUATION = "{}[]:, "
+
+# Most texts are one plain run: punctuation and strings that need nothing but other quotes.
+_PLAIN_RUN = r"""[{}\[\]:, ](?:[{}\[\]:, ]++|'[^'"\\]*+')*+"""
+_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+["]"""
+_TOKEN = rf"(?s){_PLAIN_RUN}|{_STRING}|\w++|."
 
 _CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
@@ -22,10 +26,13 @@ def notation_as_json(text: str) -> Column:
     """The column `text` respelled as JSON. JSON passes unchanged; see `is_json_object` for checks."""
 
     def respell(token: Column) -> Column:
-        body = _replace_each(token.substr(F.lit(2), F.length(token) - 2), _ESCAPES)
-        is_string = (token.startswith("'") | token.startswith('"')) & (F.length(token) > 1)
-        string = F.concat(F.lit('"'), body, F.lit('"'))
-        return F.when(is_string, string).otherwise(_replace_each(token, _CONSTANTS))
+        first, body = F.substring(token, 1, 1), token.substr(F.lit(2), F.length(token) - 2)
+        string = F.concat(F.lit('"'), _replace_each(body, _ESCAPES), F.lit('"'))
+        return (
+            F.when(F.lit(_PUNCTUATION).contains(first), _replace_each(token, {"'": '"'}))
+            .when(first.isin("'", '"') & (F.length(token) > 1), string)
+            .otherwise(_replace_each(token, _CONSTANTS))
+        )
 
     def decode_wide_escape(piece: Column) -> Column:
         character = F.decode(F.unhex(F.substring(piece, 3, 8)), "UTF-32")
@@ -33,8 +40,9 @@ def notation_as_json(text: str) -> Column:
         return F.when(piece.rlike(rf"\A{_WIDE_ESCAPE}"), decoded).otherwise(piece)
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    pieces = F.split(F.array_join(F.transform(tokens, respell), ""), f"(?={_WIDE_ESCAPE})")
-    return F.array_join(F.transform(pieces, decode_wide_escape), "")
+    respelled = F.array_join(F.transform(tokens, respell), "")
+    pieces = F.transform(F.split(respelled, f"(?={_WIDE_ESCAPE})"), decode_wide_escape)
+    return F.when(F.col(text).contains(r"\U"), F.array_join(pieces, "")).otherwise(respelled)
 
 
 def is_json_object(text: str) -> Column:

@@ -5,6 +5,7 @@ and listing date. The levels are a table rather than coefficients, so the number
 limited by what one machine can solve or hold.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -21,51 +22,67 @@ from forecourt.sources import outputs, storage
 # A make's or model's level is drawn towards its parent's as if by this many further offers.
 _PRIOR_OFFERS = 0.5
 
+# However absurd an offer's features, its estimate stays within what a price column can hold.
+_MAX_LOG_PRICE = 43.0
 
-def _feature_terms() -> dict[str, str]:
-    """SQL for each term of the regression. A null counts as 0, next to a flag that marks it."""
-    year = "least(greatest(first_reg_year, 1885), 2100)"
+_LEVELS_SCHEMA = "make string, model string, level double"
+
+
+def _regression_terms() -> dict[str, str]:
+    """SQL for each term. A null counts as 0, next to a flag that marks it."""
     terms = {
         "listed": "(unix_seconds(listed_at) - 1.7e9) / 3e7",
         "damaged": "damaged",
         "mileage": "least(greatest(mileage, 0), 1e6) / 1e5",
         "power": "ln(greatest(kw, 1))",
-        **{f"no_{column}": f"{column} IS NULL" for column in ("first_reg_year", "mileage", "kw")},
-        # Value does not simply fall with age, so the slope may change with every decade.
-        **{f"after_{knot}": f"greatest({year} - {knot}, 0) / 10" for knot in range(1930, 2021, 10)},
-        **{f"body_{n}": f"lower(body_type) = '{body}'" for n, body in enumerate(DEFAULT_SITE.body_types)},
-        **{f"gear_{n}": f"upper(gear) = '{gear}'" for n, gear in enumerate(DEFAULT_SITE.gears)},
     }
+    for column in ("first_reg_year", "mileage", "kw"):
+        terms[f"no_{column}"] = f"{column} IS NULL"
+    # Value does not simply fall with age, so the slope may change with every decade.
+    for decade in range(1930, 2021, 10):
+        terms[f"after_{decade}"] = f"greatest(double(first_reg_year) - {decade}, 0) / 10"
+    for n, body_type in enumerate(DEFAULT_SITE.body_types):
+        terms[f"body_{n}"] = f"lower(body_type) = '{body_type.lower()}'"
+    for gear in DEFAULT_SITE.gears:
+        terms[f"gear_{gear}"] = f"upper(gear) = '{gear}'"
     return {name: f"coalesce(double({term}), 0D)" for name, term in terms.items()}
 
 
-_TERMS = _feature_terms()
-_LEVELS_SCHEMA = "make string, model string, level double"
+_TERMS = _regression_terms()
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A weight per term and an `intercept`, and a level per model and (with a null model) per make."""
+    """`weights` by term, with an `intercept`, and `levels` by model; a null model is its make's."""
 
     weights: dict[str, float | None]
     levels: DataFrame
 
     @classmethod
-    def fit(cls, offers: DataFrame, passes: int = 2) -> "PriceModel":
-        """Fit levels and weights in turn on distinct, priced offers with lower-case names."""
-        examples, totals = materialise_counting(
-            offers.selectExpr(*MODEL, "ln(price) AS log_price", f"array({', '.join(_TERMS.values())}) AS terms"),
-            mean=F.avg("log_price"),
+    def fit(cls, offers: DataFrame) -> "PriceModel":
+        """Learn from distinct offers with a positive price. Without any, estimates are null.
+
+        The weights are fitted to how offers differ from their own model's means, which takes the
+        levels out of the regression exactly. A level is then what the weights leave unexplained.
+        """
+        values = ["ln(price)", *_TERMS.values()]
+        examples = _with_model_keys(offers).selectExpr(*MODEL, f"array({', '.join(values)}) AS own")
+        averages = ", ".join(f"avg(own[{n}])" for n in range(len(values)))
+        models, counts = materialise_counting(
+            examples.groupBy(*MODEL).agg(
+                F.expr(f"array({averages}) AS means"), F.count("*").alias("n_offers")
+            ),
+            n_models=F.count("*"),
         )
-        weights = {"intercept": totals["mean"]} | dict.fromkeys(_TERMS, 0.0)
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        for _ in range(passes if totals["mean"] is not None else 0):
-            levelled = _with_level(examples, _levels(examples, weights))
-            fitted = regression.fit(
-                levelled.select(array_to_vector(F.col("terms")).alias("features"), F.expr("log_price - level AS label"))
-            )
-            weights = {"intercept": fitted.intercept} | dict(zip(_TERMS, fitted.coefficients.toArray().tolist()))
-        return cls(weights, _levels(examples, weights))
+        weights = dict.fromkeys(_TERMS, 0.0)
+        if counts["n_models"]:
+            weights = _fit_weights(join_hot(examples, models, MODEL))
+
+        explained = _weighted_sum(weights, (f"means[{n}]" for n in range(1, len(values))))
+        rests = models.selectExpr(*MODEL, "n_offers", f"means[0] - ({explained}) AS rest")
+        intercept = rests.selectExpr("sum(rest * n_offers) / sum(n_offers)").first()[0]
+        levels = _levels(rests.withColumn("rest", F.col("rest") - intercept))
+        return cls(weights | {"intercept": intercept}, levels)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "PriceModel":
@@ -84,10 +101,19 @@ class PriceModel:
 
         storage.commit_next(spark, root, write)
 
-    def estimate(self, offers: DataFrame) -> DataFrame:
-        """Add an `estimate`. An unseen model takes its make's level, an unseen make the market's."""
-        log_price = _weighted_sum(self.weights, list(_TERMS.values())) + F.col("level")
-        return _with_level(offers, self.levels).select(*offers.columns, F.exp(log_price).alias("estimate"))
+    def estimate(self, offers: DataFrame, *keep: str) -> DataFrame:
+        """The columns in `keep` and an `estimate`. An unseen model takes its make's level."""
+        makes = self.levels.where("model IS NULL").selectExpr("make", "level AS make_level")
+        by_model = join_hot(_with_model_keys(offers), self.levels, MODEL, "left")
+        own_part = F.expr(
+            f"coalesce(level, make_level, 0D) + {_weighted_sum(self.weights, _TERMS.values())}"
+        )
+        bounded = f"least(greatest(log_price, 0D), {_MAX_LOG_PRICE}D)"
+        return (
+            join_hot(by_model, makes, ["make"], "left")
+            .withColumn("log_price", own_part + self.weights["intercept"])
+            .selectExpr(*keep, f"nvl2(log_price, exp({bounded}), NULL) AS estimate")
+        )
 
 
 def log_errors(training: DataFrame) -> dict[str, Column]:
@@ -97,28 +123,30 @@ def log_errors(training: DataFrame) -> dict[str, Column]:
     return {name: F.avg(F.abs(F.log(guess) - F.log("price"))) for name, guess in guesses.items()}
 
 
-def _weighted_sum(weights: dict[str, float | None], terms: list[str]) -> Column:
-    products = [f"{weights[name]:.17e}D * {term}" for name, term in zip(_TERMS, terms)]
-    return F.expr(" + ".join(products)) + F.lit(weights["intercept"])
+def _with_model_keys(offers: DataFrame) -> DataFrame:
+    """Names in lower case. A missing name becomes the empty one, which has a level of its own."""
+    return offers.withColumns({name: F.expr(f"coalesce(lower({name}), '')") for name in MODEL})
 
 
-def _levels(examples: DataFrame, weights: dict[str, float | None]) -> DataFrame:
-    """The mean of what the weights leave unexplained, per make and per model."""
-    explained = _weighted_sum(weights, [f"terms[{n}]" for n in range(len(_TERMS))])
-    models = (
-        examples.where("make IS NOT NULL")
-        .groupBy(*MODEL)
-        .agg(F.sum(F.col("log_price") - explained).alias("rest"), F.count("*").alias("n"))
-    )
-    makes = models.groupBy("make").agg(F.expr(f"sum(rest) / (sum(n) + {_PRIOR_OFFERS}) AS level"))
-    return (
-        join_hot(models.where("model IS NOT NULL"), makes, ["make"])
-        .selectExpr(*MODEL, f"(rest + {_PRIOR_OFFERS} * level) / (n + {_PRIOR_OFFERS}) AS level")
-        .unionByName(makes, allowMissingColumns=True)
+def _fit_weights(examples: DataFrame) -> dict[str, float]:
+    label, *features = (f"own[{n}] - means[{n}]" for n in range(len(_TERMS) + 1))
+    deviations = examples.select(
+        F.expr(label).alias("label"),
+        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
     )
+    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
+    return dict(zip(_TERMS, regression.fit(deviations).coefficients.toArray().tolist()))
+
 
+def _weighted_sum(weights: dict[str, float | None], terms: Iterable[str]) -> str:
+    return " + ".join(f"{weights[name]:.17e}D * {term}" for name, term in zip(_TERMS, terms))
 
-def _with_level(offers: DataFrame, levels: DataFrame) -> DataFrame:
-    makes = levels.where("model IS NULL").selectExpr("make", "level AS make_level")
-    joined = join_hot(join_hot(offers, levels, MODEL, "left"), makes, ["make"], "left")
-    return joined.withColumn("level", F.expr("coalesce(level, make_level, 0D)"))
+
+def _levels(rests: DataFrame) -> DataFrame:
+    """The unexplained `rest` of each model and each make, drawn towards its parent's."""
+    makes = rests.groupBy("make").agg(
+        F.expr(f"sum(rest * n_offers) / (sum(n_offers) + {_PRIOR_OFFERS}) AS level")
+    )
+    level = f"(rest * n_offers + level * {_PRIOR_OFFERS}) / (n_offers + {_PRIOR_OFFERS}) AS level"
+    models = join_hot(rests, makes, ["make"]).selectExpr(*MODEL, level)
+    return models.unionByName(makes, allowMissingColumns=True)

@@ -37,7 +37,8 @@ def searchable_offers(offers: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
 
 def wanted_offers(offers: DataFrame, models: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The searchable offers of wanted models, up to each model's last year."""
-    return searchable_offers(offers, site).join(models, MODEL).where("first_reg_year <= year_to")
+    of_wanted_models = join_hot(searchable_offers(offers, site), models, MODEL)
+    return of_wanted_models.where("first_reg_year <= year_to")
 
 
 def recall_by_model(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import is_key, utc_day, whole_number
 from forecourt.operators.ordering import Ordering
+from forecourt.operators.skew import join_hot
 
 
 def first_arrivals(staged: DataFrame, *scope: str) -> DataFrame:
@@ -63,15 +64,15 @@ def price_versions(staged: DataFrame) -> DataFrame:
 
 def within_plan(staged: DataFrame, models: DataFrame) -> DataFrame:
     """The rows of wanted models whose registration year is not past the model's limit."""
+    rows = staged.select(
+        "row_id",
+        "record_id",
+        F.lower("make_orig").alias("make"),
+        F.lower("model_orig").alias("model"),
+        F.regexp_extract("production_year", r"\A[0-9]{4}", 0).try_cast("int").alias("year"),
+    )
     return (
-        staged.select(
-            "row_id",
-            "record_id",
-            F.lower("make_orig").alias("make"),
-            F.lower("model_orig").alias("model"),
-            F.regexp_extract("production_year", r"\A[0-9]{4}", 0).try_cast("int").alias("year"),
-        )
-        .join(models, ["make", "model"])
+        join_hot(rows, models, ["make", "model"])
         .where("year <= year_to")
         .select("row_id", "record_id", "make", "model", "year", "year_to")
         .distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import utc_midnight
 from forecourt.models import anomalies, body_style, fair_price, segments, supply
 from forecourt.operators.listings import latest_specifications
-from forecourt.operators.offers import with_folded_names
 from forecourt.session import materialise, materialise_counting
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder
@@ -19,14 +18,14 @@ def price_estimate(
     """Learn prices from earlier offers and estimate each later one. Writes `model` and `errors`."""
     out_dir = output_folder(spark, out_dir, "price_estimate")
     offers = read_table(spark, data_dir, "offers").drop("record_id", "seller_id", "country")
-    offers = materialise(with_folded_names(offers).distinct())
+    offers = materialise(offers.distinct())
     is_earlier = F.col("listed_at") < utc_midnight(train_before)
     training = offers.where(is_earlier & (F.col("price") > 0))
 
     fair_price.PriceModel.fit(training).save(f"{out_dir}/model")
     model = fair_price.PriceModel.load(spark, f"{out_dir}/model")
     estimates, errors = materialise_counting(
-        model.estimate(offers.where(~is_earlier)).select("offer_id", "price", "estimate"),
+        model.estimate(offers.where(~is_earlier), "offer_id", "price"),
         **fair_price.log_errors(training),
     )
     outputs.report_figures(spark, f"{out_dir}/errors", errors)
