@@ -25,13 +25,14 @@ _SETTINGS = {"site": Site, "sheet": Sheet, "pace": Pace}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark is configured as usual, through spark-submit or its defaults file."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
+    parser.add_argument("--log-file", help="write the log here instead of to the console")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command, *settings: str) -> argparse.ArgumentParser:

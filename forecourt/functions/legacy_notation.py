@@ -23,7 +23,7 @@ _WIDE_ESCAPE = r"\\U(00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4})"
 
 
 def notation_as_json(text: str) -> Column:
-    """The column `text` respelled as JSON. JSON passes unchanged; see `is_json_object` for checks."""
+    """The column `text` respelled as JSON, but not checked. JSON keeps its meaning."""
 
     def respell(token: Column) -> Column:
         first, body = F.substring(token, 1, 1), token.substr(F.lit(2), F.length(token) - 2)

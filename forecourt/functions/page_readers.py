@@ -55,7 +55,9 @@ def read_search_page(markup: str, parts: Sequence[str]) -> dict:
             for button in page.find_all("button", item)
         ]
     if "guids" in parts:
-        found["guids"] = [page.attributes(card).get("data-guid") for card in page.find_all("article")]
+        found["guids"] = [
+            page.attributes(card).get("data-guid") for card in page.find_all("article")
+        ]
     if "cards" in parts:
         found["cards"] = [_card(page, card) for card in page.find_all("article")]
     return found

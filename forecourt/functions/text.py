@@ -44,10 +44,8 @@ def measurement(text: str | Column) -> Column:
 
 def registration_date(text: str | Column) -> Column:
     """The calendar date in a text like '1985-07-14' or '07/1985' (day 1), else null."""
-    iso = F.when(is_exactly(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), _column(text)).when(
-        is_exactly(text, "[0-9]{2}/(?!0000)[0-9]{4}"), F.regexp_replace(text, "(..)/(....)", "$2-$1-01")
-    )
-    return iso.try_cast("date")
+    iso = F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{4})\z", "$2-$1-01")
+    return F.regexp_extract(iso, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
 
 
 def utc_day(moment: str | Column) -> Column:

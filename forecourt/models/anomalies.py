@@ -44,8 +44,12 @@ def anomaly_scores(ads: DataFrame, min_peers: int = 8, threshold: float = 5.0) -
         .withColumn("is_odd", (F.col("own_score") > threshold).cast("int"))
     )
 
-    sellers = scored.groupBy("seller_id").agg(F.count("*").alias("n_ads"), F.sum("is_odd").alias("n_odd"))
-    signals = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _LEAST_SPREADS)
+    sellers = scored.groupBy("seller_id").agg(
+        F.count("*").alias("n_ads"), F.sum("is_odd").alias("n_odd")
+    )
+    signals = ", ".join(
+        f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _LEAST_SPREADS
+    )
     return (
         join_hot(scored, sellers, ["seller_id"], "left")
         .withColumn("seller_odd_share", F.expr("coalesce((n_odd - is_odd) / n_ads, 0)"))
@@ -77,5 +81,6 @@ def _with_measures(ads: DataFrame) -> DataFrame:
 
 def _quartiles() -> dict[str, Column]:
     return {
-        name: F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75], 1000) for name in _LEAST_SPREADS
+        name: F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75], 1000)
+        for name in _LEAST_SPREADS
     }

@@ -49,7 +49,8 @@ def predict_styles(training: DataFrame, ads: DataFrame, smoothing: float = 1.0)
         .groupBy("token", "style")
         .agg(F.count("*").alias("n_seen"))
     )
-    weights = join_hot(counts, styles, ["style"]).withColumn("weight", F.log1p(F.col("n_seen") / expected))
+    weight = F.log1p(F.col("n_seen") / expected)
+    weights = join_hot(counts, styles, ["style"]).withColumn("weight", weight)
     # Sums are rounded so that the order of their terms cannot decide a tie.
     score = F.round(F.log(F.max("n_ads")) + F.sum("weight"), 9)
     best = (

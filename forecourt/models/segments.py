@@ -13,15 +13,19 @@ _AXES = ("log_price", "first_reg_year", "mileage", "kw")
 
 def segmented_offers(offers: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Every priced offer with year, mileage and power, and its `segment`, numbered from 0."""
+    log_price = F.log("price").alias("log_price")
     points, figures = materialise_counting(
-        each_once(offers.where("price > 0"), F.log("price").alias("log_price"), *_AXES[1:]).dropna(),
+        each_once(offers.where("price > 0"), log_price, *_AXES[1:]).dropna(),
         **{f"mean_{axis}": F.avg(axis) for axis in _AXES},
         **{f"deviation_{axis}": F.stddev_pop(axis) for axis in _AXES},
     )
     # K-means needs at least two different points.
     if not any(figures[f"deviation_{axis}"] for axis in _AXES):
         return points.withColumn("segment", F.lit(0))
-    scaled = [(F.col(axis) - figures[f"mean_{axis}"]) / (figures[f"deviation_{axis}"] or 1.0) for axis in _AXES]
+    scaled = [
+        (F.col(axis) - figures[f"mean_{axis}"]) / (figures[f"deviation_{axis}"] or 1.0)
+        for axis in _AXES
+    ]
     points = points.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=n_segments, seed=seed, maxIter=40, tol=0.02, predictionCol="segment")
     return k_means.fit(points).transform(points).drop("features")

@@ -40,6 +40,7 @@ def forecast_new_offers(
 def absolute_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The summed absolute error of the forecasts, and that of repeating the previous period."""
     errors = forecasts.selectExpr(
-        "sum(abs(forecast - n_actual)) AS error", "double(sum(abs(n_previous - n_actual))) AS baseline_error"
+        "sum(abs(forecast - n_actual)) AS error",
+        "double(sum(abs(n_previous - n_actual))) AS baseline_error",
     )
     return errors.first().asDict()

@@ -69,7 +69,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("neighbour").alias("near"))
     )
-    two_steps = join_hot(lowest.withColumn("via", F.col("near.node")), lowest.toDF("via", "far"), ["via"])
+    two_steps = join_hot(
+        lowest.withColumn("via", F.col("near.node")), lowest.toDF("via", "far"), ["via"]
+    )
     return two_steps.selectExpr("node", "least(near, far).node AS target")
 
 

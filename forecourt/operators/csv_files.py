@@ -80,7 +80,7 @@ def overflow_records(files: DataFrame) -> DataFrame:
         & is_exactly(F.get(fields, OVERFLOW_COLUMNS.index("year")), "[0-9]{4}")
     )
     return (
-        _records(files)
+        _one_row_per_record(_with_records(files))
         .where("record_no > 0")
         .select(
             *PLACE_IN_FILES,
@@ -96,42 +96,47 @@ def searches_to_replay(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
     return (
         records.where("is_valid")
         .groupBy(*OVERFLOW_COLUMNS)
-        .agg(F.count_distinct("file_id").alias("n_files"), F.max("written_at").alias("last_reported"))
+        .agg(
+            F.count_distinct("file_id").alias("n_files"), F.max("written_at").alias("last_reported")
+        )
         .selectExpr("*", "make AS make_slug", "model AS model_slug", "year AS year_to")
         .select(*OVERFLOW_COLUMNS, search_address(site).alias("url"), "n_files", "last_reported")
         .withColumn("year", F.col("year").cast("int"))
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, the header being number 0; an empty file has one row without a number."""
+def _with_records(files: DataFrame) -> DataFrame:
+    return files.withColumn("records", csv_records("csv_text")).drop("csv_text")
+
+
+def _one_row_per_record(files: DataFrame) -> DataFrame:
+    """The header is record number 0, and an empty file has one row without a number."""
     return (
-        files.withColumn("records", csv_records("csv_text"))
-        .withColumns({"header": csv_fields("get(records, 0)"), "n_records": F.size("records") - 1})
-        .withColumn("places", F.expr(f"transform(array{RECORD_COLUMNS}, name -> int(array_position(header, name)) - 1)"))
-        .select(
-            "file_id",
-            "written_at",
-            "file_name",
-            "header",
-            "places",
-            "n_records",
-            F.posexplode_outer("records").alias("record_no", "csv_record"),
-        )
+        files.select("*", F.posexplode_outer("records").alias("record_no", "csv_record"))
+        .drop("records")
         .withColumn("fields", csv_fields("csv_record"))
     )
 
 
 def _by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`_records` with the record's `flaw` and `columns`, which are null where they hold nothing."""
-    values = []
-    for column in columns:
-        field = f"get(fields, places[{RECORD_COLUMNS.index(column)}])"
-        values.append(f"IF({field} IN {('', *NULL_TEXTS)}, NULL, {field}) AS {column}")
-    is_last = F.col("record_no") == F.col("n_records")
+    """One row per record with its `flaw` and `columns`, which are null where they hold nothing."""
+    names = ", ".join(f"'{column}'" for column in columns)
+    places = f"transform(array({names}), name -> int(array_position(header, name)) - 1)"
+    headed = (
+        _with_records(files)
+        .withColumn("header", csv_fields("get(records, 0)"))
+        .selectExpr("*", f"{places} AS places", "size(records) - 1 AS last_record_no")
+    )
+    value = f"IF(get(fields, place) IN {('', *NULL_TEXTS)}, NULL, get(fields, place))"
+    is_last = F.col("record_no") == F.col("last_record_no")
     flaw = (
         F.when(is_last & ends_inside_quotes("csv_record"), "cut_off")
         .when(F.size("fields") != F.size("header"), "field_count")
         .when(F.isnull("record_id"), "no_key")
     )
-    return _records(files).selectExpr("*", *values).withColumn("flaw", flaw)
+    return (
+        _one_row_per_record(headed)
+        .selectExpr("*", f"transform(places, place -> {value}) AS texts")
+        .selectExpr("*", *[f"texts[{n}] AS {column}" for n, column in enumerate(columns)])
+        .withColumn("flaw", flaw)
+    )

@@ -59,7 +59,10 @@ def document_texts(detail_pages: DataFrame, columns: Sequence[str]) -> DataFrame
     return (
         parse_detail_pages(with_html(detail_pages, "fetch_id"), columns)
         .where("script_state = 'valid'")
-        .selectExpr("fetch_id", *[f"document['{column}'] AS {column}" for column in columns])
+        .withColumn(
+            "texts", F.transform(F.lit(list(columns)), lambda name: F.col("document")[name])
+        )
+        .selectExpr("fetch_id", *[f"texts[{n}] AS {column}" for n, column in enumerate(columns)])
     )
 
 

@@ -17,8 +17,12 @@ def sellers(listings: DataFrame) -> DataFrame:
     rows = listings.dropna(subset=["seller_id", "record_id"])
 
     def usual(column: str, name: str) -> DataFrame:
-        spellings = rows.groupBy("seller_id", column).agg(F.count_distinct("record_id").alias("n_ads"))
-        return spellings.groupBy("seller_id").agg(commonest(column, "n_ads").alias(name))
+        return (
+            rows.groupBy("seller_id", column)
+            .agg(F.count_distinct("record_id").alias("n_ads"))
+            .groupBy("seller_id")
+            .agg(commonest(column, "n_ads").alias(name))
+        )
 
     activity = rows.groupBy("seller_id").agg(
         F.bool_or(F.col("seller_isdealer").eqNullSafe("True")).alias("is_dealer"),
@@ -54,7 +58,8 @@ def model_catalog(listings: DataFrame) -> DataFrame:
             F.count("*").alias("n_spellings"),
         )
     )
-    return names.join(rows.groupBy(*ids).agg(n_ads), ids).select(*ids, "usual.*", "n_ads", "n_spellings")
+    totals = rows.groupBy(*ids).agg(n_ads)
+    return names.join(totals, ids).select(*ids, "usual.*", "n_ads", "n_spellings")
 
 
 def businesses(listings: DataFrame) -> DataFrame:
@@ -104,7 +109,9 @@ def cross_seller_matches(ads: DataFrame, max_gap_km: int = 1000) -> DataFrame:
     described = cars.dropna(subset=[*_SPECIFICATION, "seller_id"]).where("mileage > 0")
     compared = odometer.with_neighbours(odometer.sliced(described), "mileage")
     starts_chain = F.expr(f"int(coalesce(mileage - previous.mileage > {max_gap_km}, true))")
-    chained = materialise(odometer.with_totals(compared, starts_chain).select(*cars.columns, "running_total"))
+    chained = materialise(
+        odometer.with_totals(compared, starts_chain).select(*cars.columns, "running_total")
+    )
     chain = [*_SPECIFICATION, "running_total"]
     matches = (
         chained.groupBy(*chain)
@@ -114,7 +121,9 @@ def cross_seller_matches(ads: DataFrame, max_gap_km: int = 1000) -> DataFrame:
             F.expr("count(DISTINCT seller_id) AS n_sellers"),
             F.expr("max(mileage) - min(mileage) AS mileage_range"),
             F.expr("min(price) AS lowest_price"),
-            F.expr("count(postal_area) = count(*) AND min(postal_area) = max(postal_area) AS is_local"),
+            F.expr(
+                "count(postal_area) = count(*) AND min(postal_area) = max(postal_area) AS is_local"
+            ),
         )
         .where("n_sellers > 1")
     )
@@ -141,6 +150,8 @@ def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
         .distinct()
         .join(groups, "member", "left")
         .selectExpr(
-            "member", "coalesce(group_id, member) AS group_id", "coalesce(group_size, 1) AS group_size"
+            "member",
+            "coalesce(group_id, member) AS group_id",
+            "coalesce(group_size, 1) AS group_size",
         )
     )

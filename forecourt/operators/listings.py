@@ -3,13 +3,28 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import folded_name, is_exactly, measurement, month_of, registration_date
+from forecourt.functions.text import (
+    folded_name,
+    is_exactly,
+    measurement,
+    month_of,
+    registration_date,
+)
 from forecourt.operators.skew import first_rows
 from forecourt.schema import RECORD_COLUMNS
 
 # How many digits a postal code has in each country of the marketplace.
 _ZIP_WIDTHS = {5: ("DE", "ES", "FR", "IT"), 4: ("AT", "BE", "LU", "NL")}
 
+_NUMBER_TYPES = {
+    "price": "bigint",
+    "mileage": "bigint",
+    "kw": "int",
+    "seats": "int",
+    "cylinders_volume": "int",
+    "weight": "int",
+}
+
 
 def column_fill(table: DataFrame, **groups: Column) -> DataFrame:
     """Per column of any table, and per value of `groups`, how many rows are not null there."""
@@ -39,19 +54,6 @@ def fill_by_month(listings: DataFrame) -> DataFrame:
     )
 
 
-def typed_columns() -> dict[str, Column]:
-    """The typed reading of each warehouse column that has one; null where the text does not fit."""
-    had_accident = F.expr("CASE vehicle_hadaccident WHEN 'True' THEN true WHEN 'False' THEN false END")
-    small_numbers = ("kw", "seats", "cylinders_volume", "weight")
-    return {
-        "price": measurement("price").alias("price"),
-        "mileage": measurement("mileage").alias("mileage"),
-        **{column: measurement(column).cast("int").alias(column) for column in small_numbers},
-        "production_year": registration_date("production_year").alias("first_registration"),
-        "vehicle_hadaccident": had_accident.alias("had_accident"),
-    }
-
-
 def repaired_zip() -> Column:
     """`location_zip` with the leading zeros that it lost when it was once read as a number."""
     country = F.col("location_country_code")
@@ -62,20 +64,22 @@ def repaired_zip() -> Column:
 
 def typed(listings: DataFrame) -> DataFrame:
     """Every row with numbers, dates and flags as such, and `n_invalid` texts that did not fit."""
-    readings = typed_columns()
+    texts = [*_NUMBER_TYPES, "production_year", "vehicle_hadaccident"]
+    values = [*_NUMBER_TYPES, "first_registration", "had_accident"]
     rows = listings.select(
         "record_id",
         "date_scraped",
-        *readings.values(),
+        *[measurement(column).cast(kind).alias(column) for column, kind in _NUMBER_TYPES.items()],
+        registration_date("production_year").alias("first_registration"),
+        F.expr("map('True', true, 'False', false)[vehicle_hadaccident] AS had_accident"),
         repaired_zip().alias("location_zip"),
-        _count_filled(list(readings)).alias("n_texts"),
+        _count_filled(texts).alias("n_texts"),
     )
-    typed_names = listings.select(*readings.values()).columns
-    return rows.withColumn("n_invalid", F.col("n_texts") - _count_filled(typed_names)).drop("n_texts")
+    return rows.withColumn("n_invalid", F.col("n_texts") - _count_filled(values)).drop("n_texts")
 
 
 def latest_specifications(listings: DataFrame) -> DataFrame:
-    """One typed row per ad, from its latest load: what the car is, what it costs and who sells it."""
+    """One typed row per ad, from its latest load: the car, its price, its place and its seller."""
     load = F.struct(
         "date_scraped",
         F.nullif("seller_id", F.lit("")).alias("seller_id"),

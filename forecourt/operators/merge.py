@@ -54,13 +54,18 @@ def merge_records(
     `pages` needs `html` and `detail_fetched_at`, and may have any of the card's columns. With
     `keep_zeros`, a 0 or false in the document counts as a value in every column.
     """
-    first_usable = "from_section"
-    for preferred in ("from_card", "from_document"):
-        first_usable = f"map_zip_with({preferred}, {first_usable}, (name, a, b) -> coalesce(a, b))"
+    # The outer transform has one element. It makes Spark build the maps once, not once per column.
+    first_usable = f"""
+        transform(array(struct(from_document, from_card, from_section)), ad ->
+            transform(array{_MERGED_COLUMNS}, name ->
+                coalesce(ad.from_document[name], ad.from_card[name], ad.from_section[name])
+            )
+        )[0]
+    """
     merged = _with_usable_values(pages, list(DOCUMENT_PATHS), keep_zeros).selectExpr(
         *keep, "status", "detail_fetched_at", f"{first_usable} AS merged"
     )
-    values = {column: f"merged['{column}'] AS {column}" for column in _MERGED_COLUMNS}
+    values = {column: f"merged[{n}] AS {column}" for n, column in enumerate(_MERGED_COLUMNS)}
     return with_run_columns(merged, "detail_fetched_at", site).selectExpr(
         *keep, "status", *[values.get(column, column) for column in RECORD_COLUMNS]
     )

@@ -10,14 +10,10 @@ from forecourt.operators.taxonomy import MODEL
 from forecourt.settings import DEFAULT_SITE, Site
 
 
-def with_folded_names(offers: DataFrame) -> DataFrame:
-    """`offers` with make and model in lower case."""
-    return offers.withColumns({name: F.lower(name) for name in MODEL})
-
-
 def named_offers(offers: DataFrame) -> DataFrame:
     """The offers that have a make and a model, both in lower case."""
-    return with_folded_names(offers.where("make IS NOT NULL AND model IS NOT NULL"))
+    named = offers.where("make IS NOT NULL AND model IS NOT NULL")
+    return named.withColumns({name: F.lower(name) for name in MODEL})
 
 
 def each_once(offers: DataFrame, *columns: str | Column) -> DataFrame:
@@ -42,10 +38,15 @@ def wanted_offers(offers: DataFrame, models: DataFrame, site: Site = DEFAULT_SIT
 
 
 def recall_by_model(
-    offers: DataFrame, models: DataFrame, known: DataFrame, listed_before: str, site: Site = DEFAULT_SITE
+    offers: DataFrame,
+    models: DataFrame,
+    known: DataFrame,
+    listed_before: str,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Per wanted model, the share of its offers up to a date whose ad is among the `known` ids."""
-    wanted = wanted_offers(offers.where(F.col("listed_at") < utc_midnight(listed_before)), models, site)
+    earlier = offers.where(F.col("listed_at") < utc_midnight(listed_before))
+    wanted = wanted_offers(earlier, models, site)
     counts = (
         flag_known(each_once(wanted, *MODEL, "record_id", "listed_at"), known)
         .groupBy(*MODEL)
@@ -65,7 +66,9 @@ def model_gaps(
     """Models on offer that are not `listed` in the taxonomy, and `wanted` ones without offers."""
     on_offer = _models_on_offer(offers, site)
     counts = [column for column in on_offer.columns if column not in MODEL]
-    in_sheet = listed.join(wanted, MODEL, "left").select(*MODEL, F.isnotnull("year_to").alias("is_wanted"))
+    in_sheet = listed.join(wanted, MODEL, "left").select(
+        *MODEL, F.isnotnull("year_to").alias("is_wanted")
+    )
     gap = """
         CASE WHEN is_wanted IS NULL THEN 'not_in_taxonomy'
              WHEN is_wanted AND n_offers IS NULL THEN 'no_offers' END

@@ -39,7 +39,7 @@ def parse_html(
 
 
 def _encodable(value):
-    """`value` with U+FFFD for each half of a surrogate pair, which JSON allows and UTF-8 does not."""
+    """`value` with U+FFFD for each lone surrogate, which JSON allows and UTF-8 does not."""
     if isinstance(value, str):
         return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     if isinstance(value, dict):

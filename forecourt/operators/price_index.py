@@ -62,7 +62,11 @@ def _month_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         counts[pc.list_parent_indices(batch["months"]), months.indices] = cells.field("n")
         gram = (counts / counts.sum(axis=1, keepdims=True)).T @ counts
         first, second = gram.nonzero()
-        columns = [months.dictionary.take(first), months.dictionary.take(second), gram[first, second]]
+        columns = [
+            months.dictionary.take(first),
+            months.dictionary.take(second),
+            gram[first, second],
+        ]
         yield pa.record_batch(columns, ["month", "other", "weight"])
 
 
@@ -70,7 +74,9 @@ def _month_effects(months: pa.Table, overlaps: pa.Table) -> np.ndarray:
     """Solve the normal equations with the first month at 0; NaN for months cut off from it."""
     size = months.num_rows
     ties = np.zeros((size, size))
-    first, second = (pc.index_in(overlaps[name], months["month"]).to_numpy() for name in ("month", "other"))
+    first, second = (
+        pc.index_in(overlaps[name], months["month"]).to_numpy() for name in ("month", "other")
+    )
     ties[first, second] = overlaps["weight"].to_numpy()
 
     connected = np.arange(size) == 0
@@ -80,5 +86,7 @@ def _month_effects(months: pa.Table, overlaps: pa.Table) -> np.ndarray:
     free = np.flatnonzero(connected)[1:]
     equations = np.diag(months["n_offers"].to_numpy()) - ties
     effects = np.where(connected, 0.0, np.nan)
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], months["excess"].to_numpy()[free])
+    effects[free] = np.linalg.solve(
+        equations[np.ix_(free, free)], months["excess"].to_numpy()[free]
+    )
     return effects

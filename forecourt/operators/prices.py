@@ -1,12 +1,12 @@
-"""Asking prices: exact price guides, bargains, comparables and depreciation."""
+"""Asking prices: exact price guides, bargains and depreciation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import folded_name, registration_date, whole_number
 from forecourt.operators.offers import each_once, is_undamaged, named_offers
 from forecourt.operators.ordering import Ordering
-from forecourt.operators.skew import first_rows, join_hot
+from forecourt.operators.skew import join_hot
 from forecourt.operators.taxonomy import MODEL
 from forecourt.session import materialise
 
@@ -38,7 +38,8 @@ def bargains(observations: DataFrame, min_peers: int = 5, max_share: float = 0.7
     observations = materialise(observations)
     ladder = _price_ladder(observations)
     guide = _summarise(ladder).where(F.col("n_prices") >= min_peers)
-    cheap = join_hot(ladder, guide, _PEERS).where(F.col("price") <= max_share * F.col("median_price"))
+    is_cheap = F.col("price") <= max_share * F.col("median_price")
+    cheap = join_hot(ladder, guide, _PEERS).where(is_cheap)
     return join_hot(observations, cheap, [*_PEERS, "price"]).selectExpr(
         *observations.columns,
         "median_price",
@@ -47,53 +48,6 @@ def bargains(observations: DataFrame, min_peers: int = 5, max_share: float = 0.7
     )
 
 
-def comparables(offers: DataFrame, k: int = 5, block_size: int = 10_000) -> DataFrame:
-    """Each offer's `k` nearest by mileage among those of its make, model and year.
-
-    Offers at one mileage all choose from the same k + 1 candidates, and those lie no more than k
-    distinct mileages away. So the search runs over distinct mileages, and the work per offer is
-    constant however large a group is and however many of its offers tie.
-    """
-    usable = named_offers(offers).where("price > 0 AND mileage IS NOT NULL AND first_reg_year IS NOT NULL")
-    cars = materialise(each_once(usable, *MODEL, F.col("first_reg_year").alias("year"), "mileage", "price"))
-    rung = [*_PEERS, "mileage"]
-    rungs = (
-        first_rows(cars, rung, ["offer_id"], k + 1)
-        .groupBy(*rung)
-        .agg(F.collect_list(F.struct("mileage", "offer_id", "price")).alias("cars"))
-    )
-
-    # A group's rungs are searched in blocks. Those near an edge also visit the adjoining block.
-    blocks = (
-        Ordering(_PEERS, ["mileage"])
-        .numbered(rungs, "rung_no")
-        .withColumn(
-            "block", F.expr(f"explode(sequence((rung_no - {k}) DIV {block_size}, (rung_no + {k}) DIV {block_size}))")
-        )
-    )
-    around = Window.partitionBy(*_PEERS, "block").orderBy("rung_no").rowsBetween(-k, k)
-    by_gap = """sort_array(transform(flatten(nearby), car -> struct(
-        abs(car.mileage - mileage) AS gap, car.offer_id AS offer_id, car.price AS price
-    )))"""
-    candidates = (
-        blocks.withColumn("nearby", F.collect_list("cars").over(around))
-        .where(f"block = rung_no DIV {block_size}")
-        .selectExpr(*rung, f"slice({by_gap}, 1, {k + 1}) AS candidates")
-    )
-
-    return (
-        join_hot(cars, candidates, rung)
-        .selectExpr("offer_id", f"slice(filter(candidates, car -> car.offer_id != offer_id), 1, {k}) AS nearest")
-        .selectExpr(
-            "offer_id",
-            "size(nearest) AS n_comparables",
-            "get(nearest, 0).offer_id AS nearest_offer_id",
-            "array_max(nearest.gap) AS max_mileage_gap",
-            "try_divide(aggregate(nearest, 0D, (total, car) -> total + car.price), size(nearest)) AS mean_price",
-        )
-    )
-
-
 def depreciation(offers: DataFrame, min_offers: int = 10) -> DataFrame:
     """Per model, the least-squares line of log price over mileage in steps of 10,000 km."""
     usable = named_offers(offers.where("price > 0 AND mileage > 0").where(is_undamaged()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import search_address
 from forecourt.operators.search_pages import UNKNOWN_HITS, probe_hits
+from forecourt.operators.skew import join_hot
 from forecourt.operators.taxonomy import FACETS, facet_values
 from forecourt.schema import OVERFLOW_COLUMNS
 from forecourt.session import materialise
@@ -26,13 +27,9 @@ def planned_searches(
     counts = materialise(
         probe_hits(search_pages).groupBy(*_SEARCH).agg(F.max_by("hits", "fetch_id").alias("hits"))
     )
-    roots = (
-        models.selectExpr(
-            "*", "0 AS level", "int(NULL) AS year", "string(NULL) AS body_type", "string(NULL) AS gear"
-        )
-        .withColumn("url", search_address(site))
-        .join(counts, "url")
-    )
+    unsplit = ["int(NULL) AS year", "string(NULL) AS body_type", "string(NULL) AS gear"]
+    whole_models = models.selectExpr("*", "0 AS level", *unsplit)
+    roots = join_hot(counts, whole_models.withColumn("url", search_address(site)), ["url"])
     productive = (F.col("hits") != 0) & (F.col("hits") <= site.skip_above)
     searches = (_first_model(roots, productive) if test_mode else roots).where(productive)
     for facet, values in facet_values(site).items():
@@ -55,7 +52,8 @@ def planned_searches(
 
 def overflow_report(leaves: DataFrame) -> DataFrame:
     """The searches that are still too large after the last split, with names as slugs."""
-    return leaves.where("overflow").select("make_slug", "model_slug", *FACETS).toDF(*OVERFLOW_COLUMNS)
+    searches = leaves.where("overflow").select("make_slug", "model_slug", *FACETS)
+    return searches.toDF(*OVERFLOW_COLUMNS)
 
 
 def _first_model(roots: DataFrame, productive: Column) -> DataFrame:

@@ -57,7 +57,9 @@ def price_versions(staged: DataFrame) -> DataFrame:
             F.expr("min(scraped_at) AS valid_from"),
             F.expr("max(next.scraped_at) FILTER (WHERE next.price != price) AS valid_to"),
             F.expr("count(*) AS n_sightings"),
-            F.expr("sum(price - previous.price) FILTER (WHERE previous.price != price) AS price_change"),
+            F.expr(
+                "sum(price - previous.price) FILTER (WHERE previous.price != price) AS price_change"
+            ),
         )
     )
 
@@ -107,7 +109,10 @@ def merge_sightings(state: DataFrame, staged: DataFrame) -> DataFrame:
         .withColumn("new", F.expr("IF(new.last_seen < old.last_seen, NULL, new)"))
         .selectExpr(
             "record_id",
-            *[f"coalesce(new.{name}, old.{name}) AS {name}" for name in ("last_seen", "price", "mileage")],
+            *[
+                f"coalesce(new.{name}, old.{name}) AS {name}"
+                for name in ("last_seen", "price", "mileage")
+            ],
             "old",
         )
         .withColumn(

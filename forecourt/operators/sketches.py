@@ -1,6 +1,6 @@
 """Small summaries that stand in for large tables: distinct counts, deciles and frequent names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import folded_name, month_of
@@ -16,7 +16,7 @@ _QUANTILE_ACCURACY = 1000
 def distinct_sketches(listings: DataFrame) -> DataFrame:
     """Per make and month, the row count and HyperLogLog sketches of the ads and the sellers."""
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         # Sketches ignore an empty text, so they are given hashes.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS)
 
@@ -66,15 +66,26 @@ def heavy_names(offers: DataFrame, min_share: float = 0.01) -> DataFrame:
     n_tracked = int(20 / min_share)
     names = offers.selectExpr(
         "spark_partition_id() % 1024 AS bucket",
-        "stack(2, 'seller', string(seller_id), 'model', lower(make) || '|' || lower(model)) AS (kind, name)",
-    )
+        "string(seller_id) AS seller",
+        "lower(make) || '|' || lower(model) AS model",
+    ).unpivot("bucket", ["seller", "model"], "kind", "name")
     # Sketches are merged in two steps, so that no task has to read one from every other.
     return (
         names.groupBy("kind", "bucket")
-        .agg(F.expr(f"approx_top_k_accumulate(name, {n_tracked}) AS sketch"), F.expr("count(*) AS n_rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(name, {n_tracked}) AS sketch"),
+            F.expr("count(*) AS n_rows"),
+        )
         .groupBy("kind")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.expr("sum(n_rows) AS n_rows"))
-        .selectExpr("kind", "n_rows", f"inline(approx_top_k_estimate(sketch, {n_tracked})) AS (name, approx_rows)")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"),
+            F.expr("sum(n_rows) AS n_rows"),
+        )
+        .selectExpr(
+            "kind",
+            "n_rows",
+            f"inline(approx_top_k_estimate(sketch, {n_tracked})) AS (name, approx_rows)",
+        )
         .where(F.isnotnull("name") & (F.col("approx_rows") >= 0.75 * min_share * F.col("n_rows")))
         .drop("n_rows")
     )

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from forecourt.operators.ordering import Ordering
 
 
-def join_hot(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_hot(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` that has few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. An aggregate on the same
     keys, before or after the join, breaks that. Joining on the keys' hash as well gives the join
-    shuffles of its own. A lookup that turns out to be small is still broadcast.
+    shuffles of its own. A lookup that turns out to be small is still broadcast. The keys must have
+    the same types on both sides.
     """
-    route = F.xxhash64(*keys)
-    routed_lookup = lookup.withColumn("_route", route)
-    return rows.withColumn("_route", route).join(routed_lookup, ["_route", *keys], how).drop("_route")
+    rows, lookup = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, ["_route", *keys], how).drop("_route")
 
 
 def first_rows(

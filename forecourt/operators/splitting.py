@@ -14,7 +14,8 @@ from forecourt.settings import DEFAULT_SITE, Site
 def facet_searches(offers: DataFrame, models: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The searches that cover the wanted offers, each split no further than it has to be."""
     used_facets = {
-        facet: F.when(F.col("level") >= level, F.col(facet)) for level, facet in enumerate(FACETS, 1)
+        facet: F.when(F.col("level") >= level, F.col(facet))
+        for level, facet in enumerate(FACETS, 1)
     }
     return (
         _routed_cells(offers, models, site)
@@ -51,7 +52,10 @@ def coverage(offers: DataFrame, models: DataFrame, site: Site = DEFAULT_SITE) ->
         .agg(
             F.sum(everything).alias("n_offers"),
             offers_with("skipped", everything).alias("n_skipped"),
-            *[offers_with(fate, everything).alias(fate) for fate in ("lost_year", "lost_body", "lost_gear")],
+            *[
+                offers_with(fate, everything).alias(fate)
+                for fate in ("lost_year", "lost_body", "lost_gear")
+            ],
             offers_with("searched", everything - shown).alias("lost_overflow"),
             offers_with("searched", shown).alias("n_reachable"),
         )
@@ -81,7 +85,7 @@ def offers_by_price_band(
     later_step: int = 1000,
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Offers per band: narrow ones to `first_limit`, wide ones to `last_limit`, then an open one."""
+    """Offers per band: narrow ones to `first_limit`, wide ones to `last_limit`, one open band."""
     if min(first_step, later_step) < 1 or not 0 <= first_limit <= last_limit:
         raise ValueError("steps must be positive and limits ascending")
     if first_limit % first_step:
@@ -134,23 +138,15 @@ def halved_price_ranges(offers: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
         F.struct(F.min("price").alias("low"), F.max("price").alias("high")).alias("whole"),
         (F.sum("n_offers") > site.hit_limit).alias("is_split"),
     )
-    n_halvings = "IF(is_split, length(bin(whole.high - whole.low)), 0)"
-    low, high = "path[0].low", "path[0].high"
-    middle = f"{low} + ({high} - {low}) DIV 2"
-    half = f"""IF(price <= {middle},
-                  struct({low} AS low, {middle} AS high), struct({middle} + 1 AS low, {high} AS high))"""
-    path = f"""
-        reverse(aggregate(
-            array_repeat(0, {n_halvings}),
-            CAST(array(whole) AS array<struct<low bigint, high bigint>>),
-            (path, step) -> IF({low} = {high}, path, array({half}) || path)
-        ))
-    """
+    # A range is a single price after as many halvings as its width has binary digits.
+    halvings = F.expr("array_repeat(0, IF(is_split, length(bin(whole.high - whole.low)), 0))")
+    whole = F.array("whole").cast("array<struct<low bigint, high bigint>>")
     ranges = (
         join_hot(prices, whole_ranges, MODEL)
-        .selectExpr(*MODEL, "n_offers", f"{path} AS path")
+        .withColumn("path", F.reverse(F.aggregate(halvings, whole, _halve_once_more)))
         .selectExpr("*", "posexplode_outer(path) AS (depth, part)")
-        .groupBy(*MODEL, "depth", F.expr("get(path, depth - 1).low AS parent"), "part.low", "part.high")
+        .withColumn("parent", F.expr("get(path, depth - 1).low"))
+        .groupBy(*MODEL, "depth", "parent", "part.low", "part.high")
         .agg(F.sum("n_offers").alias("n_offers"))
     )
     in_parent = F.sum("n_offers").over(Window.partitionBy(*MODEL, "depth", "parent"))
@@ -158,24 +154,36 @@ def halved_price_ranges(offers: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
         ranges.withColumn("is_reached", (F.col("depth") == 0) | (in_parent > site.hit_limit))
         .withColumn("overflow", F.col("n_offers") > site.hit_limit)
         .where("is_reached AND (NOT overflow OR low = high)")
-        .selectExpr(*MODEL, "low AS price_from", "high AS price_to", "depth", "n_offers", "overflow")
+        .selectExpr(
+            *MODEL, "low AS price_from", "high AS price_to", "depth", "n_offers", "overflow"
+        )
     )
 
 
+def _halve_once_more(path: Column, _step: Column) -> Column:
+    """Put the half with `price` in front of a path of ranges, unless the first is one price."""
+    low, high = path[0]["low"], path[0]["high"]
+    middle = low + F.shiftright(high - low, 1)
+    lower = F.struct(low.alias("low"), middle.alias("high"))
+    upper = F.struct((middle + 1).alias("low"), high.alias("high"))
+    half = F.when(F.col("price") <= middle, lower).otherwise(upper)
+    return F.when(low == high, path).otherwise(F.array_prepend(path, half))
+
+
 def _routed_cells(offers: DataFrame, models: DataFrame, site: Site) -> DataFrame:
-    """Offers per model, year, body type and gear, with the `level` and `fate` that splits give them.
+    """Offers per model, year, body type and gear, with their `level` of splitting and `fate`.
 
     Values that no search offers are pooled as null. A model thus has a few thousand cells at most,
     however many offers it has, and the windows over them stay small.
     """
-    year = F.col("first_reg_year")
+    year, body_type, gear = map(F.col, ["first_reg_year", "body_type", "gear"])
     cells = (
         each_once(
             wanted_offers(offers, models, site),
             *MODEL,
             F.when(year >= site.first_year, year).alias("year"),
-            F.when(F.col("body_type").isin(*site.body_types), F.col("body_type")).alias("body_type"),
-            F.when(F.col("gear").isin(*site.gears), F.col("gear")).alias("gear"),
+            F.when(body_type.isin(*site.body_types), body_type).alias("body_type"),
+            F.when(gear.isin(*site.gears), gear).alias("gear"),
         )
         .groupBy(*MODEL, *FACETS)
         .agg(F.count("*").alias("n_offers"))
@@ -192,4 +200,5 @@ def _routed_cells(offers: DataFrame, models: DataFrame, site: Site) -> DataFrame
              WHEN level >= 3 AND gear IS NULL THEN 'lost_gear'
              ELSE 'searched' END
     """
-    return cells.withColumns(hits).withColumn("level", F.expr(level)).withColumn("fate", F.expr(fate))
+    levelled = cells.withColumns(hits).withColumn("level", F.expr(level))
+    return levelled.withColumn("fate", F.expr(fate))

@@ -1,6 +1,8 @@
 """Walking the result pages of each search in a run, and what the walks delivered."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import is_result_page, page_number, without_page
@@ -13,20 +15,79 @@ from forecourt.operators.search_pages import (
     last_page,
     parse_search_pages,
 )
+from forecourt.operators.skew import join_hot
 from forecourt.session import materialise
 from forecourt.settings import DEFAULT_SITE, Site
 
 WALK = ["run_id", "search_url"]
 
 
+@dataclass(frozen=True)
+class Walks:
+    """The `outcomes` of the walks, one per run and search, and all pages `logged` for them."""
+
+    outcomes: DataFrame
+    logged: DataFrame
+
+    def only(self, searches: DataFrame) -> "Walks":
+        """The walks of `searches`, whose further columns are passed on to pages and cards."""
+        return replace(self, outcomes=self.outcomes.join(searches, WALK))
+
+    def pages(self) -> DataFrame:
+        """The last fetch of every page that was read, with the columns of its walk."""
+        return join_hot(self.logged, self.outcomes, WALK).where("page <= pages_read")
+
+    def guids(self) -> DataFrame:
+        """One row per card that was read, with its `guid` and the columns of its walk."""
+        return self.pages().select(*self.outcomes.columns, F.explode("guids").alias("guid"))
+
+    def cards(self, *walk_columns: str, site: Site = DEFAULT_SITE) -> DataFrame:
+        """The cards that were read, in full."""
+        page = ["run_id", "page", "fetch_id", "fetched_at", "cards"]
+        return explode_cards(self.pages().select(*page, *walk_columns), site)
+
+
+def walk_searches(search_pages: DataFrame, content: str, site: Site = DEFAULT_SITE) -> Walks:
+    """Walk each search from page 1 to its `last_page`, or to the first page without cards.
+
+    `content` is what to read from the pages: 'cards', or the cheaper 'guids'. A walk can stop only
+    at page 1, at a logged page or right after one. The stop is the lowest of these that has no
+    cards, which an aggregate finds without bringing a search's pages together.
+    """
+    fetches = parse_search_pages(_result_fetches(search_pages), "page_labels", content)
+    logged = materialise(_logged_pages(fetches, site, "fetch_id", "fetched_at", content))
+    state = f"nvl2({content}, IF(size({content}) > 0, 'has_cards', 'empty'), 'unreadable')"
+    possible_stops = f"stack(3, 1L, NULL, bigint(page), {state}, page + 1L, NULL) AS (page, state)"
+    outcomes = (
+        logged.selectExpr(*WALK, "announced", possible_stops)
+        .where("page IS NOT NULL")
+        .groupBy(*WALK, "page")
+        .agg(
+            F.expr("coalesce(max(state), 'missing') AS state"),
+            F.expr("max(announced) AS announced"),
+        )
+        .groupBy(*WALK)
+        .agg(
+            _announced_last_page(site),
+            F.expr("min(struct(page, state)) FILTER (WHERE state != 'has_cards') AS stop"),
+        )
+        .selectExpr(
+            *WALK,
+            "last_page",
+            "int(least(stop.page - 1, last_page)) AS pages_read",
+            "IF(stop.page > last_page, 'complete', stop.state) AS stop_reason",
+        )
+    )
+    return Walks(outcomes, logged)
+
+
 def requested_pages(search_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per page that a search's pagination announces, with how often it was fetched."""
     fetches = _result_fetches(search_pages).withColumn("html", F.expr("IF(page = 1, html, NULL)"))
     logged = materialise(_logged_pages(parse_search_pages(fetches, "page_labels"), site))
-    announced = F.coalesce(F.max("announced"), F.lit(site.max_pages))
     return (
         logged.groupBy(*WALK)
-        .agg(announced.alias("last_page"))
+        .agg(_announced_last_page(site))
         .where("last_page >= 1")
         .withColumn("page", F.explode(F.sequence(F.lit(1), "last_page")))
         .join(logged, [*WALK, "page"], "left")
@@ -40,67 +101,22 @@ def requested_pages(search_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataF
     )
 
 
-def walked_pages(search_pages: DataFrame, content: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One row per logged page of a search, from its last fetch, with `content` and `is_read`.
-
-    `content` is 'cards' or the cheaper 'guids'. A walk reads pages 1 to `last_page` and stops at
-    the first that is missing, unreadable or empty, so page n is read exactly if it is the n-th
-    page with cards. Repeated fetches are merged first: the window sees one row per page number.
-    """
-    fetches = parse_search_pages(_result_fetches(search_pages), "page_labels", content)
-    so_far = Window.partitionBy(*WALK).orderBy("page")
-    has_cards = F.coalesce(F.array_size(content), F.lit(0)) > 0
-    is_next = has_cards & F.count_if(has_cards & F.col("page").isNotNull()).over(so_far).eqNullSafe(
-        F.col("page")
-    )
-    return (
-        _logged_pages(fetches, site, "fetch_id", "fetched_at", content)
-        .withColumn("last_page", F.coalesce(F.max("announced").over(so_far), F.lit(site.max_pages)))
-        .withColumn("is_read", is_next & (F.col("page") <= F.col("last_page")))
-        .drop("announced", "n_fetches")
-    )
-
-
-def walked_cards(
-    search_pages: DataFrame, searches: DataFrame | None = None, site: Site = DEFAULT_SITE
-) -> DataFrame:
-    """The cards on the pages that the walks read; with `searches`, only of those walks."""
-    pages = walked_pages(search_pages, "cards", site).where("is_read").drop("is_read", "last_page")
-    if searches is not None:
-        pages = pages.join(searches, WALK)
-    return explode_cards(pages.drop("search_url"), site)
-
-
-def walk_outcomes(pages: DataFrame) -> DataFrame:
-    """One row per walk over `walked_pages` with guids: how far it got, and why it stopped."""
-    unread = F.when(~F.col("is_read") & F.col("page").isNotNull(), F.struct("page", F.isnull("guids").alias("is_unreadable")))
-    stop_reason = """
-        CASE WHEN pages_read >= last_page THEN 'complete'
-             WHEN first_unread.page IS DISTINCT FROM pages_read + 1 THEN 'missing'
-             WHEN first_unread.is_unreadable THEN 'unreadable'
-             ELSE 'empty' END
-    """
+def with_card_counts(walks: Walks) -> DataFrame:
+    """The outcome of each walk, and the number of cards on the pages that it read."""
     return (
-        pages.groupBy(*WALK)
-        .agg(
-            F.expr("max_by(last_page, coalesce(page, 0)) AS last_page"),
-            F.expr("int(count_if(is_read)) AS pages_read"),
-            F.expr("sum(IF(is_read, size(guids), 0)) AS n_cards"),
-            F.expr("min(fetched_at) FILTER (WHERE is_read) AS started_at"),
-            F.min(unread).alias("first_unread"),
-        )
-        .withColumn("stop_reason", F.expr(stop_reason))
-        .drop("first_unread")
+        join_hot(walks.logged.selectExpr(*WALK, "page", "size(guids) AS n"), walks.outcomes, WALK)
+        .groupBy(*walks.outcomes.columns)
+        .agg(F.expr("sum(IF(page <= pages_read, n, 0)) AS n_cards"))
+        .select(*WALK, "last_page", "pages_read", "n_cards", "stop_reason")
     )
 
 
-def shortfalls(leaves: DataFrame, pages: DataFrame) -> DataFrame:
+def shortfalls(leaves: DataFrame, walks: Walks) -> DataFrame:
     """Per planned search, how many of its promised hits the pages that were read did not show."""
     delivered = (
-        _guids_read(pages)
-        .where("guid IS NOT NULL")
+        walks.guids()
         .groupBy("run_id", F.col("search_url").alias("url"))
-        .agg(F.count_distinct("guid").alias("n_ads"), F.count("*").alias("n_cards"))
+        .agg(F.count_distinct("guid").alias("n_ads"), F.count("guid").alias("n_cards"))
     )
     return (
         leaves.join(delivered, ["run_id", "url"], "left")
@@ -116,24 +132,25 @@ def shortfalls(leaves: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def turnover(pages: DataFrame) -> DataFrame:
+def turnover(walks: Walks) -> DataFrame:
     """Per complete walk, the ads that came and went since the search's previous complete walk."""
-    pages = materialise(pages)
-    history = Ordering(["search_url"], ["started_at", "run_id"])
-    complete = walk_outcomes(pages).where("stop_reason = 'complete'").select(*WALK, "started_at")
-    walks = history.with_neighbours(history.sliced(complete), "run_id").selectExpr(
-        *WALK, "previous.run_id AS previous_run_id", "next.run_id AS next_run_id"
+    starts = (
+        join_hot(walks.logged, walks.outcomes.where("stop_reason = 'complete'"), WALK)
+        .groupBy(*WALK, "pages_read")
+        .agg(F.expr("min(fetched_at) FILTER (WHERE page <= pages_read) AS started_at"))
     )
+    history = Ordering(["search_url"], ["started_at", "run_id"])
+    complete = history.with_neighbours(history.sliced(starts), "run_id")
+
     # Each ad reports to its own walk as present, and to the next walk as having been there before.
-    reports = (
-        _guids_read(pages)
-        .join(walks, WALK)
-        .selectExpr("search_url", "guid", "stack(2, run_id, true, next_run_id, false) AS (run_id, now)")
-        .dropna()
-    )
+    reports = "stack(2, run_id, true, next.run_id, false) AS (run_id, is_present)"
     changes = (
-        reports.groupBy(*WALK, "guid")
-        .agg(F.expr("bool_or(now) AS is_there"), F.expr("bool_or(NOT now) AS was_there"))
+        Walks(complete, walks.logged)
+        .guids()
+        .selectExpr("search_url", "guid", reports)
+        .dropna()
+        .groupBy(*WALK, "guid")
+        .agg(F.expr("any(is_present) AS is_there"), F.expr("any(NOT is_present) AS was_there"))
         .groupBy(*WALK)
         .agg(
             F.expr("count_if(is_there) AS n_ads"),
@@ -141,68 +158,45 @@ def turnover(pages: DataFrame) -> DataFrame:
             F.expr("count_if(NOT is_there) AS n_vanished"),
         )
     )
-    return walks.join(changes, WALK, "left").selectExpr(
+    return complete.join(changes, WALK, "left").selectExpr(
         *WALK,
         "coalesce(n_ads, 0) AS n_ads",
-        "previous_run_id",
-        "nvl2(previous_run_id, coalesce(n_appeared, 0), NULL) AS n_appeared",
-        "nvl2(previous_run_id, coalesce(n_vanished, 0), NULL) AS n_vanished",
+        "previous.run_id AS previous_run_id",
+        "nvl2(previous, coalesce(n_appeared, 0), NULL) AS n_appeared",
+        "nvl2(previous, coalesce(n_vanished, 0), NULL) AS n_vanished",
     )
 
 
 def run_counters(
-    search_pages: DataFrame, detail_pages: DataFrame, pages: DataFrame, known: DataFrame
+    search_pages: DataFrame, detail_pages: DataFrame, walks: Walks, known: DataFrame
 ) -> DataFrame:
     """Per run: its time span, its fetches and failures, and the cards that its walks saw."""
-
-    def log(fetches: DataFrame, is_probe, is_detail: bool) -> DataFrame:
-        return fetches.select(
-            "run_id",
-            "fetched_at",
-            "http_status",
-            is_readable().alias("is_readable"),
-            F.lit(is_probe).alias("is_probe"),
-            F.lit(is_detail).alias("is_detail"),
-        )
-
     fetched = (
-        log(search_pages, ~is_result_page(), False)
-        .unionByName(log(detail_pages, False, True))
+        search_pages.withColumn("kind", F.when(is_result_page(), "results").otherwise("probe"))
+        .unionByName(detail_pages.withColumn("kind", F.lit("detail")))
         .groupBy("run_id")
         .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count_if("is_probe").alias("n_probes"),
-            F.count_if("is_detail").alias("n_details"),
-            F.count_if(~F.col("is_readable")).alias("n_unreadable"),
-            F.count_if(F.isnull("http_status")).alias("n_exhausted"),
+            F.expr("min(fetched_at) AS started_at"),
+            F.expr("max(fetched_at) AS ended_at"),
+            F.expr("count_if(kind = 'probe') AS n_probes"),
+            F.expr("count_if(kind = 'detail') AS n_details"),
+            F.expr("count_if(http_status IS NULL) AS n_exhausted"),
+            F.count_if(~is_readable()).alias("n_unreadable"),
         )
     )
-    searched = (
-        _result_fetches(search_pages)
-        .groupBy("run_id")
-        .agg(F.count_distinct("search_url").alias("n_searches"))
-    )
+    searched = walks.outcomes.groupBy("run_id").agg(F.count("*").alias("n_searches"))
     seen = (
-        flag_known(_guids_read(pages), known, "guid")
+        flag_known(walks.guids(), known, "guid")
         .groupBy("run_id")
         .agg(F.count("*").alias("n_cards"), F.count_if("is_known").alias("n_known"))
     )
     walk_counts = ["n_searches", "n_cards", "n_known"]
+    fetch_counts = ["n_details", "n_unreadable", "n_exhausted"]
     return (
         fetched.join(searched, "run_id", "left")
         .join(seen, "run_id", "left")
         .fillna(0, walk_counts)
-        .select(
-            "run_id",
-            "started_at",
-            "ended_at",
-            "n_probes",
-            *walk_counts,
-            "n_details",
-            "n_unreadable",
-            "n_exhausted",
-        )
+        .select("run_id", "started_at", "ended_at", "n_probes", *walk_counts, *fetch_counts)
     )
 
 
@@ -226,5 +220,5 @@ def _logged_pages(fetches: DataFrame, site: Site, *of_last_fetch: str) -> DataFr
     )
 
 
-def _guids_read(pages: DataFrame) -> DataFrame:
-    return pages.where("is_read").select(*WALK, F.explode("guids").alias("guid"))
+def _announced_last_page(site: Site) -> Column:
+    return F.coalesce(F.max("announced"), F.lit(site.max_pages)).alias("last_page")

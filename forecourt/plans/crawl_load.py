@@ -12,7 +12,7 @@ from forecourt.operators.records import as_records, flag_known, known_ids
 from forecourt.operators.search_tree import overflow_report, planned_searches
 from forecourt.operators.skew import first_rows, spread
 from forecourt.operators.taxonomy import MODEL, wanted_models
-from forecourt.operators.walks import walked_cards
+from forecourt.operators.walks import walk_searches
 from forecourt.schema import CARD_COLUMNS, RECORD_COLUMNS
 from forecourt.session import materialise, materialise_counting, side_by_side
 from forecourt.settings import DEFAULT_SHEET, DEFAULT_SITE, Sheet, Site
@@ -22,6 +22,7 @@ from forecourt.sources.tables import read_path, read_table, table_path
 from forecourt.sources.warehouse import Warehouse
 
 _EARLIEST_CARD = ["fetched_at", "fetch_id", "position"]
+_AD_SUMMARY = ["date_scraped", "ad_url", "ad_title", "make_orig", "model_orig", "price", "mileage"]
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def run_daily_load(
     leaves = materialise(planned_searches(models, search_pages, site, test_mode))
     outputs.replace_csv(overflow_report(leaves), paths.overflow)
 
-    cards = walked_cards(search_pages, leaves.selectExpr("run_id", "url AS search_url", *MODEL), site)
+    planned = leaves.selectExpr("run_id", "url AS search_url", *MODEL)
+    cards = walk_searches(search_pages, "cards", site).only(planned).cards(*MODEL, site=site)
     records, counts = _new_records(flag_known(cards, skipped_ids, "guid"), known, paths, site)
 
     parts = _by_whole_makes(records, n_commits)
@@ -104,7 +106,7 @@ def run_feed_load(spark: SparkSession, paths: LoadPaths, site: Site = DEFAULT_SI
     """
     warehouse = Warehouse(spark, paths.target)
     search_pages = spread(read_path(spark, paths.search_pages, "search_pages"), "fetch_id")
-    cards = walked_cards(search_pages.where(is_feed(site)), site=site)
+    cards = walk_searches(search_pages.where(is_feed(site)), "cards", site).cards(site=site)
     cards = cards.withColumn("is_known", F.lit(False))
     records, counts = _new_records(cards, warehouse.known_ids(), paths, site)
     folder = warehouse.append(records, "feed")
@@ -121,8 +123,8 @@ def full_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Build a warehouse from nothing but the fetch log, for a first load or a rebuild."""
     paths = LoadPaths.in_folders(data_dir, output_folder(spark, out_dir, "full_reload"))
     run_daily_load(spark, paths)
-    shown = "record_id date_scraped ad_url ad_title make_orig model_orig price mileage production_year condition seller_id"
-    return Warehouse(spark, paths.target).read().select(*shown.split())
+    stored = Warehouse(spark, paths.target).read()
+    return stored.select("record_id", *_AD_SUMMARY, "production_year", "condition", "seller_id")
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,8 +153,8 @@ def smoke_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def newest_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top up a copy of the warehouse from the feed, and show where each new record was seen."""
     paths = _paths_with_copy(spark, data_dir, output_folder(spark, out_dir, "newest_first_load"))
-    shown = "date_scraped ad_url ad_title make_orig model_orig price mileage".split()
-    return run_feed_load(spark, paths).new_records.select("record_id", "run_id", "page", "position", *shown)
+    records = run_feed_load(spark, paths).new_records
+    return records.select("record_id", "run_id", "page", "position", *_AD_SUMMARY)
 
 
 def _paths_with_copy(spark: SparkSession, data_dir: str, out_dir: str) -> LoadPaths:
@@ -168,6 +170,7 @@ def _new_records(
 
     Also replaces the reports of failed links and rejected cards.
     """
+    spark = cards.sparkSession
     has_no_link = F.expr("NOT is_known AND ad_url IS NULL")
     cards, card_counts = materialise_counting(
         cards,
@@ -179,7 +182,8 @@ def _new_records(
     # Cards with the same link lead to the same record, so only the earliest of them can win.
     links = first_card_per_link(cards.where("NOT is_known").drop("is_known"), _EARLIEST_CARD)
     origin = [column for column in links.columns if column not in CARD_COLUMNS]
-    pages = with_last_fetch(links, read_path(cards.sparkSession, paths.detail_pages, "detail_pages"))
+    detail_pages = read_path(spark, paths.detail_pages, "detail_pages")
+    pages = with_last_fetch(links, detail_pages)
     is_rejected = F.expr("failure IS NULL AND status != 'ok'")
     merged, page_counts = materialise_counting(
         merge_records(pages, [*origin, "failure", "http_status", "n_fetches"], site),
@@ -192,6 +196,7 @@ def _new_records(
     without_record = merged.where(is_rejected).selectExpr(*card, "status AS reason")
     earliest = first_rows(merged.where("status = 'ok'"), ["record_id"], _EARLIEST_CARD)
     (records, record_counts), _, _ = side_by_side(
+        spark,
         lambda: materialise_counting(
             flag_known(earliest, known), n_known_records=F.count_if("is_known")
         ),

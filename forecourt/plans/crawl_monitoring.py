@@ -22,16 +22,16 @@ def page_requests(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE)
 
 def page_walk(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Walk each search's pages in order, up to the first that is missing, unreadable or empty."""
-    return walks.walk_outcomes(_walked_pages(spark, data_dir, site)).drop("started_at")
+    return walks.with_card_counts(_walks(spark, data_dir, site))
 
 
 def walk_shortfall(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, sheet: Sheet = DEFAULT_SHEET
 ) -> DataFrame:
-    """Compare each planned search's hits with the ads it delivered, to find those worth repeating."""
+    """Compare a planned search's hits with the ads it delivered, to find those worth repeating."""
     models = wanted_models(read_table(spark, data_dir, "taxonomy"), sheet)
     leaves = planned_searches(models, _searches(spark, data_dir), site)
-    return walks.shortfalls(leaves, _walked_pages(spark, data_dir, site))
+    return walks.shortfalls(leaves, _walks(spark, data_dir, site))
 
 
 def detail_fetch_queue(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -52,7 +52,9 @@ def failed_links(
     return failures
 
 
-def failed_link_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def failed_link_retry_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tell links worth retrying from those recovered, loaded or gone. Writes `retry_links`."""
     out_dir = output_folder(spark, out_dir, "failed_link_retry_queue")
     details, listings = (read_table(spark, data_dir, name) for name in ("detail_pages", "listings"))
@@ -66,7 +68,7 @@ def run_metrics(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -
     return walks.run_counters(
         read_table(spark, data_dir, "search_pages"),
         read_table(spark, data_dir, "detail_pages"),
-        _walked_pages(spark, data_dir, site),
+        _walks(spark, data_dir, site),
         known_ids(read_table(spark, data_dir, "listings")),
     )
 
@@ -79,12 +81,12 @@ def card_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_turnover(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Count the ads that appeared in and vanished from a search between two complete walks."""
-    return walks.turnover(_walked_pages(spark, data_dir, site))
+    return walks.turnover(_walks(spark, data_dir, site))
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "search_pages")
 
 
-def _walked_pages(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
-    return walks.walked_pages(_searches(spark, data_dir), "guids", site)
+def _walks(spark: SparkSession, data_dir: str, site: Site) -> walks.Walks:
+    return walks.walk_searches(_searches(spark, data_dir), "guids", site)

@@ -113,7 +113,9 @@ def price_bands(
     return splitting.offers_by_price_band(index, first_step, first_limit, last_limit, site=site)
 
 
-def price_range_bisection(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def price_range_bisection(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Plan searches by price range, which also reach the offers that splits by facet lose."""
     return splitting.halved_price_ranges(read_table(spark, data_dir, "offers"), site)
 

@@ -19,12 +19,14 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_cards(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Extract every card from the search pages: id, link, title, names, price, mileage and power."""
+    """Extract every card on the search pages: id, link, title, names, price, mileage and power."""
     cards = search_pages.extract_cards(read_for_parsing(spark, data_dir, "search_pages"), site)
     return cards.drop("run_id", "fetched_at")
 
 
-def detail_page_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detail_page_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tell usable detail fetches from rejects, with the reason. Writes `quarantine`."""
     out_dir = output_folder(spark, out_dir, "detail_page_validation")
     statuses = materialise(detail_pages.page_statuses(_details(spark, data_dir)))
@@ -34,7 +36,7 @@ def detail_page_validation(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def listing_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the vehicle, price, location and seller fields of each embedded document, as written."""
+    """Extract the vehicle, price, location and seller fields of each embedded document."""
     columns = [column for column in DOCUMENT_PATHS if column not in ("options", "description")]
     return detail_pages.document_texts(_details(spark, data_dir), columns)
 
@@ -66,7 +68,8 @@ def merged_records(
 
     This shows what the loads start from, before any plan, check for known ads or de-duplication.
     """
-    merged = merge.merge_records(_cards_with_pages(spark, data_dir, site), ["run_id"], site, keep_zeros)
+    pages = _cards_with_pages(spark, data_dir, site)
+    merged = merge.merge_records(pages, ["run_id"], site, keep_zeros)
     return merged.where("status = 'ok'").drop("status")
 
 

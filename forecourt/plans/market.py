@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import identities, prices, sketches
+from forecourt.operators.comparables import comparables
 from forecourt.operators.detail_pages import ad_features
 from forecourt.operators.equipment import frequent_bundles
 from forecourt.operators.listings import latest_specifications
@@ -25,7 +26,7 @@ def bargain_listings(
 
 def comparable_offers(spark: SparkSession, data_dir: str, n_comparables: int = 5) -> DataFrame:
     """Value every offer by the offers of its make, model and year that are nearest in mileage."""
-    return prices.comparables(read_table(spark, data_dir, "offers"), n_comparables)
+    return comparables(read_table(spark, data_dir, "offers"), n_comparables)
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.price_deciles(read_table(spark, data_dir, "offers"))
 
 
-def heavy_sellers_and_models(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def heavy_sellers_and_models(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01
+) -> DataFrame:
     """Spot the sellers and models that dominate the offer index, with approximate counts."""
     return sketches.heavy_names(read_table(spark, data_dir, "offers"), min_share)
 
@@ -71,12 +74,16 @@ def source_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.model_catalog(read_table(spark, data_dir, "listings"))
 
 
-def relisted_vehicle_clusters(spark: SparkSession, data_dir: str, placeholder_above: int = 20) -> DataFrame:
+def relisted_vehicle_clusters(
+    spark: SparkSession, data_dir: str, placeholder_above: int = 20
+) -> DataFrame:
     """Group the ads of one car that was listed again under new ids."""
     return identities.relisted_vehicles(read_table(spark, data_dir, "listings"), placeholder_above)
 
 
-def cross_seller_vehicle_matching(spark: SparkSession, data_dir: str, max_gap_km: int = 1000) -> DataFrame:
+def cross_seller_vehicle_matching(
+    spark: SparkSession, data_dir: str, max_gap_km: int = 1000
+) -> DataFrame:
     """Find cars that several sellers advertise, from specification, mileage, colour and place."""
     ads = latest_specifications(read_table(spark, data_dir, "listings"))
     return identities.cross_seller_matches(ads, max_gap_km)

@@ -51,7 +51,7 @@ def bodystyle_prediction(
 def market_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_segments: int = 8
 ) -> DataFrame:
-    """Divide the offers into segments of similar price, age, mileage and power. Writes `centres`."""
+    """Divide offers into segments of similar price, age, mileage and power. Writes `centres`."""
     out_dir = output_folder(spark, out_dir, "market_segments")
     segmented = segments.segmented_offers(read_table(spark, data_dir, "offers"), n_segments)
     outputs.replace_table(segments.segment_centres(segmented), f"{out_dir}/centres")
@@ -68,7 +68,9 @@ def new_offer_forecast(
     return forecasts
 
 
-def suspicious_listing_scores(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def suspicious_listing_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 5.0
+) -> DataFrame:
     """Score every ad by how unusual its price, mileage, year, power and seller are."""
     ads = latest_specifications(read_table(spark, data_dir, "listings"))
     return anomalies.anomaly_scores(ads, threshold=threshold)

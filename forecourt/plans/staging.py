@@ -30,7 +30,10 @@ def load_new_from_csv(files: DataFrame, warehouse: Warehouse, report_dir: str) -
     Replaces `quarantine` and `counts` in `report_dir`.
     """
     return _load_csv(
-        files, warehouse, report_dir, lambda sound: csv_files.from_earliest_file(sound.where("NOT is_known"))
+        files,
+        warehouse,
+        report_dir,
+        lambda sound: csv_files.from_earliest_file(sound.where("NOT is_known")),
     )
 
 
@@ -40,7 +43,10 @@ def load_distinct_from_csv(files: DataFrame, warehouse: Warehouse, report_dir: s
     Replaces `quarantine` and `counts` in `report_dir`. Loading a file again appends it again.
     """
     return _load_csv(
-        files, warehouse, report_dir, lambda sound: first_rows(sound, ["file_id", "record_id"], ["record_no"])
+        files,
+        warehouse,
+        report_dir,
+        lambda sound: first_rows(sound, ["file_id", "record_id"], ["record_no"]),
     )
 
 
@@ -48,7 +54,8 @@ def csv_load_only_new(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the staged CSV files into a copy of the warehouse, leaving out ads that it holds."""
     out_dir = output_folder(spark, out_dir, "csv_load_only_new")
     files = read_for_parsing(spark, data_dir, "staged_files")
-    return load_new_from_csv(files, _warehouse(spark, data_dir, out_dir), out_dir).select(_CSV_RECEIPT)
+    appended = load_new_from_csv(files, _warehouse(spark, data_dir, out_dir), out_dir)
+    return appended.select(_CSV_RECEIPT)
 
 
 def csv_load_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +65,8 @@ def csv_load_distinct(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir, "csv_load_distinct")
     files = read_for_parsing(spark, data_dir, "staged_files")
-    return load_distinct_from_csv(files, _warehouse(spark, data_dir, out_dir), out_dir).select(_CSV_RECEIPT)
+    appended = load_distinct_from_csv(files, _warehouse(spark, data_dir, out_dir), out_dir)
+    return appended.select(_CSV_RECEIPT)
 
 
 def csv_staging_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,9 +82,12 @@ def staged_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.file_checks(read_for_parsing(spark, data_dir, "staged_files"))
 
 
-def keep_first_per_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def keep_first_per_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the first record that arrived for each ad in each batch. Writes `quarantine`."""
-    staged = _staged_with_key(spark, data_dir, output_folder(spark, out_dir, "keep_first_per_batch"))
+    out_dir = output_folder(spark, out_dir, "keep_first_per_batch")
+    staged = _staged_with_key(spark, data_dir, out_dir)
     return sightings.first_in_batch(staged, "row_id", "scraped_at", "ad_title", "price", "mileage")
 
 
@@ -91,10 +102,13 @@ def staged_record_load(
     warehouse = _warehouse(spark, data_dir, out_dir)
     firsts = sightings.first_arrivals(_staged_with_key(spark, data_dir, out_dir))
     new = firsts.join(warehouse.known_ids(), "record_id", "left_anti")
-    return warehouse.read_commits([warehouse.append(with_run_columns(new, "scraped_at", site), "staged")])
+    folder = warehouse.append(with_run_columns(new, "scraped_at", site), "staged")
+    return warehouse.read_commits([folder])
 
 
-def taxonomy_year_filter(spark: SparkSession, data_dir: str, sheet: Sheet = DEFAULT_SHEET) -> DataFrame:
+def taxonomy_year_filter(
+    spark: SparkSession, data_dir: str, sheet: Sheet = DEFAULT_SHEET
+) -> DataFrame:
     """Keep the staged records of wanted models that were registered within the model's limit."""
     models = wanted_models(read_table(spark, data_dir, "taxonomy"), sheet)
     return sightings.within_plan(read_table(spark, data_dir, "staged_records"), models)
@@ -103,22 +117,26 @@ def taxonomy_year_filter(spark: SparkSession, data_dir: str, sheet: Sheet = DEFA
 def listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the staged records into `current_ads`, which the warehouse fills on first use."""
     table = f"{output_folder(spark, out_dir, 'listing_upsert')}/current_ads"
-    if commits(spark, table):
-        state = outputs.read_current_table(spark, table)
-    else:
-        state = outputs.replace_table(sightings.current_state(read_table(spark, data_dir, "listings")), table)
+    if not commits(spark, table):
+        listings = read_table(spark, data_dir, "listings")
+        outputs.replace_table(sightings.current_state(listings), table)
+    state = outputs.read_current_table(spark, table)
     merged = sightings.merge_sightings(state, read_table(spark, data_dir, "staged_records"))
     return outputs.replace_table(merged, table)
 
 
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each ad's prices over time as versions with periods of validity. Writes `history`."""
+    out_dir = output_folder(spark, out_dir, "price_history")
     versions = sightings.price_versions(read_table(spark, data_dir, "staged_records"))
-    return outputs.replace_table(versions, f"{output_folder(spark, out_dir, 'price_history')}/history")
+    return outputs.replace_table(versions, f"{out_dir}/history")
 
 
 def _load_csv(
-    files: DataFrame, warehouse: Warehouse, report_dir: str, choose: Callable[[DataFrame], DataFrame]
+    files: DataFrame,
+    warehouse: Warehouse,
+    report_dir: str,
+    choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     records, read_counts = materialise_counting(
         flag_known(csv_files.staged_csv_records(files), warehouse.known_ids()),
@@ -130,7 +148,9 @@ def _load_csv(
         *csv_files.PLACE_IN_FILES, "file_name", "flaw AS reason", "csv_record"
     )
     outputs.replace_table(rejects, f"{report_dir}/quarantine")
-    chosen, write_counts = materialise_counting(choose(records.where("flaw IS NULL")), n_written=F.count("*"))
+    chosen, write_counts = materialise_counting(
+        choose(records.where("flaw IS NULL")), n_written=F.count("*")
+    )
     warehouse.append(chosen, "csv")
     outputs.report_figures(files.sparkSession, f"{report_dir}/counts", read_counts | write_counts)
     return chosen.drop("flaw", "csv_record", "is_known")

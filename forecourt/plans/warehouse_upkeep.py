@@ -43,7 +43,9 @@ def known_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, table_path(data_dir, "listings")).known_ids()
 
 
-def known_key_prefilter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def known_key_prefilter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Summarise the warehouse's ids for fetchers, and test every offered ad against the summary.
 
     Writes `key_filter` and its `size`. The result shows the exact answer next to the summary's.
@@ -75,7 +77,9 @@ def typed_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return outputs.replace_table(listings.typed(_listings(spark, data_dir)), f"{out_dir}/typed")
 
 
-def warehouse_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite the warehouse with each ad's first load only. Writes `compacted` and `quarantine`.
 
     The new table is written only once kept, removed and quarantined rows add up to the input.
@@ -84,7 +88,9 @@ def warehouse_compaction(spark: SparkSession, data_dir: str, out_dir: str | None
     records = _listings(spark, data_dir)
     quarantined = outputs.replace_table(records.where("record_id IS NULL"), f"{out_dir}/quarantine")
     kept, counts = materialise_counting(
-        listings.first_loads(records), n_kept=F.count("*"), n_removed=F.zeroifnull(F.sum("n_removed"))
+        listings.first_loads(records),
+        n_kept=F.count("*"),
+        n_removed=F.zeroifnull(F.sum("n_removed")),
     )
     counts["n_quarantined"] = quarantined.count()
     if sum(counts.values()) != (n_rows := records.count()):
@@ -94,7 +100,9 @@ def warehouse_compaction(spark: SparkSession, data_dir: str, out_dir: str | None
     return kept.select(*shown.split())
 
 
-def legacy_options_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def legacy_options_migration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Convert the warehouse's options from dictionary notation to JSON, and list their entries.
 
     Writes `migrated`, in which unreadable options are null, and their texts to `quarantine`.
@@ -114,7 +122,9 @@ def legacy_options_migration(spark: SparkSession, data_dir: str, out_dir: str |
     return equipment_entries(stored.where("record_id IS NOT NULL"))
 
 
-def approx_distinct_ads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_ads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate distinct ads and sellers by make and month, with totals. Writes `sketches`."""
     out_dir = output_folder(spark, out_dir, "approx_distinct_ads")
     summaries = sketches.distinct_sketches(_listings(spark, data_dir))

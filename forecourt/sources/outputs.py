@@ -68,12 +68,11 @@ def read_current_csv(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def figures_row(spark: SparkSession, figures: Mapping[str, float | None]) -> DataFrame:
     """A one-row table with a column for each figure."""
-    missing = F.lit(None).cast("double")
-    columns = {name: missing if value is None else F.lit(value) for name, value in figures.items()}
-    for name, value in figures.items():
-        if isinstance(value, int):
-            columns[name] = columns[name].cast("bigint")
-    return spark.range(0, 1, 1, 1).select([column.alias(name) for name, column in columns.items()])
+    columns = [
+        F.lit(value).cast("bigint" if isinstance(value, int) else "double").alias(name)
+        for name, value in figures.items()
+    ]
+    return spark.range(1, numPartitions=1).select(columns)
 
 
 def report_figures(spark: SparkSession, root: str, figures: Mapping[str, float | None]) -> None:

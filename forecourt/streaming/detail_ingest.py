@@ -66,7 +66,9 @@ class DetailIngest:
 
         rejects = merged.where("status != 'ok'").selectExpr("fetch_id", "url", "status AS reason")
         self._record("quarantine", batch_no, rejects)
-        self._record("batch_counts", batch_no, figures_row(fetches.sparkSession, page_counts | counts))
+        self._record(
+            "batch_counts", batch_no, figures_row(fetches.sparkSession, page_counts | counts)
+        )
         if counts["n_corrected"]:
             self.warehouse.corrections.upsert(as_records(changes.where("is_known")))
         if any(counts.values()):
@@ -75,7 +77,9 @@ class DetailIngest:
             self.warehouse.append(changes.where("NOT is_known"), "stream")
 
     def _record(self, table: str, batch_no: int, rows: DataFrame) -> None:
-        commit_once(rows.sparkSession, f"{self.out_dir}/{table}", f"batch={batch_no}", rows.write.parquet)
+        commit_once(
+            rows.sparkSession, f"{self.out_dir}/{table}", f"batch={batch_no}", rows.write.parquet
+        )
 
 
 def stream_detail_ingest(
@@ -90,5 +94,6 @@ def stream_detail_ingest(
     warehouse = Warehouse.copy_of(read_table(spark, data_dir, "listings"), f"{out_dir}/warehouse")
     ingest = DetailIngest(warehouse, out_dir, site)
     pace.run(pace.read(spark, data_dir, "detail_pages").writeStream.foreachBatch(ingest), out_dir)
-    shown = "date_scraped ad_url make_orig model_orig price mileage production_year condition seller_id"
-    return ingest.origins.read().join(warehouse.read().select("record_id", *shown.split()), "record_id")
+    added = ingest.origins.read().join(warehouse.read(), "record_id")
+    car = ["make_orig", "model_orig", "price", "mileage", "production_year", "condition"]
+    return added.select("record_id", "fetch_id", "date_scraped", "ad_url", *car, "seller_id")

@@ -93,7 +93,12 @@ def stream_card_detail_join(
     out_dir = output_folder(spark, out_dir, "stream_card_detail_join")
     result_pages = pace.read(spark, data_dir, "search_pages").where(is_result_page())
     cards = extract_cards(result_pages, site).selectExpr(
-        "run_id", "ad_url", "fetch_id AS search_fetch_id", "position", "guid", "fetched_at AS shown_at"
+        "run_id",
+        "ad_url",
+        "fetch_id AS search_fetch_id",
+        "position",
+        "guid",
+        "fetched_at AS shown_at",
     )
     details = pace.read(spark, data_dir, "detail_pages").select(
         "run_id",
@@ -115,7 +120,9 @@ def stream_card_detail_join(
             details.withColumn("slot", F.explode(F.array(detail_slot - 1, detail_slot))),
             ["run_id", "ad_url", "slot"],
         )
-        .where(f"fetched_at >= shown_at AND fetched_at <= shown_at + INTERVAL {within_seconds} SECONDS")
+        .where(
+            f"fetched_at >= shown_at AND fetched_at <= shown_at + INTERVAL {within_seconds} SECONDS"
+        )
         .selectExpr(
             "search_fetch_id",
             "position",

@@ -10,7 +10,10 @@ from tests.support.folders import DataFolder
 @pytest.fixture(scope="session")
 def spark():
     # A zone with an odd offset and summer time exposes anything that silently assumes UTC.
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "4"}
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "4",
+    }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -17,12 +17,46 @@ IDS = [f"ad{n}" for n in range(60)]
 ODD_IDS = [None, "", "None", "nan", "null", "AD1", "ad1 "]
 MAKES = ["Alva", "ALVA", "Alva ", "Ör & Sön/X", "Zed", "", None]
 MODELS = ["One", "ONE", "Onë", "T 2", "T-2", "074", "Old", "", None]
-NUMBERS = ["100", "100.0", "400", "0", "1,040 kg", "2,150 cc", "007", " 5", "5\n", "1234567890", "", None]
+NUMBERS = [
+    "100",
+    "100.0",
+    "400",
+    "0",
+    "1,040 kg",
+    "2,150 cc",
+    "007",
+    " 5",
+    "5\n",
+    "1234567890",
+    "",
+    None,
+]
 DATES = ["1990-07-01", "07/1990", "1990-02-30", "13/1990", "0000-01-01", "1500-02-28", "1990", None]
-TEXTS = ["plain", 'a,"b"', "x\r\ny", "x\ny", " pad ", "back\\", '\\"', "é😀", "None", "nan", "", None]
+TEXTS = [
+    "plain",
+    'a,"b"',
+    "x\r\ny",
+    "x\ny",
+    " pad ",
+    "back\\",
+    '\\"',
+    "é😀",
+    "None",
+    "nan",
+    "",
+    None,
+]
 OPTIONS = [
     repr({"extras": [{"id": "Driver's seat"}, {"id": 'It\'s 10", None'}, {"id": 5}, "x", None]}),
-    repr({"Extras": f"Roof{NBSP}rack\n\\x\U000e0041", "n": 1.5, "on": True, "e": "", "o": {"id": "x"}}),
+    repr(
+        {
+            "Extras": f"Roof{NBSP}rack\n\\x\U000e0041",
+            "n": 1.5,
+            "on": True,
+            "e": "",
+            "o": {"id": "x"},
+        }
+    ),
     repr({"extras": [{"id": ""}, {"name": "x"}, [{"id": "deep"}]], "none": None}),
     "{'extras': [{'id': 'cut o",
     "{'a': 'b'} trailing",
@@ -58,21 +92,30 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 
 def _taxonomy(random: Random) -> list[dict]:
     settings = ["No", "All", "1985", "0999", "all", "1975.0", "1985\n", "١٩٨٥", None]
-    noise = [tuple(map(random.choice, (MAKES, MODELS[:2] + MODELS[3:], settings))) for _ in range(60)]
+    noise = [
+        tuple(map(random.choice, (MAKES, MODELS[:2] + MODELS[3:], settings))) for _ in range(60)
+    ]
     deciding = [("Alva", "One", "All"), ("Alva", "T 2", "1991"), ("Alva", "T-2", "1992")]
     deciding += [("Alva", "Old", "1938"), ("Ör & Sön/X", "074", "1991"), ("Zed", "Gone", "All")]
     rows = build.sheet(*noise, *deciding)
     for number in ("0", "007", "12666", "12667", "9" * 30):
-        rows.append(rows[-1] | {"sheet_row": number, "model_name": "Edge", "scrape_setting": f"19{len(rows)}"})
+        rows.append(
+            rows[-1]
+            | {"sheet_row": number, "model_name": "Edge", "scrape_setting": f"19{len(rows)}"}
+        )
     return rows
 
 
 def _log(random: Random, fetches: list[dict]) -> list[dict]:
     for one in fetches:
-        one["fetched_at"] = at(86_400 * one["run_id"] + 30 * random.randint(-40, 40) + random.choice([0, 0, 1e-6]))
+        one["fetched_at"] = at(
+            86_400 * one["run_id"] + 30 * random.randint(-40, 40) + random.choice([0, 0, 1e-6])
+        )
         one["attempts"] = random.choice([1, 1, 3])
         if random.random() < 0.12:
-            one |= _pick(random, http_status=[None, 200, 403, 404, 429, 500], html=[one["html"], "", None])
+            one |= _pick(
+                random, http_status=[None, 200, 403, 404, 429, 500], html=[one["html"], "", None]
+            )
     return build.fetch_log(*random.sample(fetches, len(fetches)))
 
 
@@ -87,46 +130,83 @@ def _card(random: Random) -> str:
         price=NUMBERS,
         mileage=["0", "100", None],
     )
-    attributes = [f"DATA-{name} = {quote}{text}{quote}" for name, text in values.items() if text is not None]
+    attributes = [
+        f"DATA-{name} = {quote}{text}{quote}" for name, text in values.items() if text is not None
+    ]
     link = random.choice([guid] * 5 + [random.choice(IDS)])
     inner = _pick(
         random,
-        decoy=["", '<a class="ListItem_title__ndA4s_badge" href="/x">x</a>', "<div><p><b>open</div></i>"],
+        decoy=[
+            "",
+            '<a class="ListItem_title__ndA4s_badge" href="/x">x</a>',
+            "<div><p><b>open</div></i>",
+        ],
         promotion=[""] * 5 + ["<article><h2>Promotion</h2></article>", "<!-- <article> -->"],
-        link=[f'<A href=/offers/{link} class="a\tListItem_title__ndA4s">x</A>'] * 9 + ["<a class=ListItem_title__ndA4s></a>"],
-        title=["<h2>&nbsp;A <!-- -->b <span>&lt;c&gt;</span>\n</h2>", "<h2></h2>", "<h2>None</h2>", ""],
+        link=[f'<A href=/offers/{link} class="a\tListItem_title__ndA4s">x</A>'] * 9 + [
+            "<a class=ListItem_title__ndA4s></a>"
+        ],
+        title=[
+            "<h2>&nbsp;A <!-- -->b <span>&lt;c&gt;</span>\n</h2>",
+            "<h2></h2>",
+            "<h2>None</h2>",
+            "",
+        ],
         power=[
             f'<span data-testid="VehicleDetails-speedometer">{text}</span>'
-            for text in ("<span></span>90&nbsp;kW<br>(122hp) 1 kW (2 hp)", "- kW (- hp)", "9 KW (1 hp)")
+            for text in (
+                "<span></span>90&nbsp;kW<br>(122hp) 1 kW (2 hp)",
+                "- kW (- hp)",
+                "9 KW (1 hp)",
+            )
         ],
     )
-    return f"<Article {' '.join(random.sample(attributes, len(attributes)))}>{''.join(inner.values())}</ARTICLE >"
+    attributes = random.sample(attributes, len(attributes))
+    return f"<Article {' '.join(attributes)}>{''.join(inner.values())}</ARTICLE >"
 
 
 def _search_fetches(random: Random) -> list[dict]:
     def page(hits: object) -> str:
         cards = [_card(random) for _ in range(random.choice([0, 3, 3, 4, 5, 5, 6, 6]))]
         cards.append("<script>let slot = '<article data-guid=\"slot\"></article>';</script>")
-        labels = random.choice([[], ["0"], ["1", "02", "99+", " 9", "9\n"], ["1", "<b>3</b>"], ["3", "10"], ["2"]])
+        labels = random.choice(
+            [[], ["0"], ["1", "02", "99+", " 9", "9\n"], ["1", "<b>3</b>"], ["3", "10"], ["2"]]
+        )
         return build.search_page(hits, cards, labels)
 
-    models = [("alva", "one", 2024), ("alva", "t-2", 1991), ("alva", "t-2", 1992), ("alva", "old", 1938)]
+    models = [
+        ("alva", "one", 2024),
+        ("alva", "t-2", 1991),
+        ("alva", "t-2", 1992),
+        ("alva", "old", 1938),
+    ]
     models += [(slug("ör & sön/x"), "074", 1991), ("zed", "gone", 2024), ("alva", "one", 1999)]
     facets = [(), (1990,), (1991,), (1990, "coupe"), (1990, "coupe", "A"), (1990, "coupe", "S")]
-    hits = [0, 3, 400, "100,001", " 7", f"7{NBSP}x", "1234567890"] + [401, "100,000", "<b>1,2</b>00"] * 3
-    searches = [(FEED, False)] + [(address(*model, *facet), True) for model in models for facet in facets]
+    hits = [0, 3, 400, "100,001", " 7", f"7{NBSP}x", "1234567890"] + [
+        401,
+        "100,000",
+        "<b>1,2</b>00",
+    ] * 3
+    searches = (
+        [(FEED, False)] + [(address(*model, *facet), True) for model in models for facet in facets]
+    )
     fetches = []
     for run_id in range(1, 6):
         for url, is_probed in searches:
             suffixes = [""] * random.choice([0, 1, 1, 1, 2]) * is_probed
-            suffixes += [f"&page={n}" for n in ("0", "01", 1, 1, 2, 2, 3, 5) if random.random() < 0.65]
-            fetches += [fetch(url + suffix, page(random.choice(hits)), run_id=run_id) for suffix in suffixes]
+            suffixes += [
+                f"&page={n}" for n in ("0", "01", 1, 1, 2, 2, 3, 5) if random.random() < 0.65
+            ]
+            fetches += [
+                fetch(url + suffix, page(random.choice(hits)), run_id=run_id) for suffix in suffixes
+            ]
     return fetches
 
 
 def _detail_page(random: Random, guid: str) -> str:
     blanks = [0, 0.0, False, True, "0", "", "None", "null", "nan", None, {}, [1]]
-    features = [{"id": name} for name in ("ABS", "Roof rack", '10" screen') if random.random() < 0.85]
+    features = [
+        {"id": name} for name in ("ABS", "Roof rack", '10" screen') if random.random() < 0.85
+    ]
     vehicle = _pick(
         random,
         make=["Alva", "Zed", *blanks],
@@ -137,28 +217,71 @@ def _detail_page(random: Random, guid: str) -> str:
         gears=[4, *blanks],
         hadAccident=[True, False, None],
         rawData=[{"a": 1}, "x", *blanks],
-        equipment=[{"extras": [*features, {"id": ""}, {"id": 1}, 2], "safety": features[:1], "note": "x"}] * 4 + [{}, None, 0],
+        equipment=[
+            {"extras": [*features, {"id": ""}, {"id": 1}, 2], "safety": features[:1], "note": "x"}
+        ] * 4 + [{}, None, 0],
     )
     document = _pick(
         random,
         id=[guid] * 30 + random.sample(IDS, 4) + ODD_IDS + [7],
-        description=["<b>A</b><br/>B &amp;amp; C", "a < b &c<!-- x -->\n<p> </p>d <e", "<br>", "None", "", 5, None],
+        description=[
+            "<b>A</b><br/>B &amp;amp; C",
+            "a < b &c<!-- x -->\n<p> </p>d <e",
+            "<br>",
+            "None",
+            "",
+            5,
+            None,
+        ],
         images=[["a.jpg", "b.jpg"], [], [None, "b.jpg"], {"0": "a.jpg"}, "abc"],
-        prices=[{"public": {"priceRaw": price}} for price in (100, "100", 0)] + [None, {"public": []}],
+        prices=[
+            {"public": {"priceRaw": price}} for price in (100, "100", 0)
+        ] + [None, {"public": []}],
         vehicle=[vehicle] * 8 + [None, "car"],
-        seller=[{"id": 7, "isDealer": False, "phones": [{"callTo": "+9990001"}]}, {"phones": ["x"]}],
+        seller=[
+            {"id": 7, "isDealer": False, "phones": [{"callTo": "+9990001"}]},
+            {"phones": ["x"]},
+        ],
     )
-    labels = ["Type", "type", "Gears", " Body<i>&nbsp;</i>", "gears", "price", "engine", "source", "options", "record_id", ""]
+    labels = [
+        "Type",
+        "type",
+        "Gears",
+        " Body<i>&nbsp;</i>",
+        "gears",
+        "price",
+        "engine",
+        "source",
+        "options",
+        "record_id",
+        "",
+    ]
     values = ["Used", "<p> a <b>b</b>&nbsp;", "", "None", "nan", "0", "x<!-- <dd> -->y"]
     sections = [
-        build.section(name, [(random.choice(labels), random.choice(values)) for _ in range(random.randint(0, 5))])
-        for name in random.choices(["basic-details", "color", "equipment", "seller-notes", "other"], k=5)
+        build.section(
+            name,
+            [(random.choice(labels), random.choice(values)) for _ in range(random.randint(0, 5))],
+        )
+        for name in random.choices(
+            ["basic-details", "color", "equipment", "seller-notes", "other"], k=5
+        )
     ]
     page = build.detail_page(random.choice([document] * 20 + [None, []]), *sections)
     preview = build.data_script('{"props": {"pageProps": {"listingDetails": {"id": "preview"}}}}')
-    broken = [page[:-40], page + build.data_script("{} x"), page + build.data_script("[NaN]"), "<h1>Wait</h1>"]
-    harmless = [preview + page, f"{page}<!-- {preview} -->", page + preview.replace("application/json", "text/plain")]
-    return random.choice([page] * 12 + [page.replace("<dl>", "<dl><dt>Seats</dt>", 1)] + harmless + broken)
+    broken = [
+        page[:-40],
+        page + build.data_script("{} x"),
+        page + build.data_script("[NaN]"),
+        "<h1>Wait</h1>",
+    ]
+    harmless = [
+        preview + page,
+        f"{page}<!-- {preview} -->",
+        page + preview.replace("application/json", "text/plain"),
+    ]
+    return random.choice(
+        [page] * 12 + [page.replace("<dl>", "<dl><dt>Seats</dt>", 1)] + harmless + broken
+    )
 
 
 def _detail_fetches(random: Random) -> list[dict]:
@@ -223,7 +346,12 @@ def _staged(random: Random, row_id: int) -> dict:
 
 def _files(random: Random, texts: list[str]) -> list[dict]:
     return [
-        {"file_id": n, "written_at": at(random.randint(0, 9)), "file_name": "out.csv", "csv_text": text}
+        {
+            "file_id": n,
+            "written_at": at(random.randint(0, 9)),
+            "file_name": "out.csv",
+            "csv_text": text,
+        }
         for n, text in enumerate([*texts, texts[0], "", "\r\n\n"])
     ]
 
@@ -245,7 +373,9 @@ def _staged_csv(random: Random) -> str:
         ids = IDS[30:45] + ODD_IDS
         fields = [random.choice(ids if name == "record_id" else TEXTS) for name in header]
         writer.writerow(random.choice([fields] * 7 + [fields[:-1], [*fields, ""], []]))
-    return text.getvalue() + random.choice(["", "", "," * (len(header) - 1) + '"cut ""off\n', 'a"b', '"a"b"'])
+    return text.getvalue() + random.choice(
+        ["", "", "," * (len(header) - 1) + '"cut ""off\n', 'a"b', '"a"b"']
+    )
 
 
 def _overflow_csv(random: Random) -> str:

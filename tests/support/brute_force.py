@@ -87,15 +87,21 @@ def is_probe(fetch: dict) -> bool:
 
 
 def hits(fetch: dict | None) -> int:
-    headers = readable(fetch) and tree(fetch["html"]).all("h1", {"data-testid": "list-header-title"})
+    headers = (
+        readable(fetch) and tree(fetch["html"]).all("h1", {"data-testid": "list-header-title"})
+    )
     count = "".join(headers[0].texts()).split(" ")[0].replace(",", "") if headers else ""
     return int(count) if re.fullmatch("[0-9]{1,9}", count) else -1
 
 
 def cards(fetch: dict | None) -> list[dict]:
     found = []
-    for position, article in enumerate(tree(fetch["html"]).all("article") if readable(fetch) else [], 1):
-        hrefs = [a.attributes.get("href") for a in article.all("a", css_class="ListItem_title__ndA4s")]
+    for position, article in enumerate(
+        tree(fetch["html"]).all("article") if readable(fetch) else [], 1
+    ):
+        hrefs = [
+            a.attributes.get("href") for a in article.all("a", css_class="ListItem_title__ndA4s")
+        ]
         titles = ["".join(h2.texts()).strip() for h2 in article.all("h2")]
         spans = article.all("span", {"data-testid": "VehicleDetails-speedometer"})
         power = spans and re.search(r"(\d+)\s*kW\s*\((\d+)\s*hp\)", "".join(spans[0].texts()))
@@ -134,7 +140,9 @@ class Detail:
     def _read_document(self) -> str:
         if not readable(self.fetch):
             return "no_page"
-        scripts = tree(self.fetch["html"]).all("script", {"id": "__NEXT_DATA__", "type": "application/json"})
+        scripts = tree(self.fetch["html"]).all(
+            "script", {"id": "__NEXT_DATA__", "type": "application/json"}
+        )
         if not scripts:
             return "no_json"
         try:
@@ -147,7 +155,11 @@ class Detail:
 
     def value(self, column: str):
         value = dig(self.document, DOCUMENT_PATHS[column]) if column in DOCUMENT_PATHS else None
-        return self.value("model_orig_details") if column == "model_orig" and value in (None, "") else value
+        return (
+            self.value("model_orig_details")
+            if column == "model_orig" and value in (None, "")
+            else value
+        )
 
     def text(self, column: str) -> str | None:
         value = self.value(column)
@@ -166,9 +178,16 @@ class Detail:
         for name in SECTIONS if readable(self.fetch) else []:
             for section in tree(self.fetch["html"]).all("section", {"data-cy": name})[:1]:
                 for number, terms in enumerate(zip(section.all("dt"), section.all("dd")), 1):
-                    label, value = ("".join(text.strip() for text in term.texts()) for term in terms)
+                    label, value = (
+                        "".join(text.strip() for text in term.texts()) for term in terms
+                    )
                     found.pop((name, label), None)
-                    found[name, label] = {"section": name, "label": label, "value": value, "pair_no": number}
+                    found[name, label] = {
+                        "section": name,
+                        "label": label,
+                        "value": value,
+                        "pair_no": number,
+                    }
         return [self.fetch | pair for pair in found.values()]
 
     @cached_property
@@ -176,7 +195,10 @@ class Detail:
         found = {}
         for pair in self.pairs:
             column = SECTION_LABELS.get(pair["label"], pair["label"])
-            if pair["section"] != "equipment-section" and column in set(RECORD_COLUMNS) - {"options", "record_id"}:
+            if pair["section"] != "equipment-section" and column in set(RECORD_COLUMNS) - {
+                "options",
+                "record_id",
+            }:
                 found[column] = pair | {"column_name": column}
         return found
 
@@ -199,7 +221,10 @@ class Detail:
         return card | {column: self.choose(column, card)[1] for column in RECORD_COLUMNS} | run
 
     def stored(self, card: dict) -> dict:
-        return {name: None if value in ("None", "nan") else value for name, value in self.merged(card).items()}
+        return {
+            name: None if value in ("None", "nan") else value
+            for name, value in self.merged(card).items()
+        }
 
 
 def as_json(container) -> str | None:
@@ -229,7 +254,9 @@ class Crawl:
         self.fetches = grouped(self.searches + self.details, "run_id", "url")
         self.pages = [Detail(fetch) for fetch in self.details]
         self.known = {row["record_id"] for row in folder.rows("listings")} - {None}
-        self.models = sorted(folder.query(plain_sql(crawl_plan)), key=lambda model: model["plan_order"])
+        self.models = sorted(
+            folder.query(plain_sql(crawl_plan)), key=lambda model: model["plan_order"]
+        )
 
     def last(self, run_id: int, url: str | None) -> dict | None:
         return self.fetches.get((run_id, url), [None])[-1]
@@ -241,7 +268,11 @@ class Crawl:
             url = address(model["make_slug"], model["model_slug"], model["year_to"], *facets)
             count, level = hits(self.last(run_id, url)), len(facets)
             if count > 400 and level < 3:
-                for value in (range(1940, model["year_to"] + 1), DEFAULT_SITE.body_types, "AMS")[level]:
+                for value in (
+                    range(1940, model["year_to"] + 1),
+                    DEFAULT_SITE.body_types,
+                    "AMS",
+                )[level]:
                     visit(run_id, model, *facets, value)
             elif count != 0:
                 leaf = dict(zip(("year", "body_type", "gear"), (*facets, None, None, None)))
@@ -253,11 +284,17 @@ class Crawl:
             probed = [
                 (model, hits(probe))
                 for model in self.models
-                if (probe := self.last(run_id, address(model["make_slug"], model["model_slug"], model["year_to"])))
+                if (
+                    probe := self.last(
+                        run_id, address(model["make_slug"], model["model_slug"], model["year_to"])
+                    )
+                )
             ]
             productive = [model for model, count in probed if count != 0 and count <= 100_000]
             if test_mode:
-                productive = [model for model in productive if model["make"] == probed[0][0]["make"]][:1]
+                productive = [
+                    model for model in productive if model["make"] == probed[0][0]["make"]
+                ][:1]
             for model in productive:
                 visit(run_id, model)
         return list(found.values())
@@ -276,7 +313,9 @@ class Crawl:
         if readable(first):
             items = tree(first["html"]).all("li", css_class="pagination-item")
             labels = ["".join(button.texts()) for item in items for button in item.all("button")]
-            last_page = max((int(label) for label in labels if re.fullmatch("[0-9]+", label)), default=1)
+            last_page = max(
+                (int(label) for label in labels if re.fullmatch("[0-9]+", label)), default=1
+            )
         seen, pages_read, reason = [], 0, "complete"
         for page in range(1, last_page + 1):
             fetch = self.last(run_id, f"{url}&page={page}")
@@ -285,7 +324,12 @@ class Crawl:
                 break
             seen += [card | {"page": page} for card in cards(fetch)]
             pages_read = page
-        walk = {"run_id": run_id, "search_url": url, "last_page": last_page, "pages_read": pages_read}
+        walk = {
+            "run_id": run_id,
+            "search_url": url,
+            "last_page": last_page,
+            "pages_read": pages_read,
+        }
         return walk | {"cards": seen, "n_cards": len(seen), "stop_reason": reason}
 
     def cards_of(self, leaf: dict) -> list[dict]:
@@ -299,7 +343,10 @@ class Crawl:
         """The first card of every run and link on the result pages."""
         shown = [card for fetch in self.searches if not is_probe(fetch) for card in cards(fetch)]
         wanted = [card for card in shown if card["ad_url"] and card["guid"] not in skipped]
-        return [same[0] | {"n_cards": len(same)} for same in grouped(wanted, "run_id", "ad_url").values()]
+        return [
+            same[0] | {"n_cards": len(same)}
+            for same in grouped(wanted, "run_id", "ad_url").values()
+        ]
 
     def with_usable_page(self, some_cards: list[dict]) -> list[tuple[dict, Detail]]:
         pairs = [(card, Detail(self.last(card["run_id"], card["ad_url"]))) for card in some_cards]
@@ -312,11 +359,16 @@ class Crawl:
         return [record for record_id, record in records.items() if record_id not in known]
 
     def daily_load(self, known: set, test_mode: bool = False) -> list[dict]:
-        return self.load([card for card in self.planned_cards(test_mode) if card["guid"] not in known], known)
+        return self.load(
+            [card for card in self.planned_cards(test_mode) if card["guid"] not in known], known
+        )
 
     def features(self) -> list[dict]:
         usable = [page for page in self.pages if page.status == "ok"]
-        latest = {page.value("record_id"): page for page in sorted(usable, key=lambda page: page.fetch["fetched_at"])}
+        latest = {
+            page.value("record_id"): page
+            for page in sorted(usable, key=lambda page: page.fetch["fetched_at"])
+        }
         found = {
             (record_id, category, entry)
             for record_id, page in latest.items()

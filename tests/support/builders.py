@@ -70,11 +70,22 @@ def sheet(*rows: tuple) -> list[dict]:
 
 
 def listing(record_id: str | None, **columns) -> dict:
-    run = {"date_scraped": "2024-01-15", "source": "marketplace", "currency": "Euro", "mileage_unit": "KM"}
+    run = {
+        "date_scraped": "2024-01-15",
+        "source": "marketplace",
+        "currency": "Euro",
+        "mileage_unit": "KM",
+    }
     return run | {"record_id": record_id, "ad_url": f"{BASE}/offers/{record_id}"} | columns
 
 
 def offer(offer_id: int, **columns) -> dict:
-    car = {"make": "Alva", "model": "One", "first_reg_year": 1990, "body_type": "coupe", "gear": "M"}
+    car = {
+        "make": "Alva",
+        "model": "One",
+        "first_reg_year": 1990,
+        "body_type": "coupe",
+        "gear": "M",
+    }
     terms = {"price": 30_000, "mileage": 50_000, "kw": 100, "listed_at": at(-86_400 * 100)}
     return {"offer_id": offer_id, "record_id": f"ad{offer_id}"} | car | terms | columns

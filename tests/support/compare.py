@@ -20,7 +20,9 @@ def assert_rows(result: DataFrame, expected: Iterable[dict]) -> None:
 
     def exact_part(row: dict) -> tuple:
         values = (row[name] for name in exact)
-        return tuple(value.timestamp() if isinstance(value, datetime) else value for value in values)
+        return tuple(
+            value.timestamp() if isinstance(value, datetime) else value for value in values
+        )
 
     def numbers(rows: list[dict]) -> list[float | None]:
         ordered = sorted(rows, key=lambda row: repr(exact_part(row)))

@@ -60,14 +60,19 @@ def test_feed_load_appends_new_records_once(spark, data, out):
 def small_load(spark, folder, out):
     """Two makes. The second shows a card with an id of the first that leads to another ad."""
     alva, zed = address("alva", "one"), address("zed", "two", 1940, 1940, "van", "M")
-    alva_cards = [card(guid) for guid in ("known", "a1", "gone", "broken", "alias")] + ["<article></article>"]
+    alva_cards = [
+        card(guid) for guid in ("known", "a1", "gone", "broken", "alias")
+    ] + ["<article></article>"]
     crawl = folder(
         taxonomy=build.sheet(("Alva", "One", "All"), ("Zed", "Two", "1940")),
         listings=[build.listing("known")],
         search_pages=build.fetch_log(
             fetch(alva, search_page(6)),
             fetch(f"{alva}&page=1", search_page(6, alva_cards)),
-            *[fetch(address("zed", "two", 1940, *(1940, "van", "M")[:n]), search_page(500)) for n in range(4)],
+            *[
+                fetch(address("zed", "two", 1940, *(1940, "van", "M")[:n]), search_page(500))
+                for n in range(4)
+            ],
             fetch(f"{zed}&page=1", search_page(500, [card("z1"), card("a1", link="z2")])),
         ),
         detail_pages=build.fetch_log(
@@ -100,13 +105,20 @@ def test_reports_describe_the_last_run_and_a_second_run_appends_nothing(spark, s
     }
     run_daily_load(spark, small_load)
     assert stored_ids(spark, small_load) == ["a1", "known", "z1", "z2"]
-    assert_rows(read_current_table(spark, small_load.counts), [counts | {"n_known_cards": 4, "n_written": 0}])
+    assert_rows(
+        read_current_table(spark, small_load.counts),
+        [counts | {"n_known_cards": 4, "n_written": 0}],
+    )
 
     def report(path, columns):
-        rows = read_current_csv(spark, path, ", ".join(f"{name} string" for name in columns.split()))
+        rows = read_current_csv(
+            spark, path, ", ".join(f"{name} string" for name in columns.split())
+        )
         return sorted(tuple(row) for row in rows.collect())
 
-    assert report(small_load.overflow, "make model year body_type gear") == [("zed", "two", "1940", "van", "M")]
+    assert report(small_load.overflow, "make model year body_type gear") == [
+        ("zed", "two", "1940", "van", "M")
+    ]
     assert report(small_load.failed_links, "run_id link reason http_status n_fetches") == [
         ("1", f"{BASE}/offers/gone", "http_error", "404", "1")
     ]

@@ -40,7 +40,9 @@ def test_shortfall(spark, data):
         seen = guids(crawl.cards_of(leaf))
         n_ads = len(set(seen))
         shortfall = None if leaf["hits"] == -1 else max(leaf["hits"] - n_ads, 0)
-        expected.append(leaf | {"n_ads": n_ads, "n_repeats": len(seen) - n_ads, "shortfall": shortfall})
+        expected.append(
+            leaf | {"n_ads": n_ads, "n_repeats": len(seen) - n_ads, "shortfall": shortfall}
+        )
     assert_rows(monitoring.walk_shortfall(spark, data), expected)
 
 
@@ -55,7 +57,11 @@ def test_failed_links_and_their_report(spark, data, out):
     for link in crawl.links(skipped=crawl.known):
         fetches = crawl.fetches.get((link["run_id"], link["ad_url"]), [])
         status = fetches[-1]["http_status"] if fetches else None
-        reason = {None: "no_answer", 200: "empty_page"}.get(status, "http_error") if fetches else "not_fetched"
+        reason = (
+            {None: "no_answer", 200: "empty_page"}.get(status, "http_error")
+            if fetches
+            else "not_fetched"
+        )
         if not (fetches and readable(fetches[-1])):
             failure = {"reason": reason, "http_status": status, "n_fetches": len(fetches)}
             expected.append(link | failure | {"link": link["ad_url"]})
@@ -68,7 +74,9 @@ def test_retry_list_holds_the_links_worth_retrying(spark, awkward, out):
     states = monitoring.failed_link_retry_queue(spark, awkward, out)
     worth_it = states.where("state = 'retry'").drop("state")
     assert not worth_it.isEmpty()
-    assert_rows(read_current_csv(spark, f"{out}/retry_links", worth_it.schema.toDDL()), rows_of(worth_it))
+    assert_rows(
+        read_current_csv(spark, f"{out}/retry_links", worth_it.schema.toDDL()), rows_of(worth_it)
+    )
 
 
 def test_run_metrics(spark, data):
@@ -100,7 +108,9 @@ def test_card_price_changes(spark, data):
         readings = [(row, re.fullmatch(r"([0-9]{1,9})(\.0)?", row["price"] or "")) for row in rows]
         return [row | {"price": int(number[1])} for row, number in readings if number]
 
-    loads = sorted(priced(data.rows("listings")), key=lambda row: (row["date_scraped"], row["price"]))
+    loads = sorted(
+        priced(data.rows("listings")), key=lambda row: (row["date_scraped"], row["price"])
+    )
     stored = {row["record_id"]: row["price"] for row in loads if row["record_id"] is not None}
     cards = priced(card for fetch in Crawl(data).searches for card in brute_force.cards(fetch))
     latest = {card["guid"]: card for card in sorted(cards, key=brute_force.card_order)}

@@ -26,7 +26,11 @@ def test_search_plan_and_its_overflow_report(spark, data, out):
     assert_rows(planning.search_plan(spark, data, out), leaves)
     assert_rows(
         read_current_csv(spark, f"{out}/overflow", OVERFLOW_SCHEMA),
-        [leaf | {"make": leaf["make_slug"], "model": leaf["model_slug"]} for leaf in leaves if leaf["overflow"]],
+        [
+            leaf | {"make": leaf["make_slug"], "model": leaf["model_slug"]}
+            for leaf in leaves
+            if leaf["overflow"]
+        ],
     )
 
 
@@ -49,7 +53,9 @@ def test_overflow_replay_and_its_quarantine(spark, data, out):
         | {"year": int(year), "url": build.address(make, model, None, year, body_type, gear)}
         | {"n_files": len({report["file_id"] for report in reports})}
         | {"last_reported": max(report["written_at"] for report in reports)}
-        for (make, model, year, body_type, gear), reports in grouped(valid, *OVERFLOW_COLUMNS).items()
+        for (make, model, year, body_type, gear), reports in grouped(
+            valid, *OVERFLOW_COLUMNS
+        ).items()
     ]
     assert_rows(planning.overflow_replay(spark, data, out), expected)
     assert read_current_table(spark, f"{out}/quarantine").count() == n_invalid
@@ -72,7 +78,9 @@ def test_splits_at_the_very_limits(spark, folder, out):
     report = read_current_csv(spark, f"{out}/overflow", OVERFLOW_SCHEMA)
     assert sorted(row["model"] for row in rows_of(report)) == ["at-skip", "one-more"]
     gaps = rows_of(planning.split_coverage_gaps(spark, crawl, site))
-    assert {gap["model"]: (gap["n_skipped"], gap["lost_overflow"], gap["n_reachable"]) for gap in gaps} == {
+    assert {
+        gap["model"]: (gap["n_skipped"], gap["lost_overflow"], gap["n_reachable"]) for gap in gaps
+    } == {
         "at limit": (0, 0, 3),
         "one more": (0, 1, 3),
         "at skip": (0, 3, 3),
@@ -102,7 +110,9 @@ def test_shards_do_not_depend_on_partitioning(spark, sample, request):
 
 
 def test_price_bands_take_their_limits_as_parameters(spark, folder):
-    crawl = folder(offers=[build.offer(n, price=price) for n, price in enumerate([399, 400, 1899, 1900])])
+    crawl = folder(
+        offers=[build.offer(n, price=price) for n, price in enumerate([399, 400, 1899, 1900])]
+    )
     bands = planning.price_bands(spark, crawl, first_step=200, first_limit=400, last_limit=1900)
     assert sorted(row[:3] for row in bands.collect()) == [
         (0, 199, 0),
@@ -125,11 +135,17 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def test_suggestions_equal_a_comparison_of_all_names(spark, data):
-    listed = data.query("SELECT DISTINCT lower(make_name) AS make, lower(model_name) AS model FROM taxonomy")
+    listed = data.query(
+        "SELECT DISTINCT lower(make_name) AS make, lower(model_name) AS model FROM taxonomy"
+    )
     expected = []
     for gap in data.query(plain_sql(planning.taxonomy_gaps)):
         if gap["gap"] == "not_in_taxonomy":
-            names = [row["model"] for row in listed if row["make"] == gap["make"] and row["model"] is not None]
+            names = [
+                row["model"]
+                for row in listed
+                if row["make"] == gap["make"] and row["model"] is not None
+            ]
             scored = [(edit_distance(gap["model"], name), name) for name in names]
             distance, name = min((pair for pair in scored if pair[0] <= 2), default=(None, None))
             expected.append(gap | {"suggestion": name, "distance": distance})

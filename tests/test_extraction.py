@@ -8,7 +8,8 @@ from urllib.parse import parse_qs
 from forecourt.plans import extraction
 from forecourt.schema import DOCUMENT_PATHS, RECORD_COLUMNS, RUN_COLUMNS, SECTION_LABELS
 from forecourt.sources.outputs import read_current_table
-from tests.support import brute_force, builders as build
+from tests.support import brute_force
+from tests.support import builders as build
 from tests.support.brute_force import Crawl, grouped
 from tests.support.compare import assert_rows, rows_of
 
@@ -26,7 +27,11 @@ def test_hit_counts_and_facets(spark, data):
         asked = {name: int(v) if v.isdigit() else v for name, (v,) in parse_qs(query).items()}
         expected.append(
             fetch
-            | {"make_slug": make, "model_slug": model, "body_type": body and body.removeprefix("bt_")}
+            | {
+                "make_slug": make,
+                "model_slug": model,
+                "body_type": body and body.removeprefix("bt_"),
+            }
             | {"year_from": asked.get("fregfrom"), "year_to": asked.get("fregto")}
             | {"gear": asked.get("gear"), "hits": brute_force.hits(fetch)}
         )
@@ -45,7 +50,9 @@ def test_validation_and_its_quarantine(spark, data, out):
             "status": page.status,
             "reason": page.status,
             "record_id": page.value("record_id") if page.status == "ok" else None,
-            "raw_data_missing": not brute_force.dig(page.document, "vehicle.rawData") if page.has_json else None,
+            "raw_data_missing": not brute_force.dig(
+                page.document, "vehicle.rawData"
+            ) if page.has_json else None,
         }
         for page in Crawl(data).pages
     ]
@@ -118,17 +125,29 @@ def test_unmapped_labels(spark, data):
         pair
         for page in Crawl(data).pages
         for pair in page.pairs
-        if pair["section"] != "equipment-section" and pair["label"] not in (*SECTION_LABELS, *RECORD_COLUMNS)
+        if pair["section"] != "equipment-section"
+        and pair["label"] not in (*SECTION_LABELS, *RECORD_COLUMNS)
     ]
     expected = []
     for pairs in grouped(unmapped, "section", "label").values():
         values = Counter(sorted(pair["value"] for pair in pairs))
-        expected.append(pairs[0] | seen_when(pairs) | {"n_values": len(values), "top_value": max(values, key=values.get)})
+        expected.append(
+            pairs[0]
+            | seen_when(pairs)
+            | {"n_values": len(values), "top_value": max(values, key=values.get)}
+        )
     assert_rows(extraction.unmapped_labels(spark, data), expected)
 
 
 def test_json_path_profile(spark, data):
-    by_first_character = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    by_first_character = {
+        "{": "object",
+        "[": "array",
+        '"': "string",
+        "t": "boolean",
+        "f": "boolean",
+        "n": "null",
+    }
 
     def visit(path, value):
         yield path, by_first_character.get(json.dumps(value)[0], "number")
@@ -152,22 +171,39 @@ def test_numbers_keep_their_spelling_and_hostile_pages_do_no_harm(spark, folder)
     vehicle = {"gears": "<1.50>", "weight": "<1e3>", "cylinders": "<-0>", "make": "half \ud83d"}
     odd_numbers = re.sub('"<(.*?)>"', r"\1", build.detail_page({"id": "a", "vehicle": vehicle}))
     endless_entity = build.detail_page({"id": "b", "description": f"&#{'9' * 5000};"})
-    pages = [odd_numbers, endless_entity, build.data_script("[" * 100_000), "<a x='" + "<a " * 50_000]
+    pages = [
+        odd_numbers,
+        endless_entity,
+        build.data_script("[" * 100_000),
+        "<a x='" + "<a " * 50_000,
+    ]
     crawl = folder(detail_pages=build.fetch_log(*[build.fetch("url", page) for page in pages]))
 
     first, _ = rows_of(extraction.listing_json_fields(spark, crawl).orderBy("fetch_id"))
-    assert [first[name] for name in ("gears", "weight", "cylinders_number")] == ["1.50", "1e3", "-0"]
+    assert [
+        first[name] for name in ("gears", "weight", "cylinders_number")
+    ] == ["1.50", "1e3", "-0"]
     assert first["make_orig"] == "half \N{REPLACEMENT CHARACTER}"
-    descriptions = [{"fetch_id": 1, "description": None}, {"fetch_id": 2, "description": "\N{REPLACEMENT CHARACTER}"}]
+    descriptions = [
+        {"fetch_id": 1, "description": None},
+        {"fetch_id": 2, "description": "\N{REPLACEMENT CHARACTER}"},
+    ]
     assert_rows(extraction.description_text(spark, crawl), descriptions)
 
 
 def test_zeros_and_falses_can_be_kept(spark, folder):
     document = {"id": "a", "prices": {"public": {"priceRaw": 0}}, "seller": {"isDealer": False}}
     crawl = folder(
-        search_pages=build.fetch_log(build.fetch(f"{build.FEED}&page=1", build.card("a", price="5"))),
-        detail_pages=build.fetch_log(build.fetch(f"{build.BASE}/offers/a", build.detail_page(document))),
+        search_pages=build.fetch_log(
+            build.fetch(f"{build.FEED}&page=1", build.card("a", price="5"))
+        ),
+        detail_pages=build.fetch_log(
+            build.fetch(f"{build.BASE}/offers/a", build.detail_page(document))
+        ),
     )
     for keep_zeros, price, is_dealer in [(False, "5", None), (True, "0", "False")]:
         records = extraction.merged_records(spark, crawl, keep_zeros=keep_zeros)
-        assert_rows(records.select("price", "seller_isdealer"), [{"price": price, "seller_isdealer": is_dealer}])
+        assert_rows(
+            records.select("price", "seller_isdealer"),
+            [{"price": price, "seller_isdealer": is_dealer}],
+        )

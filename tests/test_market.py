@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from forecourt.operators.prices import comparables
+from forecourt.operators.comparables import comparables
 from forecourt.plain_sql import plain_sql
 from forecourt.plans import market
 from forecourt.sources.tables import read_table
@@ -24,10 +24,14 @@ def test_price_index_equals_a_full_least_squares_fit(spark, sample):
         FROM offers WHERE make IS NOT NULL AND model IS NOT NULL AND price > 0
         """
     )
-    months, month_no, sizes = np.unique([o["month"] for o in offers], return_inverse=True, return_counts=True)
+    months, month_no, sizes = np.unique(
+        [o["month"] for o in offers], return_inverse=True, return_counts=True
+    )
     models, model_no = np.unique([o["model"] for o in offers], return_inverse=True)
     design = np.hstack([np.eye(len(months))[month_no][:, 1:], np.eye(len(models))[model_no]])
-    effects = np.linalg.solve(design.T @ design, design.T @ [offer["log_price"] for offer in offers])
+    effects = np.linalg.solve(
+        design.T @ design, design.T @ [offer["log_price"] for offer in offers]
+    )
     expected = [
         {"month": str(month), "n_offers": int(size), "price_index": 100 * math.exp(effect)}
         for month, size, effect in zip(months, sizes, [0, *effects])
@@ -53,13 +57,18 @@ def test_comparables_are_found_across_blocks(spark, awkward):
 
 def test_deciles_are_within_a_percent_in_rank(spark, data):
     offers = data.query(
-        "SELECT DISTINCT offer_id, lower(make) AS make, price FROM offers WHERE make IS NOT NULL AND price > 0"
+        """
+        SELECT DISTINCT offer_id, lower(make) AS make, price
+        FROM offers WHERE make IS NOT NULL AND price > 0
+        """
     )
     result = grouped(rows_of(market.approx_price_quantiles(spark, data).orderBy("decile")), "make")
     assert result.keys() == grouped(offers, "make").keys()
     for make, own in grouped(offers, "make").items():
         prices, n = np.array([offer["price"] for offer in own]), len(own)
-        assert [(row["decile"], row["n_offers"]) for row in result[make]] == [(d, n) for d in range(1, 10)]
+        assert [(row["decile"], row["n_offers"]) for row in result[make]] == [
+            (d, n) for d in range(1, 10)
+        ]
         limits = [row["price_limit"] for row in result[make]]
         assert limits == sorted(limits)
         for decile, limit in enumerate(limits, 1):
@@ -71,8 +80,14 @@ def test_deciles_are_within_a_percent_in_rank(spark, data):
 def test_heavy_names_are_all_found_and_closely_counted(spark, data):
     offers = data.rows("offers")
     counts = Counter(("seller", str(o["seller_id"])) for o in offers if o["seller_id"] is not None)
-    counts.update(("model", f"{o['make']}|{o['model']}".lower()) for o in offers if None not in (o["make"], o["model"]))
-    reported = {(kind, name): n for kind, name, n in market.heavy_sellers_and_models(spark, data).collect()}
+    counts.update(
+        ("model", f"{o['make']}|{o['model']}".lower())
+        for o in offers
+        if None not in (o["make"], o["model"])
+    )
+    reported = {
+        (kind, name): n for kind, name, n in market.heavy_sellers_and_models(spark, data).collect()
+    }
     assert reported.keys() >= {name for name, n in counts.items() if n >= 0.01 * len(offers)}
     for name, estimate in reported.items():
         assert counts[name] >= 0.005 * len(offers)
@@ -80,7 +95,10 @@ def test_heavy_names_are_all_found_and_closely_counted(spark, data):
 
 
 def test_bundles_equal_a_level_by_level_search(spark, data):
-    ads = [{row["feature"] for row in rows} for rows in grouped(Crawl(data).features(), "record_id").values()]
+    ads = [
+        {row["feature"] for row in rows}
+        for rows in grouped(Crawl(data).features(), "record_id").values()
+    ]
     expected, frequent = [], [frozenset([feature]) for feature in set().union(*ads)]
     while frequent:
         larger = {one | other for one, other in combinations(frequent, 2) if len(one ^ other) == 2}
@@ -97,12 +115,22 @@ def test_bundles_equal_a_level_by_level_search(spark, data):
 
 def test_one_car_is_matched_across_sellers(spark, folder, like_a_cluster):
     def ad(record_id, seller_id, mileage, **changes):
-        car = {"make_orig": "Alva", "model_orig": "One", "production_year": "1990-07-01", "kw": "100"}
+        car = {
+            "make_orig": "Alva",
+            "model_orig": "One",
+            "production_year": "1990-07-01",
+            "kw": "100",
+        }
         place = {"location_country_code": "DE", "location_zip": "01234"}
         columns = car | place | {"color_exterior": "Red", "price": "30000"} | changes
         return build.listing(record_id, seller_id=seller_id, mileage=mileage, **columns)
 
-    respelled = {"make_orig": "alva ", "production_year": "07/1990", "kw": "100.0", "location_zip": "1299"}
+    respelled = {
+        "make_orig": "alva ",
+        "production_year": "07/1990",
+        "kw": "100.0",
+        "location_zip": "1299",
+    }
     listings = [
         ad("twin 1", "s1", "50000"),
         ad("twin 1", "s1", "50000"),
@@ -116,7 +144,9 @@ def test_one_car_is_matched_across_sellers(spark, folder, like_a_cluster):
         *[ad(f"no mileage {n}", f"s{n}", "0") for n in range(2)],
     ]
     matches = rows_of(market.cross_seller_vehicle_matching(spark, folder(listings=listings)))
-    assert sorted((row["record_id"], row["match_id"], row["n_sellers"], row["confidence"]) for row in matches) == [
+    assert sorted(
+        (row["record_id"], row["match_id"], row["n_sellers"], row["confidence"]) for row in matches
+    ) == [
         *[(f"chain {n}", "chain 0", 3, "possible") for n in range(3)],
         *[(f"twin {n}", "twin 1", 2, "likely") for n in (1, 2)],
     ]

@@ -29,7 +29,9 @@ def test_price_estimates_halve_the_error_of_the_median(spark, sample, out):
     error = np.mean([abs(math.log(row["estimate"] / row["price"])) for row in priced])
     baseline = np.mean([abs(math.log(median / row["price"])) for row in priced])
     assert error <= baseline / 2
-    assert tuple(read_current_table(spark, f"{out}/errors").first()) == pytest.approx((error, baseline), rel=0.01)
+    assert tuple(read_current_table(spark, f"{out}/errors").first()) == pytest.approx(
+        (error, baseline), rel=0.01
+    )
 
 
 def test_price_estimates_are_finite_and_ignore_later_prices(spark, awkward, folder):
@@ -41,7 +43,10 @@ def test_price_estimates_are_finite_and_ignore_later_prices(spark, awkward, fold
 
 @pytest.mark.parametrize(("earlier_price", "estimate"), [(None, None), (30_000, 30_000)])
 def test_price_estimates_with_next_to_nothing_to_learn_from(spark, folder, earlier_price, estimate):
-    offers = [build.offer(1, price=earlier_price), {"offer_id": 2, "record_id": "ad2", "listed_at": MARCH}]
+    offers = [
+        build.offer(1, price=earlier_price),
+        {"offer_id": 2, "record_id": "ad2", "listed_at": MARCH},
+    ]
     result = predictions.price_estimate(spark, folder(offers=offers))
     assert_rows(result, [{"offer_id": 2, "price": None, "estimate": estimate}])
 
@@ -68,13 +73,17 @@ def test_body_styles_are_predicted_far_better_than_by_the_commonest(spark, sampl
     accuracy = np.mean([row["predicted"] == row["bodystyle"] for row in labelled])
     baseline = np.mean([row["bodystyle"] == max(styles, key=styles.get) for row in labelled])
     assert accuracy >= baseline + 0.25
-    assert tuple(read_current_table(spark, f"{out}/accuracy").first()) == pytest.approx((accuracy, baseline))
+    assert tuple(
+        read_current_table(spark, f"{out}/accuracy").first()
+    ) == pytest.approx((accuracy, baseline))
 
 
 def test_body_styles_for_null_and_unseen_texts(spark, folder):
     examples = [("Cabrio", "Open"), ("Estate", "Wagon"), ("Estate GT", "Wagon")]
     training = [
-        build.listing(f"old{n}", date_scraped="2023-05-01", ad_title=title, bodystyle=style, make_orig="Alva")
+        build.listing(
+            f"old{n}", date_scraped="2023-05-01", ad_title=title, bodystyle=style, make_orig="Alva"
+        )
         for n, (title, style) in enumerate(examples)
     ]
     later = [
@@ -131,16 +140,25 @@ def test_forecast_counts_both_periods(spark, data):
 def test_forecast_beats_repeating_the_last_period_without_peeking(spark, sample, folder):
     rows = rows_of(predictions.new_offer_forecast(spark, sample))
     assert all(0 <= row["forecast"] < math.inf for row in rows)
-    error, baseline = (sum(abs(row[guess] - row["n_actual"]) for row in rows) for guess in ("forecast", "n_previous"))
+    error, baseline = (
+        sum(abs(row[guess] - row["n_actual"]) for row in rows)
+        for guess in ("forecast", "n_previous")
+    )
     assert error <= baseline
-    past = folder(offers=[offer for offer in sample.rows("offers") if offer["listed_at"] < build.START])
+    past = folder(
+        offers=[offer for offer in sample.rows("offers") if offer["listed_at"] < build.START]
+    )
     assert_rows(predictions.new_offer_forecast(spark, past).drop("n_actual"), rows)
 
 
 def test_planted_errors_get_the_highest_scores(spark, sample, folder):
     listings = sample.rows("listings")
-    (make, model), _ = Counter((row["make_orig"], row["model_orig"]) for row in listings).most_common(1)[0]
-    ordinary = next(row for row in listings if (row["make_orig"], row["model_orig"]) == (make, model))
+    (make, model), _ = Counter(
+        (row["make_orig"], row["model_orig"]) for row in listings
+    ).most_common(1)[0]
+    ordinary = next(
+        row for row in listings if (row["make_orig"], row["model_orig"]) == (make, model)
+    )
     # Made-up extraction errors, one for each signal.
     errors = {
         "price": {"price": "12"},
@@ -148,8 +166,15 @@ def test_planted_errors_get_the_highest_scores(spark, sample, folder):
         "year": {"production_year": "01/1090"},
         "power": {"kw": "9000"},
     }
-    planted = [ordinary | error | {"record_id": signal, "seller_id": "new"} for signal, error in errors.items()]
-    result = rows_of(predictions.suspicious_listing_scores(spark, folder(listings=[*listings, *planted, build.listing("blank")])))
+    planted = [
+        ordinary | error | {"record_id": signal, "seller_id": "new"}
+        for signal, error in errors.items()
+    ]
+    result = rows_of(
+        predictions.suspicious_listing_scores(
+            spark, folder(listings=[*listings, *planted, build.listing("blank")])
+        )
+    )
 
     scores = {row["record_id"]: row for row in result}
     assert len(result) == len({row["record_id"] for row in listings} - {None}) + 5

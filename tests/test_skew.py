@@ -14,7 +14,9 @@ N_ROWS = 30_000
 
 @pytest.fixture
 def lopsided(spark):
-    return spark.range(0, N_ROWS, 1, 8).selectExpr("IF(id % 3 > 0, 0, id % 500) AS key", "xxhash64(id) AS place", "id")
+    return spark.range(0, N_ROWS, 1, 8).selectExpr(
+        "IF(id % 3 > 0, 0, id % 500) AS key", "xxhash64(id) AS place", "id"
+    )
 
 
 def executed_plan(result) -> str:
@@ -46,7 +48,9 @@ def test_sliced_windows_equal_plain_ones(lopsided, like_a_cluster):
         F.sum("id").over(window).alias("running_total"),
         F.sum("id").over(Window.partitionBy("key")).alias("group_total"),
     )
-    flat = result.selectExpr("id", "previous.id AS before", "next.id AS after", "running_total", "group_total")
+    flat = result.selectExpr(
+        "id", "previous.id AS before", "next.id AS after", "running_total", "group_total"
+    )
     assert_rows(flat, rows_of(expected))
 
 
@@ -61,4 +65,6 @@ def test_long_chains_and_large_stars_are_each_one_group(spark):
 def test_only_scans_with_few_splits_are_shuffled_for_parsing(spark):
     many = spark.range(0, 100, 1, 50)
     assert spread(many, "id") is many
-    assert spread(many.coalesce(1), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(
+        many.coalesce(1), "id"
+    ).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -25,15 +25,24 @@ def read_file(file: dict) -> tuple[list[str] | None, list[dict]]:
     records = []
     for number, fields in enumerate(lines[1:], 1):
         named = dict(reversed(list(zip(lines[0], fields))))
-        values = {name: None if named.get(name) in ("", "None", "nan") else named.get(name) for name in RECORD_COLUMNS}
-        flaws = {"cut_off": fields is last, "field_count": len(fields) != len(lines[0]), "no_key": not values["record_id"]}
+        values = {
+            name: None if named.get(name) in ("", "None", "nan") else named.get(name)
+            for name in RECORD_COLUMNS
+        }
+        flaws = {
+            "cut_off": fields is last,
+            "field_count": len(fields) != len(lines[0]),
+            "no_key": not values["record_id"],
+        }
         reason = next((flaw for flaw, applies in flaws.items() if applies), None)
         records.append(file | values | {"record_no": number, "reason": reason})
     return lines[0] if lines else None, records
 
 
 def in_arrival_order(folder) -> list[list[dict]]:
-    files = sorted(folder.rows("staged_files"), key=lambda file: (file["written_at"], file["file_id"]))
+    files = sorted(
+        folder.rows("staged_files"), key=lambda file: (file["written_at"], file["file_id"])
+    )
     return [read_file(file)[1] for file in files]
 
 
@@ -66,7 +75,9 @@ def check_validation(spark, folder):
 
 
 def check_distinct_load(spark, folder):
-    sound = [record for records in in_arrival_order(folder) for record in records if not record["reason"]]
+    sound = [
+        record for records in in_arrival_order(folder) for record in records if not record["reason"]
+    ]
     expected = [same[0] for same in grouped(sound, "file_id", "record_id").values()]
     assert_rows(staging.csv_load_distinct(spark, folder), expected)
 
@@ -81,9 +92,14 @@ def test_distinct_load(spark, data):
 
 def test_random_text_is_cut_like_the_csv_module_cuts_it(spark, folder):
     random = Random(7)
-    texts = ["record_id,price\n" + "".join(random.choices('aab,,"""\r\n\n\\ $1', k=40)) for _ in range(1500)]
+    texts = [
+        "record_id,price\n" + "".join(random.choices('aab,,"""\r\n\n\\ $1', k=40))
+        for _ in range(1500)
+    ]
     texts.append('record_id,price\nlong,"' + 'say ""hi"",\n' * 100_000 + '"')
-    files = [{"file_id": n, "written_at": build.at(0), "csv_text": text} for n, text in enumerate(texts)]
+    files = [
+        {"file_id": n, "written_at": build.at(0), "csv_text": text} for n, text in enumerate(texts)
+    ]
     noise = folder(staged_files=files)
     check_validation(spark, noise)
     check_distinct_load(spark, noise)
@@ -95,11 +111,15 @@ def test_only_new_records_are_loaded_and_only_once(spark, data, out):
     expected = []
     for records in files:
         held = known | {record["record_id"] for record in expected}
-        expected += [record for record in records if not record["reason"] and record["record_id"] not in held]
+        expected += [
+            record for record in records if not record["reason"] and record["record_id"] not in held
+        ]
     assert_rows(staging.csv_load_only_new(spark, data, out), expected)
 
     everything = [record for records in files for record in records]
-    quarantine = read_current_table(spark, f"{out}/quarantine").select("file_id", "record_no", "reason")
+    quarantine = read_current_table(spark, f"{out}/quarantine").select(
+        "file_id", "record_no", "reason"
+    )
     assert_rows(quarantine, [record for record in everything if record["reason"]])
     n_known = sum(not record["reason"] and record["record_id"] in known for record in everything)
     assert read_current_table(spark, f"{out}/counts").first().n_known_records == n_known
@@ -109,7 +129,9 @@ def test_only_new_records_are_loaded_and_only_once(spark, data, out):
 
 
 def test_export_loses_nothing_and_replaces_earlier_output(spark, data, out):
-    expected = [{name: value or None for name, value in row.items()} for row in data.rows("listings")]
+    expected = [
+        {name: value or None for name, value in row.items()} for row in data.rows("listings")
+    ]
     staging.csv_staging_export(spark, data, out)
     assert_rows(staging.csv_staging_export(spark, data, out), expected)
 
@@ -130,7 +152,12 @@ def test_export_survives_random_text_and_any_make(spark, folder):
     makes = ["..", "_hidden", "a=b", "x" * 400, "x" * 401, "*", "__HIVE_DEFAULT_PARTITION__"]
     rows = [
         dict.fromkeys(RECORD_COLUMNS)
-        | build.listing(noise(), date_scraped=noise(), seller_companyname=noise(), make_orig=random.choice(makes))
+        | build.listing(
+            noise(),
+            date_scraped=noise(),
+            seller_companyname=noise(),
+            make_orig=random.choice(makes),
+        )
         for _ in range(2000)
     ]
     assert_rows(staging.csv_staging_export(spark, folder(listings=rows)), rows)
@@ -144,18 +171,28 @@ def test_typed_records_are_loaded_as_text(spark, data, out):
         if record_id not in skipped:
             row = build.listing(record_id, date_scraped=row["scraped_at"].date()) | row
             texts = {name: str(row.get(name)) for name in RECORD_COLUMNS}
-            expected.append({name: None if text in ("None", "nan") else text for name, text in texts.items()})
+            expected.append(
+                {name: None if text in ("None", "nan") else text for name, text in texts.items()}
+            )
     assert_rows(staging.staged_record_load(spark, data, out), expected)
     assert staging.staged_record_load(spark, data, out).isEmpty()
 
 
 def test_rows_without_a_key_are_quarantined(spark, awkward, out):
     staging.keep_first_per_batch(spark, awkward, out)
-    keyless = "SELECT DISTINCT row_id FROM staged_records WHERE coalesce(record_id, '') IN ('', 'None', 'nan')"
-    assert_rows(read_current_table(spark, f"{out}/quarantine").select("row_id"), awkward.query(keyless))
+    keyless = """
+        SELECT DISTINCT row_id FROM staged_records
+        WHERE coalesce(record_id, '') IN ('', 'None', 'nan')
+    """
+    assert_rows(
+        read_current_table(spark, f"{out}/quarantine").select("row_id"), awkward.query(keyless)
+    )
 
 
 def test_merging_again_changes_nothing(spark, awkward, out):
     first = rows_of(staging.listing_upsert(spark, awkward, out))
     assert {row["action"] for row in first} == {"inserted", "updated", "unchanged"}
-    assert_rows(staging.listing_upsert(spark, awkward, out), [row | {"action": "unchanged"} for row in first])
+    assert_rows(
+        staging.listing_upsert(spark, awkward, out),
+        [row | {"action": "unchanged"} for row in first],
+    )

@@ -13,7 +13,9 @@ from tests.support.compare import assert_rows
 
 
 def rows_that_fail_midway(spark):
-    return spark.range(0, 8, 1, 8).select(F.expr("IF(id < 7, string(id), raise_error('lost')) AS record_id"))
+    return spark.range(0, 8, 1, 8).select(
+        F.expr("IF(id < 7, string(id), raise_error('lost')) AS record_id")
+    )
 
 
 def test_a_missing_warehouse_holds_no_ids(spark, out):
@@ -51,7 +53,13 @@ def test_appended_rows_become_text_records(spark, out):
     )
     stored = spark.read.parquet(Warehouse(spark, out).append(rows, "trial"))
     assert stored.dtypes == [(column, "string") for column in RECORD_COLUMNS]
-    texts = {"price": "5", "record_id": "a", "seller_isdealer": "False", "options": '{"k":1}', "region": "null"}
+    texts = {
+        "price": "5",
+        "record_id": "a",
+        "seller_isdealer": "False",
+        "options": '{"k":1}',
+        "region": "null",
+    }
     assert_rows(stored, [dict.fromkeys(RECORD_COLUMNS) | texts])
 
 

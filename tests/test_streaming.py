@@ -31,7 +31,9 @@ def run_in_pieces(spark, job, source, folder, out):
     tables = {table: source.rows(table) for table in STREAMED_TABLES}
     for rows in tables.values():
         Random(1).shuffle(rows)
-    arriving = folder(listings=source.rows("listings"), **{name: rows[::3] for name, rows in tables.items()})
+    arriving = folder(
+        listings=source.rows("listings"), **{name: rows[::3] for name, rows in tables.items()}
+    )
     job(spark, arriving, out, Pace(files_per_batch=1))
     # Without its commit mark, the batch counts as unfinished and is run again.
     for mark in Path(out, "progress", "commits").iterdir():
@@ -50,8 +52,13 @@ def test_aggregates_equal_their_batch_results(spark, awkward, folder, out, job):
 def test_new_records_and_their_quarantine(spark, awkward, folder, out):
     result = run_in_pieces(spark, stream_new_records, awkward, folder, out)
     assert_rows(result, awkward.query(plain_sql(stream_new_records)))
-    keyless = "SELECT DISTINCT row_id FROM staged_records WHERE coalesce(record_id, '') IN ('', 'None', 'nan')"
-    assert_rows(spark.read.parquet(f"{out}/quarantine").select("row_id").distinct(), awkward.query(keyless))
+    keyless = """
+        SELECT DISTINCT row_id FROM staged_records
+        WHERE coalesce(record_id, '') IN ('', 'None', 'nan')
+    """
+    assert_rows(
+        spark.read.parquet(f"{out}/quarantine").select("row_id").distinct(), awkward.query(keyless)
+    )
 
 
 def expected_matches(folder) -> list[dict]:
@@ -64,7 +71,9 @@ def expected_matches(folder) -> list[dict]:
         if not brute_force.is_probe(fetch)
         for card in brute_force.cards(fetch)
         for detail in crawl.fetches.get((card["run_id"], card["ad_url"]), [])
-        if timedelta() <= (delay := detail["fetched_at"] - card["fetched_at"]) <= timedelta(minutes=5)
+        if timedelta() <= (
+            delay := detail["fetched_at"] - card["fetched_at"]
+        ) <= timedelta(minutes=5)
     ]
 
 
@@ -75,12 +84,16 @@ def test_cards_meet_their_details_whichever_comes_first(spark, awkward, folder,
 
 
 def test_cards_meet_their_details_under_a_lateness_bound(spark, sample):
-    assert_rows(stream_card_detail_join(spark, sample, max_lateness="1 day"), expected_matches(sample))
+    assert_rows(
+        stream_card_detail_join(spark, sample, max_lateness="1 day"), expected_matches(sample)
+    )
 
 
 def test_ingest_stores_each_new_ads_first_fetch(spark, data, folder, out):
     crawl = Crawl(data)
-    firsts = {page.value("record_id"): page for page in reversed(crawl.pages) if page.status == "ok"}
+    firsts = {
+        page.value("record_id"): page for page in reversed(crawl.pages) if page.status == "ok"
+    }
     expected = [
         page.stored({"ad_url": page.fetch["url"], "fetch_id": page.fetch["fetch_id"]})
         for record_id, page in firsts.items()
@@ -92,14 +105,19 @@ def test_ingest_stores_each_new_ads_first_fetch(spark, data, folder, out):
     rejects = [page.fetch | {"reason": page.status} for page in crawl.pages if page.status != "ok"]
     assert_rows(spark.read.parquet(f"{out}/quarantine").drop("batch"), rejects)
     counts = rows_of(spark.read.parquet(f"{out}/batch_counts"))
-    totals = [sum(batch[name] for batch in counts) for name in ("n_read", "n_rejected", "n_written")]
+    totals = [
+        sum(batch[name] for batch in counts) for name in ("n_read", "n_rejected", "n_written")
+    ]
     assert totals == [len(crawl.pages), len(rejects), len(expected)]
     assert any(batch["n_corrected"] for batch in counts)
 
 
 def test_ingest_recovers_from_a_failure_before_each_of_its_writes(spark, folder, out, monkeypatch):
     early, late, other = build.fetch_log(
-        *[build.fetch(url, build.detail_page({"id": ad})) for url, ad in [("early", "a"), ("late", "a"), ("other", "b")]]
+        *[
+            build.fetch(url, build.detail_page({"id": ad}))
+            for url, ad in [("early", "a"), ("late", "a"), ("other", "b")]
+        ]
     )
     arriving = folder(detail_pages=[late])
     stream_detail_ingest(spark, arriving, out)
@@ -113,7 +131,9 @@ def test_ingest_recovers_from_a_failure_before_each_of_its_writes(spark, folder,
                 raise OSError("storage is down")
             return commit(session, root, name, write)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="storage is down"
+        ):
             patch.setattr(storage, "commit", failing_commit)
             stream_detail_ingest(spark, arriving, out)
 

@@ -67,19 +67,42 @@ def test_options_migration(spark, data, out):
     assert Counter(repr(json.loads(row["options"] or "null")) for row in migrated) == Counter(
         repr(evaluated(row["options"])) for row in rows
     )
-    unreadable = [row for row in rows if row["options"] is not None and evaluated(row["options"]) is None]
+    unreadable = [
+        row for row in rows if row["options"] is not None and evaluated(row["options"]) is None
+    ]
     assert_rows(read_current_table(spark, f"{out}/quarantine"), unreadable)
 
 
 def test_any_dictionary_survives_the_trip_through_its_notation(spark):
     random = Random(5)
-    pieces = ["'", '"', "\\", "x", "U", "u", "0001f600", "None", ", ", "\n", "\0", "\xa0", "é", "😀", "\U000e0041"]
+    pieces = [
+        "'",
+        '"',
+        "\\",
+        "x",
+        "U",
+        "u",
+        "0001f600",
+        "None",
+        ", ",
+        "\n",
+        "\0",
+        "\xa0",
+        "é",
+        "😀",
+        "\U000e0041",
+    ]
 
     def text() -> str:
         return "".join(random.choices(pieces, k=random.randint(0, 6)))
 
-    values = [{text(): [{"id": text()}, None, True, False, -1.5], "k" + text(): text()} for _ in range(2000)]
-    notations = spark.createDataFrame([(repr(value), json.dumps(value)) for value in values], "old string, new string")
+    values = [
+        {text(): [{"id": text()}, None, True, False, -1.5], "k" + text(): text()}
+        for _ in range(2000)
+    ]
+    notations = spark.createDataFrame(
+        [(repr(value), json.dumps(value)) for value in values], "old string, new string"
+    )
     for column in notations.columns:
         converted = notations.select(notation_as_json(column).alias("json"))
         assert [json.loads(row["json"]) for row in rows_of(converted)] == values
@@ -88,7 +111,9 @@ def test_any_dictionary_survives_the_trip_through_its_notation(spark):
 
 def test_only_one_whole_object_passes_for_json(spark):
     texts = ["{} x", "{}]", "{},{}", "{}]}", "[]", "null", '"a"', "", '{"a":', None]
-    verdicts = spark.range(1).select(F.explode(F.lit(texts)).alias("text")).select(is_json_object("text"))
+    verdicts = spark.range(1).select(F.explode(F.lit(texts)).alias("text")).select(
+        is_json_object("text")
+    )
     assert [row[0] for row in verdicts.collect()] == [False] * len(texts)
 
 
@@ -115,7 +140,9 @@ def test_key_filter_is_small_and_never_misses_a_known_id(spark, data, out):
     known = {row["record_id"] for row in data.rows("listings")} - {None}
     offered = {row["record_id"] for row in data.rows("offers")}
     result = upkeep.known_key_prefilter(spark, data, out)
-    assert_rows(result.drop("maybe_known"), [{"record_id": ad, "is_known": ad in known} for ad in offered])
+    assert_rows(
+        result.drop("maybe_known"), [{"record_id": ad, "is_known": ad in known} for ad in offered]
+    )
     passed = {row["record_id"] for row in rows_of(result) if row["maybe_known"]}
     assert passed >= offered & known
     assert len(passed - known) <= 0.02 * len(offered - known) + 5
@@ -142,7 +169,12 @@ def test_sample_has_the_right_ads_whatever_the_layout(spark, sample, folder, req
 
 def test_ads_with_many_rows_are_not_drawn_more_often(spark, folder):
     rows = [
-        build.listing(ad, make_orig=f"make {n}") for n in range(400) for ad in ["once"] + ["often"] * 9
+        build.listing(ad, make_orig=f"make {n}")
+        for n in range(400)
+        for ad in ["once"] + ["often"] * 9
     ]
-    drawn = Counter(row["record_id"] for row in rows_of(upkeep.review_sample(spark, folder(listings=rows), size=1)))
+    drawn = Counter(
+        row["record_id"]
+        for row in rows_of(upkeep.review_sample(spark, folder(listings=rows), size=1))
+    )
     assert 160 <= drawn["often"] <= 240
