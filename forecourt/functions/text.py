@@ -1,5 +1,7 @@
 """Column expressions that read ids, names, numbers and dates out of text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ def _column(value: str | Column) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_list(names: Iterable[str]) -> str:
+    """Constant texts as a list of SQL literals.
+
+    Rules that span dozens of columns are written as SQL text, which reaches Spark in one call
+    where column objects would need thousands.
+    """
+    return ", ".join(f"'{name}'" for name in names)
+
+
 def is_exactly(text: str | Column, pattern: str) -> Column:
     """Whether all of `text` matches `pattern`; false for null."""
     return F.coalesce(_column(text).rlike(rf"\A(?:{pattern})\z"), F.lit(False))

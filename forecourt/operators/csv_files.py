@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import search_address
 from forecourt.functions.csv_text import csv_fields, csv_records, ends_inside_quotes
-from forecourt.functions.text import NULL_TEXTS, is_exactly
+from forecourt.functions.text import NULL_TEXTS, is_exactly, sql_list
 from forecourt.schema import OVERFLOW_COLUMNS, RECORD_COLUMNS
 from forecourt.settings import DEFAULT_SITE, Site
 
@@ -33,7 +33,7 @@ def from_earliest_file(records: DataFrame) -> DataFrame:
 
 def file_checks(files: DataFrame) -> DataFrame:
     """Per staged file, how its header relates to the record and how many records are sound."""
-    expected = f"array{RECORD_COLUMNS}"
+    expected = f"array({sql_list(RECORD_COLUMNS)})"
     header_state = f"""
         CASE WHEN header IS NULL THEN 'empty'
              WHEN header = {expected} THEN 'exact'
@@ -120,14 +120,13 @@ def _one_row_per_record(files: DataFrame) -> DataFrame:
 
 def _by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record with its `flaw` and `columns`, which are null where they hold nothing."""
-    names = ", ".join(f"'{column}'" for column in columns)
-    places = f"transform(array({names}), name -> int(array_position(header, name)) - 1)"
+    places = f"transform(array({sql_list(columns)}), name -> int(array_position(header, name)) - 1)"
     headed = (
         _with_records(files)
         .withColumn("header", csv_fields("get(records, 0)"))
         .selectExpr("*", f"{places} AS places", "size(records) - 1 AS last_record_no")
     )
-    value = f"IF(get(fields, place) IN {('', *NULL_TEXTS)}, NULL, get(fields, place))"
+    value = f"IF(get(fields, place) IN ('', {sql_list(NULL_TEXTS)}), NULL, get(fields, place))"
     is_last = F.col("record_no") == F.col("last_record_no")
     flaw = (
         F.when(is_last & ends_inside_quotes("csv_record"), "cut_off")

@@ -9,6 +9,8 @@ from forecourt.functions.addresses import is_result_page
 from forecourt.functions.fetches import is_readable, readable_html
 from forecourt.operators.records import flag_known
 from forecourt.operators.search_pages import extract_cards
+from forecourt.operators.skew import join_hot
+from forecourt.session import materialise
 from forecourt.settings import DEFAULT_SITE, Site
 
 LINK = ["run_id", "ad_url"]
@@ -68,6 +70,44 @@ def failure_report(fetched_links: DataFrame) -> DataFrame:
     )
 
 
+def fetch_purposes(cards: DataFrame, detail_pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Per run, its detail fetches by `purpose`: 'needed', or why they could have been spared.
+
+    A fetch was not needed if no card of the run has the link ('no_card'), if all such cards are of
+    `known` ads ('known_ad'), or if the run had already read the page ('repeat').
+    """
+    shown = (
+        flag_known(cards.select(*LINK, "guid"), known, "guid")
+        .groupBy(*LINK)
+        .agg(F.bool_and("is_known").alias("is_known"))
+    )
+    fetches = detail_pages.select(
+        "run_id",
+        F.col("url").alias("ad_url"),
+        "fetch_id",
+        "attempts",
+        is_readable().alias("is_readable"),
+        F.zeroifnull(F.octet_length("html")).alias("n_bytes"),
+    ).transform(materialise)
+    first_read = F.expr("min(fetch_id) FILTER (WHERE is_readable) AS first_read")
+    links = fetches.groupBy(*LINK).agg(first_read).join(shown, LINK, "left")
+    purpose = """
+        CASE WHEN is_known IS NULL THEN 'no_card'
+             WHEN is_known THEN 'known_ad'
+             WHEN fetch_id > first_read THEN 'repeat'
+             ELSE 'needed' END
+    """
+    return (
+        join_hot(fetches, links, LINK)
+        .groupBy("run_id", F.expr(purpose).alias("purpose"))
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.sum("attempts").alias("n_requests"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
+    )
+
+
 def retry_states(detail_pages: DataFrame, listings: DataFrame) -> DataFrame:
     """Per link that ever failed: its last failure, and whether another try is worthwhile."""
     failed = ~is_readable()

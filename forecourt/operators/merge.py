@@ -5,10 +5,11 @@ Each column takes the first usable value from the document, then the card, then
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import is_result_page
+from forecourt.functions.text import sql_list
 from forecourt.operators.detail_pages import parse_detail_pages, with_section_columns
 from forecourt.operators.links import LINK, first_card_per_link, with_last_fetch
 from forecourt.operators.records import with_run_columns
@@ -27,9 +28,12 @@ _UNUSABLE_TEXTS = ("", "None", "null")
 
 # Questions to which "no" is an answer. Elsewhere the site uses 0 and false for "not given".
 _YES_OR_NO_COLUMNS = ("vehicle_hadaccident", "vehicle_hasfullservicehistory")
-_IS_PASSED_OVER = f"array_contains(zero_or_false, name) AND name NOT IN {_YES_OR_NO_COLUMNS}"
+_IS_PASSED_OVER = (
+    f"array_contains(zero_or_false, name) AND name NOT IN ({sql_list(_YES_OR_NO_COLUMNS)})"
+)
 
 _MERGED_COLUMNS = tuple(column for column in RECORD_COLUMNS if column not in RUN_COLUMNS)
+_MERGED_NAMES = f"array({sql_list(_MERGED_COLUMNS)})"
 _SOURCES = ("document", "card", "section")
 
 
@@ -57,12 +61,12 @@ def merge_records(
     # The outer transform has one element. It makes Spark build the maps once, not once per column.
     first_usable = f"""
         transform(array(struct(from_document, from_card, from_section)), ad ->
-            transform(array{_MERGED_COLUMNS}, name ->
+            transform({_MERGED_NAMES}, name ->
                 coalesce(ad.from_document[name], ad.from_card[name], ad.from_section[name])
             )
         )[0]
     """
-    merged = _with_usable_values(pages, list(DOCUMENT_PATHS), keep_zeros).selectExpr(
+    merged = _with_all_sources(pages, keep_zeros).selectExpr(
         *keep, "status", "detail_fetched_at", f"{first_usable} AS merged"
     )
     values = {column: f"merged[{n}] AS {column}" for n, column in enumerate(_MERGED_COLUMNS)}
@@ -75,15 +79,15 @@ def provenance(pages: DataFrame) -> DataFrame:
     """Per merged column, how many usable pages had it filled by each source."""
     cases = " ".join(f"WHEN from_{source}[name] IS NOT NULL THEN '{source}'" for source in _SOURCES)
     origins = f"""
-        inline_outer(transform(array{_MERGED_COLUMNS}, name -> struct(
+        inline_outer(transform({_MERGED_NAMES}, name -> struct(
             name AS column_name,
             CASE {cases} ELSE 'none' END AS origin,
             {_IS_PASSED_OVER} AS is_passed_over
         )))
     """
-    seen = _with_usable_values(pages, list(DOCUMENT_PATHS)).where("status = 'ok'")
+    seen = _with_all_sources(pages).where("status = 'ok'")
     # These rows count nowhere; they give each column its row even without any record.
-    all_columns = pages.sparkSession.sql(f"SELECT explode(array{_MERGED_COLUMNS}) AS column_name")
+    all_columns = pages.sparkSession.sql(f"SELECT explode({_MERGED_NAMES}) AS column_name")
     return (
         seen.selectExpr(origins)
         .unionByName(all_columns, allowMissingColumns=True)
@@ -101,7 +105,7 @@ def conflicts(pages: DataFrame) -> DataFrame:
     columns = ["record_id", *[column for column in CARD_COLUMNS if column in DOCUMENT_PATHS]]
     cards = pages.withColumnRenamed("guid", "record_id")
     return (
-        _with_usable_values(cards, columns, sections=False)
+        _with_document_and_card(parse_detail_pages(cards, columns))
         .where("status = 'ok'")
         .selectExpr(*LINK, "from_card", "explode_outer(from_document) AS (column_name, value)")
         .selectExpr(
@@ -111,30 +115,34 @@ def conflicts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_usable_values(
-    pages: DataFrame, columns: Sequence[str], keep_zeros: bool = False, sections: bool = True
-) -> DataFrame:
+def _with_all_sources(pages: DataFrame, keep_zeros: bool = False) -> DataFrame:
     """Read the pages, and add for each source a map `from_<source>` of its usable values."""
+    parsed = parse_detail_pages(pages, list(DOCUMENT_PATHS), ["pairs"])
+    equipment = f"filter(pairs, pair -> pair.section = '{EQUIPMENT_SECTION}')"
+    options = "to_json(map_from_arrays(equipment.label, equipment.value))"
+    in_sections = f"""
+        map_from_arrays(
+            section_columns.column_name || array('options'),
+            section_columns.value || array(IF(size(equipment) > 0, {options}, NULL))
+        )
+    """
+    return (
+        with_section_columns(_with_document_and_card(parsed, keep_zeros))
+        .withColumn("equipment", F.expr(equipment))
+        .withColumn("from_section", _usable(in_sections))
+    )
 
-    def usable(values: str) -> str:
-        return f"map_filter({values}, (name, text) -> text NOT IN {_UNUSABLE_TEXTS})"
 
-    parsed = parse_detail_pages(pages, columns, ["pairs"] if sections else [])
+def _with_document_and_card(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
     given = f"map_filter(document, (name, text) -> NOT ({_IS_PASSED_OVER}))"
-    on_card = ", ".join(f"'{name}', {name}" for name in pages.columns if name in RECORD_COLUMNS)
-    sources = {
-        "from_document": usable("document" if keep_zeros else given),
-        "from_card": usable(f"CAST(map({on_card}) AS map<string, string>)"),
-    }
-    if sections:
-        parsed = with_section_columns(parsed).withColumn(
-            "equipment", F.expr(f"filter(pairs, pair -> pair.section = '{EQUIPMENT_SECTION}')")
-        )
-        options = "to_json(map_from_arrays(equipment.label, equipment.value))"
-        sources["from_section"] = usable(
-            f"""map_from_arrays(
-                section_columns.column_name || array('options'),
-                section_columns.value || array(IF(size(equipment) > 0, {options}, NULL))
-            )"""
-        )
-    return parsed.selectExpr("*", *[f"{values} AS {name}" for name, values in sources.items()])
+    on_card = ", ".join(f"'{name}', {name}" for name in parsed.columns if name in RECORD_COLUMNS)
+    return parsed.withColumns(
+        {
+            "from_document": _usable("document" if keep_zeros else given),
+            "from_card": _usable(f"CAST(map({on_card}) AS map<string, string>)"),
+        }
+    )
+
+
+def _usable(values: str) -> Column:
+    return F.expr(f"map_filter({values}, (_, text) -> text NOT IN ({sql_list(_UNUSABLE_TEXTS)}))")

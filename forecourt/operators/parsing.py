@@ -28,7 +28,11 @@ def parse_html(
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [None if page is None else reader(page) for page in batch["html"].to_pylist()]
+            # Spark does not check that a string is UTF-8, and a fetched page may well not be.
+            rows = [
+                None if page is None else reader(page.decode(errors="replace"))
+                for page in batch["html"].cast(pa.large_binary()).to_pylist()
+            ]
             try:
                 fields = pa.array(rows, found_type)
             except UnicodeEncodeError:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
-from forecourt.functions.text import NULL_TEXTS, utc_day
+from forecourt.functions.text import NULL_TEXTS, sql_list, utc_day
 from forecourt.operators.skew import join_hot
 from forecourt.schema import RECORD_COLUMNS, RUN_COLUMNS
 from forecourt.settings import Site
@@ -50,4 +50,4 @@ def _as_text(column: str, kind: DataType | None) -> str:
     text = f"CAST({column} AS string)"
     if kind.typeName() in ("float", "double"):
         return f"IF(isnan({column}), NULL, {text})"
-    return f"IF({text} IN {NULL_TEXTS}, NULL, {text})"
+    return f"IF({text} IN ({sql_list(NULL_TEXTS)}), NULL, {text})"

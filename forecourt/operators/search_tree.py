@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.addresses import search_address
 from forecourt.operators.search_pages import UNKNOWN_HITS, probe_hits
 from forecourt.operators.skew import join_hot
-from forecourt.operators.taxonomy import FACETS, facet_values
+from forecourt.operators.taxonomy import FACETS, MODEL, facet_values
 from forecourt.schema import OVERFLOW_COLUMNS
 from forecourt.session import materialise
 from forecourt.settings import DEFAULT_SITE, Site
@@ -27,9 +27,7 @@ def planned_searches(
     counts = materialise(
         probe_hits(search_pages).groupBy(*_SEARCH).agg(F.max_by("hits", "fetch_id").alias("hits"))
     )
-    unsplit = ["int(NULL) AS year", "string(NULL) AS body_type", "string(NULL) AS gear"]
-    whole_models = models.selectExpr("*", "0 AS level", *unsplit)
-    roots = join_hot(counts, whole_models.withColumn("url", search_address(site)), ["url"])
+    roots = join_hot(counts, _unsplit_searches(models, site), ["url"])
     productive = (F.col("hits") != 0) & (F.col("hits") <= site.skip_above)
     searches = (_first_model(roots, productive) if test_mode else roots).where(productive)
     for facet, values in facet_values(site).items():
@@ -56,6 +54,38 @@ def overflow_report(leaves: DataFrame) -> DataFrame:
     return searches.toDF(*OVERFLOW_COLUMNS)
 
 
+def model_states(
+    models: DataFrame, search_pages: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Per wanted model, its latest readable hit count and the `state` that this puts it in."""
+    answer = F.when(F.col("hits") != UNKNOWN_HITS, F.struct("fetch_id", "run_id", "hits"))
+    probed = (
+        probe_hits(search_pages)
+        .groupBy("url")
+        .agg(F.count("*").alias("n_probes"), F.max(answer).alias("latest"))
+    )
+    state = f"""
+        CASE WHEN n_probes = 0 THEN 'never_probed'
+             WHEN hits IS NULL THEN 'count_unknown'
+             WHEN hits = 0 THEN 'no_hits'
+             WHEN hits > {site.skip_above} THEN 'unknown_to_site'
+             WHEN hits > {site.hit_limit} THEN 'split'
+             ELSE 'one_search' END
+    """
+    return (
+        _unsplit_searches(models, site)
+        .join(probed, "url", "left")
+        .fillna(0, "n_probes")
+        .select(*MODEL, "year_to", "n_probes", "latest.run_id", "latest.hits")
+        .withColumn("state", F.expr(state))
+    )
+
+
+def _unsplit_searches(models: DataFrame, site: Site) -> DataFrame:
+    no_facets = ["int(NULL) AS year", "string(NULL) AS body_type", "string(NULL) AS gear"]
+    return models.selectExpr("*", "0 AS level", *no_facets).withColumn("url", search_address(site))
+
+
 def _first_model(roots: DataFrame, productive: Column) -> DataFrame:
     """Per run, a model of its first make: the first productive one if there is any."""
     others = [column for column in roots.columns if column != "run_id"]

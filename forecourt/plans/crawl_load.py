@@ -14,7 +14,7 @@ from forecourt.operators.skew import first_rows, spread
 from forecourt.operators.taxonomy import MODEL, wanted_models
 from forecourt.operators.walks import walk_searches
 from forecourt.schema import CARD_COLUMNS, RECORD_COLUMNS
-from forecourt.session import materialise, materialise_counting, side_by_side
+from forecourt.session import materialise, materialise_as_table, materialise_counting, side_by_side
 from forecourt.settings import DEFAULT_SHEET, DEFAULT_SITE, Sheet, Site
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder
@@ -78,18 +78,21 @@ def run_daily_load(
     if n_commits < 1:
         raise ValueError("a load needs at least one commit")
     warehouse = Warehouse(spark, paths.target)
-    known = warehouse.known_ids()
-    # A restart skips the cards that the first attempt skipped, and no others.
-    skipped_ids = known.join(warehouse.unfinished("daily"), "record_id", "left_anti")
-
     search_pages = spread(read_path(spark, paths.search_pages, "search_pages"), "fetch_id")
     models = wanted_models(read_path(spark, paths.taxonomy, "taxonomy"), sheet)
-    leaves = materialise(planned_searches(models, search_pages, site, test_mode))
+    known, leaves, walks = side_by_side(
+        spark,
+        lambda: materialise(warehouse.known_ids()),
+        lambda: materialise_as_table(planned_searches(models, search_pages, site, test_mode)),
+        lambda: walk_searches(search_pages, "cards", site),
+    )
     outputs.replace_csv(overflow_report(leaves), paths.overflow)
 
-    planned = leaves.selectExpr("run_id", "url AS search_url", *MODEL)
-    cards = walk_searches(search_pages, "cards", site).only(planned).cards(*MODEL, site=site)
-    records, counts = _new_records(flag_known(cards, skipped_ids, "guid"), known, paths, site)
+    planned = walks.only(leaves.selectExpr("run_id", "url AS search_url", *MODEL))
+    # A restart skips the cards that the first attempt skipped, and no others.
+    skipped_ids = known.join(warehouse.unfinished("daily"), "record_id", "left_anti")
+    cards = flag_known(planned.cards(*MODEL, site=site), skipped_ids, "guid")
+    records, counts = _new_records(cards, known, paths, site)
 
     parts = _by_whole_makes(records, n_commits)
     folders = [

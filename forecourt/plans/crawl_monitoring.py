@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.addresses import is_result_page
 from forecourt.operators import links, walks
 from forecourt.operators.records import known_ids
 from forecourt.operators.search_pages import extract_cards
-from forecourt.operators.search_tree import planned_searches
+from forecourt.operators.search_tree import model_states, planned_searches
 from forecourt.operators.sightings import repriced_ads
 from forecourt.operators.taxonomy import wanted_models
 from forecourt.session import materialise
@@ -15,6 +16,14 @@ from forecourt.sources.storage import output_folder
 from forecourt.sources.tables import read_for_parsing, read_table
 
 
+def model_crawl_status(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, sheet: Sheet = DEFAULT_SHEET
+) -> DataFrame:
+    """Show how each wanted model is searched, and which ones the plan passes over in silence."""
+    models = wanted_models(read_table(spark, data_dir, "taxonomy"), sheet)
+    return model_states(models, _searches(spark, data_dir), site)
+
+
 def page_requests(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Expand each search into the addresses of its pages, and count the fetches of each."""
     return walks.requested_pages(_searches(spark, data_dir), site)
@@ -63,6 +72,13 @@ def failed_link_retry_queue(
     return states
 
 
+def detail_fetch_waste(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Count the requests and bytes that each run spent on detail pages it did not need."""
+    cards = extract_cards(_searches(spark, data_dir).where(is_result_page()), site)
+    known = known_ids(read_table(spark, data_dir, "listings"))
+    return links.fetch_purposes(cards, read_table(spark, data_dir, "detail_pages"), known)
+
+
 def run_metrics(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Count each run's probes, searches, cards, known ads, detail pages and failures."""
     return walks.run_counters(

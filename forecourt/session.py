@@ -14,8 +14,11 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.memory": "8g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -46,8 +49,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 def materialise_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialise`, but as Parquet, so that the optimizer knows the result's true size.
 
-    A checkpoint keeps the estimate of the plan that made it. Joins multiply estimates, so in a
-    loop they would soon have so many digits that planning never ends.
+    A checkpoint keeps the estimate of the plan that made it, and joins multiply estimates. After
+    a few joins a small result looks huge, and in a loop the digits alone would stall planning.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/forecourt/scratch-{uuid4().hex}"

@@ -17,7 +17,7 @@ class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it names.
 
     An upsert writes only the rows it is given, so its cost does not grow with the table. After
-    `compact_after` upserts the next one writes the table whole, which keeps reads cheap.
+    `compact_after` upserts the table is written whole, and earlier folders are no longer read.
     """
 
     spark: SparkSession
@@ -44,11 +44,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows` in one step. Repeating an upsert leaves the same table."""
-        if len(self._live_folders()) < self.compact_after:
-            storage.commit_next(self.spark, self.root, rows.write.parquet)
-        else:
-            whole = self.read().join(rows, list(self.keys), "left_anti").unionByName(rows)
-            storage.commit_next(self.spark, self.root, whole.write.parquet, _WHOLE_TABLE)
+        storage.commit_next(self.spark, self.root, rows.write.parquet)
+        if len(self._live_folders()) > self.compact_after:
+            storage.commit_next(self.spark, self.root, self.read().write.parquet, _WHOLE_TABLE)
 
     def _live_folders(self) -> list[str]:
         folders = storage.commits(self.spark, self.root)

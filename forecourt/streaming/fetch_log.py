@@ -92,7 +92,8 @@ def stream_card_detail_join(
     """
     out_dir = output_folder(spark, out_dir, "stream_card_detail_join")
     result_pages = pace.read(spark, data_dir, "search_pages").where(is_result_page())
-    cards = extract_cards(result_pages, site).selectExpr(
+    # A batch is often a single file, whose pages would all be parsed by one task.
+    cards = extract_cards(result_pages.repartition("fetch_id"), site).selectExpr(
         "run_id",
         "ad_url",
         "fetch_id AS search_fetch_id",

@@ -6,6 +6,7 @@ from forecourt.plans import crawl_monitoring as monitoring
 from forecourt.sources.outputs import read_current_csv
 from tests.support import brute_force
 from tests.support.brute_force import Crawl, grouped, readable
+from tests.support.builders import address
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -13,6 +14,22 @@ def guids(cards: list[dict]) -> list[str]:
     return [card["guid"] for card in cards if card["guid"] is not None]
 
 
+def test_model_status(spark, data):
+    crawl = Crawl(data)
+    probes = grouped(crawl.searches, "url")
+    limits = {0: "no_hits", 400: "one_search", 100_000: "split", 10**9: "unknown_to_site"}
+    expected = []
+    for model in crawl.models:
+        own = probes.get((address(model["make_slug"], model["model_slug"], model["year_to"]),), [])
+        latest = {"run_id": None, "hits": None, "state": "count_unknown" if own else "never_probed"}
+        for probe in own:
+            if (hits := brute_force.hits(probe)) >= 0:
+                state = next(name for limit, name in limits.items() if hits <= limit)
+                latest = {"run_id": probe["run_id"], "hits": hits, "state": state}
+        expected.append(model | latest | {"n_probes": len(own)})
+    assert_rows(monitoring.model_crawl_status(spark, data), expected)
+
+
 def test_page_requests(spark, data):
     crawl = Crawl(data)
     expected = []
@@ -79,6 +96,26 @@ def test_retry_list_holds_the_links_worth_retrying(spark, awkward, out):
     )
 
 
+def test_fetch_waste(spark, data):
+    crawl = Crawl(data)
+    shown, needed = (grouped(crawl.links(ids), "run_id", "ad_url") for ids in (set(), crawl.known))
+    judged = []
+    for link, fetches in grouped(crawl.details, "run_id", "url").items():
+        for n, fetch in enumerate(fetches):
+            if link not in needed:
+                purpose = "known_ad" if link in shown else "no_card"
+            else:
+                purpose = "repeat" if any(map(readable, fetches[:n])) else "needed"
+            judged.append(fetch | {"purpose": purpose})
+    expected = [
+        alike[0]
+        | {"n_fetches": len(alike), "n_requests": sum(fetch["attempts"] for fetch in alike)}
+        | {"n_bytes": sum(len((fetch["html"] or "").encode()) for fetch in alike)}
+        for alike in grouped(judged, "run_id", "purpose").values()
+    ]
+    assert_rows(monitoring.detail_fetch_waste(spark, data), expected)
+
+
 def test_run_metrics(spark, data):
     crawl = Crawl(data)
     expected = []

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from urllib.parse import parse_qs
 
+from forecourt.operators.search_pages import extract_cards
 from forecourt.plans import extraction
 from forecourt.schema import DOCUMENT_PATHS, RECORD_COLUMNS, RUN_COLUMNS, SECTION_LABELS
 from forecourt.sources.outputs import read_current_table
@@ -207,3 +208,13 @@ def test_zeros_and_falses_can_be_kept(spark, folder):
             records.select("price", "seller_isdealer"),
             [{"price": price, "seller_isdealer": is_dealer}],
         )
+
+
+def test_a_page_that_is_not_utf8_is_still_read(spark):
+    page = "<article data-guid=a><h2>Citro\N{LATIN SMALL LETTER E WITH DIAERESIS}n</h2></article>"
+    fetches = spark.sql(
+        "SELECT 1L fetch_id, 1L run_id, now() fetched_at, 200 http_status, string(:page) html",
+        args={"page": page.encode("latin-1")},
+    )
+    cards = extract_cards(fetches).select("guid", "ad_title")
+    assert_rows(cards, [{"guid": "a", "ad_title": "Citro\N{REPLACEMENT CHARACTER}n"}])
