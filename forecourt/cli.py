@@ -124,8 +124,14 @@ def _paths(options: argparse.Namespace) -> LoadPaths:
 
 
 def _settings(options: argparse.Namespace) -> dict:
-    changes = {name: dict(getattr(options, name, [])) for name in _SETTINGS}
-    return {name: _SETTINGS[name](**values) for name, values in changes.items() if values}
+    settings = {}
+    for name, kind in _SETTINGS.items():
+        changes = dict(getattr(options, name, []))
+        if unknown := changes.keys() - {field.name for field in fields(kind)}:
+            raise SystemExit(f"--{name} has no setting {', '.join(sorted(unknown))}")
+        if changes:
+            settings[name] = kind(**changes)
+    return settings
 
 
 def _add_assignments(parser: argparse.ArgumentParser, name: str, purpose: str) -> None:

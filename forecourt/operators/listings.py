@@ -96,19 +96,19 @@ def latest_specifications(listings: DataFrame) -> DataFrame:
 
 
 def first_loads(listings: DataFrame) -> DataFrame:
-    """Each ad's earliest row, whole, and the number `n_removed` of its other rows.
+    """Each ad's earliest row, whole.
 
     The date is the record's first column, so the smallest row is the earliest, and the remaining
     columns settle ties in the same way on every run.
     """
-    row = F.struct(*[column for column in RECORD_COLUMNS if column != "record_id"])
-    return (
-        listings.dropna(subset="record_id")
-        .groupBy("record_id")
-        .agg(F.min(row).alias("kept"), (F.count("*") - 1).alias("n_removed"))
-        .select("record_id", "kept.*", "n_removed")
-        .select(*RECORD_COLUMNS, "n_removed")
-    )
+    ads = listings.dropna(subset="record_id").groupBy("record_id")
+    return ads.agg(F.min(F.struct(*RECORD_COLUMNS)).alias("kept")).select("kept.*")
+
+
+def repeat_counts(listings: DataFrame) -> DataFrame:
+    """Per ad, the number `n_removed` of rows that `first_loads` leaves out."""
+    ads = listings.dropna(subset="record_id").groupBy("record_id")
+    return ads.agg((F.count("*") - 1).alias("n_removed"))
 
 
 def sample_per_make(listings: DataFrame, size: int, seed: int) -> DataFrame:

@@ -138,7 +138,7 @@ def _load_csv(
     report_dir: str,
     choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    records, read_counts = materialise_counting(
+    records, counts = materialise_counting(
         flag_known(csv_files.staged_csv_records(files), warehouse.known_ids()),
         n_records=F.count("*"),
         n_rejected=F.count("flaw"),
@@ -148,11 +148,9 @@ def _load_csv(
         *csv_files.PLACE_IN_FILES, "file_name", "flaw AS reason", "csv_record"
     )
     outputs.replace_table(rejects, f"{report_dir}/quarantine")
-    chosen, write_counts = materialise_counting(
-        choose(records.where("flaw IS NULL")), n_written=F.count("*")
-    )
-    warehouse.append(chosen, "csv")
-    outputs.report_figures(files.sparkSession, f"{report_dir}/counts", read_counts | write_counts)
+    chosen = choose(records.where("flaw IS NULL"))
+    counts["n_written"] = warehouse.read_commits([warehouse.append(chosen, "csv")]).count()
+    outputs.report_figures(files.sparkSession, f"{report_dir}/counts", counts)
     return chosen.drop("flaw", "csv_record", "is_known")
 
 

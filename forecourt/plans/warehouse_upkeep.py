@@ -10,7 +10,7 @@ from forecourt.operators import key_filter, listings, sketches
 from forecourt.operators.equipment import equipment_entries
 from forecourt.operators.records import flag_known, known_ids
 from forecourt.schema import RECORD_COLUMNS
-from forecourt.session import materialise, materialise_counting
+from forecourt.session import materialise_counting
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder, stored_bytes
 from forecourt.sources.tables import extract, read_for_parsing, read_table, table_path
@@ -82,22 +82,24 @@ def warehouse_compaction(
 ) -> DataFrame:
     """Rewrite the warehouse with each ad's first load only. Writes `compacted` and `quarantine`.
 
-    The new table is written only once kept, removed and quarantined rows add up to the input.
+    The new table becomes visible only if kept, removed and quarantined rows add up to the input.
     """
     out_dir = output_folder(spark, out_dir, "warehouse_compaction")
     records = _listings(spark, data_dir)
     quarantined = outputs.replace_table(records.where("record_id IS NULL"), f"{out_dir}/quarantine")
-    kept, counts = materialise_counting(
-        listings.first_loads(records),
-        n_kept=F.count("*"),
-        n_removed=F.zeroifnull(F.sum("n_removed")),
+    repeats, counts = materialise_counting(
+        listings.repeat_counts(records), n_removed=F.zeroifnull(F.sum("n_removed"))
     )
-    counts["n_quarantined"] = quarantined.count()
-    if sum(counts.values()) != (n_rows := records.count()):
-        raise RuntimeError(f"compaction does not account for all {n_rows} rows: {counts}")
-    outputs.replace_table(kept.select(*RECORD_COLUMNS), f"{out_dir}/compacted")
-    shown = "record_id date_scraped ad_url make_orig model_orig price mileage n_removed"
-    return kept.select(*shown.split())
+
+    def check_totals(kept: DataFrame) -> None:
+        parts = counts | {"n_kept": kept.count(), "n_quarantined": quarantined.count()}
+        if sum(parts.values()) != (n_rows := records.count()):
+            raise RuntimeError(f"compaction does not account for all {n_rows} rows: {parts}")
+
+    first_loads = listings.first_loads(records)
+    compacted = outputs.replace_table(first_loads, f"{out_dir}/compacted", check_totals)
+    ad = ["date_scraped", "ad_url", "make_orig", "model_orig", "price", "mileage"]
+    return compacted.select("record_id", *ad).join(repeats, "record_id")
 
 
 def legacy_options_migration(
@@ -108,17 +110,17 @@ def legacy_options_migration(
     Writes `migrated`, in which unreadable options are null, and their texts to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "legacy_options_migration")
-    converted = materialise(
+    converted = (
         read_for_parsing(spark, data_dir, "listings")
         .withColumn("json", notation_as_json("options"))
-        .withColumn("json", F.when(is_json_object("json"), F.col("json")))
+        .withColumn("is_valid", is_json_object("json"))
     )
-    unreadable = converted.where("options IS NOT NULL AND json IS NULL")
+    unreadable = converted.where("options IS NOT NULL AND NOT is_valid")
     outputs.replace_table(
         unreadable.select("record_id", "date_scraped", "ad_url", "options"), f"{out_dir}/quarantine"
     )
-    migrated = converted.withColumn("options", F.col("json")).select(*RECORD_COLUMNS)
-    stored = outputs.replace_table(migrated, f"{out_dir}/migrated")
+    migrated = converted.withColumn("options", F.expr("IF(is_valid, json, NULL)"))
+    stored = outputs.replace_table(migrated.select(*RECORD_COLUMNS), f"{out_dir}/migrated")
     return equipment_entries(stored.where("record_id IS NOT NULL"))
 
 

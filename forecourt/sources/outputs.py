@@ -6,7 +6,7 @@ a mix of two. Expiring old versions is left to the retention rules of the storag
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,22 @@ def current_version(spark: SparkSession, root: str) -> str:
     return versions[-1]
 
 
-def replace_table(rows: DataFrame, root: str) -> DataFrame:
-    """Make `rows` the current version of a Parquet table, and return them as stored."""
+def replace_table(
+    rows: DataFrame, root: str, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Make `rows` the current version of a Parquet table, and return them as stored.
+
+    `check` sees the written rows before anyone else does, and can raise to keep the old version.
+    """
     spark = rows.sparkSession
-    version = storage.commit_next(spark, root, rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(version)
+    reader = spark.read.schema(rows.schema)
+
+    def write(folder: str) -> None:
+        rows.write.parquet(folder)
+        if check:
+            check(reader.parquet(folder))
+
+    return reader.parquet(storage.commit_next(spark, root, write))
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:

@@ -36,8 +36,8 @@ def stream_new_records(
         )
 
     pace.run(staged.writeStream.foreachBatch(store), out_dir)
-    shown = "record_id row_id batch_id scraped_at make_orig model_orig price"
-    return table.read().select(*shown.split())
+    car = ["make_orig", "model_orig", "price"]
+    return table.read().select("record_id", "row_id", "batch_id", "scraped_at", *car)
 
 
 def stream_latest_price(

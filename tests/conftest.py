@@ -9,10 +9,12 @@ from tests.support.folders import DataFolder
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with an odd offset and summer time exposes anything that silently assumes UTC.
     settings = {
+        # A zone with an odd offset and summer time exposes anything that silently assumes UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
+        # On data this small, the JVM's optimising compiler would use half of all processor time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")

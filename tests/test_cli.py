@@ -23,8 +23,12 @@ def test_a_job_takes_settings_and_parameters(spark, folder, out, capsys):
     main(["run", "price_bands", "--data", data, "--out", out, *limits])
     stored = spark.read.parquet(capsys.readouterr().out.strip())
     assert_rows(stored, [{"price_from": 0, "price_to": None, "n_offers": 2, "over_limit": True}])
-    with pytest.raises(SystemExit, match="no parameter colour"):
-        main(["run", "price_bands", "--data", data, "--out", out, "--set", "colour=red"])
+
+
+@pytest.mark.parametrize("option", ["--set", "--site"])
+def test_unknown_names_are_refused(option):
+    with pytest.raises(SystemExit, match="has no .* colour"):
+        main(["run", "price_bands", "--data", "in", "--out", "out", option, "colour=red"])
 
 
 @pytest.mark.parametrize("command", ["daily-load", "feed-load"])

@@ -44,6 +44,14 @@ def test_compacting_a_compacted_table_removes_nothing(spark, awkward, folder, ou
     assert_rows(again, [row | {"n_removed": 0} for row in kept])
 
 
+def test_a_compaction_that_loses_rows_is_not_published(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr("forecourt.operators.listings.first_loads", lambda rows: rows.limit(1))
+    with pytest.raises(RuntimeError, match="'n_kept': 1,"):
+        upkeep.warehouse_compaction(spark, awkward, out)
+    with pytest.raises(FileNotFoundError):
+        read_current_table(spark, f"{out}/compacted")
+
+
 def evaluated(options: str | None) -> dict | None:
     try:
         value = ast.literal_eval(options or "")
