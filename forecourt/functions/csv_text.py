@@ -1,7 +1,7 @@
 """Column expressions that cut the text of a CSV file into records and fields.
 
 Spark's CSV reader applies one schema to all files and hides how many fields a record had. Staged
-files each bring their own header and have to be judged record by record.
+files each bring their own header and have to be checked record by record.
 """
 
 from pyspark.sql import Column

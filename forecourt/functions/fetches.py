@@ -1,4 +1,4 @@
-"""Column expressions that judge a row of the fetch log."""
+"""Column expressions that classify a row of the fetch log."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -17,9 +17,10 @@ _TOKEN = rf"(?s){_PLAIN_RUN}|{_STRING}|\w++|."
 _CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
 # Applied in this order. Escaped backslashes go first, so that they cannot start another escape.
-_ESCAPES = {r"\\": r"\u005c", r"\'": "'", r'\"': '"', '"': r'\"', r"\x": r"\u00"}
+_ESCAPES = {r"\\": r"\u005c", r"\'": "'", r'\"': '"', '"': r'\"', r"\x": r"\u00", r"\U0000": r"\u"}
 
-_WIDE_ESCAPE = r"\\U(00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4})"
+# JSON has no single escape for the characters beyond U+FFFF, so these are decoded.
+_WIDE_ESCAPE = r"\\U00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4}"
 
 
 def notation_as_json(text: str) -> Column:

@@ -1,4 +1,4 @@
-"""Readers that lift the raw pieces out of one page. What the pieces mean is decided in Spark.
+"""Readers that lift the texts out of one page, for Spark to validate, join and merge.
 
 The embedded JSON is read here as well. The page is already in Python, and Spark's JSON functions
 rewrite numbers and accept text after the end of a document.
@@ -95,7 +95,9 @@ def _section_pairs(page: Page) -> list[tuple]:
     """The last pair of each label, in the order of `SECTIONS` and then of the page."""
     first_of = {page.attributes(one).get("data-cy"): one for one in page.find_all("section")[::-1]}
     pairs = []
-    for name in filter(first_of.__contains__, SECTIONS):
+    for name in SECTIONS:
+        if name not in first_of:
+            continue
         labels = map(page.compact_text, page.find_all("dt", first_of[name]))
         values = map(page.compact_text, page.find_all("dd", first_of[name]))
         last_of = {pair[1]: pair for pair in zip(repeat(name), labels, values, count(1))}
@@ -153,6 +155,7 @@ def _refuse_constant(name: str) -> None:
 
 
 def _at(value: object, steps: Sequence[str]) -> object:
+    """The value at a path; None if any step is missing, null or of the wrong type."""
     try:
         for step in steps:
             value = value[0 if step == "[0]" and type(value) is list else step]
@@ -162,6 +165,7 @@ def _at(value: object, steps: Sequence[str]) -> object:
 
 
 def _document_values(document: object, columns: Sequence[str]) -> dict:
+    """The texts for `columns`, and what Spark cannot tell from a text: 0 from "0", for one."""
     values = {column: _at(document, _STEPS[column]) for column in columns}
     if "model_orig" in values and values["model_orig"] in (None, ""):
         values["model_orig"] = _at(document, _STEPS["model_orig_details"])

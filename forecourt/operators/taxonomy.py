@@ -16,7 +16,7 @@ FACETS = ["year", "body_type", "gear"]
 def wanted_models(taxonomy: DataFrame, sheet: Sheet = DEFAULT_SHEET) -> DataFrame:
     """One row per model to crawl. The model's last usable row sets its `year_to`."""
     return (
-        _judged_rows(taxonomy, sheet)
+        _checked_rows(taxonomy, sheet)
         .where("flaw IS NULL")
         .groupBy(*MODEL)
         .agg(
@@ -41,7 +41,7 @@ def listed_models(taxonomy: DataFrame) -> DataFrame:
 
 def rejected_rows(taxonomy: DataFrame, sheet: Sheet = DEFAULT_SHEET) -> DataFrame:
     """The rows that ask for a crawl but set no year in the plan, each with the `reason`."""
-    asking = _judged_rows(taxonomy, sheet).where("scrape_setting IS DISTINCT FROM 'No'")
+    asking = _checked_rows(taxonomy, sheet).where("scrape_setting IS DISTINCT FROM 'No'")
     deciding = asking.where("flaw IS NULL").groupBy(*MODEL).agg(F.max("row_no").alias("last_row"))
     reason = F.expr("coalesce(flaw, IF(row_no < last_row, 'superseded', NULL))")
     return (
@@ -109,7 +109,7 @@ def _read_rows(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def _judged_rows(taxonomy: DataFrame, sheet: Sheet) -> DataFrame:
+def _checked_rows(taxonomy: DataFrame, sheet: Sheet) -> DataFrame:
     """The sheet's rows with the `year` they ask for, and the `flaw` that makes one unusable."""
     year = F.when(F.col("scrape_setting") == "All", sheet.current_year).otherwise(F.col("year"))
     in_range = F.col("row_no").between(sheet.first_row, sheet.last_row).eqNullSafe(True)

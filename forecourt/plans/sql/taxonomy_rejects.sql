@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, TRY_CAST(sheet_row AS INTEGER) AS row_no,
            CASE WHEN NOT regexp_full_match(sheet_row, '[0-9]+')
                   OR NOT coalesce(row_no BETWEEN 1 AND 12666, false) THEN 'out_of_range'
@@ -10,10 +10,10 @@ WITH judged AS (
     WHERE scrape_setting IS DISTINCT FROM 'No'
 )
 SELECT sheet_row, make_name, model_name, scrape_setting, coalesce(flaw, 'superseded') AS reason
-FROM judged
+FROM checked
 WHERE flaw IS NOT NULL OR EXISTS (
-    SELECT 1 FROM judged AS later
-    WHERE later.flaw IS NULL AND later.row_no > judged.row_no
-      AND lower(later.make_name) = lower(judged.make_name)
-      AND lower(later.model_name) = lower(judged.model_name)
+    SELECT 1 FROM checked AS later
+    WHERE later.flaw IS NULL AND later.row_no > checked.row_no
+      AND lower(later.make_name) = lower(checked.make_name)
+      AND lower(later.model_name) = lower(checked.model_name)
 )

@@ -99,19 +99,19 @@ def test_retry_list_holds_the_links_worth_retrying(spark, awkward, out):
 def test_fetch_waste(spark, data):
     crawl = Crawl(data)
     shown, needed = (grouped(crawl.links(ids), "run_id", "ad_url") for ids in (set(), crawl.known))
-    judged = []
+    classified = []
     for link, fetches in grouped(crawl.details, "run_id", "url").items():
         for n, fetch in enumerate(fetches):
             if link not in needed:
                 purpose = "known_ad" if link in shown else "no_card"
             else:
                 purpose = "repeat" if any(map(readable, fetches[:n])) else "needed"
-            judged.append(fetch | {"purpose": purpose})
+            classified.append(fetch | {"purpose": purpose})
     expected = [
         alike[0]
         | {"n_fetches": len(alike), "n_requests": sum(fetch["attempts"] for fetch in alike)}
         | {"n_bytes": sum(len((fetch["html"] or "").encode()) for fetch in alike)}
-        for alike in grouped(judged, "run_id", "purpose").values()
+        for alike in grouped(classified, "run_id", "purpose").values()
     ]
     assert_rows(monitoring.detail_fetch_waste(spark, data), expected)
 
