@@ -16,7 +16,8 @@ def spark():
         # On data this small, the JVM's optimising compiler would use half of all processor time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(4, settings)
+    # Four cores, and a second attempt for every task, as on a cluster.
+    session = local_session("4,2", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,7 +1,9 @@
 """The loads append what a brute-force replay of the crawl would, once, even across restarts."""
 
 import pytest
+from pyspark import TaskContext
 
+from forecourt.functions.page_readers import read_detail_page
 from forecourt.plans import crawl_load
 from forecourt.plans.crawl_load import LoadPaths, run_daily_load
 from forecourt.schema import RECORD_COLUMNS
@@ -133,3 +135,21 @@ def test_restart_does_not_skip_cards_because_of_its_own_first_commit(spark, smal
     assert stored_ids(spark, small_load) == ["a1", "known"]
     run_daily_load(spark, small_load, n_commits=5)
     assert stored_ids(spark, small_load) == ["a1", "known", "z1", "z2"]
+
+
+def test_records_and_counts_are_exact_when_tasks_are_retried(
+    spark, small_load, like_a_cluster, monkeypatch, tmp_path
+):
+    has_failed = tmp_path / "has_failed"
+
+    def fail_at_first(*arguments, **options):
+        if TaskContext.get().attemptNumber() == 0:
+            has_failed.touch()
+            raise OSError("worker lost")
+        return read_detail_page(*arguments, **options)
+
+    monkeypatch.setattr("forecourt.operators.detail_pages.read_detail_page", fail_at_first)
+    counts = run_daily_load(spark, small_load).counts
+    assert has_failed.exists()
+    assert stored_ids(spark, small_load) == ["a1", "known", "z1", "z2"]
+    assert (counts["n_failed_links"], counts["n_rejected_pages"], counts["n_written"]) == (1, 1, 3)
