@@ -3,9 +3,10 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -40,6 +41,21 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for data that is removed when the application ends."""
+    return f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
+
+
+@cache
+def _scratch_folder(context: SparkContext, shared: str) -> str:
+    folder = f"{shared}/forecourt/scratch-{uuid4().hex}"
+    location = context._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
@@ -53,7 +69,7 @@ def materialise_as_table(rows: DataFrame) -> DataFrame:
     a few joins a small result looks huge, and in a loop the digits alone would stall planning.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/forecourt/scratch-{uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
