@@ -82,6 +82,7 @@ def _repeats(documents: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         join_hot(lines.select("digest", "place"), originals, ["digest"])
         .where("earlier < place")
         .selectExpr("place", "earlier", "0 AS edits")
+        .distinct()
     )
     if not max_edits:
         return exact
