@@ -198,6 +198,7 @@ def _windows(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     return (
         texts.join(broadcast_if_few(by_text, stretches.count()), "key")
         .select("key", F.inline(bind(_words("text"), passages)))
+        .where("first = 0 OR size(words) >= size")
         .selectExpr("*", "explode(sequence(0, greatest(size(words) - size, 0))) AS shift")
         .selectExpr(
             "key", "size", "first + shift AS first_word", "slice(words, shift + 1, size) AS window"
