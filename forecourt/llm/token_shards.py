@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm.batches import Words, small_batches
-from forecourt.llm.files import attempt_file_name, create_file, open_file
 from forecourt.llm.frames import stored
 from forecourt.llm.seekable import SeekableReader, SeekableWriter
+from forecourt.sources.task_files import attempt_file_name, create_file, open_file
 
 _PLACE = "shard string, frame int, frame_offset bigint, id_bytes int"
 _INDEX = f"doc_id bigint, start bigint, n_tokens bigint, {_PLACE}"

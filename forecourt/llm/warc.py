@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import or_empty
-from forecourt.llm.files import attempt_file_name, create_file, open_file
 from forecourt.llm.frames import broadcast_if_few, stored
 from forecourt.operators.skew import join_hot
+from forecourt.sources.task_files import attempt_file_name, create_file, open_file
 
 RECORD_END = b"\r\n\r\n"
 
