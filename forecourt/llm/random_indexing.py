@@ -2,11 +2,14 @@
 
 Every word has a sparse index vector of two +1 and two -1, which follows from its hash. A word's
 vector is the sum of the index vectors of its neighbours, over the whole corpus. Words are hashed
-into a fixed number of rows, so the table's size does not depend on the corpus.
+into a fixed number of rows, so the table's size does not depend on the corpus. Only words that end
+in the same kind of character share a row, which gives rare and unseen words a fitting vector.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,12 @@ from forecourt.llm.batches import Words, small_batches
 _INDEX_SIGNS = (1, -1, 1, -1)
 _POOL_WORDS = 1 << 14
 
+# The kinds of last character. All others, such as small letters, are one more kind.
+_ENDINGS = (".,;:?", punctuation, ascii_uppercase + digits)
+_KIND_OF_BYTE = np.array(
+    [[*(chr(byte) in chars for chars in _ENDINGS), True].index(True) for byte in range(256)]
+)
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -27,22 +36,22 @@ class WordVectors:
 
     @property
     def n_features(self) -> int:
-        return 2 * self.table.shape[1] + 1
+        return 2 * self.table.shape[1] + 2
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean word vector, the mean product of adjacent ones, and the log count.
+        """Per text: the mean vector, the mean product of adjacent ones, its sum, and the log count.
 
         The product shows what a mean cannot, such as a word that is said again and again.
         """
         words, dims = Words.of(texts), self.table.shape[1]
         pooled = np.zeros((len(texts), self.n_features), np.float32)
-        for out, rows in zip(pooled, words.per_text(_rows(words.hashes(), len(self.table)))):
+        for out, rows in zip(pooled, words.per_text(_rows(words, words.hashes(), len(self.table)))):
             for start in range(0, len(rows), _POOL_WORDS):
                 vectors = self.table[rows[start : start + _POOL_WORDS + 1]]
                 out[:dims] += vectors[:_POOL_WORDS].sum(axis=0)
-                out[dims:-1] += np.einsum("ij,ij->j", vectors[:-1], vectors[1:])
+                out[dims:-2] += np.einsum("ij,ij->j", vectors[:-1], vectors[1:])
             out /= max(len(rows), 1)
-            out[-1] = np.log1p(len(rows))
+            out[-2:] = out[dims:-2].sum(), np.log1p(len(rows))
         return pooled
 
 
@@ -73,14 +82,17 @@ def learn_word_vectors(
     return WordVectors(_unit_length(table))
 
 
-def _rows(hashes: np.ndarray, n_rows: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)).astype(np.int64) % n_rows
+def _rows(words: Words, hashes: np.ndarray, n_rows: int) -> np.ndarray:
+    last_bytes = np.fromiter(map(itemgetter(-1), words.vocabulary), np.uint8)
+    n_kinds = len(_ENDINGS) + 1
+    slots = (hashes >> np.uint64(32)).astype(np.int64) % (n_rows // n_kinds)
+    return slots * n_kinds + _KIND_OF_BYTE[last_bytes][words.ids]
 
 
 def _add_contexts(sums: np.ndarray, words: Words, window: int) -> None:
     n_rows, dims = sums.shape
     hashes = words.hashes()
-    row_starts = _rows(hashes, n_rows) * dims
+    row_starts = _rows(words, hashes, n_rows) * dims
     owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     for byte, sign in enumerate(_INDEX_SIGNS):
         slots = (hashes >> np.uint64(8 * byte)).astype(np.uint8).astype(np.int64) % dims
