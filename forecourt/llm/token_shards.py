@@ -10,9 +10,11 @@ Every task attempt writes a shard under a name of its own, and Spark commits the
 attempt only. What a lost executor leaves behind is therefore never read.
 """
 
+import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -69,7 +71,7 @@ def write_token_shards(
         name, written = attempt_file_name("tokens.zst"), 0
         with create_file(f"{path}/shards", name) as file:
             writer = SeekableWriter(file)
-            for batch in small_batches(batch for part in ([first], batches) for batch in part):
+            for batch in small_batches(chain([first], batches)):
                 ids, bounds = encoder.encode(batch["text"])
                 frames, offsets = _write_frames(writer, ids, bounds, frame_tokens)
                 yield pa.record_batch(
@@ -127,6 +129,8 @@ def read_token_shards(spark: SparkSession, path: str, wanted: DataFrame | None =
 
 class _Encoder:
     def __init__(self, tokenizer: Tokenizer, encoding: Encoding):
+        # Spark already fills every core. The tokenizer's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._encoding = tokenizer, encoding
@@ -162,7 +166,7 @@ class _Encoder:
     def _pack(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         return [
-            np.array(encoded.ids, self._id_type).tobytes()
+            array(self._id_type.char, encoded.ids).tobytes()
             for start in range(0, len(decoded), 256)
             for encoded in self._tokenizer.encode_batch_fast(
                 decoded[start : start + 256], add_special_tokens=False
