@@ -14,61 +14,56 @@ Rates become whole copies by Pareto sampling (Rosén, 1997) that stops at the ta
 misses its target by at most half of one document. Reruns agree, however the rows are partitioned.
 
 A text's size is its number of words. Texts without words, null included, have size 0 and are taken
-once. A null source is a source of its own. Rows equal in id, text and source each count towards
-their source and get the same number of copies. Other columns are ignored.
+once. A null source is a source of its own. Repeated rows and rows with a null id each count as a
+document, and other columns are ignored.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.expressions import words
-from forecourt.llm.frames import document_key, literal_table, stored
+from forecourt.llm.expressions import WORD, or_empty
+from forecourt.llm.frames import broadcast_if_few, document_key, literal_table, stored
 from forecourt.operators.ordering import Ordering
 from forecourt.operators.skew import join_hot
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+# A function that adds a `weight` to a table with one row per `source`.
+Weights = Callable[[DataFrame], DataFrame]
 
-MAX_SOURCES = 100_000
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
+_COPY_BLOCK = 1 << 16
+
+
+def named_weights(weights: Mapping[str | None, float]) -> Weights:
+    """Weights by name. A source that is not named gets nothing."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        table = literal_table(sources.sparkSession, weights.items(), "name string, weight double")
+        return sources.join(table, F.col("source").eqNullSafe(F.col("name")), "left")
+
+    return weigh
 
 
 def cycling_weights(pattern: Sequence[float]) -> Weights:
     """Weights that repeat `pattern` over the sources by code point, null last."""
-    return lambda sources: {name: pattern[at % len(pattern)] for at, name in enumerate(sources)}
 
+    def weigh(sources: DataFrame) -> DataFrame:
+        by_name = Ordering(["all"], [F.asc_nulls_last("source")])
+        placed = by_name.numbered(sources.withColumn("all", F.lit(0)), "place")
+        at = ((F.col("place") - 1) % len(pattern)).cast("int")
+        return placed.withColumn("weight", F.get(F.lit([*map(float, pattern)]), at))
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], max_copies: int
-) -> dict[Source, float]:
-    """All words shared out by weight; what exceeds `max_copies` of a source is shared out again.
-
-    A source without a weight gets nothing.
-    """
-    shares = {name: Fraction(weights[name]) for name in sizes if weights.get(name, 0) > 0}
-    budget, open_weight = Fraction(sum(sizes.values())), sum(shares.values())
-    targets = dict.fromkeys(sizes, 0.0)
-    for name in sorted(shares, key=lambda name: sizes[name] / shares[name]):
-        target = min(budget * shares[name] / open_weight, max_copies * sizes[name])
-        targets[name] = float(target)
-        budget, open_weight = budget - target, open_weight - shares[name]
-    return targets
+    return weigh
 
 
 def plan_mix(documents: DataFrame, weights: Weights, max_copies: int = 3) -> DataFrame:
-    """Per row: `doc_id`, `size`, `source_size`, `target`, `taken`, `source`, `rate` and `copies`.
-
-    `weights` maps sources to weights, or makes that mapping from the sorted list of all sources.
-    More than `MAX_SOURCES` sources are refused.
-    """
-    plan = _plan(documents, weights, max_copies)
-    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).selectExpr(
+    """Per row: `doc_id`, `size`, `source_size`, `target`, `taken`, `source`, `rate`, `copies`."""
+    rows = _repeated(_plan(documents, weights, max_copies), "n_rows")
+    evenly = F.expr("int(n_copies DIV n_rows + int(copy <= n_copies % n_rows))")
+    return rows.withColumn("copies", evenly).selectExpr(
         "unit.key.doc_id",
         "size",
         "source_size",
@@ -81,120 +76,129 @@ def plan_mix(documents: DataFrame, weights: Weights, max_copies: int = 3) -> Dat
 
 
 def mix_sources(documents: DataFrame, weights: Weights, max_copies: int = 3) -> DataFrame:
-    """The rows of `documents`, with all their columns, each as often as `plan_mix` takes it."""
-    taken = _plan(documents, weights, max_copies).where("copies > 0").select("unit", "copies")
-    rows = documents.select(_unit(), F.struct("*").alias("row"))
-    copied = join_hot(rows, taken, ["unit"]).select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return copied.select("row.*")
-
-
-@dataclass
-class _Constraint:
-    """One source's target, and its tilt with the interval in which the solution must lie."""
-
-    source_size: int
-    target: float
-    low: float = 0.0
-    tilt: float = 0.0
-    high: float = 0.0
-
-    def step(self, expected: float, curvature: float) -> bool:
-        """Take a Newton step unless the `expected` words meet the target, and say whether so."""
-        if abs(expected - self.target) <= _TOLERANCE * self.target or self.low == self.high:
-            return False
-        self.low, self.high = (
-            (self.tilt, self.high) if expected < self.target else (self.low, self.tilt)
-        )
-        if curvature > 0:
-            # On the logarithm of the words, which is nearly linear in the tilt.
-            self.tilt += math.log(self.target / expected) * expected / curvature
-        if not self.low < self.tilt < self.high:
-            self.tilt = math.copysign(math.sqrt(self.low * self.high), self.low)
-        return True
+    """The rows of `documents`, with all their columns, as often as `plan_mix` takes them.
+
+    Of rows equal in id, text and source, any one stands for all.
+    """
+    taken = _plan(documents, weights, max_copies).where("n_copies > 0").select("unit", "n_copies")
+    rows = documents.select(_unit(), F.struct("*").alias("row")).dropDuplicates(["unit"])
+    return _repeated(rows.join(taken, "unit"), "n_copies").select("row.*")
+
+
+def with_targets(sources: DataFrame, max_copies: int) -> DataFrame:
+    """Add each source's `target`, given its `source_size` and `weight`.
+
+    All words are shared out by weight. What exceeds `max_copies` of a source is shared out again.
+    """
+    weight, most = F.greatest("weight", F.lit(0.0)), max_copies * F.col("source_size")
+    target, n_full = F.lit(0.0), -1
+    while True:
+        is_full = target >= most
+        budget, open_weight, now_full = sources.agg(
+            F.sum(F.col("source_size") - F.when(is_full, most).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
+            F.count_if(is_full),
+        ).first()
+        if now_full <= n_full or not open_weight:
+            return sources.withColumn("target", target)
+        target, n_full = F.least(weight * budget / open_weight, most.cast("double")), now_full
 
 
 def _unit() -> Column:
     return F.struct(document_key().alias("key"), "source").alias("unit")
 
 
+def _repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row `count` times, numbered by `copy`. Blocks keep a huge count from being one array."""
+    blocks = rows.withColumn("copy", F.expr(f"explode(sequence(1L, {count}, {_COPY_BLOCK}L))"))
+    within = f"explode(sequence(copy, least(copy + {_COPY_BLOCK - 1}, {count})))"
+    return blocks.withColumn("copy", F.expr(within))
+
+
 def _plan(documents: DataFrame, weights: Weights, max_copies: int) -> DataFrame:
-    # The source as a struct, in which null is a value like any other.
-    sized = documents.select(
-        _unit(), F.struct("source").alias("group"), F.size(words("text")).cast("long").alias("size")
-    )
+    """Per `unit` of `n_rows` equal rows: their `rate`, and the `n_copies` that they get in all."""
+    # The source is joined on as a struct, in which null is a value like any other.
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
+    sized = documents.select(_unit(), F.struct("source").alias("group"), size)
     units = stored(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")))
-    histogram = stored(
-        units.groupBy("group", "size").agg(F.sum(F.col("n_rows") * F.col("size")).alias("words"))
+    histogram = stored(units.groupBy("group", "size").agg(F.expr("sum(n_rows * size) AS words")))
+    sources = histogram.groupBy("group").agg(
+        F.expr("sum(words) AS source_size"),
+        F.expr("min(nullif(size, 0)) AS smallest"),
+        F.expr("max(size) AS largest"),
+        F.expr("double(sum(CAST(words AS decimal(20)) * size)) AS squares"),
     )
-    constraints = _constraints(histogram, weights, max_copies)
-    _solve(histogram, constraints, max_copies)
-    return _round(_with_rates(units, constraints, max_copies), max_copies)
-
-
-def _constraints(
-    histogram: DataFrame, weights: Weights, max_copies: int
-) -> dict[Source, _Constraint]:
-    """Each source's target, starting at the tilt that is right if all its texts are of one size."""
-    summary = histogram.groupBy("group.source").agg(
-        F.sum("words").alias("words"),
-        F.min(F.nullif("size", F.lit(0))).alias("smallest"),
-        F.max("size").alias("largest"),
-        F.sum(F.col("words").cast("decimal(20)") * F.col("size")).alias("squares"),
-    )
-    sources = {row.source: row for row in summary.take(MAX_SOURCES + 1)}
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    if callable(weights):
-        weights = weights(sorted(sources, key=lambda name: (name is None, name)))
-    sizes = {name: row.words for name, row in sources.items()}
-    constraints = {}
-    for name, target in capped_targets(sizes, weights, max_copies).items():
-        row, tilts = sources[name], ()
-        if target == max_copies * row.words > 0:
-            tilts = [math.log(max_copies + 1) / row.smallest] * 3
-        elif target > 0:
-            spread = (row.smallest, int(row.squares) / row.words, row.largest)
-            tilts = sorted(math.log(target / row.words) / size for size in spread)
-        constraints[name] = _Constraint(row.words, target, *tilts)
-    return constraints
-
-
-def _solve(histogram: DataFrame, constraints: dict[Source, _Constraint], max_copies: int) -> None:
-    """Newton's method on the dual. No document is in two sources, so its Hessian is diagonal."""
-    expected = F.col("words") * F.col("rate")
-    curvature = F.when(F.col("rate") < max_copies, expected * F.col("size")).otherwise(0)
-    # Decimal sums do not depend on the order of their terms.
-    sums = [F.sum(term.cast("decimal(38, 9)")).cast("double") for term in (expected, curvature)]
+    sources = stored(weights(stored(sources.select("*", "group.source"))))
+    n_sources = sources.count()
+
+    def with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+        return join_hot(rows, broadcast_if_few(per_source, n_sources), ["group"])
+
+    duals = _first_guess(with_targets(sources, max_copies), max_copies)
     for _ in range(_MAX_STEPS):
-        totals = _with_rates(histogram, constraints, max_copies).groupBy("group.source").agg(*sums)
-        if not any([constraints[name].step(*sums) for name, *sums in totals.collect()]):
-            return
+        if duals.where("low < high").isEmpty():
+            rated = with_source(units, duals).withColumn("rate", _rate(max_copies))
+            certain = F.expr("sum(size * floor(n_rows * rate)) AS certain")
+            return _round(with_source(rated, rated.groupBy("group").agg(certain)), max_copies)
+        duals = stored(_newton_step(with_source(histogram, duals), duals.columns, max_copies))
     raise ArithmeticError(f"the tilts did not converge in {_MAX_STEPS} steps")
 
 
-def _with_rates(
-    rows: DataFrame, constraints: dict[Source, _Constraint], max_copies: int
-) -> DataFrame:
-    table = literal_table(
-        rows.sparkSession,
-        [({"source": name}, c.source_size, c.target, c.tilt) for name, c in constraints.items()],
-        "group struct<source: string>, source_size bigint, target double, tilt double",
+def _rate(max_copies: int) -> Column:
+    return F.expr(f"IF(target = 0 AND size > 0, 0D, least(exp(tilt * size), {max_copies}D))")
+
+
+def _first_guess(sources: DataFrame, max_copies: int) -> DataFrame:
+    """The `tilt` that is right if a source's texts are of one size, and bounds `low` and `high`."""
+    tilts = f"""
+        CASE WHEN target = 0 THEN array_repeat(0D, 3)
+             WHEN target = {max_copies} * source_size
+                 THEN array_repeat({math.log(max_copies + 1)!r}D / smallest, 3)
+             ELSE sort_array(transform(
+                 array(smallest, squares / source_size, largest),
+                 size -> ln(target / source_size) / size
+             )) END
+    """
+    bounds = (f"({tilts})[{n}] AS {name}" for n, name in enumerate(("low", "tilt", "high")))
+    return sources.selectExpr("group", "source_size", "target", *bounds)
+
+
+def _newton_step(histogram: DataFrame, columns: Sequence[str], max_copies: int) -> DataFrame:
+    """One step on the dual, whose Hessian is diagonal since no document is in two sources.
+
+    The step is taken on the logarithm of the expected words, which is nearly linear in the tilt.
+    One that would leave the bounds halves them instead. A solved source has `low = high`.
+    """
+    words = F.col("words") * _rate(max_copies)
+    bend = F.when(_rate(max_copies) < max_copies, words * F.col("size"))
+    # Decimal sums do not depend on the order of their terms.
+    expected, curvature = (F.sum(x.cast("decimal(38, 9)")).cast("double") for x in (words, bend))
+    solved = f"low = high OR abs(expected - target) <= {_TOLERANCE} * target"
+    return (
+        histogram.groupBy(*columns)
+        .agg(expected.alias("expected"), curvature.alias("curvature"))
+        .withColumns(
+            {
+                "low": F.expr(f"IF({solved} OR expected < target, tilt, low)"),
+                "high": F.expr(f"IF({solved} OR expected > target, tilt, high)"),
+                "tilt": F.expr(
+                    "tilt + ln(try_divide(target, expected)) * try_divide(expected, curvature)"
+                ),
+            }
+        )
+        .withColumn("tilt", F.expr("IF(low < tilt AND tilt < high, tilt, (low + high) / 2)"))
+        .select(*columns)
     )
-    tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
-    rate = F.when(F.expr("target = 0 AND size > 0"), 0.0).otherwise(tilted)
-    return rows.join(F.broadcast(table), "group").withColumn("rate", rate)
 
 
 def _round(rated: DataFrame, max_copies: int) -> DataFrame:
-    """Add `copies`: the rate's whole part, and one more in order of lot until the target is met."""
-    whole, weight = F.floor("rate"), F.col("n_rows") * F.col("size")
-    fraction = F.col("rate") - whole
+    """Add `n_copies`: the whole part of what is due, and one more by lot up to the target."""
+    due = F.col("n_rows") * F.col("rate")
+    fraction = due - F.floor(due)
     draw = (F.shiftrightunsigned(F.xxhash64("unit"), 12) + 0.5) / 2.0**52
-    lot = fraction / (1 - fraction) * (1 - draw) / draw
-    certain = rated.groupBy("group").agg(F.sum(weight * whole).alias("certain"))
-    drawn = rated.join(F.broadcast(certain), "group").withColumn("lot", -lot)
+    drawn = rated.withColumn("lot", 0 - fraction / (1 - fraction) * (1 - draw) / draw)
     ordering = Ordering(["group"], ["lot", "unit"])
-    extra = F.when(whole < max_copies, weight).otherwise(0)
-    queued = ordering.with_totals(ordering.sliced(drawn), extra)
-    fits = F.col("certain") + F.col("running_total") - extra / 2 < F.col("target")
-    return queued.withColumn("copies", (whole + (fits & (extra > 0)).cast("int")).cast("int"))
+    words = F.expr(f"IF(rate < {max_copies}, size, 0)")
+    queued = ordering.with_totals(ordering.sliced(drawn), words)
+    fits = (F.col("certain") + F.col("running_total") - words / 2 < F.col("target")) & (words > 0)
+    return queued.withColumn("n_copies", F.floor(due) + fits.cast("int"))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from forecourt.llm.jobs import source_mix
-from forecourt.llm.mixing import capped_targets, cycling_weights, mix_sources, plan_mix
+from forecourt.llm.mixing import cycling_weights, mix_sources, named_weights, plan_mix, with_targets
 from tests.llm.corpus import ODD_TEXTS, bag, documents, split_words, table_rows
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -51,7 +51,7 @@ def test_odd_rows_capped_sources_and_reruns(spark, like_a_cluster):
     rng = random.Random(13)
     sources = ["hot"] * 600 + ["B"] * 100 + ["é"] * 90 + ["\uffff"] * 70 + ["𝔘"] * 5 + [None] * 60
     rows = [(n, "w " * int(rng.lognormvariate(4, 1)), name) for n, name in enumerate(sources)]
-    rows += [(None, text, "B") for text in ODD_TEXTS] + [(-1, "a b", "é")] * 2
+    rows += [(None, text, "B") for text in ODD_TEXTS] + [(-1, "a b " * 50, "hot")] * 500
     rows += [(-2, None, "wordless"), (-3, "w " * 50_000, "hot"), (-4, "x", "")]
     table = documents(spark, rows, SOURCED)
     plan = plan_mix(table, WEIGHTS).collect()
@@ -65,13 +65,20 @@ def test_odd_rows_capped_sources_and_reruns(spark, like_a_cluster):
 
 def test_source_without_a_weight_is_left_out(spark):
     rows = [(1, "a b", "kept"), (2, "c d", "kept"), (3, "e f g h", "other")]
-    plan = plan_mix(documents(spark, rows, SOURCED), {"kept": 0.5, "absent": 1})
+    plan = plan_mix(documents(spark, rows, SOURCED), named_weights({"kept": 0.5, "absent": 1}))
     assert bag(plan.select("doc_id", "copies")) == bag([(1, 2), (2, 2), (3, 0)])
 
 
-def test_excess_is_shared_out_until_no_target_is_above_its_cap():
-    sizes = {"a": 1000, "b": 10, "c": 200, None: 0}
-    assert capped_targets(sizes, WEIGHTS(list(sizes)), 3) == {"a": 580, "b": 30, "c": 600, None: 0}
+def test_excess_is_shared_out_until_no_target_is_above_its_cap(spark):
+    rows = [(1000, 1.0), (10, 2.0), (210, 3.0), (0, 1.0), (7, None)]
+    sources = spark.createDataFrame(rows, "source_size bigint, weight double")
+    assert [row.target for row in with_targets(sources, 3).collect()] == [567, 30, 630, 0, 0]
+
+
+def test_thousands_of_sources(spark):
+    rng = random.Random(15)
+    rows = [(n, "w " * rng.randrange(1, 60), f"site{rng.randrange(3000)}") for n in range(12_000)]
+    assert_balanced(plan_mix(documents(spark, rows, SOURCED), WEIGHTS).collect(), rows)
 
 
 def test_empty_table(spark):
