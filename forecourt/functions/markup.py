@@ -48,24 +48,26 @@ class Page:
         self._attributes, self._code = parts[3::5], parts[4::5]
         self._starts = starts = defaultdict(list)
         self._ends = ends = [len(names)] * (len(names) + 1)
-        open_names, open_elements = [None], [WHOLE_PAGE]
+        open_names, open_elements, n_open = [None], [WHOLE_PAGE], defaultdict(int)
         for position, name, attributes in zip(count(), names, self._attributes):
             if name is None:
                 continue
             if name == open_names[-1]:
-                open_names.pop()
+                n_open[open_names.pop()] -= 1
                 ends[open_elements.pop()] = position
             elif (name := name.lower())[0] != "/":
                 starts[name].append(position)
                 if name in _VOID or (attributes and attributes[-2:] in _SELF_CLOSING):
                     ends[position] = position
                 else:
-                    open_names.append("/" + name)
+                    open_names.append(end_tag := "/" + name)
+                    n_open[end_tag] += 1
                     open_elements.append(position)
-            elif name in open_names:
+            elif n_open[name]:
                 closed = None
                 while closed != name:
                     closed = open_names.pop()
+                    n_open[closed] -= 1
                     ends[open_elements.pop()] = position
 
     def find_all(self, name: str, inside: int = WHOLE_PAGE) -> list[int]:

@@ -4,11 +4,11 @@ The embedded JSON is read here as well. The page is already in Python, and Spark
 rewrite numbers and accept text after the end of a document.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import count, repeat
 from operator import itemgetter
 
+from forecourt.functions.json_text import WrittenNumber, read_json, write_json
 from forecourt.functions.markup import Page
 from forecourt.schema import DOCUMENT_PATHS, DOCUMENT_ROOT, SECTIONS
 
@@ -105,23 +105,13 @@ def _section_pairs(page: Page) -> list[tuple]:
     return pairs
 
 
-class _WrittenNumber(float):
-    """A number that keeps its spelling, such as 1.50 or 1e3."""
-
-    def __init__(self, spelling: str):
-        self.spelling = spelling
-
-    def __str__(self) -> str:
-        return self.spelling
-
-
-_SCALARS = {str, int, _WrittenNumber, bool}
+_SCALARS = {str, int, WrittenNumber, bool}
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
     int: "number",
-    _WrittenNumber: "number",
+    WrittenNumber: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -134,26 +124,13 @@ def _document(page: Page) -> tuple[str, object]:
     for script in reversed(page.find_all("script")):
         if DATA_SCRIPT.items() <= page.attributes(script).items():
             try:
-                data = json.loads(
-                    page.code(script),
-                    parse_int=_whole_number,
-                    parse_float=_WrittenNumber,
-                    parse_constant=_refuse_constant,
-                )
-            except (ValueError, RecursionError):
+                data = read_json(page.code(script))
+            except ValueError:
                 return "bad_json", None
             return "valid", _at(data, _ROOT_STEPS)
     return "no_json", None
 
 
-def _whole_number(spelling: str) -> int | float:
-    return _WrittenNumber(spelling) if spelling == "-0" else int(spelling)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _at(value: object, steps: Sequence[str]) -> object:
     """The value at a path; None if any step is missing, null or of the wrong type."""
     try:
@@ -176,7 +153,7 @@ def _document_values(document: object, columns: Sequence[str]) -> dict:
     if description and isinstance(description, str):
         texts.append(("description", " ".join(Page(description).stretches())))
     if options and isinstance(options, dict | list):
-        texts.append(("options", json.dumps(options, ensure_ascii=False, separators=(",", ":"))))
+        texts.append(("options", write_json(options)))
     return {
         "document": texts,
         "zero_or_false": zero_or_false,
