@@ -46,13 +46,31 @@ def commonest(value: str | Column, count: str) -> Column:
     return F.min(F.when(value.isNotNull(), ranked))["value"]
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan that has too few file splits over all cores, ahead of costly work per row.
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = 1 << 21
+) -> DataFrame:
+    """All `rows` whose `keys` occur in `wanted`, and few others, without shuffling `rows`.
+
+    The keys become a Bloom filter of at most `max_words` 64-bit words, so its broadcast is bounded
+    however many there are. By default, ten million keys let about 1% of the other rows through. The
+    keys must have the same types on both sides.
+    """
+    lot = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({lot} >> 18, {max_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({lot} >> {n}) & 63))" for n in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows from a scan with too few file splits over all cores, ahead of costly work per row.
 
-    Text compresses so well that one split can hold minutes of parsing. A scan with enough splits
-    is returned as it is, so large inputs are never shuffled here.
+    Text compresses so well that one split can hold minutes of parsing. With enough splits the rows
+    are returned as they are, so large inputs are never shuffled here. If `rows` is more than a
+    scan, name the `scan` that it stems from.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.select(*keys).rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * (rows if scan is None else scan).select(*keys).rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *keys)
