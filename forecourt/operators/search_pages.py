@@ -34,10 +34,16 @@ def probe_hits(search_pages: DataFrame) -> DataFrame:
 
 
 def last_page(site: Site) -> Column:
-    """The highest number among `page_labels`; for an unread page, the most the site ever shows."""
-    numbers = F.transform(
-        "page_labels", lambda label: F.when(is_exactly(label, "[0-9]+"), label.try_cast("int"))
-    )
+    """The highest number among `page_labels`; for an unread page, the most the site ever shows.
+
+    A number beyond the range of an int counts as the largest int, which no walk can reach.
+    """
+
+    def number(label: Column) -> Column:
+        value = F.coalesce(label.try_cast("int"), F.lit(2**31 - 1))
+        return F.when(is_exactly(label, "[0-9]+"), value)
+
+    numbers = F.transform("page_labels", number)
     highest = F.coalesce(F.array_max(numbers), F.lit(1))
     return F.when(F.col("page_labels").isNull(), site.max_pages).otherwise(highest)
 

@@ -15,12 +15,14 @@ from forecourt.operators.search_pages import (
     last_page,
     parse_search_pages,
 )
-from forecourt.operators.skew import join_hot
+from forecourt.operators.skew import join_hot, prefilter, spread
 from forecourt.session import materialise
 from forecourt.settings import DEFAULT_SITE, Site
 
 WALK = ["run_id", "search_url"]
 
+_PAGE_BLOCK = 1 << 16
+
 
 @dataclass(frozen=True)
 class Walks:
@@ -50,11 +52,28 @@ class Walks:
 def walk_searches(search_pages: DataFrame, content: str, site: Site = DEFAULT_SITE) -> Walks:
     """Walk each search from page 1 to its `last_page`, or to the first page without cards.
 
-    `content` is what to read from the pages: 'cards', or the cheaper 'guids'. A walk can stop only
-    at page 1, at a logged page or right after one. The stop is the lowest of these that has no
-    cards, which an aggregate finds without bringing a search's pages together.
+    `content` is what to read from the pages: 'cards', or the cheaper 'guids'.
+    """
+    return walk_fetches(parse_result_fetches(search_pages, content), content, site)
+
+
+def pages_of(search_pages: DataFrame, searches: DataFrame) -> DataFrame:
+    """The result pages of `searches` and few others, picked out of a scan without a shuffle."""
+    pages = search_pages.where(is_result_page()).withColumn("search_url", without_page())
+    return spread(prefilter(pages, searches, WALK), "fetch_id", scan=search_pages)
+
+
+def parse_result_fetches(search_pages: DataFrame, content: str) -> DataFrame:
+    """Every fetch of a result page with its search, its `page`, `page_labels` and `content`."""
+    return parse_search_pages(_result_fetches(search_pages), "page_labels", content)
+
+
+def walk_fetches(fetches: DataFrame, content: str, site: Site = DEFAULT_SITE) -> Walks:
+    """The walks over `parse_result_fetches`.
+
+    A walk can stop only at page 1, at a logged page or right after one. The stop is the lowest of
+    these that has no cards, which an aggregate finds without bringing a search's pages together.
     """
-    fetches = parse_search_pages(_result_fetches(search_pages), "page_labels", content)
     logged = materialise(_logged_pages(fetches, site, "fetch_id", "fetched_at", content))
     state = f"nvl2({content}, IF(size({content}) > 0, 'has_cards', 'empty'), 'unreadable')"
     possible_stops = f"stack(3, 1L, NULL, bigint(page), {state}, page + 1L, NULL) AS (page, state)"
@@ -85,11 +104,16 @@ def requested_pages(search_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataF
     """One row per page that a search's pagination announces, with how often it was fetched."""
     fetches = _result_fetches(search_pages).withColumn("html", F.expr("IF(page = 1, html, NULL)"))
     logged = materialise(_logged_pages(parse_search_pages(fetches, "page_labels"), site))
+    # A page can announce any number, so the pages are expanded in blocks that all tasks share.
+    n_tasks = int(search_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = f"sequence(first, first + least(last_page - first, {_PAGE_BLOCK - 1}))"
     return (
         logged.groupBy(*WALK)
         .agg(_announced_last_page(site))
         .where("last_page >= 1")
-        .withColumn("page", F.explode(F.sequence(F.lit(1), "last_page")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "last_page", F.lit(_PAGE_BLOCK))))
+        .repartition(n_tasks, *WALK, "first")
+        .withColumn("page", F.explode(F.expr(block)))
         .join(logged, [*WALK, "page"], "left")
         .selectExpr(
             *WALK,
