@@ -42,7 +42,9 @@ def frequent_bundles(features: DataFrame, min_share: float = 0.05, min_ads: int
     n_ads = max(counts["n_ads"], 1)
     needed = max(min_ads, math.ceil(Fraction(str(min_share)) * n_ads), 1)
     # FP-growth takes the ceiling of support times rows; half an ad less keeps that exact.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / n_ads, 1.0))
+    support = min((needed - 0.5) / n_ads, 1.0)
+    n_tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    miner = FPGrowth(minSupport=support, numPartitions=n_tasks)
     return (
         miner.fit(baskets)
         .freqItemsets.where((F.size("items") >= 2) & (F.col("freq") >= needed))

@@ -84,20 +84,20 @@ def model_gaps(
 def closest_listed_models(offers: DataFrame, listed: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each model on offer that is not `listed`, the nearest listed name of the same make.
 
-    Two names within `max_distance` edits become equal after at most that many deletions from each.
-    Joining on those remainders finds every such pair without comparing all names of a make.
+    A name meets only the listed names of its make and about its length, of which the sheet has a
+    bounded number, and each comparison stops at `max_distance` edits.
     """
     unlisted = _models_on_offer(offers, DEFAULT_SITE).join(listed, MODEL, "left_anti")
-    longest = listed.groupBy("make").agg(F.max(F.length("model")).alias("longest"))
-    within_reach = join_hot(unlisted, longest, ["make"]).where(
-        F.length("model") <= F.col("longest") + max_distance
+    length = F.length("model")
+    candidates = listed.select(
+        "make",
+        F.col("model").alias("suggestion"),
+        F.explode(F.sequence(length - max_distance, length + max_distance)).alias("length"),
     )
-    candidates = _remainders(listed, max_distance).withColumnRenamed("model", "suggestion")
     nearest = (
-        _remainders(within_reach, max_distance)
-        .join(candidates, ["make", "remainder"])
-        .withColumn("distance", F.levenshtein("model", "suggestion"))
-        .where(F.col("distance") <= max_distance)
+        join_hot(unlisted.withColumn("length", length), candidates, ["make", "length"])
+        .withColumn("distance", F.levenshtein("model", "suggestion", max_distance))
+        .where("distance >= 0")
         .groupBy(*MODEL)
         .agg(F.min(F.struct("distance", "suggestion")).alias("nearest"))
     )
@@ -115,16 +115,3 @@ def _models_on_offer(offers: DataFrame, site: Site) -> DataFrame:
             F.count_if(F.col("price") >= site.price_floor).alias(f"n_from_{site.price_floor}"),
         )
     )
-
-
-def _remainders(models: DataFrame, deletions: int) -> DataFrame:
-    """Each model with every `remainder` of its name after up to `deletions` deleted characters."""
-    shorter = """
-        array_distinct(flatten(transform({names}, name ->
-            transform(sequence(0, length(name)), n -> left(name, n) || substr(name, n + 2))
-        )))
-    """
-    names = "array(model)"
-    for _ in range(deletions):
-        names = shorter.format(names=names)
-    return models.selectExpr(*MODEL, f"explode({names}) AS remainder")
