@@ -16,7 +16,7 @@ def as_records(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`rows` as the 60 text columns in table order, after the extra columns named in `keep`.
 
     Missing columns are null and unknown ones are dropped. Flags become 'True' or 'False', nested
-    values become JSON, and NaN and the texts 'None' and 'nan' become null.
+    values become JSON, whole numbers have no '.0', and NaN, 'None' and 'nan' become null.
     """
     types = {field.name.lower(): field.dataType for field in rows.schema}
     texts = [f"{_as_text(column, types.get(column))} AS {column}" for column in RECORD_COLUMNS]
@@ -49,5 +49,6 @@ def _as_text(column: str, kind: DataType | None) -> str:
         return f"to_json({column})"
     text = f"CAST({column} AS string)"
     if kind.typeName() in ("float", "double"):
-        return f"IF(isnan({column}), NULL, {text})"
+        whole = f"IF({column} = rint({column}), try_cast({column} AS decimal(38)), NULL)"
+        return f"IF(isnan({column}), NULL, coalesce(string({whole}), {text}))"
     return f"IF({text} IN ({sql_list(NULL_TEXTS)}), NULL, {text})"

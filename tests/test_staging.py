@@ -170,6 +170,8 @@ def test_typed_records_are_loaded_as_text(spark, data, out):
     for (record_id,), (row, *_) in grouped(arrivals, "record_id").items():
         if record_id not in skipped:
             row = build.listing(record_id, date_scraped=row["scraped_at"].date()) | row
+            if row["kw"] is not None and row["kw"].is_integer():
+                row["kw"] = int(row["kw"])
             texts = {name: str(row.get(name)) for name in RECORD_COLUMNS}
             expected.append(
                 {name: None if text in ("None", "nan") else text for name, text in texts.items()}
