@@ -15,7 +15,7 @@ from forecourt.plans import staging
 from forecourt.plans.crawl_load import LoadPaths, run_daily_load, run_feed_load
 from forecourt.settings import Sheet, Site
 from forecourt.sources import outputs
-from forecourt.sources.tables import read_csv_files
+from forecourt.sources.csv_parts import read_csv_files
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import Pace
 
@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_assignments(run, "set", "another parameter of the job")
 
     daily = add("daily-load", _daily_load, "site", "sheet")
+    daily.add_argument("--year", type=int, required=True, help="the year that 'All' stands for")
     daily.add_argument("--test-mode", action="store_true", help="load only one model per run")
     daily.add_argument("--commits", type=int, default=1, help="append in this many steps")
     feed = add("feed-load", _feed_load, "site")
@@ -90,6 +91,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _daily_load(options: argparse.Namespace) -> None:
     """Append the new ads of the planned searches to the warehouse."""
+    options.sheet = [*options.sheet, ("current_year", options.year)]
     result = run_daily_load(
         _session(),
         _paths(options),

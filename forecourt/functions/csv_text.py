@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED_BODY}(?:"[^,\r\n]*+)?|[^,\r\n]*+)'
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 # What stands between the quotes, and any stray text after them.
 _QUOTED_FIELD = rf'(?s)"({_QUOTED_BODY})"?(.*)'
@@ -16,7 +17,7 @@ _QUOTED_FIELD = rf'(?s)"({_QUOTED_BODY})"?(.*)'
 
 def csv_records(text: str) -> Column:
     """The records of a file. Line breaks inside quotes end none, and blank lines hold none."""
-    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def csv_fields(record: str) -> Column:

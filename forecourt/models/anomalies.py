@@ -1,86 +1,170 @@
-"""Scoring ads by how far they stray from their peers, to surface extraction errors and scams."""
+"""Scoring ads by how far they stray from their peers, to surface extraction errors and scams.
 
-from pyspark.sql import Column, DataFrame
+Every statistic of a model is blended with its make's and the market's by their numbers of ads, so
+a rare model leans on its make and a common one stands for itself.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_hot
-from forecourt.operators.taxonomy import MODEL
-from forecourt.session import materialise, materialise_counting
+from forecourt.session import materialise_as_table
+
+# Each measure on a scale where peers spread about evenly to both sides.
+_MEASURES = {
+    "price": "log1p(price)",
+    "mileage": "log(mileage + 10000)",
+    "year": "double(year(registered))",
+    "power": "log1p(kw)",
+}
 
 # For each measure, the least spread assumed among peers, who may all show the very same value.
-_LEAST_SPREADS = {"price": 0.1, "mileage": 0.3, "year": 2.0, "power": 0.1}
+_LEAST_SPREADS = {"price": 0.1, "mileage": 0.3, "year": 3.5, "power": 0.1}
+
+# What each measure is expected from; the others are expected from the model alone.
+_EXPLAINED_BY = {"price": ("year", "mileage", "power"), "mileage": ("year",)}
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
+# A value this many spreads from its peers is not used to explain anything.
+_PLAUSIBLE = 4
+
+_PEERS = ["make_key", "model_key"]
 
-def anomaly_scores(ads: DataFrame, min_peers: int = 8, threshold: float = 5.0) -> DataFrame:
+
+def anomaly_scores(ads: DataFrame, threshold: float = 5.0, prior_ads: float = 3.0) -> DataFrame:
     """Per ad, a robust z-score for each measure, an overall `score` and its `main_signal`.
 
-    Peers are the ads of the same model, or the whole market where there are fewer than
-    `min_peers`. Prices are compared after allowing for mileage, so that a cheap worn-out car is
-    ordinary and a cheap nearly new one is not. The score is the length of the vector of z-scores,
-    raised by the share of the seller's other ads that exceed `threshold`.
+    The price is judged given model, year, mileage and power, and the mileage given model and year.
+    `seller_z` is the usual `price_z` of the seller's other ads, and each value that cannot be read
+    counts as just beyond `threshold`. The score is the length of the vector of all these, raised by
+    the share of the seller's other ads that exceed `threshold`. In a blend, the level above weighs
+    as much as `prior_ads` ads.
     """
-    measured, market = materialise_counting(_with_measures(ads), **_quartiles())
-    peers = measured.groupBy(*MODEL).agg(
-        *[
-            F.when(F.count(f"{name}_measure") >= min_peers, quartiles).alias(f"{name}_quartiles")
-            for name, quartiles in _quartiles().items()
-        ]
+    shown = ["record_id", "seller_id", "make", "model", "price", "mileage", "year", "kw"]
+    measured = materialise_as_table(
+        ads.withColumn("year", F.year("registered")).selectExpr(
+            *shown,
+            "n_unreadable",
+            "xxhash64(make) AS make_key",
+            "xxhash64(model) AS model_key",
+            *[f"{measure} AS {name}_z" for name, measure in _MEASURES.items()],
+        )
     )
+    compared = _standardised(measured, list(_MEASURES), prior_ads)
+    explained = _standardised(_residuals(compared, prior_ads), list(_EXPLAINED_BY), prior_ads)
 
-    z_scores = {}
-    for name, least_spread in _LEAST_SPREADS.items():
-        quartiles = F.coalesce(f"{name}_quartiles", F.lit(market[name]).cast("array<double>"))
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(least_spread))
-        z_scores[f"{name}_z"] = (F.col(f"{name}_measure") - quartiles[1]) / spread
-    squares = " + ".join(f"coalesce({z} * {z}, 0)" for z in z_scores)
-    scored = materialise(
-        join_hot(measured, peers, MODEL, "left")
-        .withColumns(z_scores)
-        .select("record_id", "seller_id", *MODEL, "price", "mileage", "year", "kw", *z_scores)
-        .withColumn("own_score", F.expr(f"sqrt({squares})"))
-        .withColumn("is_odd", (F.col("own_score") > threshold).cast("int"))
+    signals = {name: f"{name}_z" for name in _MEASURES}
+    signals["unreadable"] = f"sqrt(n_unreadable) * {threshold + 1}"
+    scored = explained.selectExpr(
+        "*",
+        f"int({_length(signals.values())} > {threshold}) AS is_odd",
+        f"greatest(least(coalesce(price_z, 0), {threshold}), -{threshold}) AS lean",
     )
-
     sellers = scored.groupBy("seller_id").agg(
-        F.count("*").alias("n_ads"), F.sum("is_odd").alias("n_odd")
-    )
-    signals = ", ".join(
-        f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _LEAST_SPREADS
+        F.count("*").alias("n_ads"), F.sum("is_odd").alias("n_odd"), F.sum("lean").alias("leans")
     )
+    signals["seller"] = "seller_z"
+    sizes = ", ".join(f"struct(abs({z}) AS size, '{name}' AS name)" for name, z in signals.items())
     return (
         join_hot(scored, sellers, ["seller_id"], "left")
-        .withColumn("seller_odd_share", F.expr("coalesce((n_odd - is_odd) / n_ads, 0)"))
-        .withColumn("score", F.expr("own_score * (1 + seller_odd_share)"))
-        .withColumn("main_signal", F.expr(f"IF(own_score > 0, greatest({signals}).name, NULL)"))
+        .selectExpr(
+            *shown,
+            *[f"{name}_z" for name in _MEASURES],
+            "n_unreadable",
+            f"coalesce((leans - lean) / (n_ads - 1 + {prior_ads}), 0) AS seller_z",
+            "coalesce((n_odd - is_odd) / n_ads, 0) AS seller_odd_share",
+        )
+        .withColumn("score", F.expr(f"{_length(signals.values())} * (1 + seller_odd_share)"))
+        .withColumn("main_signal", F.expr(f"IF(score > 0, greatest({sizes}).name, NULL)"))
         .withColumn("is_suspicious", F.col("score") > threshold)
-        .drop("own_score", "is_odd", "n_ads", "n_odd")
     )
 
 
-def _with_measures(ads: DataFrame) -> DataFrame:
-    """Add each measure on a scale where peers spread about evenly to both sides."""
-    log_price = F.log1p("price")
-    plausible_mileage = F.when(F.col("mileage").between(1, 1_000_000), F.col("mileage"))
-    ads, market = materialise_counting(
-        ads, slope=F.regr_slope(log_price, plausible_mileage), mileage=F.avg(plausible_mileage)
-    )
-    wear = (plausible_mileage - F.lit(market["mileage"])) * F.lit(market["slope"])
-    return ads.withColumns(
-        {
-            "year": F.year("registered"),
-            "price_measure": log_price - F.coalesce(wear, F.lit(0.0)),
-            "mileage_measure": F.log(F.col("mileage") + 10_000),
-            "year_measure": F.year("registered").cast("double"),
-            "power_measure": F.log1p("kw"),
-        }
+def _length(terms) -> str:
+    return f"sqrt({' + '.join(f'coalesce(pow({term}, 2), 0)' for term in terms)})"
+
+
+def _blended(
+    rows: DataFrame, statistics: Mapping[str, tuple[str, str]], prior_ads: float
+) -> DataFrame:
+    """`rows` with each statistic, given as an aggregate and its count, blended over the levels."""
+    aggregates = [
+        F.expr(f"struct({aggregate} AS value, {count} AS n) AS {name}")
+        for name, (aggregate, count) in statistics.items()
+    ]
+    market = rows.agg(*aggregates).first()
+    makes = rows.groupBy("make_key").agg(*aggregates)
+    levels = join_hot(
+        rows.groupBy(*_PEERS).agg(*aggregates),
+        makes.select("make_key", F.struct(*statistics).alias("of_make")),
+        ["make_key"],
     )
+    blends = []
+    for name in statistics:
+        blend = f"{market[name].value or 0.0!r}D"
+        for own in (f"of_make.{name}", name):
+            blend = f"((zeroifnull({own}.n * {own}.value) + {prior_ads} * {blend})"
+            blend += f" / ({own}.n + {prior_ads}))"
+        blends.append(f"{blend} AS {name}")
+    return join_hot(rows, levels.selectExpr(*_PEERS, *blends), _PEERS)
 
 
-def _quartiles() -> dict[str, Column]:
-    return {
-        name: F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75], 1000)
-        for name in _LEAST_SPREADS
+def _standardised(rows: DataFrame, names: Sequence[str], prior_ads: float) -> DataFrame:
+    """Measure each `<name>_z` from its peers' median, in units of their `<name>_spread`."""
+    quartiles = {
+        f"{name}_q{n}": (
+            f"percentile_approx({name}_z, array(0.25, 0.5, 0.75), 1000)[{n}]",
+            f"count({name}_z)",
+        )
+        for name in names
+        for n in range(3)
     }
+    columns = {}
+    for name in names:
+        spread = f"greatest(({name}_q2 - {name}_q0) / {_QUARTILE_RANGE}, {_LEAST_SPREADS[name]})"
+        columns[f"{name}_z"] = F.expr(f"({name}_z - {name}_q1) / {spread}")
+        columns[f"{name}_spread"] = F.expr(spread)
+    standardised = _blended(rows, quartiles, prior_ads).withColumns(columns)
+    return materialise_as_table(standardised.drop(*quartiles))
+
+
+def _residuals(rows: DataFrame, prior_ads: float) -> DataFrame:
+    """Replace the explained measures by what a ridge regression among peers leaves of them."""
+    plausible = {name: f"IF(abs({name}_z) <= {_PLAUSIBLE}, {name}_z, NULL)" for name in _MEASURES}
+    covariances = {
+        f"{a}_{b}": (f"covar_pop({x}, {y})", f"count({x} * {y})")
+        for a, x in plausible.items()
+        for b, y in plausible.items()
+        if a <= b
+    }
+
+    def covariance(a: str, b: str) -> str:
+        return f"({a}_{a} * 1.02 + 0.01)" if a == b else f"{min(a, b)}_{max(a, b)}"
+
+    residuals = {}
+    for target, inputs in _EXPLAINED_BY.items():
+        matrix = [[covariance(a, b) for b in inputs] for a in inputs]
+        goal = [covariance(name, target) for name in inputs]
+        # Cramer's rule.
+        fitted = " + ".join(
+            f"zeroifnull({plausible[name]}) * {_determinant([*matrix[:n], goal, *matrix[n + 1 :]])}"
+            for n, name in enumerate(inputs)
+        )
+        expected = f"IF({_determinant(matrix)} > 0, ({fitted}) / {_determinant(matrix)}, 0)"
+        residuals[f"{target}_z"] = F.expr(f"({target}_z - {expected}) * {target}_spread")
+    explained = _blended(rows, covariances, prior_ads).withColumns(residuals)
+    return materialise_as_table(explained.drop(*covariances))
+
+
+def _determinant(matrix: list[list[str]]) -> str:
+    if len(matrix) == 1:
+        return matrix[0][0]
+    terms = (
+        f"{'+-'[n % 2]} {entry} * {_determinant([row[:n] + row[n + 1 :] for row in matrix[1:]])}"
+        for n, entry in enumerate(matrix[0])
+    )
+    return f"({' '.join(terms)})"

@@ -1,4 +1,8 @@
-"""CSV files that other runs left behind, one per row: staged records and overflow reports."""
+"""CSV files that other runs left behind: staged records and overflow reports.
+
+A row holds a whole file, or the header and one part of a file whose earlier parts have
+`records_before` records.
+"""
 
 from collections.abc import Sequence
 
@@ -19,7 +23,7 @@ def staged_csv_records(files: DataFrame) -> DataFrame:
 
     Columns are matched by each file's own header. A flawed record keeps its text in `csv_record`.
     """
-    records = _by_header(files, RECORD_COLUMNS).where("record_no > 0")
+    records = _after_header(_by_header(files, RECORD_COLUMNS))
     rejected_text = "nvl2(flaw, csv_record, NULL) AS csv_record"
     return records.selectExpr(*PLACE_IN_FILES, "file_name", "flaw", rejected_text, *RECORD_COLUMNS)
 
@@ -79,15 +83,11 @@ def overflow_records(files: DataFrame) -> DataFrame:
         & ~F.array_contains(fields, "")
         & is_exactly(F.get(fields, OVERFLOW_COLUMNS.index("year")), "[0-9]{4}")
     )
-    return (
-        _one_row_per_record(_with_records(files))
-        .where("record_no > 0")
-        .select(
-            *PLACE_IN_FILES,
-            "csv_record",
-            is_valid.alias("is_valid"),
-            *[F.get(fields, n).alias(column) for n, column in enumerate(OVERFLOW_COLUMNS)],
-        )
+    return _after_header(_one_row_per_record(_with_records(files))).select(
+        *PLACE_IN_FILES,
+        "csv_record",
+        is_valid.alias("is_valid"),
+        *[F.get(fields, n).alias(column) for n, column in enumerate(OVERFLOW_COLUMNS)],
     )
 
 
@@ -97,14 +97,23 @@ def searches_to_replay(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
         records.where("is_valid")
         .groupBy(*OVERFLOW_COLUMNS)
         .agg(
-            F.count_distinct("file_id").alias("n_files"), F.max("written_at").alias("last_reported")
+            F.count_distinct("file_id").alias("n_files"),
+            F.max("written_at").alias("last_reported"),
+            F.count("*").alias("n_records"),
         )
         .selectExpr("*", "make AS make_slug", "model AS model_slug", "year AS year_to")
-        .select(*OVERFLOW_COLUMNS, search_address(site).alias("url"), "n_files", "last_reported")
+        .withColumn("url", search_address(site))
+        .select(*OVERFLOW_COLUMNS, "url", "n_files", "last_reported", "n_records")
         .withColumn("year", F.col("year").cast("int"))
     )
 
 
+def _after_header(records: DataFrame) -> DataFrame:
+    """The records other than the header, numbered through all parts of their file."""
+    earlier = F.col("records_before") if "records_before" in records.columns else F.lit(0)
+    return records.where("record_no > 0").withColumn("record_no", F.col("record_no") + earlier)
+
+
 def _with_records(files: DataFrame) -> DataFrame:
     return files.withColumn("records", csv_records("csv_text")).drop("csv_text")
 

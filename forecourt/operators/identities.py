@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import folded_name, whole_number
 from forecourt.operators.components import linked_groups
-from forecourt.operators.ordering import Ordering
 from forecourt.operators.skew import commonest, join_hot
 from forecourt.session import materialise
 
-_SPECIFICATION = ["make", "model", "registered", "kw", "colour", "country"]
-
 
 def sellers(listings: DataFrame) -> DataFrame:
     """One row per seller, with the name and type that most of its ads carry."""
@@ -96,53 +93,6 @@ def relisted_vehicles(listings: DataFrame, placeholder_above: int = 20) -> DataF
     return vehicles.toDF("record_id", "vehicle_id", "n_ads")
 
 
-def cross_seller_matches(ads: DataFrame, max_gap_km: int = 1000) -> DataFrame:
-    """The ads that appear to offer the same car as another seller's, one row each.
-
-    Ads match if model, month of registration, power, colour and country agree, and their mileages
-    form a chain with no gap above `max_gap_km`. Sorting finds every such chain, so no pairs of ads
-    are formed. A match is `likely` if its whole range is that narrow and it lies in one postal
-    area, else `possible`.
-    """
-    cars = ads.select(*_SPECIFICATION, "mileage", "record_id", "seller_id", "price", "postal_area")
-    odometer = Ordering(_SPECIFICATION, ["mileage", "record_id"])
-    described = cars.dropna(subset=[*_SPECIFICATION, "seller_id"]).where("mileage > 0")
-    compared = odometer.with_neighbours(odometer.sliced(described), "mileage")
-    starts_chain = F.expr(f"int(coalesce(mileage - previous.mileage > {max_gap_km}, true))")
-    chained = materialise(
-        odometer.with_totals(compared, starts_chain).select(*cars.columns, "running_total")
-    )
-    chain = [*_SPECIFICATION, "running_total"]
-    matches = (
-        chained.groupBy(*chain)
-        .agg(
-            F.expr("min(record_id) AS match_id"),
-            F.expr("count(*) AS n_ads"),
-            F.expr("count(DISTINCT seller_id) AS n_sellers"),
-            F.expr("max(mileage) - min(mileage) AS mileage_range"),
-            F.expr("min(price) AS lowest_price"),
-            F.expr(
-                "count(postal_area) = count(*) AND min(postal_area) = max(postal_area) AS is_local"
-            ),
-        )
-        .where("n_sellers > 1")
-    )
-    return join_hot(chained, matches, chain).selectExpr(
-        "record_id",
-        "match_id",
-        "seller_id",
-        "make",
-        "model",
-        "mileage",
-        "price",
-        "n_ads",
-        "n_sellers",
-        "mileage_range",
-        "lowest_price",
-        f"IF(is_local AND mileage_range <= {max_gap_km}, 'likely', 'possible') AS confidence",
-    )
-
-
 def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Every distinct `member` with its group; one without links is a group of its own."""
     return (

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import is_result_page
-from forecourt.functions.fetches import is_readable, readable_html
+from forecourt.functions.fetches import is_readable
+from forecourt.operators.detail_pages import parse_detail_pages, with_html
 from forecourt.operators.records import flag_known
 from forecourt.operators.search_pages import extract_cards
-from forecourt.operators.skew import join_hot
-from forecourt.session import materialise
+from forecourt.operators.skew import join_hot, prefilter, spread
+from forecourt.session import materialise, materialise_as_table
 from forecourt.settings import DEFAULT_SITE, Site
 
 LINK = ["run_id", "ad_url"]
+EARLIEST_CARD = ["fetched_at", "fetch_id", "position"]
 
 
 def first_card_per_link(cards: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -35,38 +37,51 @@ def needed_links(search_pages: DataFrame, known: DataFrame, site: Site = DEFAULT
     return first_card_per_link(new_cards.select(*LINK, "guid", *order), order)
 
 
-def with_last_fetch(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Add the run's last fetch of each link: `html`, or the `failure` that left it without one.
+def with_last_fetch(links: DataFrame, detail_pages: DataFrame, **facts: Column) -> DataFrame:
+    """Add `n_fetches` of each link in its run, and what the log says about the last of them.
 
-    Also adds `detail_fetched_at`, `http_status` and `n_fetches`. Repeated fetches are dropped
-    before the shuffle, and pages are not shuffled at all unless the caller goes on to use `html`.
+    That is `detail_fetch_id`, `detail_fetched_at`, `http_status` and any further `facts`. No page
+    is read unless a fact needs it.
     """
+    facts |= {"detail_fetched_at": F.col("fetched_at"), "http_status": F.col("http_status")}
     last_fetches = detail_pages.groupBy("run_id", F.col("url").alias("ad_url")).agg(
         F.count("*").alias("n_fetches"),
-        F.max_by("fetched_at", "fetch_id").alias("detail_fetched_at"),
-        F.max_by("http_status", "fetch_id").alias("http_status"),
-        F.max_by(is_readable(), "fetch_id").alias("is_readable"),
-        F.max_by(readable_html(), "fetch_id").alias("html"),
+        F.max("fetch_id").alias("detail_fetch_id"),
+        *[F.max_by(fact, "fetch_id").alias(name) for name, fact in facts.items()],
     )
-    failure = """
-        CASE WHEN n_fetches = 0 THEN 'not_fetched'
-             WHEN http_status IS NULL THEN 'no_answer'
-             WHEN http_status != 200 THEN 'http_error'
-             WHEN NOT is_readable THEN 'empty_page' END
+    return links.join(last_fetches, LINK, "left").fillna(0, "n_fetches")
+
+
+def with_parsed_page(
+    fetched_links: DataFrame,
+    detail_pages: DataFrame,
+    columns: Sequence[str],
+    parts: Sequence[str] = (),
+) -> DataFrame:
+    """Add to the rows of `with_last_fetch` what `parse_detail_pages` finds in that fetch.
+
+    The scan of the log drops the other fetches and parses the rest where it reads them, so only the
+    fields of needed pages are shuffled. A link without a readable page has the status 'no_page'.
     """
+    links = materialise_as_table(fetched_links)
+    wanted = links.where("http_status = 200").selectExpr("detail_fetch_id AS fetch_id")
+    pages = prefilter(with_html(detail_pages, "fetch_id"), wanted, ["fetch_id"])
+    parsed = parse_detail_pages(spread(pages, "fetch_id", scan=detail_pages), columns, parts)
     # Compressed pages look small enough to broadcast long after they have ceased to be.
-    return (
-        links.join(last_fetches.hint("merge"), LINK, "left")
-        .fillna(0, "n_fetches")
-        .withColumn("failure", F.expr(failure))
-        .drop("is_readable")
-    )
+    parsed = parsed.withColumnRenamed("fetch_id", "detail_fetch_id").hint("merge")
+    return links.join(parsed, "detail_fetch_id", "left").fillna("no_page", "status")
 
 
-def failure_report(fetched_links: DataFrame) -> DataFrame:
-    """The rows of `with_last_fetch` that brought no page."""
-    return fetched_links.where("failure IS NOT NULL").selectExpr(
-        "run_id", "ad_url AS link", "failure AS reason", "http_status", "n_fetches"
+def failure_report(failed_links: DataFrame) -> DataFrame:
+    """Rows of `with_last_fetch` that brought no page, each with the `reason`."""
+    reason = """
+        CASE WHEN n_fetches = 0 THEN 'not_fetched'
+             WHEN http_status IS NULL THEN 'no_answer'
+             WHEN http_status != 200 THEN 'http_error'
+             ELSE 'empty_page' END
+    """
+    return failed_links.selectExpr(
+        "run_id", "ad_url AS link", f"{reason} AS reason", "http_status", "n_fetches"
     )
 
 

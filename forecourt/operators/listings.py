@@ -16,6 +16,9 @@ from forecourt.schema import RECORD_COLUMNS
 # How many digits a postal code has in each country of the marketplace.
 _ZIP_WIDTHS = {5: ("DE", "ES", "FR", "IT"), 4: ("AT", "BE", "LU", "NL")}
 
+# What sellers write in place of a number or date that they do not give.
+_NOT_GIVEN = ("", "-", "new", "on request", "unknown")
+
 _NUMBER_TYPES = {
     "price": "bigint",
     "mileage": "bigint",
@@ -79,7 +82,16 @@ def typed(listings: DataFrame) -> DataFrame:
 
 
 def latest_specifications(listings: DataFrame) -> DataFrame:
-    """One typed row per ad, from its latest load: the car, its price, its place and its seller."""
+    """One typed row per ad, from its latest load: the car, its price, its place and its seller.
+
+    `n_unreadable` counts its numbers and dates that are given but cannot be read, and `first_seen`
+    is the day of the ad's first load.
+    """
+    readings = {column: measurement(column) for column in ("price", "mileage", "kw")}
+    readings["production_year"] = registration_date("production_year")
+    unreadable = [
+        ~folded_name(text).isin(*_NOT_GIVEN) & value.isNull() for text, value in readings.items()
+    ]
     load = F.struct(
         "date_scraped",
         F.nullif("seller_id", F.lit("")).alias("seller_id"),
@@ -90,25 +102,23 @@ def latest_specifications(listings: DataFrame) -> DataFrame:
         F.nullif(folded_name("color_exterior"), F.lit("")).alias("colour"),
         F.nullif("location_country_code", F.lit("")).alias("country"),
         F.substring(repaired_zip(), 1, 2).alias("postal_area"),
+        sum(flag.eqNullSafe(True).cast("int") for flag in unreadable).alias("n_unreadable"),
     )
     loads = listings.dropna(subset="record_id").select("record_id", load.alias("load"))
-    return loads.groupBy("record_id").agg(F.max("load").alias("load")).select("record_id", "load.*")
+    first_seen = F.min(F.col("load.date_scraped").try_cast("date")).alias("first_seen")
+    ads = loads.groupBy("record_id").agg(F.max("load").alias("load"), first_seen)
+    return ads.select("record_id", "load.*", "first_seen")
 
 
 def first_loads(listings: DataFrame) -> DataFrame:
-    """Each ad's earliest row, whole.
+    """Each ad's earliest row, whole, and the number `n_removed` of its other rows.
 
     The date is the record's first column, so the smallest row is the earliest, and the remaining
     columns settle ties in the same way on every run.
     """
     ads = listings.dropna(subset="record_id").groupBy("record_id")
-    return ads.agg(F.min(F.struct(*RECORD_COLUMNS)).alias("kept")).select("kept.*")
-
-
-def repeat_counts(listings: DataFrame) -> DataFrame:
-    """Per ad, the number `n_removed` of rows that `first_loads` leaves out."""
-    ads = listings.dropna(subset="record_id").groupBy("record_id")
-    return ads.agg((F.count("*") - 1).alias("n_removed"))
+    kept, n_removed = F.min(F.struct(*RECORD_COLUMNS)), F.count("*") - 1
+    return ads.agg(kept.alias("kept"), n_removed.alias("n_removed")).select("kept.*", "n_removed")
 
 
 def sample_per_make(listings: DataFrame, size: int, seed: int) -> DataFrame:

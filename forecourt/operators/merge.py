@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import is_result_page
 from forecourt.functions.text import sql_list
-from forecourt.operators.detail_pages import parse_detail_pages, with_section_columns
-from forecourt.operators.links import LINK, first_card_per_link, with_last_fetch
+from forecourt.operators.detail_pages import parse_detail_pages, with_html, with_section_columns
+from forecourt.operators.links import LINK, first_card_per_link, with_last_fetch, with_parsed_page
 from forecourt.operators.records import with_run_columns
 from forecourt.operators.search_pages import extract_cards
-from forecourt.schema import (
-    CARD_COLUMNS,
-    DOCUMENT_PATHS,
-    EQUIPMENT_SECTION,
-    RECORD_COLUMNS,
-    RUN_COLUMNS,
-)
+from forecourt.schema import DOCUMENT_PATHS, EQUIPMENT_SECTION, RECORD_COLUMNS, RUN_COLUMNS
 from forecourt.settings import DEFAULT_SITE, Site
 
 # Texts by which a source says that it has no value.
@@ -34,20 +28,29 @@ _IS_PASSED_OVER = (
 
 _MERGED_COLUMNS = tuple(column for column in RECORD_COLUMNS if column not in RUN_COLUMNS)
 _MERGED_NAMES = f"array({sql_list(_MERGED_COLUMNS)})"
+_WHOLE_PAGE = list(DOCUMENT_PATHS), ["pairs"]
 _SOURCES = ("document", "card", "section")
 
 
 def cards_with_pages(
     search_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Per run and link on any result page: its first card, and its last fetch if readable."""
+    """Per run and link on any result page: its first card, and its last fetch, parsed."""
     cards = extract_cards(search_pages.where(is_result_page()), site).drop("fetched_at")
-    links = first_card_per_link(cards, ["fetch_id", "position"])
-    return (
-        with_last_fetch(links, detail_pages)
-        .where("html IS NOT NULL")
-        .select("run_id", "guid", *CARD_COLUMNS, "detail_fetched_at", "html")
+    return with_pages(first_card_per_link(cards, ["fetch_id", "position"]), detail_pages)
+
+
+def with_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Add to each link its run's last fetch, parsed for everything that a merge needs."""
+    return with_parsed_page(with_last_fetch(links, detail_pages), detail_pages, *_WHOLE_PAGE)
+
+
+def records_without_cards(fetches: DataFrame, keep: Sequence[str], site: Site) -> DataFrame:
+    """`merge_records` of every fetch by itself, with the address fetched as `ad_url`."""
+    pages = with_html(
+        fetches, *keep, F.col("url").alias("ad_url"), F.col("fetched_at").alias("detail_fetched_at")
     )
+    return merge_records(parse_detail_pages(pages, *_WHOLE_PAGE), keep, site)
 
 
 def merge_records(
@@ -55,7 +58,7 @@ def merge_records(
 ) -> DataFrame:
     """The columns in `keep`, the page's `status`, and the 60 columns of the merged record.
 
-    `pages` needs `html` and `detail_fetched_at`, and may have any of the card's columns. With
+    `pages` are parsed, have `detail_fetched_at`, and may have any of the card's columns. With
     `keep_zeros`, a 0 or false in the document counts as a value in every column.
     """
     # The outer transform has one element. It makes Spark build the maps once, not once per column.
@@ -102,10 +105,8 @@ def provenance(pages: DataFrame) -> DataFrame:
 
 def conflicts(pages: DataFrame) -> DataFrame:
     """The columns for which a card and its usable page's document give different values."""
-    columns = ["record_id", *[column for column in CARD_COLUMNS if column in DOCUMENT_PATHS]]
-    cards = pages.withColumnRenamed("guid", "record_id")
     return (
-        _with_document_and_card(parse_detail_pages(cards, columns))
+        _with_document_and_card(pages.withColumnRenamed("guid", "record_id"))
         .where("status = 'ok'")
         .selectExpr(*LINK, "from_card", "explode_outer(from_document) AS (column_name, value)")
         .selectExpr(
@@ -115,9 +116,8 @@ def conflicts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_all_sources(pages: DataFrame, keep_zeros: bool = False) -> DataFrame:
-    """Read the pages, and add for each source a map `from_<source>` of its usable values."""
-    parsed = parse_detail_pages(pages, list(DOCUMENT_PATHS), ["pairs"])
+def _with_all_sources(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
+    """Add for each source a map `from_<source>` of its usable values."""
     equipment = f"filter(pairs, pair -> pair.section = '{EQUIPMENT_SECTION}')"
     options = "to_json(map_from_arrays(equipment.label, equipment.value))"
     in_sections = f"""

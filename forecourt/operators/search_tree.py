@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.addresses import search_address
+from forecourt.functions.addresses import is_result_page, search_address
 from forecourt.operators.search_pages import UNKNOWN_HITS, probe_hits
 from forecourt.operators.skew import join_hot
 from forecourt.operators.taxonomy import FACETS, MODEL, facet_values
@@ -48,6 +48,14 @@ def planned_searches(
     )
 
 
+def probed_models(
+    models: DataFrame, search_pages: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Each wanted model with the `run_id` of every run that probed its unsplit search."""
+    probes = search_pages.where(~is_result_page()).select(*_SEARCH).distinct()
+    return join_hot(probes, _unsplit_searches(models, site), ["url"])
+
+
 def overflow_report(leaves: DataFrame) -> DataFrame:
     """The searches that are still too large after the last split, with names as slugs."""
     searches = leaves.where("overflow").select("make_slug", "model_slug", *FACETS)

@@ -12,7 +12,9 @@ from importlib.resources import files
 
 def plain_sql(job: Callable) -> str | None:
     """The statement for `job` with its default parameters, or None if it has none."""
-    folder = files(job.__module__.rpartition(".")[0]) / "sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    folder = files(package) / "sql"
 
     def statement(name: str) -> str:
         text = (folder / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,27 +1,26 @@
 """The loads that turn a crawl's fetch log into new warehouse records."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.addresses import is_feed
-from forecourt.operators.links import failure_report, first_card_per_link, with_last_fetch
-from forecourt.operators.merge import merge_records
+from forecourt.operators.links import EARLIEST_CARD, failure_report, first_card_per_link
+from forecourt.operators.merge import merge_records, with_pages
 from forecourt.operators.records import as_records, flag_known, known_ids
-from forecourt.operators.search_tree import overflow_report, planned_searches
+from forecourt.operators.search_tree import overflow_report, planned_searches, probed_models
 from forecourt.operators.skew import first_rows, spread
 from forecourt.operators.taxonomy import MODEL, wanted_models
-from forecourt.operators.walks import walk_searches
+from forecourt.operators.walks import pages_of, walk_searches
 from forecourt.schema import CARD_COLUMNS, RECORD_COLUMNS
 from forecourt.session import materialise, materialise_as_table, materialise_counting, side_by_side
 from forecourt.settings import DEFAULT_SHEET, DEFAULT_SITE, Sheet, Site
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder
-from forecourt.sources.tables import read_path, read_table, table_path
+from forecourt.sources.tables import load_target, read_path, read_table, table_path
 from forecourt.sources.warehouse import Warehouse
 
-_EARLIEST_CARD = ["fetched_at", "fetch_id", "position"]
 _AD_SUMMARY = ["date_scraped", "ad_url", "ad_title", "make_orig", "model_orig", "price", "mileage"]
 
 
@@ -73,26 +72,34 @@ def run_daily_load(
 
     The records are appended in up to `n_commits` steps, each of whole makes. A load that fails, or
     ends early after `stop_after` commits, is finished by running it again. `test_mode` loads only
-    the first productive model of each run's first make.
+    the first productive model of each run's first make. If `n_unprobed_models` in the counts is
+    high, the log was probably crawled with another year than `sheet.current_year`.
     """
     if n_commits < 1:
         raise ValueError("a load needs at least one commit")
     warehouse = Warehouse(spark, paths.target)
-    search_pages = spread(read_path(spark, paths.search_pages, "search_pages"), "fetch_id")
+    search_pages = read_path(spark, paths.search_pages, "search_pages")
     models = wanted_models(read_path(spark, paths.taxonomy, "taxonomy"), sheet)
-    known, leaves, walks = side_by_side(
+    known, leaves, n_unprobed = side_by_side(
         spark,
         lambda: materialise(warehouse.known_ids()),
-        lambda: materialise_as_table(planned_searches(models, search_pages, site, test_mode)),
-        lambda: walk_searches(search_pages, "cards", site),
+        lambda: materialise_as_table(
+            planned_searches(models, spread(search_pages, "fetch_id"), site, test_mode)
+        ),
+        lambda: models.join(probed_models(models, search_pages, site), MODEL, "left_anti").count(),
+    )
+    searches = leaves.selectExpr("run_id", "url AS search_url", *MODEL)
+    planned, _ = side_by_side(
+        spark,
+        lambda: walk_searches(pages_of(search_pages, searches), "cards", site).only(searches),
+        lambda: outputs.replace_csv(overflow_report(leaves), paths.overflow),
     )
-    outputs.replace_csv(overflow_report(leaves), paths.overflow)
 
-    planned = walks.only(leaves.selectExpr("run_id", "url AS search_url", *MODEL))
     # A restart skips the cards that the first attempt skipped, and no others.
     skipped_ids = known.join(warehouse.unfinished("daily"), "record_id", "left_anti")
     cards = flag_known(planned.cards(*MODEL, site=site), skipped_ids, "guid")
     records, counts = _new_records(cards, known, paths, site)
+    counts["n_unprobed_models"] = n_unprobed
 
     parts = _by_whole_makes(records, n_commits)
     folders = [
@@ -116,10 +123,16 @@ def run_feed_load(spark: SparkSession, paths: LoadPaths, site: Site = DEFAULT_SI
     return _finish(records, warehouse.read_commits([folder]), counts, paths)
 
 
-def daily_listing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the daily load into a copy of the warehouse, and return the records that it appended."""
-    paths = _paths_with_copy(spark, data_dir, output_folder(spark, out_dir, "daily_listing_load"))
-    return run_daily_load(spark, paths).appended
+def daily_listing_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: str | None = None,
+    sheet: Sheet = DEFAULT_SHEET,
+) -> DataFrame:
+    """Run the daily load into `target` or a copy of the warehouse; return the appended records."""
+    out_dir = output_folder(spark, out_dir, "daily_listing_load")
+    return run_daily_load(spark, _paths(spark, data_dir, out_dir, target), sheet=sheet).appended
 
 
 def full_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +145,7 @@ def full_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def daily_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a load after one commit, restart it, and audit every id."""
-    paths = _paths_with_copy(spark, data_dir, output_folder(spark, out_dir, "daily_load_restart"))
+    paths = _paths(spark, data_dir, output_folder(spark, out_dir, "daily_load_restart"))
     run_daily_load(spark, paths, n_commits=2, stop_after=1)
     run_daily_load(spark, paths, n_commits=2)
     stored = (
@@ -148,22 +161,25 @@ def daily_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def smoke_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily load in test mode, and show which run and model each new record came from."""
-    paths = _paths_with_copy(spark, data_dir, output_folder(spark, out_dir, "smoke_load"))
+    paths = _paths(spark, data_dir, output_folder(spark, out_dir, "smoke_load"))
     records = run_daily_load(spark, paths, test_mode=True).new_records
     return records.select("record_id", "run_id", *MODEL, "ad_url", "price")
 
 
-def newest_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Top up a copy of the warehouse from the feed, and show where each new record was seen."""
-    paths = _paths_with_copy(spark, data_dir, output_folder(spark, out_dir, "newest_first_load"))
+def newest_first_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Top up `target` or a copy of the warehouse from the feed; show where each ad was seen."""
+    paths = _paths(spark, data_dir, output_folder(spark, out_dir, "newest_first_load"), target)
     records = run_feed_load(spark, paths).new_records
     return records.select("record_id", "run_id", "page", "position", *_AD_SUMMARY)
 
 
-def _paths_with_copy(spark: SparkSession, data_dir: str, out_dir: str) -> LoadPaths:
-    paths = LoadPaths.in_folders(data_dir, out_dir)
-    Warehouse.copy_of(read_table(spark, data_dir, "listings"), paths.target)
-    return paths
+def _paths(
+    spark: SparkSession, data_dir: str, out_dir: str, target: str | None = None
+) -> LoadPaths:
+    warehouse = load_target(spark, data_dir, out_dir, target)
+    return replace(LoadPaths.in_folders(data_dir, out_dir), target=warehouse.root)
 
 
 def _new_records(
@@ -183,36 +199,40 @@ def _new_records(
     )
 
     # Cards with the same link lead to the same record, so only the earliest of them can win.
-    links = first_card_per_link(cards.where("NOT is_known").drop("is_known"), _EARLIEST_CARD)
+    links = first_card_per_link(cards.where("NOT is_known").drop("is_known"), EARLIEST_CARD)
     origin = [column for column in links.columns if column not in CARD_COLUMNS]
     detail_pages = read_path(spark, paths.detail_pages, "detail_pages")
-    pages = with_last_fetch(links, detail_pages)
-    is_rejected = F.expr("failure IS NULL AND status != 'ok'")
-    merged, page_counts = materialise_counting(
-        merge_records(pages, [*origin, "failure", "http_status", "n_fetches"], site),
-        n_failed_links=F.count("failure"),
-        n_rejected_pages=F.count_if(is_rejected),
+    merged = materialise_as_table(
+        merge_records(with_pages(links, detail_pages), [*origin, "http_status", "n_fetches"], site)
     )
 
+    has_failed = F.expr("status = 'no_page'")
+    is_rejected = F.expr("status NOT IN ('ok', 'no_page')")
     card = ["run_id", "fetch_id", "position", "guid", "ad_url"]
     without_link = cards.where(has_no_link).selectExpr(*card, "'no_link' AS reason")
     without_record = merged.where(is_rejected).selectExpr(*card, "status AS reason")
-    earliest = first_rows(merged.where("status = 'ok'"), ["record_id"], _EARLIEST_CARD)
-    (records, record_counts), _, _ = side_by_side(
+    ids = merged.groupBy("status", "record_id").count()
+    page_counts, _, _ = side_by_side(
         spark,
-        lambda: materialise_counting(
-            flag_known(earliest, known), n_known_records=F.count_if("is_known")
-        ),
+        flag_known(ids, known)
+        .agg(
+            F.zeroifnull(F.sum(F.when(has_failed, F.col("count")))).alias("n_failed_links"),
+            F.zeroifnull(F.sum(F.when(is_rejected, F.col("count")))).alias("n_rejected_pages"),
+            F.expr("count_if(status = 'ok' AND is_known) AS n_known_records"),
+        )
+        .first,
         lambda: outputs.replace_csv(without_link.unionByName(without_record), paths.rejected_cards),
-        lambda: outputs.replace_csv(failure_report(merged), paths.failed_links),
+        lambda: outputs.replace_csv(failure_report(merged.where(has_failed)), paths.failed_links),
     )
-    new = records.where("NOT is_known").select(*origin, *RECORD_COLUMNS)
-    return new, card_counts | page_counts | record_counts
+    earliest = first_rows(merged.where("status = 'ok'"), ["record_id"], EARLIEST_CARD)
+    new = earliest.join(known, "record_id", "left_anti").selectExpr(*origin, *RECORD_COLUMNS)
+    return new, card_counts | page_counts.asDict()
 
 
 def _by_whole_makes(records: DataFrame, n_parts: int) -> list[DataFrame]:
     if n_parts == 1:
         return [records]
+    records = materialise_as_table(records)
     # These are makes of the plan, of which there are no more than rows in the sheet's range.
     makes = sorted(row.make for row in records.select("make").distinct().collect())
     groups = [makes[start::n_parts] for start in range(min(n_parts, len(makes)))]

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.addresses import is_result_page
+from forecourt.functions.fetches import is_readable
 from forecourt.operators import links, walks
+from forecourt.operators.card_outcomes import card_outcomes
 from forecourt.operators.records import known_ids
 from forecourt.operators.search_pages import extract_cards
 from forecourt.operators.search_tree import model_states, planned_searches
@@ -43,6 +45,22 @@ def walk_shortfall(
     return walks.shortfalls(leaves, _walks(spark, data_dir, site))
 
 
+def card_load_outcomes(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, sheet: Sheet = DEFAULT_SHEET
+) -> DataFrame:
+    """Say for every card whether the daily load appends its ad, or where and why it is left out.
+
+    The plan is that of the year `sheet.current_year`.
+    """
+    return card_outcomes(
+        materialise(wanted_models(read_table(spark, data_dir, "taxonomy"), sheet)),
+        _searches(spark, data_dir),
+        read_table(spark, data_dir, "detail_pages"),
+        known_ids(read_table(spark, data_dir, "listings")),
+        site,
+    )
+
+
 def detail_fetch_queue(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """List the detail pages that each run needs: the links of ads that the warehouse lacks."""
     known = known_ids(read_table(spark, data_dir, "listings"))
@@ -55,8 +73,9 @@ def failed_links(
     """Report the needed links whose page a run could not read. Writes `failed_links`."""
     out_dir = output_folder(spark, out_dir, "failed_links")
     needed = detail_fetch_queue(spark, data_dir, site)
-    fetched = links.with_last_fetch(needed, read_table(spark, data_dir, "detail_pages"))
-    failures = materialise(links.failure_report(fetched))
+    details = read_table(spark, data_dir, "detail_pages")
+    fetched = links.with_last_fetch(needed, details, is_readable=is_readable())
+    failures = materialise(links.failure_report(fetched.where("is_readable IS NOT TRUE")))
     outputs.replace_csv(failures, f"{out_dir}/failed_links")
     return failures
 

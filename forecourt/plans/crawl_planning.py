@@ -7,6 +7,7 @@ from forecourt.operators.records import known_ids
 from forecourt.session import materialise
 from forecourt.settings import DEFAULT_SHEET, DEFAULT_SITE, Sheet, Site
 from forecourt.sources import outputs
+from forecourt.sources.csv_parts import read_csv_files
 from forecourt.sources.storage import output_folder
 from forecourt.sources.tables import read_for_parsing, read_table
 
@@ -50,14 +51,47 @@ def search_plan(
 
 
 def overflow_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    site: Site = DEFAULT_SITE,
+    overflow: str | None = None,
+    count_records: bool = False,
 ) -> DataFrame:
-    """Rebuild the address of every search in earlier overflow reports. Writes `quarantine`."""
+    """Rebuild the address of every search in earlier overflow reports. Writes `quarantine`.
+
+    The reports are the CSV files at `overflow`, such as a load's, or else the table
+    `overflow_files`. `count_records` adds `n_records`: how often they name the search.
+    """
     out_dir = output_folder(spark, out_dir, "overflow_replay")
-    records = csv_files.overflow_records(read_table(spark, data_dir, "overflow_files"))
+    if overflow:
+        files = read_csv_files(spark, overflow)
+    else:
+        files = read_table(spark, data_dir, "overflow_files")
+    records = csv_files.overflow_records(files)
     invalid = records.where("NOT is_valid").select(*csv_files.PLACE_IN_FILES, "csv_record")
     outputs.replace_table(invalid, f"{out_dir}/quarantine")
-    return csv_files.searches_to_replay(records, site)
+    searches = csv_files.searches_to_replay(records, site)
+    return searches if count_records else searches.drop("n_records")
+
+
+def overflow_report_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    overflow: str | None = None,
+    site: Site = DEFAULT_SITE,
+    sheet: Sheet = DEFAULT_SHEET,
+) -> DataFrame:
+    """Replace the report of searches that stay too large, and replay it for another pass."""
+    out_dir = output_folder(spark, out_dir, "overflow_report_replay")
+    overflow = overflow or f"{out_dir}/overflow"
+    search_pages = read_for_parsing(spark, data_dir, "search_pages")
+    models = _wanted_models(spark, data_dir, sheet)
+    leaves = search_tree.planned_searches(models, search_pages, site)
+    outputs.replace_csv(search_tree.overflow_report(leaves), overflow)
+    searches = overflow_replay(spark, data_dir, out_dir, site, overflow, count_records=True)
+    return searches.drop("n_files", "last_reported").withColumnRenamed("n_records", "n_runs")
 
 
 def adaptive_split(

@@ -8,7 +8,8 @@ from forecourt.operators.detail_pages import ad_features
 from forecourt.operators.equipment import frequent_bundles
 from forecourt.operators.listings import latest_specifications
 from forecourt.operators.price_index import monthly_index
-from forecourt.sources.tables import read_for_parsing, read_table
+from forecourt.operators.twins import Tolerance, cross_seller_matches
+from forecourt.sources.tables import read_all_ads, read_for_parsing, read_table
 
 
 def model_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,11 @@ def relisted_vehicle_clusters(
 
 
 def cross_seller_vehicle_matching(
-    spark: SparkSession, data_dir: str, max_gap_km: int = 1000
+    spark: SparkSession, data_dir: str, max_gap_km: int = 1000, max_gap_days: int = 30
 ) -> DataFrame:
-    """Find cars that several sellers advertise, from specification, mileage, colour and place."""
-    ads = latest_specifications(read_table(spark, data_dir, "listings"))
-    return identities.cross_seller_matches(ads, max_gap_km)
+    """Find cars that several sellers advertise, from specification, mileage, colour and place.
+
+    The brokers' ads take part, if the data folder has them.
+    """
+    ads = latest_specifications(read_all_ads(spark, data_dir))
+    return cross_seller_matches(ads, Tolerance(max_gap_km, max_gap_days))

@@ -9,7 +9,7 @@ from forecourt.operators.listings import latest_specifications
 from forecourt.session import materialise, materialise_counting
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_all_ads, read_table
 
 
 def price_estimate(
@@ -69,8 +69,11 @@ def new_offer_forecast(
 
 
 def suspicious_listing_scores(
-    spark: SparkSession, data_dir: str, threshold: float = 5.0
+    spark: SparkSession, data_dir: str, threshold: float = 5.0, prior_ads: float = 3.0
 ) -> DataFrame:
-    """Score every ad by how unusual its price, mileage, year, power and seller are."""
-    ads = latest_specifications(read_table(spark, data_dir, "listings"))
-    return anomalies.anomaly_scores(ads, threshold=threshold)
+    """Score every ad by how unusual its price, mileage, year, power and seller are.
+
+    The brokers' ads take part, if the data folder has them.
+    """
+    ads = latest_specifications(read_all_ads(spark, data_dir))
+    return anomalies.anomaly_scores(ads, threshold, prior_ads)

@@ -11,11 +11,11 @@ from forecourt.operators.records import flag_known, with_run_columns
 from forecourt.operators.skew import first_rows
 from forecourt.operators.taxonomy import wanted_models
 from forecourt.schema import RECORD_SCHEMA
-from forecourt.session import materialise_counting
+from forecourt.session import materialise_as_table, materialise_counting
 from forecourt.settings import DEFAULT_SHEET, DEFAULT_SITE, Sheet, Site
 from forecourt.sources import outputs
 from forecourt.sources.storage import commits, output_folder
-from forecourt.sources.tables import read_for_parsing, read_table
+from forecourt.sources.tables import load_target, read_for_parsing, read_table
 from forecourt.sources.warehouse import Warehouse
 
 _CSV_RECEIPT = """
@@ -50,22 +50,26 @@ def load_distinct_from_csv(files: DataFrame, warehouse: Warehouse, report_dir: s
     )
 
 
-def csv_load_only_new(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the staged CSV files into a copy of the warehouse, leaving out ads that it holds."""
+def csv_load_only_new(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Load the staged CSV files into `target` or a copy of the warehouse, without known ads."""
     out_dir = output_folder(spark, out_dir, "csv_load_only_new")
     files = read_for_parsing(spark, data_dir, "staged_files")
-    appended = load_new_from_csv(files, _warehouse(spark, data_dir, out_dir), out_dir)
+    appended = load_new_from_csv(files, load_target(spark, data_dir, out_dir, target), out_dir)
     return appended.select(_CSV_RECEIPT)
 
 
-def csv_load_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the staged CSV files into a copy of the warehouse, each ad once per file.
+def csv_load_distinct(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Load the staged CSV files into `target` or a copy of the warehouse, each ad once per file.
 
     Known ads get a further row, so this is the load for files that refresh them.
     """
     out_dir = output_folder(spark, out_dir, "csv_load_distinct")
     files = read_for_parsing(spark, data_dir, "staged_files")
-    appended = load_distinct_from_csv(files, _warehouse(spark, data_dir, out_dir), out_dir)
+    appended = load_distinct_from_csv(files, load_target(spark, data_dir, out_dir, target), out_dir)
     return appended.select(_CSV_RECEIPT)
 
 
@@ -92,14 +96,18 @@ def keep_first_per_batch(
 
 
 def staged_record_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: str | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Append each new ad's first typed record to a copy of the warehouse, as 60 text columns.
+    """Append each new ad's first typed record to `target` or a copy of the warehouse, as text.
 
     Returns the appended rows as stored. Writes `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "staged_record_load")
-    warehouse = _warehouse(spark, data_dir, out_dir)
+    warehouse = load_target(spark, data_dir, out_dir, target)
     firsts = sightings.first_arrivals(_staged_with_key(spark, data_dir, out_dir))
     new = firsts.join(warehouse.known_ids(), "record_id", "left_anti")
     folder = warehouse.append(with_run_columns(new, "scraped_at", site), "staged")
@@ -148,16 +156,12 @@ def _load_csv(
         *csv_files.PLACE_IN_FILES, "file_name", "flaw AS reason", "csv_record"
     )
     outputs.replace_table(rejects, f"{report_dir}/quarantine")
-    chosen = choose(records.where("flaw IS NULL"))
+    chosen = materialise_as_table(choose(records.where("flaw IS NULL")))
     counts["n_written"] = warehouse.read_commits([warehouse.append(chosen, "csv")]).count()
     outputs.report_figures(files.sparkSession, f"{report_dir}/counts", counts)
     return chosen.drop("flaw", "csv_record", "is_known")
 
 
-def _warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> Warehouse:
-    return Warehouse.copy_of(read_table(spark, data_dir, "listings"), f"{out_dir}/warehouse")
-
-
 def _staged_with_key(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     staged = read_table(spark, data_dir, "staged_records")
     outputs.replace_table(staged.where(~is_key()).distinct(), f"{out_dir}/quarantine")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.legacy_notation import is_json_object, notation_as_json
-from forecourt.operators import key_filter, listings, sketches
+from forecourt.operators import backfill, key_filter, listings, sketches
 from forecourt.operators.equipment import equipment_entries
 from forecourt.operators.records import flag_known, known_ids
 from forecourt.schema import RECORD_COLUMNS
-from forecourt.session import materialise_counting
+from forecourt.session import materialise_as_table, materialise_counting
+from forecourt.settings import DEFAULT_SITE, Site
 from forecourt.sources import outputs
 from forecourt.sources.storage import output_folder, stored_bytes
-from forecourt.sources.tables import extract, read_for_parsing, read_table, table_path
+from forecourt.sources.tables import extract, read_for_parsing, read_path, read_table, table_path
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -23,9 +24,14 @@ def warehouse_extract(
     table: str = "listings",
     columns: Sequence[str] | None = None,
     condition: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Read chosen columns of a table under a SQL condition; by default the whole warehouse."""
-    return extract(read_table(spark, data_dir, table), columns, condition)
+    """Read chosen columns of a table under a SQL condition; by default the whole warehouse.
+
+    With `target`, the table is read from there instead of from the data folder.
+    """
+    rows = read_path(spark, target or table_path(data_dir, table), table)
+    return extract(rows, columns, condition)
 
 
 def recent_german_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +66,9 @@ def known_key_prefilter(
     return key_filter.flag_maybe_known(flag_known(offered, known), stored)
 
 
-def empty_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_column_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find the warehouse columns that hold no value at all, and how well the others are filled."""
-    fill = listings.column_fill(_listings(spark, data_dir))
+    fill = listings.column_fill(_listings(spark, data_dir, target))
     return fill.withColumn("is_empty", F.col("n_filled") == 0)
 
 
@@ -71,35 +77,60 @@ def column_fill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.fill_by_month(_listings(spark, data_dir))
 
 
-def typed_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def typed_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
+) -> DataFrame:
     """Build a typed layer over the warehouse, repairing numbers and zips. Writes `typed`."""
     out_dir = output_folder(spark, out_dir, "typed_listings")
-    return outputs.replace_table(listings.typed(_listings(spark, data_dir)), f"{out_dir}/typed")
+    typed = listings.typed(_listings(spark, data_dir, target))
+    return outputs.replace_table(typed, f"{out_dir}/typed")
+
+
+def warehouse_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: str | None = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Fill the null columns of stored ads from their latest logged pages, and list the new values.
+
+    A new `target` starts as a copy of listings. No stored value is replaced, and only the rows of
+    ads that gain a value are written, in one step, as corrections.
+    """
+    target = target or f"{output_folder(spark, out_dir, 'warehouse_backfill')}/warehouse"
+    warehouse = Warehouse.copy_of(_listings(spark, data_dir), target)
+    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    offers = materialise_as_table(backfill.latest_page_values(pages, warehouse.known_ids(), site))
+    repaired = materialise_as_table(backfill.repaired_rows(warehouse.read(), offers))
+    gaining = repaired.where("size(fills) > 0").select("record_id")
+    if not gaining.isEmpty():
+        corrected = repaired.join(gaining, "record_id", "left_semi")
+        warehouse.corrections.upsert(corrected.selectExpr(*RECORD_COLUMNS))
+    return backfill.confirmed_fills(repaired, warehouse.read())
 
 
 def warehouse_compaction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Rewrite the warehouse with each ad's first load only. Writes `compacted` and `quarantine`.
 
     The new table becomes visible only if kept, removed and quarantined rows add up to the input.
     """
     out_dir = output_folder(spark, out_dir, "warehouse_compaction")
-    records = _listings(spark, data_dir)
+    records = _listings(spark, data_dir, target)
     quarantined = outputs.replace_table(records.where("record_id IS NULL"), f"{out_dir}/quarantine")
-    repeats, counts = materialise_counting(
-        listings.repeat_counts(records), n_removed=F.zeroifnull(F.sum("n_removed"))
-    )
+    ads = materialise_as_table(listings.first_loads(records))
+    counts = ads.agg(F.zeroifnull(F.sum("n_removed")).alias("n_removed")).first().asDict()
 
     def check_totals(kept: DataFrame) -> None:
         parts = counts | {"n_kept": kept.count(), "n_quarantined": quarantined.count()}
         if sum(parts.values()) != (n_rows := records.count()):
             raise RuntimeError(f"compaction does not account for all {n_rows} rows: {parts}")
 
-    first_loads = listings.first_loads(records)
-    compacted = outputs.replace_table(first_loads, f"{out_dir}/compacted", check_totals)
+    outputs.replace_table(ads.drop("n_removed"), f"{out_dir}/compacted", check_totals)
     ad = ["date_scraped", "ad_url", "make_orig", "model_orig", "price", "mileage"]
-    return compacted.select("record_id", *ad).join(repeats, "record_id")
+    return ads.select("record_id", *ad, "n_removed")
 
 
 def legacy_options_migration(
@@ -110,17 +141,18 @@ def legacy_options_migration(
     Writes `migrated`, in which unreadable options are null, and their texts to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "legacy_options_migration")
-    converted = (
+    converted = materialise_as_table(
         read_for_parsing(spark, data_dir, "listings")
         .withColumn("json", notation_as_json("options"))
-        .withColumn("is_valid", is_json_object("json"))
+        .withColumn("json", F.when(is_json_object("json"), F.col("json")))
+        .withColumn("options", F.when(F.isnull("json"), F.col("options")))
     )
-    unreadable = converted.where("options IS NOT NULL AND NOT is_valid")
+    unreadable = converted.where("options IS NOT NULL")
     outputs.replace_table(
         unreadable.select("record_id", "date_scraped", "ad_url", "options"), f"{out_dir}/quarantine"
     )
-    migrated = converted.withColumn("options", F.expr("IF(is_valid, json, NULL)"))
-    stored = outputs.replace_table(migrated.select(*RECORD_COLUMNS), f"{out_dir}/migrated")
+    migrated = converted.withColumn("options", F.col("json")).drop("json")
+    stored = outputs.replace_table(migrated, f"{out_dir}/migrated")
     return equipment_entries(stored.where("record_id IS NOT NULL"))
 
 
@@ -138,5 +170,5 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int
     return listings.sample_per_make(_listings(spark, data_dir), size, seed)
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listings")
+def _listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return warehouse_extract(spark, data_dir, target=target)

@@ -123,6 +123,12 @@ TABLE_SCHEMAS = {
     """,
     "staged_files": _CSV_FILES,
     "overflow_files": _CSV_FILES,
+    "broker_listings": """
+        row_id bigint, record_id string, date_scraped string, make_orig string, model_orig string,
+        price string, mileage string, production_year string, color_exterior string,
+        location_country_code string, location_zip string, bodystyle string, transmission string,
+        kw string, seller_id string, seller_type string
+    """,
     "offers": """
         offer_id bigint, record_id string, seller_id bigint, make string, model string,
         first_reg_year int, body_type string, gear string, price bigint, mileage bigint, kw int,

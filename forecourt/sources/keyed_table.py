@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.skew import prefilter
+from forecourt.session import empty_table
 from forecourt.sources import storage
-from forecourt.sources.tables import empty_table
 
-_WHOLE_TABLE = "whole"
+_MERGED = "merges-"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it names.
 
-    An upsert writes only the rows it is given, so its cost does not grow with the table. After
-    `compact_after` upserts the table is written whole, and earlier folders are no longer read.
+    An upsert writes only the rows it is given. Every `compact_after` folders of one generation are
+    merged into one of the next, so a row is rewritten a logarithmic number of times.
     """
 
     spark: SparkSession
@@ -26,29 +27,42 @@ class KeyedTable:
     keys: tuple[str, ...]
     compact_after: int = 32
 
-    def read(self) -> DataFrame:
-        """The newest rows of every key."""
-        folders = self._live_folders()
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if len(folders) == 1:
-            return rows
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_folder"))
-        return (
-            rows.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
-            .withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1")
-            .drop("_folder", "_age")
-        )
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The newest rows of every key.
+
+        With `near`, a table of some of the key columns, most other keys are left out before any
+        shuffle, so that a lookup costs as much as its keys rather than as the table.
+        """
+        return self._newest([folder for folder, _ in self._live_folders()], near)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows` in one step. Repeating an upsert leaves the same table."""
         storage.commit_next(self.spark, self.root, rows.write.parquet)
-        if len(self._live_folders()) > self.compact_after:
-            storage.commit_next(self.spark, self.root, self.read().write.parquet, _WHOLE_TABLE)
+        while True:
+            folders, generations = zip(*self._live_folders()[-self.compact_after :])
+            if len(folders) < max(self.compact_after, 2) or len(set(generations)) > 1:
+                return
+            merged = self._newest(folders).write.parquet
+            storage.commit_next(self.spark, self.root, merged, f"{_MERGED}{len(folders)}")
+
+    def _newest(self, folders: list[str], near: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        rows = rows.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        if near is not None:
+            rows = prefilter(rows, near, near.columns)
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_folder"))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.drop("_folder", "_age")
 
-    def _live_folders(self) -> list[str]:
-        folders = storage.commits(self.spark, self.root)
-        wholes = [n for n, folder in enumerate(folders) if storage.label_of(folder) == _WHOLE_TABLE]
-        return folders[max(wholes, default=0) :]
+    def _live_folders(self) -> list[tuple[str, int]]:
+        """The folders that no merge has replaced, oldest first, each with its generation."""
+        live = []
+        for folder in storage.commits(self.spark, self.root):
+            label = storage.label_of(folder)
+            n_merged = int(label.removeprefix(_MERGED)) if label.startswith(_MERGED) else 0
+            generation = max((live.pop()[1] + 1 for _ in range(n_merged)), default=0)
+            live.append((folder, generation))
+        return live

@@ -6,6 +6,7 @@ a mix of two. Expiring old versions is left to the retention rules of the storag
 """
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from forecourt.sources import storage
 
 log = logging.getLogger(__name__)
 
+_VERSION = "version"
+_IN_A_VERSION = rf"(.*)/[0-9]+-{_VERSION}(?:/|$)"
+
 # Quotes are doubled; backslashes, carriage returns and NUL characters are ordinary text.
 _CSV_DIALECT = {
     "header": True,
@@ -33,6 +37,19 @@ def current_version(spark: SparkSession, root: str) -> str:
     return versions[-1]
 
 
+def in_current_versions(files: DataFrame, column: str, listed_from: str) -> DataFrame:
+    """`files` without those whose path in `column` lies in a version that has been replaced.
+
+    A listing that started inside one version is left as it is.
+    """
+    if re.match(_IN_A_VERSION, listed_from):
+        return files
+    root, version = (F.regexp_extract(column, _IN_A_VERSION, group) for group in (1, 0))
+    roots = files.where(root != "").select(root).distinct().collect()
+    current = [f"{current_version(files.sparkSession, path)}/" for (path,) in roots]
+    return files.where(version.isin("", *current))
+
+
 def replace_table(
     rows: DataFrame, root: str, check: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:
@@ -48,7 +65,7 @@ def replace_table(
         if check:
             check(reader.parquet(folder))
 
-    return reader.parquet(storage.commit_next(spark, root, write))
+    return reader.parquet(storage.commit_next(spark, root, write, _VERSION))
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +83,7 @@ def replace_csv(rows: DataFrame, root: str, folder_by: str | None = None) -> Non
     writer = writer.options(
         **_CSV_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    storage.commit_next(rows.sparkSession, root, writer.csv)
+    storage.commit_next(rows.sparkSession, root, writer.csv, _VERSION)
 
 
 def read_current_csv(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -89,4 +106,4 @@ def figures_row(spark: SparkSession, figures: Mapping[str, float | None]) -> Dat
 def report_figures(spark: SparkSession, root: str, figures: Mapping[str, float | None]) -> None:
     """Log the figures of a run and store them as a one-row table."""
     log.info("%s: %s", root, dict(figures))
-    storage.commit_next(spark, root, figures_row(spark, figures).write.parquet)
+    storage.commit_next(spark, root, figures_row(spark, figures).write.parquet, _VERSION)

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from forecourt.operators.skew import spread
 from forecourt.schema import TABLE_SCHEMAS
 from forecourt.sources import storage
+from forecourt.sources.warehouse import Warehouse
 
 _ROW_KEYS = {
     "search_pages": "fetch_id",
@@ -23,7 +23,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet data at `path`, with the schema of `table`."""
+    """The Parquet data at `path`, with the schema of `table`. A missing table is an error.
+
+    `listings` is read as a warehouse, with everything that loads have appended or corrected.
+    """
+    if table == "listings" and storage.exists(spark, path) and not storage.is_file(spark, path):
+        return Warehouse(spark, path).read()
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
@@ -34,17 +39,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder, in enough partitions to keep all cores busy with its texts."""
-    return spread(read_table(spark, data_dir, table), _ROW_KEYS[table])
+    reader = spark.read.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    files = reader.parquet(table_path(data_dir, table)) if table == "listings" else None
+    return spread(read_table(spark, data_dir, table), _ROW_KEYS[table], scan=files)
+
+
+def read_all_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse, and the second crawl's `broker_listings` if the data folder has them."""
+    listings = read_table(spark, data_dir, "listings")
+    if not storage.exists(spark, table_path(data_dir, "broker_listings")):
+        return listings
+    brokers = read_table(spark, data_dir, "broker_listings").drop("row_id")
+    return listings.unionByName(brokers, allowMissingColumns=True)
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at or below `path`, one per row, in the shape of the table `staged_files`."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_modification_time AS written_at",
-        "_metadata.file_path AS file_name",
-        "value AS csv_text",
-    )
+def load_target(spark: SparkSession, data_dir: str, out_dir: str, target: str | None) -> Warehouse:
+    """The warehouse at `target`; without one, for a rehearsal, a copy of listings in `out_dir`."""
+    if target:
+        return Warehouse(spark, target)
+    return Warehouse.copy_of(read_table(spark, data_dir, "listings"), f"{out_dir}/warehouse")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
@@ -57,11 +70,6 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def extract(
     table: DataFrame, columns: Sequence[str] | None = None, condition: str | None = None
 ) -> DataFrame:

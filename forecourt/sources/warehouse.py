@@ -6,11 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.records import as_records, known_ids
-from forecourt.operators.skew import spread
+from forecourt.operators.skew import prefilter
 from forecourt.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from forecourt.session import empty_table
 from forecourt.sources import storage
 from forecourt.sources.keyed_table import KeyedTable
-from forecourt.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -23,11 +23,11 @@ class Warehouse:
     @classmethod
     def copy_of(cls, listings: DataFrame, root: str) -> "Warehouse":
         """The warehouse at `root`, which starts as an exact copy of `listings` on first use."""
-        spark = listings.sparkSession
-        if not storage.commits(spark, root):
-            records = spread(listings, "ad_url").selectExpr(*RECORD_COLUMNS)
-            storage.commit_next(spark, root, records.write.parquet, "copy")
-        return cls(spark, root)
+        warehouse = cls(listings.sparkSession, root)
+        if not storage.commits(warehouse.spark, root) and warehouse._appended().isEmpty():
+            records = listings.selectExpr(*RECORD_COLUMNS)
+            storage.commit_next(warehouse.spark, root, records.write.parquet, "copy")
+        return warehouse
 
     @property
     def corrections(self) -> KeyedTable:
@@ -43,9 +43,15 @@ class Warehouse:
         untouched = records.join(corrected, "record_id", "left_anti")
         return untouched.select(*RECORD_COLUMNS).unionByName(corrected)
 
-    def known_ids(self) -> DataFrame:
-        """The distinct ids that the warehouse holds."""
-        return known_ids(self._appended())
+    def known_ids(self, near: DataFrame | None = None) -> DataFrame:
+        """The distinct ids that the warehouse holds. With `near`, few besides the ids in it."""
+        records = self._appended()
+        return known_ids(records if near is None else prefilter(records, near, ["record_id"]))
+
+    def appended_by(self, load: str) -> DataFrame:
+        """The records that all runs of `load` have appended, without later corrections."""
+        folders, labels = storage.commits(self.spark, self.root), (load, f"{load}-part")
+        return self.read_commits([path for path in folders if storage.label_of(path) in labels])
 
     def unfinished(self, load: str) -> DataFrame:
         """The records committed by a run of `load` that has not made its last commit."""

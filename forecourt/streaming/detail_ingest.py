@@ -5,18 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.fetches import readable_html
-from forecourt.operators.merge import merge_records
+from forecourt.operators.merge import records_without_cards
 from forecourt.operators.records import as_records, flag_known
 from forecourt.operators.skew import first_rows, spread
-from forecourt.session import materialise_counting
+from forecourt.session import materialise, materialise_counting
 from forecourt.settings import DEFAULT_SITE, Site
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.outputs import figures_row
-from forecourt.sources.storage import commit_once, output_folder
-from forecourt.sources.tables import read_table
+from forecourt.sources.storage import output_folder
+from forecourt.sources.tables import load_target
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.runner import CATCH_UP, Pace
+from forecourt.streaming.runner import CATCH_UP, BatchLog, Pace
 
 
 @dataclass(frozen=True)
@@ -43,22 +42,17 @@ class DetailIngest:
         writes sees to that: origins follow the corrections they would hide, and the append, which
         turns the batch's ads into known ones, comes last.
         """
-        pages = spread(fetches, "fetch_id").select(
-            "fetch_id",
-            "url",
-            F.col("url").alias("ad_url"),
-            F.col("fetched_at").alias("detail_fetched_at"),
-            readable_html().alias("html"),
-        )
         merged, page_counts = materialise_counting(
-            merge_records(pages, ["fetch_id", "url"], self.site),
+            records_without_cards(spread(fetches, "fetch_id"), ["fetch_id", "url"], self.site),
             n_read=F.count("*"),
             n_rejected=F.expr("count_if(status != 'ok')"),
         )
         firsts = first_rows(merged.where("status = 'ok'"), ["record_id"], ["fetch_id"])
+        ids = materialise(merged.select("record_id"))
+        origins = self.origins.read(near=ids).toDF("record_id", "stored_fetch_id")
         changes, counts = materialise_counting(
-            flag_known(firsts, self.warehouse.known_ids())
-            .join(self.origins.read().toDF("record_id", "stored_fetch_id"), "record_id", "left")
+            flag_known(firsts, self.warehouse.known_ids(near=ids))
+            .join(origins, "record_id", "left")
             .where("NOT is_known OR fetch_id < stored_fetch_id"),
             n_written=F.expr("count_if(NOT is_known)"),
             n_corrected=F.expr("count_if(is_known)"),
@@ -77,9 +71,7 @@ class DetailIngest:
             self.warehouse.append(changes.where("NOT is_known"), "stream")
 
     def _record(self, table: str, batch_no: int, rows: DataFrame) -> None:
-        commit_once(
-            rows.sparkSession, f"{self.out_dir}/{table}", f"batch={batch_no}", rows.write.parquet
-        )
+        BatchLog(self.warehouse.spark, f"{self.out_dir}/{table}").add(batch_no, rows)
 
 
 def stream_detail_ingest(
@@ -88,10 +80,11 @@ def stream_detail_ingest(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     site: Site = DEFAULT_SITE,
+    target: str | None = None,
 ) -> DataFrame:
-    """Ingest arriving detail pages into a copy of the warehouse, and show the records added."""
+    """Ingest arriving detail pages into `target` or a copy of the warehouse; show what is added."""
     out_dir = output_folder(spark, out_dir, "stream_detail_ingest")
-    warehouse = Warehouse.copy_of(read_table(spark, data_dir, "listings"), f"{out_dir}/warehouse")
+    warehouse = load_target(spark, data_dir, out_dir, target)
     ingest = DetailIngest(warehouse, out_dir, site)
     pace.run(pace.read(spark, data_dir, "detail_pages").writeStream.foreachBatch(ingest), out_dir)
     added = ingest.origins.read().join(warehouse.read(), "record_id")

@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from forecourt.functions.addresses import is_result_page
 from forecourt.functions.fetches import is_blocked, is_readable
 from forecourt.operators.search_pages import extract_cards
+from forecourt.operators.skew import prefilter
 from forecourt.session import materialise
 from forecourt.settings import DEFAULT_SITE, Site
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.storage import output_folder
-from forecourt.streaming.runner import CATCH_UP, Pace, on_changes
+from forecourt.streaming.runner import CATCH_UP, BatchLog, Pace, on_changes
+
+_LINK = ["run_id", "ad_url"]
+_BURST = "run_id bigint, first_at timestamp, last_at timestamp, n_failures bigint, n_blocked bigint"
+_MATCH = """
+    search_fetch_id bigint, position int, detail_fetch_id bigint, guid string, delay_ms bigint,
+    readable boolean
+"""
 
 
 def stream_fetch_health(
@@ -47,32 +55,28 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Group each run's failed fetches into bursts, to see when it is blocked. Writes `bursts`.
 
-    The stream counts failures in time slots as long as the gap, so a slot lies within one burst.
-    Each batch then chains the slots of the runs it touched. Unlike a session window, this needs no
-    watermark, lets a late failure join two bursts, and spreads a large run over all tasks.
+    A batch counts its failures in time slots as long as the gap, so a slot lies within one burst,
+    and then chains the stored slots of the runs it touched. Unlike a session window, this needs
+    neither state nor a watermark, and lets a late failure join two bursts.
     """
     out_dir = output_folder(spark, out_dir, "stream_failure_bursts")
-    counted = (
-        _outcomes(spark, data_dir, pace)
-        .where("NOT is_readable")
-        .groupBy("run_id", F.window("fetched_at", f"{gap_seconds} seconds")["start"].alias("slot"))
-        .agg(
+    slots = BatchLog(spark, f"{out_dir}/slots")
+    bursts = KeyedTable(spark, f"{out_dir}/bursts", _BURST, ("run_id",))
+    slot = F.window("fetched_at", f"{gap_seconds} seconds")["start"].alias("slot")
+
+    def store(failures: DataFrame, batch_no: int) -> None:
+        counted = failures.groupBy("run_id", slot).agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
             F.count("*").alias("n_failures"),
             F.count_if("is_blocked").alias("n_blocked"),
         )
-    )
-    slots = KeyedTable(spark, f"{out_dir}/slots", counted.schema, ("run_id", "slot"))
-    bursts = KeyedTable(spark, f"{out_dir}/bursts", counted.drop("slot").schema, ("run_id",))
+        new = slots.add(batch_no, counted)
+        earlier = prefilter(slots.before(batch_no, new.schema), new, ["run_id"])
+        bursts.upsert(_chain_slots(_combined(new.union(earlier), "slot"), gap_seconds))
 
-    def store(changed: DataFrame) -> None:
-        changed = materialise(changed)
-        slots.upsert(changed)
-        touched = slots.read().join(changed.select("run_id").distinct(), "run_id", "left_semi")
-        bursts.upsert(_chain_slots(touched, gap_seconds))
-
-    pace.run(on_changes(counted, store), out_dir)
+    failed = _outcomes(spark, data_dir, pace).where("NOT is_readable")
+    pace.run(failed.writeStream.foreachBatch(store), out_dir)
     return bursts.read()
 
 
@@ -82,59 +86,37 @@ def stream_card_detail_join(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     within_seconds: int = 300,
-    max_lateness: str | None = None,
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Match cards with the detail fetches that follow them, and time the delay. Writes `matches`.
 
-    By default both sides stay in the state, so no match is lost for being late. If the logs are
-    known to arrive within some `max_lateness`, such as '2 days', that bounds the state.
+    Earlier rows wait in the tables `cards` and `details` instead of in executors' state. A batch
+    looks up only those near its own links and times, and no match is lost for being late.
     """
     out_dir = output_folder(spark, out_dir, "stream_card_detail_join")
-    result_pages = pace.read(spark, data_dir, "search_pages").where(is_result_page())
-    # A batch is often a single file, whose pages would all be parsed by one task.
-    cards = extract_cards(result_pages.repartition("fetch_id"), site).selectExpr(
-        "run_id",
-        "ad_url",
-        "fetch_id AS search_fetch_id",
-        "position",
-        "guid",
-        "fetched_at AS shown_at",
-    )
-    details = pace.read(spark, data_dir, "detail_pages").select(
-        "run_id",
-        F.col("url").alias("ad_url"),
-        F.col("fetch_id").alias("detail_fetch_id"),
-        "fetched_at",
-        is_readable().alias("readable"),
+    card_log, detail_log, match_log = (
+        BatchLog(spark, f"{out_dir}/{table}") for table in ("cards", "details", "matches")
     )
-    if max_lateness:
-        cards = cards.withWatermark("shown_at", max_lateness)
-        details = details.withWatermark("fetched_at", max_lateness)
-
-    # With the time slot in the key, a link that is fetched all day meets only the cards near it.
-    card_slot = F.floor(F.unix_seconds("shown_at") / within_seconds)
-    detail_slot = F.floor(F.unix_seconds("fetched_at") / within_seconds)
-    matches = (
-        cards.withColumn("slot", card_slot)
-        .join(
-            details.withColumn("slot", F.explode(F.array(detail_slot - 1, detail_slot))),
-            ["run_id", "ad_url", "slot"],
-        )
-        .where(
-            f"fetched_at >= shown_at AND fetched_at <= shown_at + INTERVAL {within_seconds} SECONDS"
-        )
-        .selectExpr(
-            "search_fetch_id",
-            "position",
-            "detail_fetch_id",
-            "guid",
-            "(unix_micros(fetched_at) - unix_micros(shown_at)) DIV 1000 AS delay_ms",
-            "readable",
-        )
-    )
-    pace.run(matches.writeStream.format("parquet").option("path", f"{out_dir}/matches"), out_dir)
-    return spark.read.schema(matches.schema).parquet(f"{out_dir}/matches")
+    # As a number, for Parquet keeps no statistics on Spark's default encoding of timestamps.
+    time = F.unix_micros("fetched_at").alias("time")
+    within = within_seconds * 1_000_000
+    cards = extract_cards(pace.read(spark, data_dir, "search_pages").where(is_result_page()), site)
+    cards = cards.select(*_LINK, "fetch_id", time, "position", "guid")
+    details = pace.read(spark, data_dir, "detail_pages").withColumnRenamed("url", "ad_url")
+    details = details.select(*_LINK, "fetch_id", time, is_readable().alias("readable"))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        batch = materialise(batch)
+        new_cards = card_log.add(batch_no, batch.where("readable IS NULL").select(cards.columns))
+        new_details = detail_log.add(batch_no, batch.dropna(subset="readable")[details.columns])
+        old_cards = _near(card_log.before(batch_no, cards.schema), new_details, within)
+        old_details = _near(detail_log.before(batch_no, details.schema), new_cards, within)
+        matches = _matches(new_cards, new_details.union(old_details), within)
+        match_log.add(batch_no, matches.union(_matches(old_cards, new_details, within)))
+
+    both = cards.unionByName(details, allowMissingColumns=True).dropna(subset="ad_url")
+    pace.run(both.writeStream.foreachBatch(store), out_dir)
+    return match_log.read(_MATCH)
 
 
 def _outcomes(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -147,19 +129,45 @@ def _outcomes(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return search.unionByName(detail).withColumns(verdicts).drop("html")
 
 
+def _near(old: DataFrame, new: DataFrame, within: int) -> DataFrame:
+    """The `old` rows that may meet a `new` one. The range of times lets the scan skip files."""
+    first, last = new.agg(F.min("time") - within, F.max("time") + within).first()
+    return prefilter(old.where(F.col("time").between(F.lit(first), F.lit(last))), new, _LINK)
+
+
+def _matches(cards: DataFrame, details: DataFrame, within: int) -> DataFrame:
+    # With the time slot in the key, a link that is fetched all day meets only the cards near it.
+    slot = F.expr(f"time DIV {max(within, 1)}")
+    shown = cards.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    return (
+        shown.withColumnsRenamed({"fetch_id": "search_fetch_id", "time": "shown"})
+        .join(details.withColumn("slot", slot), [*_LINK, "slot"])
+        .where(f"time - shown BETWEEN 0 AND {within}")
+        .selectExpr(
+            "search_fetch_id",
+            "position",
+            "fetch_id AS detail_fetch_id",
+            "guid",
+            "(time - shown) DIV 1000 AS delay_ms",
+            "readable",
+        )
+    )
+
+
 def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
     """Join neighbouring slots into bursts. A run has at most one slot per gap of its duration."""
     in_order = Window.partitionBy("run_id").orderBy("slot")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
-    return (
-        slots.withColumn("starts_burst", pause > gap_seconds * 1_000_000)
-        .withColumn("burst", F.count_if("starts_burst").over(in_order))
-        .groupBy("run_id", "burst")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("n_failures").alias("n_failures"),
-            F.sum("n_blocked").alias("n_blocked"),
-        )
-        .drop("burst")
+    numbered = slots.withColumn("starts_burst", pause > gap_seconds * 1_000_000).withColumn(
+        "burst", F.count_if("starts_burst").over(in_order)
+    )
+    return _combined(numbered, "burst").drop("burst")
+
+
+def _combined(counted: DataFrame, by: str) -> DataFrame:
+    return counted.groupBy("run_id", by).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("n_failures").alias("n_failures"),
+        F.sum("n_blocked").alias("n_blocked"),
     )

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from forecourt.session import empty_table
+from forecourt.sources import storage
 from forecourt.sources.tables import stream_table
 
 
@@ -37,6 +40,32 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A Parquet table with one partition per batch, which a repeated batch does not write again."""
+
+    spark: SparkSession
+    root: str
+
+    def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, and return them as stored."""
+        storage.commit_once(self.spark, self.root, f"batch={batch_no}", rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/batch={batch_no}")
+
+    def read(self, schema: str | StructType) -> DataFrame:
+        """The rows of all batches."""
+        if not storage.exists(self.spark, self.root):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.root).drop("batch")
+
+    def before(self, batch_no: int, schema: StructType) -> DataFrame:
+        """The rows of all earlier batches."""
+        if batch_no == 0:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(self.root)
+        return rows.where(f"batch < {batch_no}").drop("batch")
+
+
 def on_changes(aggregate: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands `store` the rows of a streaming aggregate that each batch has changed.
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.text import is_key
 from forecourt.operators.records import known_ids
 from forecourt.operators.sightings import first_arrivals, price_summaries
+from forecourt.operators.skew import prefilter
 from forecourt.sources.keyed_table import KeyedTable
-from forecourt.sources.storage import commit_once, output_folder
+from forecourt.sources.storage import output_folder
 from forecourt.sources.tables import read_table
-from forecourt.streaming.runner import CATCH_UP, Pace, on_changes
+from forecourt.streaming.runner import CATCH_UP, BatchLog, Pace, on_changes
 
 
 def stream_new_records(
@@ -17,19 +18,25 @@ def stream_new_records(
     """Keep the first staged record of each ad that the warehouse lacks.
 
     Writes `new_records` and `quarantine`. The table is the stream's only memory, so no executor
-    holds a state of all ids, and a first record that is delivered late still takes its place.
+    holds a state of all ids, and a first record that is delivered late still takes its place. Of
+    the stored ids, only those that may be in a batch are shuffled.
     """
     out_dir = output_folder(spark, out_dir, "stream_new_records")
     staged = pace.read(spark, data_dir, "staged_records")
     table = KeyedTable(spark, f"{out_dir}/new_records", staged.schema, ("record_id",))
+    quarantine = BatchLog(spark, f"{out_dir}/quarantine")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        keyless = batch.where(~is_key()).distinct()
-        commit_once(spark, f"{out_dir}/quarantine", f"batch={batch_no}", keyless.write.parquet)
-        kept_so_far = table.read().selectExpr("record_id", "row_id AS kept_row_id")
+        keyless = batch.where(~is_key())
+        set_aside = prefilter(quarantine.before(batch_no, staged.schema), keyless, ["row_id"])
+        quarantine.add(batch_no, keyless.distinct().join(set_aside, "row_id", "left_anti"))
+
+        ids = batch.select("record_id")
+        stored = prefilter(read_table(spark, data_dir, "listings"), ids, ["record_id"])
+        kept_so_far = table.read(near=ids).selectExpr("record_id", "row_id AS kept_row_id")
         table.upsert(
             first_arrivals(batch)
-            .join(known_ids(read_table(spark, data_dir, "listings")), "record_id", "left_anti")
+            .join(known_ids(stored), "record_id", "left_anti")
             .join(kept_so_far, "record_id", "left")
             .where("kept_row_id IS NULL OR row_id < kept_row_id")
             .select(*staged.columns)
