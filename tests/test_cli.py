@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.catalog import all_jobs
 from forecourt.cli import main
+from forecourt.plans.staging import csv_staging_export
 from forecourt.sources.warehouse import Warehouse
 from tests.support import builders as build
 from tests.support.compare import assert_rows
@@ -31,7 +32,7 @@ def test_unknown_names_are_refused(option):
         main(["run", "price_bands", "--data", "in", "--out", "out", option, "colour=red"])
 
 
-@pytest.mark.parametrize("command", ["daily-load", "feed-load"])
+@pytest.mark.parametrize("command", [["daily-load", "--year=2024"], ["feed-load"]])
 def test_a_load_creates_its_target(spark, folder, out, capsys, command):
     search, page = build.address("alva", "one"), build.search_page(1, [build.card("a")])
     urls = [search, f"{search}&page=1", f"{build.FEED}&page=1"]
@@ -42,7 +43,7 @@ def test_a_load_creates_its_target(spark, folder, out, capsys, command):
         detail_pages=build.fetch_log(detail),
     )
     target = f"{out}-elsewhere"
-    main([command, "--data", data, "--out", out, "--target", target, "--site", "source=trial"])
+    main([*command, "--data", data, "--out", out, "--target", target, "--site", "source=trial"])
     assert json.loads(capsys.readouterr().out)["n_written"] == 1
     stored = Warehouse(spark, target).read().select("record_id", "source")
     assert_rows(stored, [{"record_id": "a", "source": "trial"}])
@@ -64,3 +65,34 @@ def test_csv_files_on_disk_are_loaded(spark, tmp_path, out, capsys):
     main([*arguments, "--keep-known"])
     reports = map(json.loads, capsys.readouterr().out.splitlines())
     assert [report["n_written"] for report in reports] == [2, 0, 2]
+
+
+def test_an_export_that_was_replaced_is_loaded_once(spark, folder, out, capsys):
+    for ids in ("abc", "ab"):
+        rows = [build.listing(ad, make_orig="A & B") for ad in ids]
+        csv_staging_export(spark, folder(listings=rows), f"{out}/export")
+    for files in (f"{out}/export/staging", f"{out}/export/staging/*", f"{out}/export"):
+        main(["csv-load", "--keep-known", "--files", files, "--target", f"{out}/ads", "--out", out])
+        assert json.loads(capsys.readouterr().out)["n_written"] == 2
+
+
+def test_daily_load_plans_for_the_given_year(spark, folder, out, capsys):
+    search, page = build.address("alva", "one", 2026), build.search_page(1, [build.card("a")])
+    detail = build.fetch(f"{build.BASE}/offers/a", build.detail_page({"id": "a"}))
+    data = folder(
+        taxonomy=build.sheet(("Alva", "One", "All")),
+        search_pages=build.fetch_log(*[build.fetch(search + end, page) for end in ("", "&page=1")]),
+        detail_pages=build.fetch_log(detail),
+    )
+    with pytest.raises(SystemExit):
+        main(["daily-load", "--data", data, "--out", out])
+    for year, expected in [("2024", (1, 0)), ("2026", (0, 1))]:
+        main(["daily-load", "--data", data, "--out", out, "--year", year])
+        counts = json.loads(capsys.readouterr().out)
+        assert (counts["n_unprobed_models"], counts["n_written"]) == expected
+
+
+def test_the_detail_stream_appends_to_a_given_target(spark, folder, out):
+    data = folder(detail_pages=build.fetch_log(build.fetch("a", build.detail_page({"id": "a"}))))
+    main(["run", "stream_detail_ingest", "--data", data, "--out", out, f"--set=target={out}/ads"])
+    assert_rows(Warehouse(spark, f"{out}/ads").known_ids(), [{"record_id": "a"}])

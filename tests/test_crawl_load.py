@@ -1,19 +1,26 @@
 """The loads append what a brute-force replay of the crawl would, once, even across restarts."""
 
+from random import Random
+
 import pytest
 from pyspark import TaskContext
 
-from forecourt.functions.page_readers import read_detail_page
+from forecourt.cli import main
+from forecourt.functions.page_readers import read_detail_page, read_search_page
+from forecourt.operators import detail_pages, search_pages
 from forecourt.plans import crawl_load
 from forecourt.plans.crawl_load import LoadPaths, run_daily_load
+from forecourt.plans.crawl_monitoring import card_load_outcomes
+from forecourt.plans.crawl_planning import overflow_report_replay
 from forecourt.schema import RECORD_COLUMNS
 from forecourt.sources.outputs import read_current_csv, read_current_table
 from forecourt.sources.tables import read_table
 from forecourt.sources.warehouse import Warehouse
 from tests.support import builders as build
-from tests.support.brute_force import Crawl, grouped
+from tests.support.brute_force import Crawl, Detail, cards, grouped, is_probe
 from tests.support.builders import BASE, address, card, detail_page, fetch, search_page
 from tests.support.compare import assert_rows, rows_of
+from tests.support.shuffles import shuffled
 
 
 def test_daily_load_appends_new_records_and_leaves_old_rows_alone(spark, data, out):
@@ -103,6 +110,7 @@ def test_reports_describe_the_last_run_and_a_second_run_appends_nothing(spark, s
         "n_failed_links": 1,
         "n_rejected_pages": 1,
         "n_known_records": 1,
+        "n_unprobed_models": 0,
         "n_written": 3,
     }
     run_daily_load(spark, small_load)
@@ -153,3 +161,95 @@ def test_records_and_counts_are_exact_when_tasks_are_retried(
     assert has_failed.exists()
     assert stored_ids(spark, small_load) == ["a1", "known", "z1", "z2"]
     assert (counts["n_failed_links"], counts["n_rejected_pages"], counts["n_written"]) == (1, 1, 3)
+
+
+def test_only_needed_pages_are_parsed_or_shuffled(spark, folder, like_a_cluster, monkeypatch):
+    n_parsed = spark.sparkContext.accumulator(0)
+
+    def counting(reader):
+        return lambda *arguments, **options: n_parsed.add(1) or reader(*arguments, **options)
+
+    monkeypatch.setattr(search_pages, "read_search_page", counting(read_search_page))
+    monkeypatch.setattr(detail_pages, "read_detail_page", counting(read_detail_page))
+
+    def cost(n_unneeded: int) -> tuple[int, int]:
+        padding = [f"<p>{Random(n).randbytes(5000).hex()}" for n in range(n_unneeded)]
+        alva, zed = address("alva", "one"), address("zed", "two")
+        crawl = folder(
+            taxonomy=build.sheet(("Alva", "One", "All"), ("Zed", "Two", "All")),
+            search_pages=build.fetch_log(
+                *[fetch(url, search_page(1, [card("a")])) for url in (alva, f"{alva}&page=1", zed)],
+                *[fetch(f"{zed}&page={n}", card(n) + text) for n, text in enumerate(padding, 1)],
+            ),
+            detail_pages=build.fetch_log(
+                fetch(f"{BASE}/offers/a", detail_page({"id": "a"})),
+                *[fetch(f"{BASE}/offers/{n}", text) for n, text in enumerate(padding, 1)],
+            ),
+        )
+        n_parsed.value = 0
+        return shuffled(spark, lambda: crawl_load.smoke_load(spark, crawl)), n_parsed.value
+
+    (few_bytes, few_parsed), (many_bytes, many_parsed) = cost(10), cost(200)
+    assert few_parsed == many_parsed == 4
+    assert many_bytes - few_bytes < 50_000
+
+
+def expected_outcomes(crawl) -> list[dict]:
+    leaves = {(leaf["run_id"], leaf["url"]) for leaf in crawl.leaves()}
+    read = {card["fetch_id"] for card in crawl.planned_cards()}
+    loaded = {(row["fetch_id"], row["position"]) for row in crawl.daily_load(crawl.known)}
+    outcomes = []
+    for page in (page for page in crawl.searches if not is_probe(page)):
+        run_id, url = page["run_id"], page["url"].rpartition("&page=")[0]
+        slugs = url.rpartition("?")[0].split("/")[4:6]
+        plans = [row for row in crawl.models if [row["make_slug"], row["model_slug"]] == slugs]
+        for shown in cards(page):
+            detail = Detail(crawl.last(run_id, shown["ad_url"]))
+            record_id = detail.value("record_id") if detail.status == "ok" else None
+            stages = {
+                "feed": url.startswith(f"{BASE}/lst?"),
+                "unwanted_model": not plans,
+                "plan_not_probed": not any(
+                    crawl.last(run_id, address(*slugs, model["year_to"])) for model in plans
+                ),
+                "off_plan": (run_id, url) not in leaves,
+                "not_read": page["fetch_id"] not in read,
+                "known": shown["guid"] in crawl.known,
+                "no_link": shown["ad_url"] is None,
+                "not_fetched": detail.fetch is None,
+                detail.status: record_id is None,
+                "known_document": record_id in crawl.known,
+                "loaded": (page["fetch_id"], shown["position"]) in loaded,
+                "repeat": True,
+            }
+            outcome = next(name for name, applies in stages.items() if applies)
+            if outcome not in ("known_document", "loaded", "repeat"):
+                record_id = None
+            outcomes.append(shown | {"outcome": outcome, "record_id": record_id})
+    return outcomes
+
+
+def test_every_card_is_accounted_for(spark, data):
+    expected = expected_outcomes(Crawl(data))
+    assert len({row["outcome"] for row in expected}) >= 10
+    assert_rows(card_load_outcomes(spark, data), expected)
+
+
+def test_overflow_report_is_replaced_and_replayed(spark, awkward, folder, out):
+    leaves = [leaf for leaf in Crawl(awkward).leaves() if leaf["overflow"]]
+    expected = [
+        leaf | {"make": leaf["make_slug"], "model": leaf["model_slug"], "n_runs": 1 + len(others)}
+        for leaf, *others in grouped(leaves, "url").values()
+    ]
+    assert expected
+    for _ in range(2):
+        assert_rows(overflow_report_replay(spark, awkward, overflow=out), expected)
+    assert overflow_report_replay(spark, folder(), overflow=out).isEmpty()
+
+
+def test_a_loads_overflow_report_can_be_replayed(spark, small_load, tmp_path, capsys):
+    run_daily_load(spark, small_load)
+    folders = ["--data", "unused", "--out", f"{tmp_path}/replay"]
+    main(["run", "overflow_replay", *folders, "--set", f"overflow={small_load.overflow}"])
+    searches = spark.read.parquet(capsys.readouterr().out.strip()).select("url")
+    assert_rows(searches, [{"url": address("zed", "two", 1940, 1940, "van", "M")}])

@@ -1,10 +1,16 @@
-"""Every job copes with tables that have no rows."""
+"""Every job has its stated columns and copes with tables that have no rows."""
+
+import tomllib
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from forecourt.catalog import all_jobs
+from forecourt.schema import RECORD_SCHEMA
 from tests.support.folders import DataFolder
 
+COLUMNS = tomllib.loads(Path(__file__).with_name("job_columns.toml").read_text())
 FIXED_SIZES = {"empty_column_audit": 60, "field_provenance": 56, "price_bands": 451}
 
 
@@ -15,4 +21,7 @@ def nothing(tmp_path_factory):
 
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_on_empty_tables(spark, nothing, name):
-    assert len(all_jobs()[name](spark, nothing).collect()) == FIXED_SIZES.get(name, 0)
+    result = all_jobs()[name](spark, nothing)
+    expected = StructType.fromDDL(COLUMNS[name].replace("RECORD", RECORD_SCHEMA))
+    assert result.schema.simpleString() == expected.simpleString()
+    assert len(result.collect()) == FIXED_SIZES.get(name, 0)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -136,7 +137,7 @@ def test_one_car_is_matched_across_sellers(spark, folder, like_a_cluster):
         ad("twin 1", "s1", "50000"),
         ad("twin 2", "s2", "50,400 km", **respelled),
         ad("other colour", "s3", "50100", color_exterior="Blue"),
-        ad("abroad", "s3", "50100", location_country_code="IT"),
+        ad("twin abroad", "s3", "50100", location_country_code="IT"),
         ad("too far", "s3", "51401"),
         ad("no seller", None, "51000"),
         *[ad(f"chain {n}", f"s{n}", str(80_000 + 1000 * n)) for n in range(3)],
@@ -147,6 +148,29 @@ def test_one_car_is_matched_across_sellers(spark, folder, like_a_cluster):
     assert sorted(
         (row["record_id"], row["match_id"], row["n_sellers"], row["confidence"]) for row in matches
     ) == [
-        *[(f"chain {n}", "chain 0", 3, "possible") for n in range(3)],
-        *[(f"twin {n}", "twin 1", 2, "likely") for n in (1, 2)],
+        *[(f"chain {n}", "chain 0", 2, "likely") for n in range(2)],
+        *[(f"twin {n}", "twin 1", 3, "likely") for n in (1, 2)],
+        ("twin abroad", "twin 1", 3, "possible"),
     ]
+
+
+def test_twins_are_found_among_many_cars_of_one_specification(spark, folder):
+    rng = Random(1)
+    car = {"make_orig": "Alva", "model_orig": "One", "production_year": "07/2020", "kw": "100"}
+    car |= {"color_exterior": "White", "location_country_code": "DE"}
+    listings = []
+    for n in range(2000):
+        km, day, area = rng.randrange(1000, 200_000), rng.randrange(365), rng.randrange(10, 99)
+        price = rng.randrange(30_000, 45_000)
+        for copy in "ab" if n < 150 else "a":
+            details = {"mileage": km, "price": price, "location_zip": f"{area}123"}
+            details |= {"seller_id": f"{n}{copy}", "date_scraped": build.at(86_400 * day).date()}
+            texts = {name: str(value) for name, value in details.items()}
+            listings.append(build.listing(f"{n}{copy}", **car, **texts))
+            km, day, price = km + rng.randrange(900), day + rng.randrange(20), price + 900
+    matches = rows_of(market.cross_seller_vehicle_matching(spark, folder(listings=listings)))
+    followers = [row for row in matches if row["record_id"] != row["match_id"]]
+    n_right = sum(row["record_id"][:-1] == row["match_id"][:-1] for row in followers)
+    assert n_right >= 0.85 * len(followers)
+    assert n_right >= 0.9 * 150
+    assert max(row["mileage_range"] for row in matches) <= 2000

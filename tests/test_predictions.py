@@ -183,4 +183,30 @@ def test_planted_errors_get_the_highest_scores(spark, sample, folder):
         assert scores[signal]["main_signal"] == signal
         assert scores[signal]["seller_odd_share"] == 0.75
     assert scores["blank"]["score"] == 0
-    assert np.mean([row["is_suspicious"] for row in result]) < 0.03
+    assert np.mean([row["is_suspicious"] for row in result if not row["n_unreadable"]]) < 0.03
+
+
+def test_odd_mixes_outrank_all_honest_ads(spark, folder):
+    rng = np.random.default_rng(1)
+
+    def ad(record_id, year, factor=1.0, **changes):
+        price = 100_000 * 0.9 ** (2024 - year) * factor * rng.lognormal(0, 0.08)
+        mileage = (2025 - year) * rng.integers(7000, 16_000)
+        car = {"make_orig": "Alva", "model_orig": "One", "kw": "100", "seller_id": record_id}
+        car |= {"production_year": f"01/{year}", "price": f"{price:.0f}", "mileage": str(mileage)}
+        return build.listing(record_id, **(car | changes))
+
+    honest = [ad(f"honest {n}", 1995 + n % 30) for n in range(600)]
+    planted = {
+        "price": [ad("cheap", 2024, price="15000")],
+        "mileage": [ad("wound back", 1996, mileage="900")],
+        "unreadable": [ad("garbled", 2010, price="<span>", mileage="n/a")],
+    }
+    scams = [ad(f"scam {n}", 2010 + n, 0.6, seller_id="too cheap") for n in range(10)]
+    listings = honest + scams + [row for rows in planted.values() for row in rows]
+    result = rows_of(predictions.suspicious_listing_scores(spark, folder(listings=listings)))
+    assert {row["record_id"] for row in result if not row["is_suspicious"]} == {
+        row["record_id"] for row in honest
+    }
+    signals = {row["record_id"]: row["main_signal"] for row in result}
+    assert [signals[row["record_id"]] for (row,) in planted.values()] == list(planted)

@@ -22,6 +22,7 @@ from tests.support import brute_force
 from tests.support import builders as build
 from tests.support.brute_force import Crawl
 from tests.support.compare import assert_rows, rows_of
+from tests.support.shuffles import shuffled
 
 STREAMED_TABLES = ("search_pages", "detail_pages", "staged_records")
 
@@ -56,9 +57,7 @@ def test_new_records_and_their_quarantine(spark, awkward, folder, out):
         SELECT DISTINCT row_id FROM staged_records
         WHERE coalesce(record_id, '') IN ('', 'None', 'nan')
     """
-    assert_rows(
-        spark.read.parquet(f"{out}/quarantine").select("row_id").distinct(), awkward.query(keyless)
-    )
+    assert_rows(spark.read.parquet(f"{out}/quarantine").select("row_id"), awkward.query(keyless))
 
 
 def expected_matches(folder) -> list[dict]:
@@ -83,10 +82,35 @@ def test_cards_meet_their_details_whichever_comes_first(spark, awkward, folder,
     assert_rows(run_in_pieces(spark, stream_card_detail_join, awkward, folder, out), expected)
 
 
-def test_cards_meet_their_details_under_a_lateness_bound(spark, sample):
-    assert_rows(
-        stream_card_detail_join(spark, sample, max_lateness="1 day"), expected_matches(sample)
-    )
+def test_cards_meet_their_details_without_executor_state(spark, sample, out):
+    assert_rows(stream_card_detail_join(spark, sample, out), expected_matches(sample))
+    assert not Path(out, "progress", "state").exists()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [stream_new_records, stream_detail_ingest, stream_failure_bursts, stream_card_detail_join],
+)
+def test_a_batch_shuffles_no_more_after_a_long_history(spark, folder, out, like_a_cluster, job):
+    arriving = folder()
+
+    def deliver(ads: range) -> int:
+        times = {"fetched_at": build.at(0), "scraped_at": build.at(0)}
+        pages = {
+            "search_pages": lambda n: build.fetch(f"{build.FEED}&page=1", build.card(str(n))),
+            "detail_pages": lambda n: build.fetch(
+                f"{build.BASE}/offers/{n}", build.detail_page({"id": str(n)}) if n % 2 else None
+            ),
+            "staged_records": lambda n: {"row_id": n, "record_id": str(n)},
+        }
+        for table, row in pages.items():
+            arriving.deliver(table, [row(n) | times | {"fetch_id": n, "run_id": n} for n in ads])
+        return shuffled(spark, lambda: job(spark, arriving, out))
+
+    batches = range(10), range(10, 20), range(30, 10_000), range(20, 30)
+    _, early, history, late = map(deliver, batches)
+    assert history > 10 * early
+    assert late < 1.5 * early
 
 
 def test_ingest_stores_each_new_ads_first_fetch(spark, data, folder, out):

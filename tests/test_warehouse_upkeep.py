@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.legacy_notation import is_json_object, notation_as_json
+from forecourt.operators.listings import first_loads
 from forecourt.plans import warehouse_upkeep as upkeep
 from forecourt.schema import RECORD_COLUMNS
 from forecourt.sources.outputs import read_current_table
@@ -45,7 +46,9 @@ def test_compacting_a_compacted_table_removes_nothing(spark, awkward, folder, ou
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, awkward, out, monkeypatch):
-    monkeypatch.setattr("forecourt.operators.listings.first_loads", lambda rows: rows.limit(1))
+    monkeypatch.setattr(
+        "forecourt.operators.listings.first_loads", lambda rows: first_loads(rows).limit(1)
+    )
     with pytest.raises(RuntimeError, match="'n_kept': 1,"):
         upkeep.warehouse_compaction(spark, awkward, out)
     with pytest.raises(FileNotFoundError):
