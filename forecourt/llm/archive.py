@@ -1,7 +1,7 @@
 """A content-addressed archive of WARC records, as two Parquet tables in one folder.
 
 `payloads` holds each distinct payload once, under its SHA-256 digest. `heads` holds every record's
-exact header bytes and the digest of its payload. Joining them gives the records back, byte for byte.
+exact header bytes and the digest of its payload. A join gives the records back, byte for byte.
 """
 
 from dataclasses import dataclass

@@ -65,7 +65,7 @@ def benchmark_matches(
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, the `n_items` that it holds and their best `similarity`."""
+    """Per row: `doc_id`, `contaminated`, the `n_items` it holds and their best `similarity`."""
     found = stored(
         _matches(documents, benchmark, matching)
         .groupBy("key")
@@ -228,11 +228,11 @@ def _within_radius(
     index = prints.select(
         "item_print", F.explode(F.concat(*map(nearby_slots, blocks))).alias("slot")
     )
-    probes = windows.select(
-        "*", F.posexplode(F.array(*(slot("print", block) for block in blocks))).alias("block", "slot")
-    )
+    own_slots = F.array(*(slot("print", block) for block in blocks))
+    probes = windows.select("*", F.posexplode(own_slots).alias("block", "slot"))
     difference = F.col("print").bitwiseXOR(F.col("item_print"))
-    close = (F.bit_count(bits_of(difference, bits)) <= matching.block_radius for bits in matching.blocks)
+    distances = (F.bit_count(bits_of(difference, bits)) for bits in matching.blocks)
+    close = (distance <= matching.block_radius for distance in distances)
     first_close_block = F.coalesce(*map(F.when, close, blocks))
     return (
         probes.join(broadcast_if_few(index, n_items * sum(map(len, flips))), "slot")

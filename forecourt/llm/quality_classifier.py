@@ -49,8 +49,8 @@ class QualityClassifier:
             .sort_by("doc_id")
         )
         features = examples["pooled"].combine_chunks().flatten().to_numpy()
-        network = fit_network(features.reshape(-1, vectors.n_features), examples["label"].to_numpy())
-        return cls(vectors, network)
+        features = features.reshape(-1, vectors.n_features)
+        return cls(vectors, fit_network(features, examples["label"].to_numpy()))
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, and as `score` the probability that its text is good."""

@@ -4,9 +4,9 @@ The patterns are generous. They also match digests, placeholders, identifiers an
 the forest learns to tell from secrets by a candidate's length, its changes between classes of
 characters, how much of it dictionary words cover, the path of its text and the words around it.
 
-Texts have `doc_id`, `path` and `text`. A null or empty text has no candidates and a null path counts
-as empty. Repeated rows give their findings once, rows with a null id are scanned like any other,
-and other columns are ignored.
+Texts have `doc_id`, `path` and `text`. A null or empty text has no candidates, and a null path
+counts as empty. Repeated rows give their findings once, rows with a null id are scanned like any
+other, and other columns are ignored.
 """
 
 import re

@@ -1,8 +1,9 @@
 """Allowing and blocking URLs: by explicit rules first, else by boosted trees on their spelling.
 
-A URL's host follows its first `://` up to `/`, `?`, `#` or the end, with A-Z in lower case. Its path
-goes on from there up to `?`, `#` or the end. For a null URL and one without `://` both are empty, so
-no rule fits and the trees decide. Each row is judged on its own, repeats included.
+A URL's host follows its first `://` up to `/`, `?`, `#` or the end, with A-Z in lower case. Its
+path goes on from there up to `?`, `#` or the end. For a null URL and one without `://` both are
+empty, so no rule fits and the trees decide. Each row is judged on its own, repeats included, and
+columns that are not asked for are ignored.
 """
 
 import string
@@ -23,7 +24,7 @@ _SMOOTHING = 10
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and for each `suffix` in their sample how `common` it is and its `excess` of blocks."""
+    """Trees, and for each sampled `suffix` how `common` it is and its `excess` of blocks."""
 
     trees: Ensemble
     suffixes: DataFrame
@@ -136,6 +137,6 @@ def _with_features(parts: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, li
         names = [f"{kind}_common", f"{kind}_excess"]
         # Three rows per sampled URL at most.
         known = F.broadcast(suffixes.toDF(f"{kind}_key", *names))
-        parts = parts.withColumn(f"{kind}_key", _suffix_key(kind)).join(known, f"{kind}_key", "left")
+        parts = parts.join(known, _suffix_key(kind) == F.col(f"{kind}_key"), "left")
         features |= {name: F.coalesce(name, F.lit(0.0)) for name in names}
     return parts.withColumns(features), list(features)

@@ -46,7 +46,7 @@ def test_equals_comparing_all_pairs(spark, like_a_cluster, monkeypatch, n, thres
     for a, b, _ in links:
         low, high = sorted((component[a], component[b]))
         component = {doc_id: low if own == high else own for doc_id, own in component.items()}
-    first = {doc_id: min(d for d in sets if sets[d] == own) if own else doc_id for doc_id, own in sets.items()}
+    first = {a: min(b for b in sets if sets[b] == own) if own else a for a, own in sets.items()}
 
     join = JaccardJoin.of(documents(spark, rows), Similarity(n, threshold))
     assert bag(join.components()) == bag((d, len(sets[d]), component[d]) for d in sets)

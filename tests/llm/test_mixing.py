@@ -34,7 +34,8 @@ def assert_balanced(plan: list, rows: list[tuple]) -> None:
     sizes = {name: sum(row.size for row in own) for name, own in by_source.items()}
     for name, target in reshared_targets(sizes).items():
         own = by_source[name]
-        assert all(row.source_size == sizes[name] and row.target == pytest.approx(target) for row in own)
+        assert all(row.source_size == sizes[name] for row in own)
+        assert all(row.target == pytest.approx(target) for row in own)
         assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 3 for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-5)

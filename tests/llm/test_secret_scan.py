@@ -10,9 +10,10 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents
 
 TEXTS = "doc_id bigint, path string, text string"
 FINDINGS = "path string, before string, candidate string, after string, label int"
+ALPHANUMERIC = string.ascii_letters + string.digits
 
 
-def noise(rng: random.Random, length: int, alphabet: str = string.ascii_letters + "0123456789") -> str:
+def noise(rng: random.Random, length: int, alphabet: str = ALPHANUMERIC) -> str:
     return "".join(rng.choices(alphabet, k=length))
 
 
@@ -35,7 +36,8 @@ def test_forest_uses_spelling_path_and_neighbours(spark):
     rng = random.Random(11)
     rows = [(n, *snippet(rng)) for n in range(2000)]
     table = spark.createDataFrame(rows, f"{TEXTS}, label int")
-    reviewed = find_candidates(table.where("doc_id < 1500")).join(table["doc_id", "label"], "doc_id")
+    labels = table.where("doc_id < 1500").select("doc_id", "label")
+    reviewed = find_candidates(table).join(labels, "doc_id")
     findings = scan_secrets(table.where("doc_id >= 1500"), train_secret_model(reviewed)).collect()
     assert len(findings) == 500
     assert np.mean([row.is_secret == rows[row.doc_id][3] for row in findings]) >= 0.98
@@ -49,13 +51,13 @@ def test_candidates_are_found_at_their_offsets_in_odd_rows(spark):
     key, password, blob = noise(rng, 32), noise(rng, 10), noise(rng, 300_000)
     pieces = [("", key), (" 𝔘é ", key), ("\n", block), (" x ", web_token), (" db://me:", password)]
     pieces += [("@host " + "word " * 200_000, key), (" ", blob)]
-    text, expected = "", []
+    text, expected = "", [(None, 0, key)]
     for gap, candidate in pieces:
         expected.append((1, len(text + gap), candidate))
         text += gap + candidate
     rows = [(1, None, text), (1, None, text), (None, "a", key), *((2, "b", t) for t in ODD_TEXTS)]
     untrained = train_secret_model(spark.createDataFrame([(None,) * 5], FINDINGS))
     findings = scan_secrets(documents(spark, rows, TEXTS), untrained).collect()
-    assert bag((r.doc_id, r.start, r.candidate) for r in findings) == bag([*expected, (None, 0, key)])
+    assert bag((r.doc_id, r.start, r.candidate) for r in findings) == bag(expected)
     assert all(row.score == 0.5 and row.is_secret for row in findings)
     assert scan_secrets(documents(spark, [], TEXTS), untrained).collect() == []

@@ -30,7 +30,8 @@ def expected_tokens(rows, encoding: Encoding) -> list[tuple]:
 
 
 def test_sample_matches_encoding_each_text_whole(spark, corpus):
-    rows = expected_tokens(table_rows(corpus, "documents", "doc_id", "text"), Encoding(vocabulary(), 1))
+    texts = table_rows(corpus, "documents", "doc_id", "text")
+    rows = expected_tokens(texts, Encoding(vocabulary(), 1))
     assert bag(token_shards(spark, corpus)) == bag((*row[:3], zlib.crc32(row[3])) for row in rows)
 
 
