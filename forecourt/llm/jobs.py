@@ -9,7 +9,7 @@ from forecourt.llm.archive import ContentArchive
 from forecourt.llm.decontamination import flag_contaminated
 from forecourt.llm.frames import read_corpus
 from forecourt.llm.jaccard_join import JaccardJoin, Similarity
-from forecourt.llm.line_dedup import drop_repeated_lines
+from forecourt.llm.line_dedup import Nearness, drop_repeated_lines
 from forecourt.llm.mixing import Weights, cycling_weights, plan_mix
 from forecourt.llm.quality_classifier import QualityClassifier
 from forecourt.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -36,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
     """Give every text without the lines that equal or nearly equal an earlier line."""
-    return drop_repeated_lines(read_corpus(spark, data_dir, "documents"), max_edits)
+    return drop_repeated_lines(read_corpus(spark, data_dir, "documents"), Nearness(max_edits))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ leave one of `k + 1` segments of a line intact, so a line that shares no segment
 neighbour and need not emit variants.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,20 +20,38 @@ from forecourt.llm.expressions import WORD, bind, words
 from forecourt.llm.frames import broadcast_if_few, document_key, stored
 from forecourt.operators.skew import join_hot
 
+CHARACTER = r"[^\x20\x09-\x0D]"
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
+
+@dataclass(frozen=True)
+class Nearness:
+    """Lines of `min_length` or more words are near if at most `max_edits` edits apart.
+
+    An edit inserts, deletes or replaces a word, which is a match of the pattern `unit`. With
+    `CHARACTER` as the unit, edits are typing errors. The work per line grows as its length to the
+    power `max_edits`.
+    """
+
+    max_edits: int = 1
+    min_length: int = 6
+    unit: str = WORD
+
+    def __post_init__(self):
+        if not 0 <= self.max_edits < self.min_length:
+            raise ValueError("max_edits must be at least 0 and below min_length")
+
+
+def drop_repeated_lines(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Per row: `doc_id`, the remaining `text`, `n_lines`, and the removed `n_exact` and `n_near`.
 
     Lines end at line feeds and are compared as sequences of words. A line goes if an earlier line,
-    by `doc_id` and line number, has the same words; or if both have at least `min_words` words and
-    are at most `max_edits` inserted, deleted or replaced words apart. It does not matter whether
-    that earlier line stays. The work per line grows as its length to the power `max_edits`.
+    by `doc_id` and line number, has the same words or is near it, whether or not that line stays.
 
     Lines without words stay. A null text stays null and has no lines. Rows equal in `doc_id` and
     `text` are one document and get the same result, and null ids come first. Other columns are
     ignored.
     """
-    repeats = stored(_repeats(documents, max_edits, min_words))
+    repeats = stored(_repeats(documents, nearness))
     by_text = repeats.groupBy("place.key").agg(
         F.sort_array(F.collect_list("place.line")).alias("removed"),
         F.count_if(F.col("edits") == 0).alias("n_exact"),
@@ -48,13 +67,13 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int
     )
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
+def repeated_lines(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """The lines that `drop_repeated_lines` removes, and why.
 
     Each `doc_id` and `line` (from 0) is `edits` away from `earlier_doc_id` and `earlier_line`: the
     first line with the same words or, for that line itself, its earliest neighbour.
     """
-    return _repeats(documents, max_edits, min_words).selectExpr(
+    return _repeats(documents, nearness).selectExpr(
         "place.key.doc_id",
         "place.line",
         "earlier.key.doc_id AS earlier_doc_id",
@@ -63,11 +82,9 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 6)
     )
 
 
-def _repeats(documents: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and below min_words")
+def _repeats(documents: DataFrame, nearness: Nearness) -> DataFrame:
     texts = documents.select(document_key().alias("key"), "text")
-    lines = stored(_summarised_lines(texts, max_edits, min_words))
+    lines = stored(_summarised_lines(texts, nearness))
     distinct = stored(
         lines.groupBy("digest")
         .agg(
@@ -84,23 +101,25 @@ def _repeats(documents: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         .selectExpr("place", "earlier", "0 AS edits")
         .distinct()
     )
-    if not max_edits:
+    if not nearness.max_edits:
         return exact
-    candidates = stored(_with_words(stored(_sharing_a_segment(distinct)), texts))
-    return exact.unionByName(_near_repeats(candidates, max_edits))
+    candidates = stored(_with_words(stored(_sharing_a_segment(distinct)), texts, nearness.unit))
+    return exact.unionByName(_near_repeats(candidates, nearness.max_edits))
 
 
-def _summarised_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _summarised_lines(texts: DataFrame, nearness: Nearness) -> DataFrame:
     """The `place`, the `digest` and the hashed `segments` of every line that has words."""
 
     def summary(sequence: Column) -> Column:
-        segments = F.when(F.size(sequence) >= min_words, _segments(sequence, max_edits))
+        is_long = F.size(sequence) >= nearness.min_length
+        segments = F.when(is_long, _segments(sequence, nearness.max_edits))
         digest = F.unhex(F.md5(F.concat_ws(" ", sequence)))
         return F.array(F.struct(digest.alias("digest"), segments.alias("segments")))
 
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.where(F.col("content").rlike(WORD)).select(
-        F.struct("key", "line").alias("place"), F.inline(bind(words("content"), summary))
+    return lines.where(F.col("content").rlike(nearness.unit)).select(
+        F.struct("key", "line").alias("place"),
+        F.inline(bind(words("content", nearness.unit), summary)),
     )
 
 
@@ -132,14 +151,15 @@ def _shared(holdings: DataFrame) -> DataFrame:
     return join_hot(holdings, spans.where("is_shared").select("hash"), ["hash"], "left_semi")
 
 
-def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_words(lines: DataFrame, texts: DataFrame, unit: str) -> DataFrame:
     """Add the `words` to each line's `id` and `place`."""
     by_text = lines.groupBy("place.key").agg(F.collect_list(F.struct("id", "place")).alias("lines"))
 
     def fetch(contents: Column) -> Column:
-        return F.transform(
-            "lines", lambda line: line.withField("words", words(contents[line["place"]["line"]]))
-        )
+        def with_words(line: Column) -> Column:
+            return line.withField("words", words(contents[line["place"]["line"]], unit))
+
+        return F.transform("lines", with_words)
 
     found = texts.join(broadcast_if_few(by_text, lines.count()), "key")
     return found.select(F.inline(bind(F.split("text", "\n"), fetch)))

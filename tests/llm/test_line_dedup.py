@@ -4,7 +4,7 @@ import pytest
 
 from forecourt.llm import frames
 from forecourt.llm.jobs import line_dedup
-from forecourt.llm.line_dedup import drop_repeated_lines, repeated_lines
+from forecourt.llm.line_dedup import CHARACTER, Nearness, drop_repeated_lines, repeated_lines
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, split_words, table_rows
 
 
@@ -53,7 +53,14 @@ def test_equals_comparing_all_lines(spark, like_a_cluster, monkeypatch, max_edit
     rows = list(zip(rng.sample(range(-500, 500), 96), [*texts, *ODD_TEXTS]))
     expected = comparing_all_lines(rows, max_edits, min_words)
     assert sum(row[4] for row in expected) >= 50 * max_edits
-    assert bag(drop_repeated_lines(documents(spark, rows), max_edits, min_words)) == bag(expected)
+    result = drop_repeated_lines(documents(spark, rows), Nearness(max_edits, min_words))
+    assert bag(result) == bag(expected)
+
+
+def test_characters_as_the_unit_find_typing_errors(spark):
+    rows = [(1, "All rights reserved\nYes"), (2, "Yet\nAll rigts résérved\nAll rihts réserved")]
+    found = repeated_lines(documents(spark, rows), Nearness(2, 10, CHARACTER))
+    assert bag(found) == bag([(2, 2, 1, 0, 2)])
 
 
 def test_a_template_with_thousands_of_fillings_keeps_its_first(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -91,3 +92,18 @@ def test_seek_table_is_checked():
     for cut_off in (file.getvalue()[:-1], b""):
         with pytest.raises(CorruptFile):
             SeekableReader(io.BytesIO(cut_off))
+
+
+def test_shards_of_failed_attempts_are_never_read(spark, out, monkeypatch):
+    class FailingWriter(SeekableWriter):
+        def finish(self) -> None:
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("worker lost")
+            super().finish()
+
+    monkeypatch.setattr("forecourt.llm.token_shards.SeekableWriter", FailingWriter)
+    rows, encoding = [(n, f"text {n}") for n in range(40)], Encoding(vocabulary(), 1)
+    write_token_shards(documents(spark, rows), out, encoding)
+    n_committed = spark.read.parquet(f"{out}/index").select("shard").distinct().count()
+    assert len(list(Path(out, "shards").iterdir())) == 2 * n_committed
+    assert bag(read_token_shards(spark, out)) == bag(expected_tokens(rows, encoding))
