@@ -33,9 +33,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, jobs.SOURCE_WEIGHTS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the token shards, and list each document's place, length and checksum in them."""
-    return jobs.export_tokens(docs)
+    return jobs.export_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -47,9 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, with a Parquet table between each two."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a data folder's documents, with a Parquet table between each two.
+
+    The token store is written to `out_dir`, or else to a new folder in the shared one.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return stored(last(spark, docs, sf_dir, out_dir))
