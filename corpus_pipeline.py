@@ -1,9 +1,13 @@
 """From raw documents to token shards: filter, de-duplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder that
-holds the labels and the benchmark.
+holds the labels and the benchmark. To run all of them:
+
+    spark-submit corpus_pipeline.py DATA_FOLDER TOKEN_STORE
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import jobs
@@ -59,3 +63,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
     return stored(last(spark, docs, sf_dir, out_dir))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    written = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), *sys.argv[1:])
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
