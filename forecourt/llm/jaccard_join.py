@@ -36,6 +36,10 @@ _HASH_BITS = 57
 _PIVOT_BITS = 2
 # The first look at a set must meet one in this many of the n-grams that a link needs.
 _HEAD_EVIDENCE = 6
+# The 64-bit words in a set's bitmap.
+_BITMAP_WORDS = 16
+# The holders of a frequent n-gram are dealt into blocks of about this many.
+_BLOCK_HOLDERS = 1000
 
 
 @dataclass(frozen=True)
@@ -171,26 +175,57 @@ class JaccardJoin:
         )
 
     def _pairs_across_components(self, prefixes: DataFrame) -> DataFrame:
-        """All pairs from different components that meet early enough; `a` is the smaller set."""
+        """The pairs from different components that might link; `a` is the smaller set.
+
+        A node first meets one summary of each other component that holds its n-gram. Where that
+        leaves a chance, it meets the holders block by block, so that a hot n-gram fills many tasks.
+        """
         as_smaller = prefixes.where(self.similarity.links(*map(F.col, ("left", "size", "size"))))
         smaller = as_smaller.selectExpr(
             "rank", "component AS other", "node AS a", "size AS size_a", "left AS left_a"
         )
-        present = smaller.groupBy("rank", "other").agg(
-            F.max("left_a").alias("most_left"), F.min("size_a").alias("least_size")
+        summaries = smaller.groupBy("rank", "other").agg(
+            F.max("left_a").alias("most_left"),
+            F.min("size_a").alias("least_size"),
+            F.ceil(F.count("*") / _BLOCK_HOLDERS).alias("n_blocks"),
         )
-        probes = (
-            join_hot(prefixes, present, ["rank"])
+        probes = stored(
+            join_hot(prefixes, summaries, ["rank"])
             .where("component != other AND least_size <= size")
             .where(self._could_meet("most_left", "least_size"))
         )
+        probed = probes.select("rank", "other", "n_blocks").distinct()
+        bitmaps = stored(self._bitmaps())
+        holders = join_hot(smaller, probed, ["rank", "other"])
+        holders = join_hot(holders, bitmaps.toDF("a", "shared_a", "bitmap_a"), ["a"])
+        holders = holders.withColumn("block", F.pmod(F.xxhash64("a"), "n_blocks"))
+        probes = join_hot(probes, bitmaps, ["node"])
+        probes = probes.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        differing = (f"bit_count(bitmap[{n}] ^ bitmap_a[{n}])" for n in range(_BITMAP_WORDS))
+        most_overlap = F.expr(f"(shared + shared_a - {' - '.join(differing)}) DIV 2")
         return (
-            join_hot(probes, smaller, ["rank", "other"])
+            join_hot(probes, holders, ["rank", "other", "block"])
             .where("size_a < size OR (size_a = size AND a < node)")
             .where(self._could_meet("left_a", "size_a"))
+            .where(self.similarity.links(most_overlap, F.col("size"), F.col("size_a")))
             .selectExpr("a", "node AS b")
         )
 
+    def _bitmaps(self) -> DataFrame:
+        """Each node's number of `shared` n-grams, and a `bitmap` in which each flips one bit.
+
+        Two sets differ in at least as many n-grams as their bitmaps do in bits (Sandes, Teodoro and
+        Melo, "Bitmap filter", Information Systems, 2020).
+        """
+        flips = (
+            f"bit_xor(IF((rank >> 6) % {_BITMAP_WORDS} = {n}, 1L << int(rank & 63), 0))"
+            for n in range(_BITMAP_WORDS)
+        )
+        postings = self.segments.select("node", F.explode("ranks").alias("rank"))
+        return postings.groupBy("node").agg(
+            F.count("*").alias("shared"), F.array(*map(F.expr, flips)).alias("bitmap")
+        )
+
     def _could_meet(self, other_left: str, other_size: str) -> Column:
         return self.similarity.links(F.least("left", other_left), F.col("size"), F.col(other_size))
 

@@ -32,6 +32,7 @@ def all_links(sets: dict, threshold: float) -> list[tuple]:
 @pytest.mark.parametrize("n, threshold, vocabulary", [(4, 0.85, 5000), (1, 0.75, 25), (2, 0.5, 12)])
 def test_equals_comparing_all_pairs(spark, like_a_cluster, monkeypatch, n, threshold, vocabulary):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("forecourt.llm.jaccard_join._BLOCK_HOLDERS", 3)
     rng = random.Random(n)
     common = prose(rng, 6, vocabulary)
     texts = [prose(rng, size, vocabulary) for size in (1, 2, 3, 4, 5, 9, 20, 40, 60, 100, 150)]
