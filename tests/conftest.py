@@ -13,8 +13,6 @@ def spark():
         # A zone with an odd offset and summer time exposes anything that silently assumes UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
-        # The scheduler's counters must be exact after every task.
-        "spark.ui.liveUpdate.period": "0",
         # On data this small, the JVM's optimising compiler would use half of all processor time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -1,16 +1,31 @@
-"""How much the jobs of a test shuffle, according to the scheduler's own counters."""
+"""How much the jobs of a test shuffle, according to an event log kept for just that while."""
 
+import json
 from collections.abc import Callable
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 
 def shuffled(spark, action: Callable[[], object]) -> int:
     """The bytes that all tasks write to shuffles while `action` runs."""
-    context = spark.sparkContext._jsc.sc()
-
-    def so_far() -> int:
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = so_far()
-    action()
-    return so_far() - before
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "events").open() as events:
+            tasks = [json.loads(line) for line in events if '"Task Metrics"' in line]
+    writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks)
+    return sum(write["Shuffle Bytes Written"] for write in writes)

@@ -191,7 +191,7 @@ def test_only_needed_pages_are_parsed_or_shuffled(spark, folder, like_a_cluster,
 
     (few_bytes, few_parsed), (many_bytes, many_parsed) = cost(10), cost(200)
     assert few_parsed == many_parsed == 4
-    assert many_bytes - few_bytes < 50_000
+    assert 0 < few_bytes < many_bytes < few_bytes + 50_000
 
 
 def expected_outcomes(crawl) -> list[dict]:
