@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder, in enough partitions to keep all cores busy with its texts."""
-    reader = spark.read.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
-    files = reader.parquet(table_path(data_dir, table)) if table == "listings" else None
-    return spread(read_table(spark, data_dir, table), _ROW_KEYS[table], scan=files)
+    files = spark.read.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    scan = files.parquet(table_path(data_dir, table))
+    return spread(read_table(spark, data_dir, table), _ROW_KEYS[table], scan=scan)
 
 
 def read_all_ads(spark: SparkSession, data_dir: str) -> DataFrame:
