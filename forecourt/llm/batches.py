@@ -15,8 +15,6 @@ import forecourt
 # The code travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(forecourt)
 
-_SLICE_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Words:
@@ -51,13 +49,17 @@ class Words:
         return (values[start:end] for start, end in pairwise(self.bounds.tolist()))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`batches` cut into slices with a few megabytes of `text`, which bounds a task's memory."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
+    """A task's `batches` in slices with about `slice_bytes` of `text`, which bounds its memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
         for start, end in pairwise([*cuts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker outlives its task, and would keep these pages while the JVM needs them.
+    pa.default_memory_pool().release_unused()
 
 
 def list_array(pieces: list[np.ndarray]) -> pa.ListArray:

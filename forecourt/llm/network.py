@@ -38,7 +38,7 @@ def fit_network(
     random = np.random.default_rng(0)
     n_features = features.shape[1]
     held_out = random.permutation(len(labels)) % 5 == 4
-    inputs, targets = features[~held_out].astype(float), labels[~held_out]
+    inputs, targets = features[~held_out], labels[~held_out]
     prior = np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))
     first = random.normal(0, n_features**-0.5, (n_features, n_hidden))
     layers = (first, np.zeros(n_hidden), np.zeros(n_hidden), np.array([prior]))

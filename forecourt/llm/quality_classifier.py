@@ -4,13 +4,11 @@ A score depends on the text alone. A null or empty text pools to zeros and is sc
 as are repeated rows and rows with a null id. Without usable labels every text scores 0.5.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from forecourt.llm.batches import list_array, small_batches
 from forecourt.llm.frames import labelled_texts
@@ -54,21 +52,31 @@ class QualityClassifier:
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, and as `score` the probability that its text is good."""
-        return documents.select("doc_id", self._score(documents).alias("score"))
+        scored = self._scorer(documents)
+
+        def with_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, scores in scored(batches):
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+
+        texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+        return texts.mapInArrow(with_scores, "doc_id bigint, score double")
 
     def keep_good(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows of `documents`, with all their columns, that score at least `threshold`."""
-        return documents.where(self._score(documents) >= threshold)
+        scored = self._scorer(documents)
+
+        def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.filter(scores >= threshold) for batch, scores in scored(batches))
 
-    def _score(self, documents: DataFrame) -> Column:
+        return documents.mapInArrow(good, documents.schema)
+
+    def _scorer(self, documents: DataFrame) -> Callable:
+        """A function for tasks, which pairs slices of their batches with the slices' scores."""
         shared = documents.sparkSession.sparkContext.broadcast(self.vectors.table)
         network = self.network
 
-        @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
-            vectors = WordVectors(shared.value)
-            parts = small_batches([pa.record_batch({"text": texts})])
-            scores = [network.probabilities(vectors.pool(part["text"])) for part in parts]
-            return pa.array(np.concatenate([[], *scores]))
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in small_batches(batches):
+                yield batch, network.probabilities(WordVectors(shared.value).pool(batch["text"]))
 
-        return score("text")
+        return scored

@@ -71,7 +71,7 @@ def write_token_shards(
         name, written = attempt_file_name("tokens.zst"), 0
         with create_file(f"{path}/shards", name) as file:
             writer = SeekableWriter(file)
-            for batch in small_batches(chain([first], batches)):
+            for batch in small_batches(chain([first], batches), slice_bytes=2 << 20):
                 ids, bounds = encoder.encode(batch["text"])
                 frames, offsets = _write_frames(writer, ids, bounds, frame_tokens)
                 yield pa.record_batch(
