@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def write_token_shards(
     documents: DataFrame,
     path: str,
     encoding: Encoding,
-    shard_text_bytes: int = 128 << 20,
+    shard_text_bytes: int = 256 << 20,
     frame_tokens: int = 1 << 16,
 ) -> None:
     """Encode every whole `text` and write a new token store at `path`.
@@ -137,6 +138,7 @@ class _Encoder:
         largest_id = max(encoding.end_id, *tokenizer.get_vocab().values())
         self._id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
+        self._skips_preparation = _leaves_plain_words_alone(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` with their end ids, and the bounds between the texts."""
@@ -156,13 +158,24 @@ class _Encoder:
         packed = list(map(self._known.get, words.vocabulary))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         new_words = [words.vocabulary[place] for place in missing]
-        new_ids = self._pack(new_words)
+        new_ids = self._pack_words(new_words)
         for place, ids in zip(missing, new_ids):
             packed[place] = ids
         if len(self._known) < _MAX_REMEMBERED_WORDS:
             self._known.update(zip(new_words, new_ids))
         return pa.array(packed, pa.large_binary()).take(words.ids), words.bounds
 
+    def _pack_words(self, words: list[bytes]) -> list[bytes]:
+        """Words of the letters a-z go straight to the tokenizer's model, where that is the same."""
+        tokenize, code = self._tokenizer.model.tokenize, self._id_type.char
+        is_plain = [self._skips_preparation and word.isalpha() and word.islower() for word in words]
+        others = iter(self._pack([word for word, plain in zip(words, is_plain) if not plain]))
+
+        def from_model(word: bytes) -> bytes:
+            return array(code, [token.id for token in tokenize(word.decode())]).tobytes()
+
+        return [from_model(word) if plain else next(others) for word, plain in zip(words, is_plain)]
+
     def _pack(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         return [
@@ -174,6 +187,16 @@ class _Encoder:
         ]
 
 
+def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether no added token, normalizer or pre-tokenizer changes or splits a run of a-z."""
+    word, normalizer, splitter = ascii_lowercase, tokenizer.normalizer, tokenizer.pre_tokenizer
+    return (
+        not any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        and (normalizer is None or normalizer.normalize_str(word) == word)
+        and (splitter is None or splitter.pre_tokenize_str(word) == [(word, (0, len(word)))])
+    )
+
+
 def _write_frames(
     writer: SeekableWriter, ids: np.ndarray, bounds: np.ndarray, frame_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:
