@@ -18,7 +18,11 @@ CORPUS_SCHEMAS = {
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -40,12 +44,14 @@ def stored(rows: DataFrame) -> DataFrame:
     A job of many steps then needs local disk for its largest step, not for their sum.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
+    for name, value in _WHILE_STORING.items():
+        settings.set(name, value)
     try:
         return materialise_as_table(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
