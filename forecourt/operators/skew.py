@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.ordering import Ordering
 
+_FILTER_WORDS = 1 << 21
+
 
 def join_hot(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -47,9 +49,16 @@ def commonest(value: str | Column, count: str) -> Column:
 
 
 def prefilter(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = 1 << 21
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = _FILTER_WORDS
 ) -> DataFrame:
-    """All `rows` whose `keys` occur in `wanted`, and few others, without shuffling `rows`.
+    """All `rows` whose `keys` occur in `wanted`, and few others, without shuffling `rows`."""
+    return sift(rows, wanted, keys, max_words)[0]
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = _FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `keys` may occur in `wanted`, and the rest, whose keys surely do not.
 
     The keys become a Bloom filter of at most `max_words` 64-bit words, so its broadcast is bounded
     however many there are. By default, ten million keys let about 1% of the other rows through. The
@@ -60,7 +69,8 @@ def prefilter(
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({lot} >> {n}) & 63))" for n in (0, 6, 12)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    likely, rest = (rows.join(F.broadcast(words), is_set, how) for how in ("semi", "anti"))
+    return likely, rest
 
 
 def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import linked_groups
 from forecourt.operators.ordering import SLICE, Ordering
-from forecourt.operators.skew import first_rows, join_hot, spread
+from forecourt.operators.skew import first_rows, join_hot, sift, spread
 from tests.support.compare import assert_rows, rows_of
 
 N_ROWS = 30_000
@@ -68,3 +68,13 @@ def test_only_scans_with_few_splits_are_shuffled_for_parsing(spark):
     assert spread(
         many.coalesce(1), "id"
     ).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("max_words, most_likely", [(1, N_ROWS), (1 << 12, N_ROWS // 9)])
+def test_sifting_splits_the_rows_and_misses_no_wanted_key(spark, max_words, most_likely):
+    rows = spark.range(N_ROWS)
+    sides = sift(rows, rows.where("id % 10 = 0"), ["id"], max_words)
+    likely, rest = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(likely + rest) == list(range(N_ROWS))
+    assert all(number % 10 for number in rest)
+    assert len(likely) <= most_likely
