@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import bind, total, words
-from forecourt.llm.frames import broadcast_if_few, document_key, stored
+from forecourt.llm.frames import broadcast_if_few, document_key, join_sparse, stored
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `documents`, with all their columns, that hold no benchmark item."""
     found = stored(_matches(documents, benchmark, matching).select("key").distinct())
-    found = broadcast_if_few(found, found.count())
-    return documents.join(found, document_key() == found["key"], "left_anti")
+    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return join_sparse(rows, found, found.count(), "left_anti").select("row.*")
 
 
 def simhash(features: Column, max_features: int) -> Column:
@@ -125,8 +125,9 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     items = items.withColumn("item_print", simhash(F.col("item_words"), longest or 0))
 
     texts = documents.select(document_key().alias("key"), "text")
-    shares = broadcast_if_few(_shingle_shares(items, matching), n_words or 0)
-    windows = _windows(texts, stored(_promising_stretches(texts, shares, matching)))
+    placed, shares = _placed_shingles(texts, matching), _shingle_shares(items, matching)
+    hits = join_sparse(placed, shares, n_words or 0, on="shingle")
+    windows = _windows(texts, stored(_promising_stretches(hits, matching)))
     # As a generator's output, the fingerprint cannot be copied into the join's conditions.
     printed = windows.withColumn(
         "print", F.explode(F.array(simhash(F.col("window"), longest or 0)))
@@ -160,11 +161,8 @@ def _shingle_shares(items: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _promising_stretches(texts: DataFrame, shares: DataFrame, matching: Matching) -> DataFrame:
-    """`key`, `size` and `first` of each run of `size` windows in which one might match.
-
-    The similarity cannot exceed the share of the item's weight that the window holds.
-    """
+def _placed_shingles(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The hash of every `shingle`, with its text's `key` and the word that it starts `at`."""
     k = matching.shingle_words
 
     def shingles(sequence: Column) -> Column:
@@ -173,7 +171,14 @@ def _promising_stretches(texts: DataFrame, shares: DataFrame, matching: Matching
 
     placed = texts.select("key", F.posexplode(bind(_words("text"), shingles)).alias("at", "parts"))
     hashed = F.xxhash64(*(F.col("parts")[str(place)] for place in range(k)))
-    hits = placed.select("key", "at", hashed.alias("shingle")).join(shares, "shingle")
+    return placed.select("key", "at", hashed.alias("shingle"))
+
+
+def _promising_stretches(hits: DataFrame, matching: Matching) -> DataFrame:
+    """`key`, `size` and `first` of each run of `size` windows in which one might match.
+
+    The similarity cannot exceed the share of the item's weight that the window holds.
+    """
     covering = "explode(array(at - at % size, greatest(at - at % size - size, 0))) AS first"
     return (
         hits.selectExpr("key", "size", "shingle", "share", covering)
@@ -196,7 +201,7 @@ def _windows(texts: DataFrame, stretches: DataFrame) -> DataFrame:
         return F.transform("runs", with_words)
 
     return (
-        texts.join(broadcast_if_few(by_text, stretches.count()), "key")
+        join_sparse(texts, by_text, stretches.count())
         .select("key", F.inline(bind(_words("text"), passages)))
         .where("first = 0 OR size(words) >= size")
         .selectExpr("*", "explode(sequence(0, greatest(size(words) - size, 0))) AS shift")
@@ -235,7 +240,7 @@ def _within_radius(
     close = (distance <= matching.block_radius for distance in distances)
     first_close_block = F.coalesce(*map(F.when, close, blocks))
     return (
-        probes.join(broadcast_if_few(index, n_items * sum(map(len, flips))), "slot")
+        join_sparse(probes, index, n_items * sum(map(len, flips)), on="slot")
         .withColumn("hamming", F.bit_count(difference))
         .where((F.col("hamming") <= matching.radius) & (F.col("block") == first_close_block))
     )

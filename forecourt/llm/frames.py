@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from forecourt.operators.skew import sift
 from forecourt.session import materialise_as_table
 
 CORPUS_SCHEMAS = {
@@ -17,6 +18,8 @@ CORPUS_SCHEMAS = {
 }
 
 MAX_BROADCAST_ROWS = 1_000_000
+# With this many keys, a Bloom filter of the default size lets a third of all other rows through.
+MAX_FILTERED_ROWS = 50_000_000
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -59,6 +62,22 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def join_sparse(
+    rows: DataFrame, facts: DataFrame, n_facts: int, how: str = "inner", on: str = "key"
+) -> DataFrame:
+    """Join heavy `rows`, such as texts, to narrow `facts` about some of them, and move few rows.
+
+    Few facts are broadcast. With more, a Bloom filter picks the rows that go through the shuffle.
+    All rows do so only if the facts would saturate the filter. The result is the same each way.
+    """
+    if not MAX_BROADCAST_ROWS < n_facts <= MAX_FILTERED_ROWS:
+        return rows.join(broadcast_if_few(facts, n_facts), on, how)
+    likely, rest = sift(rows, facts, [on])
+    joined = likely.join(facts, on, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(rest, allowMissingColumns=True) if keeps_unmatched else joined
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of parameters that, unlike `createDataFrame`, starts no Python worker."""
     fields = StructType.fromDDL(schema)

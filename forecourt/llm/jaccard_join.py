@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import list_array, small_batches
-from forecourt.llm.frames import broadcast_if_few, document_key, stored
+from forecourt.llm.frames import document_key, join_sparse, stored
 from forecourt.llm.shingles import shingle_sets
 from forecourt.operators.components import connected_components
 from forecourt.operators.skew import join_hot
@@ -93,7 +93,7 @@ class JaccardJoin:
         members = join_hot(
             sketches.select("key", "n_shingles", "digest"), nodes.drop("key"), ["digest"], "left"
         )
-        chosen = texts.join(broadcast_if_few(nodes.drop("digest"), nodes.count()), "key")
+        chosen = join_sparse(texts, nodes.drop("digest"), nodes.count())
         sets = stored(_sets(chosen.select("node", "text").dropDuplicates(["node"]), similarity))
         return cls(members.drop("digest"), stored(_segments(sets, similarity)), similarity)
 
@@ -253,10 +253,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     surplus = stored(JaccardJoin.of(documents, similarity).surplus())
     n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("is_first")).first()
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_few(surplus, n_surplus), "key", "left_anti")
+    kept = join_sparse(rows, surplus, n_surplus, "left_anti")
     if n_repeated:
-        repeated = broadcast_if_few(surplus.where("is_first"), n_repeated)
-        kept = kept.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        repeated = join_sparse(rows, surplus.where("is_first"), n_repeated, "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["key"]))
     return kept.select("row.*")
 
 

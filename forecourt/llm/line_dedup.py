@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import WORD, bind, words
-from forecourt.llm.frames import broadcast_if_few, document_key, stored
+from forecourt.llm.frames import document_key, join_sparse, stored
 from forecourt.operators.skew import join_hot
 
 CHARACTER = r"[^\x20\x09-\x0D]"
@@ -59,7 +59,7 @@ def drop_repeated_lines(documents: DataFrame, nearness: Nearness = Nearness()) -
     )
     texts = documents.select(document_key().alias("key"), "text")
     remaining = bind(F.split("text", "\n"), lambda lines: _without(lines, F.col("removed")))
-    return texts.join(broadcast_if_few(by_text, repeats.count()), "key", "left").select(
+    return join_sparse(texts, by_text, repeats.count(), "left").select(
         "key.doc_id",
         F.when(F.isnull("removed"), F.col("text")).otherwise(remaining).alias("text"),
         F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
@@ -161,7 +161,7 @@ def _with_words(lines: DataFrame, texts: DataFrame, unit: str) -> DataFrame:
 
         return F.transform("lines", with_words)
 
-    found = texts.join(broadcast_if_few(by_text, lines.count()), "key")
+    found = join_sparse(texts, by_text, lines.count())
     return found.select(F.inline(bind(F.split("text", "\n"), fetch)))
 
 
