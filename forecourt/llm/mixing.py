@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import WORD, or_empty
-from forecourt.llm.frames import broadcast_if_few, document_key, literal_table, stored
+from forecourt.llm.frames import broadcast_if_few, document_key, join_sparse, literal_table, stored
 from forecourt.operators.ordering import Ordering
 from forecourt.operators.skew import join_hot
 
@@ -78,11 +78,22 @@ def plan_mix(documents: DataFrame, weights: Weights, max_copies: int = 3) -> Dat
 def mix_sources(documents: DataFrame, weights: Weights, max_copies: int = 3) -> DataFrame:
     """The rows of `documents`, with all their columns, as often as `plan_mix` takes them.
 
-    Of rows equal in id, text and source, any one stands for all.
+    A row's copies follow from its source's tilt and last winning ticket, so texts are repeated
+    where they are read. Only rows equal in id, text and source are shuffled; one stands for all.
     """
-    taken = _plan(documents, weights, max_copies).where("n_copies > 0").select("unit", "n_copies")
-    rows = documents.select(_unit(), F.struct("*").alias("row")).dropDuplicates(["unit"])
-    return _repeated(rows.join(taken, "unit"), "n_copies").select("row.*")
+    source, plan = ["group", "target", "tilt"], _plan(documents, weights, max_copies)
+    plan = stored(plan.select(*source, "unit", "lot", "won", "n_rows", "n_copies"))
+    last = F.max(F.when(F.col("won"), _ticket())).alias("last")
+    rules = stored(plan.groupBy(*source).agg(last))
+    rules = broadcast_if_few(rules, rules.count())
+    repeats = plan.where("n_rows > 1").selectExpr("unit AS key", "n_copies")
+    if not (n_repeats := repeats.count()):
+        return _copies_by_rule(documents, rules, max_copies)
+    rows = documents.select(_unit().alias("key"), F.struct("*").alias("row"))
+    singles = join_sparse(rows, repeats, n_repeats, "left_anti").select("row.*")
+    merged = join_sparse(rows, repeats.where("n_copies > 0"), n_repeats).dropDuplicates(["key"])
+    copies = _repeated(merged, "n_copies").select("row.*")
+    return _copies_by_rule(singles, rules, max_copies).union(copies)
 
 
 def with_targets(sources: DataFrame, max_copies: int) -> DataFrame:
@@ -105,7 +116,22 @@ def with_targets(sources: DataFrame, max_copies: int) -> DataFrame:
 
 
 def _unit() -> Column:
-    return F.struct(document_key().alias("key"), "source").alias("unit")
+    return F.struct(document_key().alias("key"), "source")
+
+
+def _sized(documents: DataFrame, *more: Column) -> DataFrame:
+    # The source is joined on as a struct, in which null is a value like any other.
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
+    return documents.select(_unit().alias("unit"), F.struct("source").alias("group"), size, *more)
+
+
+def _copies_by_rule(documents: DataFrame, rules: DataFrame, max_copies: int) -> DataFrame:
+    """Repeat rows that have no equal by their source's `tilt` and `last` winning ticket."""
+    rows = join_hot(_sized(documents, F.struct("*").alias("row")), rules, ["group"])
+    drawn = rows.withColumn("rate", _rate(max_copies)).withColumn("lot", _lot(F.col("rate")))
+    won = (_ticket() <= F.col("last")) & (_at_stake(max_copies) > 0)
+    n_copies = F.floor("rate").cast("int") + F.when(won, 1).otherwise(0)
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), n_copies))).select("row.*")
 
 
 def _repeated(rows: DataFrame, count: str) -> DataFrame:
@@ -117,9 +143,7 @@ def _repeated(rows: DataFrame, count: str) -> DataFrame:
 
 def _plan(documents: DataFrame, weights: Weights, max_copies: int) -> DataFrame:
     """Per `unit` of `n_rows` equal rows: their `rate`, and the `n_copies` that they get in all."""
-    # The source is joined on as a struct, in which null is a value like any other.
-    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
-    sized = documents.select(_unit(), F.struct("source").alias("group"), size)
+    sized = _sized(documents)
     units = stored(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")))
     histogram = stored(units.groupBy("group", "size").agg(F.expr("sum(n_rows * size) AS words")))
     sources = histogram.groupBy("group").agg(
@@ -191,14 +215,26 @@ def _newton_step(histogram: DataFrame, columns: Sequence[str], max_copies: int)
     )
 
 
-def _round(rated: DataFrame, max_copies: int) -> DataFrame:
-    """Add `n_copies`: the whole part of what is due, and one more by lot up to the target."""
-    due = F.col("n_rows") * F.col("rate")
+def _lot(due: Column) -> Column:
+    """A unit's place in the draw: the larger the fraction of a copy that is `due`, the earlier."""
     fraction = due - F.floor(due)
     draw = (F.shiftrightunsigned(F.xxhash64("unit"), 12) + 0.5) / 2.0**52
-    drawn = rated.withColumn("lot", 0 - fraction / (1 - fraction) * (1 - draw) / draw)
+    return 0 - fraction / (1 - fraction) * (1 - draw) / draw
+
+
+def _ticket() -> Column:
+    return F.struct("lot", "unit")
+
+
+def _at_stake(max_copies: int) -> Column:
+    """The words that a unit adds to the mix if it wins one more copy."""
+    return F.expr(f"IF(rate < {max_copies}, size, 0)")
+
+
+def _round(rated: DataFrame, max_copies: int) -> DataFrame:
+    """Add `n_copies`: the whole part of what is due, and one more if the unit has `won` it."""
+    due, words = F.col("n_rows") * F.col("rate"), _at_stake(max_copies)
     ordering = Ordering(["group"], ["lot", "unit"])
-    words = F.expr(f"IF(rate < {max_copies}, size, 0)")
-    queued = ordering.with_totals(ordering.sliced(drawn), words)
+    queued = ordering.with_totals(ordering.sliced(rated.withColumn("lot", _lot(due))), words)
     fits = (F.col("certain") + F.col("running_total") - words / 2 < F.col("target")) & (words > 0)
-    return queued.withColumn("n_copies", F.floor(due) + fits.cast("int"))
+    return queued.withColumns({"won": fits, "n_copies": F.floor(due) + fits.cast("int")})

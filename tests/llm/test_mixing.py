@@ -7,6 +7,7 @@ import pytest
 from forecourt.llm.jobs import source_mix
 from forecourt.llm.mixing import cycling_weights, mix_sources, named_weights, plan_mix, with_targets
 from tests.llm.corpus import ODD_TEXTS, bag, documents, split_words, table_rows
+from tests.support.shuffles import shuffled
 
 SOURCED = "doc_id bigint, text string, source string"
 WEIGHTS = cycling_weights((1, 2, 3))
@@ -64,6 +65,18 @@ def test_odd_rows_capped_sources_and_reruns(spark, like_a_cluster):
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+def test_texts_are_repeated_without_being_shuffled(spark, like_a_cluster):
+    rng = random.Random(16)
+    texts = [rng.randbytes(10_000).hex() + " w" * rng.randrange(3) for _ in range(300)]
+    rows = [(n, text, rng.choice(["a", "b", None])) for n, text in enumerate(texts + ODD_TEXTS)]
+    table, mixed = documents(spark, rows, SOURCED), []
+    moved = shuffled(spark, lambda: mixed.extend(mix_sources(table, WEIGHTS).collect()))
+    assert moved < sum(map(len, texts)) / 10
+    plan = plan_mix(table, WEIGHTS).collect()
+    expected = (rows[row.doc_id] for row in plan for _ in range(row.copies))
+    assert bag(row[:3] for row in mixed) == bag(expected)
+
+
 def test_source_without_a_weight_is_left_out(spark):
     rows = [(1, "a b", "kept"), (2, "c d", "kept"), (3, "e f g h", "other")]
     plan = plan_mix(documents(spark, rows, SOURCED), named_weights({"kept": 0.5, "absent": 1}))
@@ -84,3 +97,4 @@ def test_thousands_of_sources(spark):
 
 def test_empty_table(spark):
     assert plan_mix(documents(spark, [], SOURCED), WEIGHTS).collect() == []
+    assert mix_sources(documents(spark, [], SOURCED), WEIGHTS).collect() == []
