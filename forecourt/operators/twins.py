@@ -35,7 +35,8 @@ class Tolerance:
 def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per ad in a match of several sellers; the `match_id` is its anchor's id.
 
-    An ad is `likely` part of its match if it shares the anchor's postal area, else `possible`.
+    An ad is `likely` part of its match if it shares the anchor's postal area and such cars are rare
+    there, else `possible`.
     """
     cars = materialise_as_table(
         ads.dropna(subset=[*_SPECIFICATION, "seller_id", "first_seen"]).where("mileage > 0")
@@ -43,7 +44,7 @@ def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) ->
     links = materialise_as_table(_best_anchors(cars, tolerance))
     # An ad that follows another is no anchor itself.
     followers = links.join(links.selectExpr("record_id AS match_id"), "match_id", "left_anti")
-    anchors = followers.groupBy("match_id").agg(F.bool_or("is_local").alias("is_local"))
+    anchors = followers.groupBy("match_id").agg(F.bool_or("is_likely").alias("is_likely"))
     members = followers.unionByName(anchors.selectExpr("*", "match_id AS record_id")).join(
         cars, "record_id"
     )
@@ -55,7 +56,7 @@ def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) ->
     )
     ad = ["record_id", "match_id", "seller_id", "make", "model", "mileage", "price"]
     return join_hot(members, matches.where("n_sellers > 1"), ["match_id"]).selectExpr(
-        *ad, *matches.columns[1:], "IF(is_local, 'likely', 'possible') AS confidence"
+        *ad, *matches.columns[1:], "IF(is_likely, 'likely', 'possible') AS confidence"
     )
 
 
@@ -85,30 +86,34 @@ def _in_cells(cars: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _best_anchors(cars: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """`record_id`, `match_id` and `is_local` of each ad that fits an earlier one.
+    """`record_id`, `match_id` and `is_likely` of each ad that fits an earlier one.
 
     The rest of a cell's band shows how many such cars there are. Where chance would fill the cell
-    anyway, as in a rental fleet, sharing it is no evidence.
+    anyway, as in a rental fleet, ads of one postal area match with less confidence, and others
+    must be closer in proportion. Equal ads fit at any density.
     """
     placed = _in_cells(cars, tolerance)
     cells = placed.groupBy("band", "cell").agg(F.min("ad").alias("anchor"), F.count("*").alias("n"))
     chance = f"(sum(n) OVER (PARTITION BY band) - n) / {_CELLS_PER_BAND - 1}"
-    telling = cells.withColumn("chance", F.expr(chance)).where(
-        f"n > 1 AND chance <= {tolerance.chance}"
-    )
+    shared = cells.withColumn("chance", F.expr(chance)).where("n > 1")
+    is_rare = f"chance <= {tolerance.chance}"
+    reach = f"IF(is_local OR {is_rare}, 1, {tolerance.chance} / chance)"
     fits = f"""
         ad.record_id != anchor.record_id
-        AND abs(ad.mileage - anchor.mileage) <= {tolerance.km}
-        AND datediff(ad.first_seen, anchor.first_seen) <= {tolerance.days}
-        AND (abs(ad.price - anchor.price) <= {tolerance.price_share} * anchor.price) IS NOT FALSE
+        AND abs(ad.mileage - anchor.mileage) <= {tolerance.km} * reach
+        AND datediff(ad.first_seen, anchor.first_seen) <= {tolerance.days} * reach
+        AND (abs(ad.price - anchor.price) <= {tolerance.price_share} * anchor.price * reach)
+            IS NOT FALSE
         AND (abs(ad.kw - anchor.kw) <= {tolerance.kw}) IS NOT FALSE
         AND (ad.colour = anchor.colour) IS NOT FALSE
     """
+    rank = f"NOT is_local AS is_remote, anchor, NOT (is_local AND {is_rare}) AS is_unsure"
     return (
-        join_hot(placed, telling, ["band", "cell"])
+        join_hot(placed, shared, ["band", "cell"])
+        .withColumn("reach", F.expr(reach))
         .where(fits)
         .groupBy("ad.record_id")
-        .agg(F.expr("min(struct(NOT is_local AS is_remote, anchor)) AS best"))
-        .select("record_id", "best.anchor.record_id", ~F.col("best.is_remote"))
-        .toDF("record_id", "match_id", "is_local")
+        .agg(F.expr(f"min(struct({rank})) AS best"))
+        .select("record_id", "best.anchor.record_id", ~F.col("best.is_unsure"))
+        .toDF("record_id", "match_id", "is_likely")
     )
