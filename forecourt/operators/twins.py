@@ -1,28 +1,35 @@
 """Ads of different sellers that appear to offer one car.
 
-Ads fall into cells by specification, mileage and time, both with and without their postal area and
-colour. Each is measured against the earliest ad of its cells, the anchor, and never against a
-neighbour. So no pairs are formed, and a match cannot creep along a chain of similar cars.
+A match is an ad, its anchor, with later ads that fit it. Ads are measured against the anchor and
+never against a neighbour, so a match cannot creep along a chain of similar cars.
+
+Ads fall into blocks by specification, mileage and time, and within them into cells by place,
+colour, price and power. In each pass a cell offers one ad as an anchor, so its ads are never paired
+with each other. Passes go on until no two unmatched ads of different sellers fit.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import join_hot
-from forecourt.session import materialise_as_table
+from forecourt.operators.skew import first_rows, join_hot
+from forecourt.session import empty_table, materialise_as_table
 
 _SPECIFICATION = ["make", "model", "registered"]
-_TRAITS = "struct(first_seen, record_id, mileage, price, kw, colour)"
-_CELLS_PER_BAND = 20
+_CELL = ["block", "place", "colour", "price_bin", "kw_bin"]
+_MEASURES = ["day", "mileage", "price", "kw"]
+_SLOTS_PER_BAND = 20
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """How far an ad may be from its anchor, and how many unrelated cars may fit as well by chance.
 
-    A missing price, power or colour contradicts nothing.
+    A missing price, power or colour contradicts nothing. Where more cars than `chance` would fit,
+    as in a rental fleet, ads of one postal area match with less confidence, and others must be
+    closer in mileage, time and price, in proportion. Equal ads fit at any density.
     """
 
     km: int = 1000
@@ -41,9 +48,7 @@ def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) ->
     cars = materialise_as_table(
         ads.dropna(subset=[*_SPECIFICATION, "seller_id", "first_seen"]).where("mileage > 0")
     )
-    links = materialise_as_table(_best_anchors(cars, tolerance))
-    # An ad that follows another is no anchor itself.
-    followers = links.join(links.selectExpr("record_id AS match_id"), "match_id", "left_anti")
+    followers = _all_followers(materialise_as_table(_in_cells(cars, tolerance)), tolerance)
     anchors = followers.groupBy("match_id").agg(F.bool_or("is_likely").alias("is_likely"))
     members = followers.unionByName(anchors.selectExpr("*", "match_id AS record_id")).join(
         cars, "record_id"
@@ -55,65 +60,175 @@ def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) ->
         F.expr("min(price) AS lowest_price"),
     )
     ad = ["record_id", "match_id", "seller_id", "make", "model", "mileage", "price"]
-    return join_hot(members, matches.where("n_sellers > 1"), ["match_id"]).selectExpr(
+    return join_hot(members, matches, ["match_id"]).selectExpr(
         *ad, *matches.columns[1:], "IF(is_likely, 'likely', 'possible') AS confidence"
     )
 
 
 def _in_cells(cars: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each ad in its cells. Grids are offset by half a cell, so two close ads share at least one.
+    """Each ad with its cell, which is one tolerance wide in every measure.
 
-    A `band` is a run of cells that differ only in mileage.
+    Its `reach` is the share of the tolerances that holds beyond its postal area.
     """
-    km_cell = f"(mileage + km_grid * {tolerance.km}) DIV {2 * tolerance.km}"
-    day_cell = f"(unix_date(first_seen) + day_grid * {tolerance.days}) DIV {2 * tolerance.days}"
+    ads = cars.selectExpr(
+        *["record_id", "seller_id", "mileage", "price", "kw", "colour"],
+        "xxhash64(make, model, trunc(registered, 'month')) AS specification",
+        "nullif(country || postal_area, country) AS place",
+        "unix_date(first_seen) AS day",
+    )
+    price_bin = f"floor(try_divide(ln(price), log1p({tolerance.price_share})))"
+    placed = ads.join(_chances(ads, tolerance), "record_id").selectExpr(
+        *ads.columns,
+        f"IF(chance > {tolerance.chance}, {tolerance.chance} / chance, 1) AS reach",
+        f"local_chance <= {tolerance.chance} AS is_rare",
+        f"mileage DIV {tolerance.km + 1} AS km_bin",
+        f"day DIV {tolerance.days + 1} AS day_bin",
+        f"coalesce({price_bin}, price) AS price_bin",
+        f"kw DIV {tolerance.kw + 1} AS kw_bin",
+    )
+    return placed.withColumn("block", F.xxhash64("specification", "km_bin", "day_bin"))
+
+
+def _chances(ads: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """How many unrelated cars lie near each ad: `chance` anywhere, `local_chance` in its area.
+
+    A `band` is a run of slots that differ only in mileage, and the rest of a slot's band shows how
+    many such cars there are. Of several offset grids, the one with the fewest counts.
+    """
+    km_slot = f"(mileage + km_grid * {tolerance.km}) DIV {2 * tolerance.km}"
+    day_slot = f"(day + day_grid * {tolerance.days}) DIV {2 * tolerance.days}"
     band = f"""
         xxhash64(
-            make, model, trunc(registered, 'month'), IF(is_local, country || postal_area, ''),
-            IF(by_colour, colour, ''), day_grid, {day_cell},
-            km_grid, {km_cell} DIV {_CELLS_PER_BAND}
+            specification, IF(is_local, place, ''), IF(by_colour, colour, ''),
+            day_grid, {day_slot}, km_grid, {km_slot} DIV {_SLOTS_PER_BAND}
         )
     """
-    return (
-        cars.withColumn("is_local", F.explode(F.lit([True, False])))
-        .where("NOT is_local OR country || postal_area != country")
+    placed = (
+        ads.withColumn("is_local", F.explode(F.lit([True, False])))
+        .where("NOT is_local OR place IS NOT NULL")
         .withColumn("by_colour", F.explode(F.lit([True, False])))
         .where("NOT by_colour OR colour IS NOT NULL")
         .withColumn("km_grid", F.explode(F.lit([0, 1])))
         .withColumn("day_grid", F.explode(F.lit([0, 1])))
-        .selectExpr(f"{band} AS band", f"{km_cell} AS cell", "is_local", f"{_TRAITS} AS ad")
+        .selectExpr(f"{band} AS band", f"{km_slot} AS slot", "is_local", "record_id")
+    )
+    chance = f"(sum(count) OVER (PARTITION BY band) - count) / {_SLOTS_PER_BAND - 1}"
+    slots = placed.groupBy("band", "slot").count().withColumn("chance", F.expr(chance))
+    return (
+        join_hot(placed, slots, ["band", "slot"])
+        .groupBy("record_id")
+        .agg(
+            F.expr("min(chance) FILTER (WHERE NOT is_local) AS chance"),
+            F.expr("min(chance) FILTER (WHERE is_local) AS local_chance"),
+        )
     )
 
 
-def _best_anchors(cars: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """`record_id`, `match_id` and `is_likely` of each ad that fits an earlier one.
+def _all_followers(placed: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """`record_id`, `match_id` and `is_likely` of each ad that follows an anchor.
 
-    The rest of a cell's band shows how many such cars there are. Where chance would fill the cell
-    anyway, as in a rental fleet, ads of one postal area match with less confidence, and others
-    must be closer in proportion. Equal ads fit at any density.
+    Every pass forms a match or rules out an offered ad as an anchor, so the passes come to an end.
+    An ad that is ruled out can still follow another.
     """
-    placed = _in_cells(cars, tolerance)
-    cells = placed.groupBy("band", "cell").agg(F.min("ad").alias("anchor"), F.count("*").alias("n"))
-    chance = f"(sum(n) OVER (PARTITION BY band) - n) / {_CELLS_PER_BAND - 1}"
-    shared = cells.withColumn("chance", F.expr(chance)).where("n > 1")
-    is_rare = f"chance <= {tolerance.chance}"
-    reach = f"IF(is_local OR {is_rare}, 1, {tolerance.chance} / chance)"
-    fits = f"""
-        ad.record_id != anchor.record_id
-        AND abs(ad.mileage - anchor.mileage) <= {tolerance.km} * reach
-        AND datediff(ad.first_seen, anchor.first_seen) <= {tolerance.days} * reach
-        AND (abs(ad.price - anchor.price) <= {tolerance.price_share} * anchor.price * reach)
+    shape = placed.selectExpr("record_id", "record_id AS match_id", "is_rare AS is_likely")
+    found = [empty_table(placed.sparkSession, shape.schema)]
+    unmatched = placed
+    hopeful = materialise_as_table(_hopeful(placed, unmatched, tolerance))
+    while not hopeful.isEmpty():
+        offered = first_rows(hopeful, _CELL, ["day", "record_id"])
+        links = materialise_as_table(_links(unmatched, offered, tolerance))
+        followers = materialise_as_table(_settled(links))
+        found.append(followers)
+        matched = followers.selectExpr("explode(array(record_id, match_id)) AS record_id")
+        viable = links.where("is_rival").selectExpr("match_id AS record_id")
+        ruled_out = offered.select("record_id").join(viable, "record_id", "anti")
+        untried = hopeful.join(matched.union(ruled_out), "record_id", "anti")
+        in_range = unmatched.join(hopeful.select(_blocks_from(0, 1)), "block", "semi")
+        unmatched = materialise_as_table(in_range.join(matched, "record_id", "anti"))
+        hopeful = materialise_as_table(_hopeful(untried, unmatched, tolerance))
+    return materialise_as_table(reduce(DataFrame.unionByName, found))
+
+
+def _blocks_from(*day_steps: int) -> Column:
+    """A row for each `block` that is `day_steps` away in time and at most one step in mileage."""
+    blocks = [
+        F.xxhash64("specification", F.col("km_bin") + km_step, F.col("day_bin") + day_step)
+        for km_step in (-1, 0, 1)
+        for day_step in day_steps
+    ]
+    return F.explode(F.array(*blocks)).alias("block")
+
+
+def _fits(tolerance: Tolerance, day: str, mileage: str, price: str, kw: str) -> Column:
+    """Whether an `ad` with these measures comes after the `anchor` and is close enough to it."""
+    reach = "IF(ad.place = anchor.place, 1, least(ad.reach, anchor.reach))"
+    return F.expr(f"""
+        abs({mileage} - anchor.mileage) <= {tolerance.km} * {reach}
+        AND {day} - anchor.day <= {tolerance.days} * {reach}
+        AND (ad.day > anchor.day OR ad.day = anchor.day AND ad.record_id > anchor.record_id)
+        AND (abs({price} - anchor.price) <= {tolerance.price_share} * anchor.price * {reach})
             IS NOT FALSE
-        AND (abs(ad.kw - anchor.kw) <= {tolerance.kw}) IS NOT FALSE
+        AND (abs({kw} - anchor.kw) <= {tolerance.kw}) IS NOT FALSE
         AND (ad.colour = anchor.colour) IS NOT FALSE
+    """)
+
+
+def _hopeful(untried: DataFrame, unmatched: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """All `untried` ads that a later `unmatched` ad of another seller fits, and a few more.
+
+    A cell counts as one ad that is as close as the cell's ranges allow. That sets aside the stock
+    of a single seller at once, however large it is.
     """
-    rank = f"NOT is_local AS is_remote, anchor, NOT (is_local AND {is_rare}) AS is_unsure"
+    ranged = [*_MEASURES, "seller_id"]
+    cells = unmatched.groupBy(*_CELL, "specification", "km_bin", "day_bin").agg(
+        *[F.min(name).alias(f"min_{name}") for name in ranged],
+        *[F.max(name).alias(name) for name in [*ranged, "record_id", "reach"]],
+    )
+    nearby = cells.drop("block").select("*", _blocks_from(-1, 0))
+    closest = [f"greatest(ad.min_{name}, least(ad.{name}, anchor.{name}))" for name in _MEASURES]
+    has_rival = F.expr("""
+        ad.block = anchor.block
+        AND (ad.min_seller_id != anchor.seller_id OR ad.seller_id != anchor.seller_id)
+    """)
+    may_fit = has_rival & _fits(tolerance, *closest)
+    return untried.alias("anchor").join(nearby.alias("ad"), may_fit, "semi")
+
+
+def _links(unmatched: DataFrame, offered: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ad with every offered anchor that it fits; `is_rival` if their sellers differ."""
+    ads = unmatched.select("block", F.struct("*").alias("ad"))
+    anchors = offered.select(F.struct(*offered.columns).alias("anchor"), _blocks_from(0, 1))
     return (
-        join_hot(placed, shared, ["band", "cell"])
-        .withColumn("reach", F.expr(reach))
-        .where(fits)
-        .groupBy("ad.record_id")
-        .agg(F.expr(f"min(struct({rank})) AS best"))
-        .select("record_id", "best.anchor.record_id", ~F.col("best.is_unsure"))
-        .toDF("record_id", "match_id", "is_likely")
+        join_hot(ads, anchors, ["block"])
+        .where(_fits(tolerance, *[f"ad.{name}" for name in _MEASURES]))
+        .selectExpr(
+            "ad.record_id",
+            "anchor.record_id AS match_id",
+            "anchor.day",
+            "ad.seller_id != anchor.seller_id AS is_rival",
+            "(ad.place = anchor.place) IS TRUE AS is_local",
+            "(ad.place = anchor.place AND ad.is_rare AND anchor.is_rare) IS TRUE AS is_likely",
+        )
     )
+
+
+def _settled(links: DataFrame) -> DataFrame:
+    """The followers of those offered anchors that win an ad of another seller."""
+    rivals = links.where("is_rival").groupBy("match_id")
+    viable = rivals.agg(F.bool_or("is_local").alias("has_local_rival"))
+    links = join_hot(links, viable, ["match_id"])
+    # Ads agree on the order of anchors, so at least one anchor keeps an ad of another seller.
+    option = """struct(
+        NOT (is_local AND has_local_rival) AS is_remote, day, match_id, is_rival, is_likely
+    )"""
+    # An ad that may yet follow another is no anchor in this pass.
+    free = links.join(links.selectExpr("record_id AS match_id"), "match_id", "anti")
+    free = materialise_as_table(free)
+
+    def choices(options: DataFrame) -> DataFrame:
+        best = options.groupBy("record_id").agg(F.expr(f"min({option}) AS best"))
+        return best.select("record_id", "best.*")
+
+    winners = choices(free).where("is_rival").select("match_id").distinct()
+    chosen = choices(join_hot(free, winners, ["match_id"]))
+    return chosen.select("record_id", "match_id", "is_likely")

@@ -1,6 +1,7 @@
 """Matching across sellers where many cars are alike. All ads are made up for the tests."""
 
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 from forecourt.operators.twins import cross_seller_matches
@@ -55,3 +56,53 @@ def test_a_fleet_lowers_confidence_and_hides_no_equal_ads(spark):
     assert {name: (row["match_id"], row["confidence"]) for name, row in rows.items()} == {
         f"{kind} {n}": (f"{kind} 1", "possible") for kind in ("near", "far") for n in (1, 2)
     }
+
+
+def test_an_earlier_ad_hides_no_twins(spark, like_a_cluster):
+    earlier = {
+        "price": [ad("dearer", 50_000, price=60_000), ad("a little cheaper", 50_000, price=27_000)],
+        "power": [ad("stronger", 50_000, kw=104)],
+        "chain": [ad("chain 1", 48_000), ad("chain 2", 49_000)],
+        "seller": [ad("own stock", 49_000, seller_id="seller 1")],
+    }
+    ads = [
+        car | {"model": case}
+        for case, others in earlier.items()
+        for car in [
+            *others,
+            ad(f"{case} a", 50_000, day=1, seller_id="seller 1"),
+            ad(f"{case} b", 50_100, day=2),
+        ]
+    ]
+    expected = {f"{case} {copy}": f"{case} a" for case in earlier for copy in "ab"}
+    expected |= {"chain 1": "chain 1", "chain 2": "chain 1"}
+    assert {name: row["match_id"] for name, row in matched(spark, ads).items()} == expected
+
+
+def test_members_fit_their_anchor_and_no_fitting_pair_is_left(spark):
+    def fits(first, later):
+        limits = {"mileage": 1000, "kw": 3, "price": (first["price"] or 0) / 10}
+        given = [name for name in limits if None not in (first[name], later[name])]
+        return (
+            all(abs(first[name] - later[name]) <= limits[name] for name in given)
+            and 0 <= (later["first_seen"] - first["first_seen"]).days <= 30
+            and len({first["colour"], later["colour"]} - {None}) <= 1
+        )
+
+    rng, ads = Random(2), {}
+    for name in map(str, range(300)):
+        traits = {
+            "price": rng.choice([None, *range(25_000, 40_000, 1500)]),
+            "kw": rng.choice([None, 98, 100, 103, 104]),
+            "colour": rng.choice([None, "white", "red"]),
+            "seller_id": rng.choice("aaaabc"),
+        }
+        ads[name] = ad(name, rng.randrange(1000, 21_000, 100), rng.randrange(90), **traits)
+    rows = matched(spark, list(ads.values()))
+    for name, row in rows.items():
+        assert fits(ads[row["match_id"]], ads[name])
+        assert together(rows, name, row["match_id"]) and row["n_sellers"] > 1
+    left = [ads[name] for name in sorted(ads.keys() - rows.keys())]
+    left.sort(key=lambda car: car["first_seen"])
+    rivals = [(a, b) for a, b in combinations(left, 2) if a["seller_id"] != b["seller_id"]]
+    assert rivals and not any(fits(*pair) for pair in rivals)
