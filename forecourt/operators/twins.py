@@ -46,12 +46,14 @@ def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) ->
     there, else `possible`.
     """
     cars = materialise_as_table(
-        ads.dropna(subset=[*_SPECIFICATION, "seller_id", "first_seen"]).where("mileage > 0")
+        ads.dropna(subset=[*_SPECIFICATION, "seller_id", "first_seen"])
+        .where("mileage > 0")
+        .withColumn("ad_no", F.monotonically_increasing_id())
     )
     followers = _all_followers(materialise_as_table(_in_cells(cars, tolerance)), tolerance)
     anchors = followers.groupBy("match_id").agg(F.bool_or("is_likely").alias("is_likely"))
     members = followers.unionByName(anchors.selectExpr("*", "match_id AS record_id")).join(
-        cars, "record_id"
+        _shuffled(cars), "record_id"
     )
     matches = members.groupBy("match_id").agg(
         F.expr("count(*) AS n_ads"),
@@ -60,25 +62,34 @@ def cross_seller_matches(ads: DataFrame, tolerance: Tolerance = Tolerance()) ->
         F.expr("min(price) AS lowest_price"),
     )
     ad = ["record_id", "match_id", "seller_id", "make", "model", "mileage", "price"]
-    return join_hot(members, matches, ["match_id"]).selectExpr(
+    return join_hot(members, _shuffled(matches), ["match_id"]).selectExpr(
         *ad, *matches.columns[1:], "IF(is_likely, 'likely', 'possible') AS confidence"
     )
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """`rows` as one side of a join in which neither side is broadcast.
+
+    Every table here grows with the ads. Spark judges it by its compressed size and does not count
+    the rows that `explode` adds, so it would gather tables on the driver that do not fit there.
+    """
+    return rows.hint("merge")
+
+
 def _in_cells(cars: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each ad with its cell, which is one tolerance wide in every measure.
 
     Its `reach` is the share of the tolerances that holds beyond its postal area.
     """
     ads = cars.selectExpr(
-        *["record_id", "seller_id", "mileage", "price", "kw", "colour"],
+        *["ad_no", "record_id", "seller_id", "mileage", "price", "kw", "colour"],
         "xxhash64(make, model, trunc(registered, 'month')) AS specification",
         "nullif(country || postal_area, country) AS place",
         "unix_date(first_seen) AS day",
     )
     price_bin = f"floor(try_divide(ln(price), log1p({tolerance.price_share})))"
-    placed = ads.join(_chances(ads, tolerance), "record_id").selectExpr(
-        *ads.columns,
+    placed = ads.join(_shuffled(_chances(ads, tolerance)), "ad_no").selectExpr(
+        *ads.drop("ad_no").columns,
         f"IF(chance > {tolerance.chance}, {tolerance.chance} / chance, 1) AS reach",
         f"local_chance <= {tolerance.chance} AS is_rare",
         f"mileage DIV {tolerance.km + 1} AS km_bin",
@@ -93,7 +104,8 @@ def _chances(ads: DataFrame, tolerance: Tolerance) -> DataFrame:
     """How many unrelated cars lie near each ad: `chance` anywhere, `local_chance` in its area.
 
     A `band` is a run of slots that differ only in mileage, and the rest of a slot's band shows how
-    many such cars there are. Of several offset grids, the one with the fewest counts.
+    many such cars there are. Of several offset grids, the one with the fewest counts. That takes
+    up to 16 rows per ad, so they carry its short `ad_no` in place of its id.
     """
     km_slot = f"(mileage + km_grid * {tolerance.km}) DIV {2 * tolerance.km}"
     day_slot = f"(day + day_grid * {tolerance.days}) DIV {2 * tolerance.days}"
@@ -110,13 +122,13 @@ def _chances(ads: DataFrame, tolerance: Tolerance) -> DataFrame:
         .where("NOT by_colour OR colour IS NOT NULL")
         .withColumn("km_grid", F.explode(F.lit([0, 1])))
         .withColumn("day_grid", F.explode(F.lit([0, 1])))
-        .selectExpr(f"{band} AS band", f"{km_slot} AS slot", "is_local", "record_id")
+        .selectExpr(f"{band} AS band", f"{km_slot} AS slot", "is_local", "ad_no")
     )
     chance = f"(sum(count) OVER (PARTITION BY band) - count) / {_SLOTS_PER_BAND - 1}"
     slots = placed.groupBy("band", "slot").count().withColumn("chance", F.expr(chance))
     return (
-        join_hot(placed, slots, ["band", "slot"])
-        .groupBy("record_id")
+        join_hot(placed, _shuffled(slots), ["band", "slot"])
+        .groupBy("ad_no")
         .agg(
             F.expr("min(chance) FILTER (WHERE NOT is_local) AS chance"),
             F.expr("min(chance) FILTER (WHERE is_local) AS local_chance"),
@@ -141,10 +153,10 @@ def _all_followers(placed: DataFrame, tolerance: Tolerance) -> DataFrame:
         found.append(followers)
         matched = followers.selectExpr("explode(array(record_id, match_id)) AS record_id")
         viable = links.where("is_rival").selectExpr("match_id AS record_id")
-        ruled_out = offered.select("record_id").join(viable, "record_id", "anti")
-        untried = hopeful.join(matched.union(ruled_out), "record_id", "anti")
-        in_range = unmatched.join(hopeful.select(_blocks_from(0, 1)), "block", "semi")
-        unmatched = materialise_as_table(in_range.join(matched, "record_id", "anti"))
+        ruled_out = offered.select("record_id").join(_shuffled(viable), "record_id", "anti")
+        untried = hopeful.join(_shuffled(matched.union(ruled_out)), "record_id", "anti")
+        in_range = unmatched.join(_shuffled(hopeful.select(_blocks_from(0, 1))), "block", "semi")
+        unmatched = materialise_as_table(in_range.join(_shuffled(matched), "record_id", "anti"))
         hopeful = materialise_as_table(_hopeful(untried, unmatched, tolerance))
     return materialise_as_table(reduce(DataFrame.unionByName, found))
 
@@ -191,7 +203,7 @@ def _hopeful(untried: DataFrame, unmatched: DataFrame, tolerance: Tolerance) ->
         AND (ad.min_seller_id != anchor.seller_id OR ad.seller_id != anchor.seller_id)
     """)
     may_fit = has_rival & _fits(tolerance, *closest)
-    return untried.alias("anchor").join(nearby.alias("ad"), may_fit, "semi")
+    return untried.alias("anchor").join(_shuffled(nearby).alias("ad"), may_fit, "semi")
 
 
 def _links(unmatched: DataFrame, offered: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -199,7 +211,7 @@ def _links(unmatched: DataFrame, offered: DataFrame, tolerance: Tolerance) -> Da
     ads = unmatched.select("block", F.struct("*").alias("ad"))
     anchors = offered.select(F.struct(*offered.columns).alias("anchor"), _blocks_from(0, 1))
     return (
-        join_hot(ads, anchors, ["block"])
+        join_hot(ads, _shuffled(anchors), ["block"])
         .where(_fits(tolerance, *[f"ad.{name}" for name in _MEASURES]))
         .selectExpr(
             "ad.record_id",
@@ -216,13 +228,13 @@ def _settled(links: DataFrame) -> DataFrame:
     """The followers of those offered anchors that win an ad of another seller."""
     rivals = links.where("is_rival").groupBy("match_id")
     viable = rivals.agg(F.bool_or("is_local").alias("has_local_rival"))
-    links = join_hot(links, viable, ["match_id"])
+    links = join_hot(links, _shuffled(viable), ["match_id"])
     # Ads agree on the order of anchors, so at least one anchor keeps an ad of another seller.
     option = """struct(
         NOT (is_local AND has_local_rival) AS is_remote, day, match_id, is_rival, is_likely
     )"""
     # An ad that may yet follow another is no anchor in this pass.
-    free = links.join(links.selectExpr("record_id AS match_id"), "match_id", "anti")
+    free = links.join(_shuffled(links.selectExpr("record_id AS match_id")), "match_id", "anti")
     free = materialise_as_table(free)
 
     def choices(options: DataFrame) -> DataFrame:
@@ -230,5 +242,5 @@ def _settled(links: DataFrame) -> DataFrame:
         return best.select("record_id", "best.*")
 
     winners = choices(free).where("is_rival").select("match_id").distinct()
-    chosen = choices(join_hot(free, winners, ["match_id"]))
+    chosen = choices(join_hot(free, _shuffled(winners), ["match_id"]))
     return chosen.select("record_id", "match_id", "is_likely")

@@ -1,4 +1,4 @@
-"""How much the jobs of a test shuffle, according to an event log kept for just that while."""
+"""What the jobs of a test shuffle and broadcast, by an event log kept for just that while."""
 
 import json
 from collections.abc import Callable
@@ -8,6 +8,20 @@ from tempfile import TemporaryDirectory
 
 def shuffled(spark, action: Callable[[], object]) -> int:
     """The bytes that all tasks write to shuffles while `action` runs."""
+    tasks = _events(spark, action, "Task Metrics")
+    writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks)
+    return sum(write["Shuffle Bytes Written"] for write in writes)
+
+
+def planned_steps(spark, action: Callable[[], object]) -> set[str]:
+    """The kinds of step in all plans, adaptive ones included, that are made while `action` runs."""
+    steps = [event["sparkPlanInfo"] for event in _events(spark, action, "sparkPlanInfo")]
+    for step in steps:
+        steps.extend(step["children"])
+    return {step["nodeName"] for step in steps}
+
+
+def _events(spark, action: Callable[[], object], field: str) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -26,6 +40,4 @@ def shuffled(spark, action: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         with Path(folder, "events").open() as events:
-            tasks = [json.loads(line) for line in events if '"Task Metrics"' in line]
-    writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks)
-    return sum(write["Shuffle Bytes Written"] for write in writes)
+            return [json.loads(line) for line in events if f'"{field}"' in line]

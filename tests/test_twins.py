@@ -6,6 +6,7 @@ from random import Random
 
 from forecourt.operators.twins import cross_seller_matches
 from tests.support.compare import rows_of
+from tests.support.shuffles import planned_steps
 
 ADS = """
     record_id string, seller_id string, make string, model string, registered date, price bigint,
@@ -58,6 +59,13 @@ def test_a_fleet_lowers_confidence_and_hides_no_equal_ads(spark):
     }
 
 
+def test_no_table_of_ads_is_gathered_for_a_broadcast(spark):
+    ads, rows = [ad("first", 50_000), ad("twin", 50_100, day=1), ad("other", 90_000)], {}
+    steps = planned_steps(spark, lambda: rows.update(matched(spark, ads)))
+    assert rows.keys() == {"first", "twin"} and together(rows, "first", "twin")
+    assert "Exchange" in steps and "BroadcastExchange" not in steps
+
+
 def test_an_earlier_ad_hides_no_twins(spark, like_a_cluster):
     earlier = {
         "price": [ad("dearer", 50_000, price=60_000), ad("a little cheaper", 50_000, price=27_000)],
