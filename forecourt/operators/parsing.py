@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,11 @@ import forecourt
 # The readers travel with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(forecourt)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+# As Python objects, a page and its fields take several times the page's size.
+_PAGES_AT_ONCE = 256
+
 
 def parse_html(
     pages: DataFrame, reader: Callable[[str], dict], field_types: Mapping[str, str]
@@ -21,13 +26,17 @@ def parse_html(
 
     Every page is read exactly once, however the result is filtered. In return, filters and column
     pruning do not reach below this step, so `pages` should hold only what is needed.
+
+    A worker holds only a few pages at a time, however long the log is. To that end the session's
+    Arrow batches are limited to 2 MB from here on, unless they are smaller already.
     """
+    _limit_batches(pages.sparkSession)
     found = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in field_types.items()))
     schema = StructType([field for field in pages.schema if field.name != "html"] + found.fields)
     found_type, names = to_arrow_type(found), schema.names
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             # Spark does not check that a string is UTF-8, and a fetched page may well not be.
             rows = [
                 None if page is None else reader(page.decode(errors="replace"))
@@ -42,6 +51,19 @@ def parse_html(
     return pages.mapInArrow(parse, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark reads the limit only when a plan runs, so the old one cannot be put back here."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(spark.conf.get(_BATCH_SETTING)) > _BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _PAGES_AT_ONCE):
+            yield batch.slice(start, _PAGES_AT_ONCE)
+
+
 def _encodable(value):
     """`value` with U+FFFD for each lone surrogate, which JSON allows and UTF-8 does not."""
     if isinstance(value, str):
