@@ -3,7 +3,7 @@
 import pytest
 
 from forecourt.operators.parsing import parse_html
-from forecourt.plans import load_cycle
+from forecourt.plans import crawl_monitoring, load_cycle
 from tests.support import builders as build
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -86,3 +86,9 @@ def test_the_load_cycle_holds_few_pages_at_once(spark, long_crawl, largest_batch
     stored = load_cycle.warehouse_load_cycle(spark, long_crawl).select("record_id", "loaded_by")
     assert sorted(stored.collect()) == [(ad, "daily_listing_load") for ad in ADS]
     assert largest_batches("bytes") < 3 << 20
+
+
+def test_counting_wasted_fetches_holds_few_pages_at_once(spark, long_crawl, largest_batches):
+    counts = crawl_monitoring.detail_fetch_waste(spark, long_crawl).select("purpose", "n_fetches")
+    assert counts.collect() == [("needed", 1)] * len(ADS)
+    assert largest_batches("bytes") < 3 << 20
