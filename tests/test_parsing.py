@@ -3,7 +3,7 @@
 import pytest
 
 from forecourt.operators.parsing import parse_html
-from forecourt.plans import crawl_monitoring, load_cycle
+from forecourt.plans import crawl_monitoring, extraction, load_cycle
 from tests.support import builders as build
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -92,3 +92,9 @@ def test_counting_wasted_fetches_holds_few_pages_at_once(spark, long_crawl, larg
     counts = crawl_monitoring.detail_fetch_waste(spark, long_crawl).select("purpose", "n_fetches")
     assert counts.collect() == [("needed", 1)] * len(ADS)
     assert largest_batches("bytes") < 3 << 20
+
+
+def test_reading_documents_holds_few_pages_at_once(spark, long_crawl, largest_batches):
+    fields = extraction.listing_json_fields(spark, long_crawl)
+    assert sorted(row.record_id for row in fields.collect()) == ADS
+    assert largest_batches("bytes") < 3 << 20
