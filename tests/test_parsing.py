@@ -3,7 +3,7 @@
 import pytest
 
 from forecourt.operators.parsing import parse_html
-from forecourt.plans import crawl_monitoring, extraction, load_cycle
+from forecourt.plans import crawl_load, crawl_monitoring, extraction, load_cycle
 from tests.support import builders as build
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -94,6 +94,12 @@ def test_counting_wasted_fetches_holds_few_pages_at_once(spark, long_crawl, larg
     assert largest_batches("bytes") < 3 << 20
 
 
+def test_a_restarted_load_holds_few_pages_at_once(spark, long_crawl, largest_batches):
+    audit = crawl_load.daily_load_restart(spark, long_crawl).select("record_id", "n_rows")
+    assert sorted(audit.collect()) == [(ad, 1) for ad in ADS]
+    assert largest_batches("bytes") < 3 << 20
+
+
 def test_reading_documents_holds_few_pages_at_once(spark, long_crawl, largest_batches):
     fields = extraction.listing_json_fields(spark, long_crawl)
     assert sorted(row.record_id for row in fields.collect()) == ADS
