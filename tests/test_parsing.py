@@ -100,6 +100,12 @@ def test_a_restarted_load_holds_few_pages_at_once(spark, long_crawl, largest_bat
     assert largest_batches("bytes") < 3 << 20
 
 
+def test_merging_records_holds_few_pages_at_once(spark, long_crawl, largest_batches):
+    records = extraction.merged_records(spark, long_crawl).select("record_id", "ad_title")
+    assert sorted(records.collect()) == [(ad, f"Ad {ad}") for ad in ADS]
+    assert largest_batches("bytes") < 3 << 20
+
+
 def test_reading_documents_holds_few_pages_at_once(spark, long_crawl, largest_batches):
     fields = extraction.listing_json_fields(spark, long_crawl)
     assert sorted(row.record_id for row in fields.collect()) == ADS
