@@ -110,3 +110,9 @@ def test_reading_documents_holds_few_pages_at_once(spark, long_crawl, largest_ba
     fields = extraction.listing_json_fields(spark, long_crawl)
     assert sorted(row.record_id for row in fields.collect()) == ADS
     assert largest_batches("bytes") < 3 << 20
+
+
+def test_the_feed_load_holds_few_pages_at_once(spark, long_crawl, largest_batches):
+    appended = crawl_load.newest_first_load(spark, long_crawl)
+    assert sorted(row.record_id for row in appended.collect()) == ADS
+    assert largest_batches("bytes") < 3 << 20
