@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
-from string import ascii_lowercase
+from string import ascii_letters, ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,14 +140,15 @@ class _Encoder:
         self._id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
         self._skips_preparation = _leaves_plain_words_alone(tokenizer)
+        self._folds_case = self._skips_preparation and _lowers_letters(tokenizer)
+        self._marks = _marks_split_off(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` with their end ids, and the bounds between the texts."""
         encode = self._by_word if self._encoding.wordwise else self._by_text
         pieces, piece_bounds = encode(texts)
-        _, offsets, content = pieces.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[piece_bounds] // self._id_type.itemsize
-        ids = np.frombuffer(content, self._id_type, bounds[-1])
+        bounds = _offsets(pieces)[piece_bounds] // self._id_type.itemsize
+        ids = np.frombuffer(pieces.buffers()[2], self._id_type, bounds[-1])
         return np.insert(ids, bounds[1:], self._encoding.end_id), bounds + np.arange(len(bounds))
 
     def _by_text(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -154,16 +156,37 @@ class _Encoder:
         return pa.array(packed, pa.large_binary()), np.arange(len(texts) + 1)
 
     def _by_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """`Word`, `word,` and `WORD!` share the ids of `word`, where that is the same."""
         words = Words.of(texts)
-        packed = list(map(self._known.get, words.vocabulary))
+        halves = self._stems_and_marks(words.vocabulary).dictionary_encode()
+        packed = self._remembered(halves.dictionary).take(halves.indices)
+        return _cut_at(packed, _offsets(packed)[::2]).take(words.ids), words.bounds
+
+    def _stems_and_marks(self, vocabulary: list[bytes]) -> pa.Array:
+        """Two entries per word: its stem, and any marks that close it after an ASCII letter."""
+        words = pa.array(vocabulary, pa.large_binary()).view(pa.large_string())
+        stems = pc.ascii_rtrim(words, self._marks)
+        ends_in_letter = pc.not_equal(stems, pc.ascii_rtrim(stems, ascii_letters))
+        offsets = _offsets(words).repeat(2)[:-1]
+        offsets[1::2] += pc.binary_length(pc.if_else(ends_in_letter, stems, words)).to_numpy()
+        halves = _cut_at(words, offsets)
+        if self._folds_case:
+            # Only stems of ASCII letters are lowered: accents compose differently with capitals.
+            halves = pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves)
+        return halves.view(pa.large_binary())
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of `distinct` words, of which only the unknown ones are encoded."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        new_words = [words.vocabulary[place] for place in missing]
+        new_words = [words[place] for place in missing]
         new_ids = self._pack_words(new_words)
         for place, ids in zip(missing, new_ids):
             packed[place] = ids
         if len(self._known) < _MAX_REMEMBERED_WORDS:
             self._known.update(zip(new_words, new_ids))
-        return pa.array(packed, pa.large_binary()).take(words.ids), words.bounds
+        return pa.array(packed, pa.large_binary())
 
     def _pack_words(self, words: list[bytes]) -> list[bytes]:
         """Words of the letters a-z go straight to the tokenizer's model, where that is the same."""
@@ -197,6 +220,41 @@ def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _lowers_letters(tokenizer: Tokenizer) -> bool:
+    return _pieces(tokenizer, ascii_letters) == [ascii_letters.lower()]
+
+
+def _marks_split_off(tokenizer: Tokenizer) -> bytes:
+    """The ASCII punctuation that is encoded after a letter just as it is on its own."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    word = _pieces(tokenizer, ascii_lowercase)
+    return "".join(
+        mark
+        for mark in punctuation
+        if not any(token.single_word or mark in token.content for token in added)
+        and _pieces(tokenizer, ascii_lowercase + mark) == [*word, mark]
+        and _pieces(tokenizer, mark) == [mark]
+    ).encode()
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model gets for a `text` without added tokens."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = text if normalizer is None else normalizer.normalize_str(text)
+    return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    """The bounds between the entries of a large binary or string array, in bytes."""
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
+
+
+def _cut_at(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The bytes of `values`, divided at other `offsets`."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets)), values.buffers()[2]]
+    return pa.Array.from_buffers(values.type, len(offsets) - 1, buffers)
+
+
 def _write_frames(
     writer: SeekableWriter, ids: np.ndarray, bounds: np.ndarray, frame_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,18 +2,22 @@ import io
 import os
 import random
 import zlib
+from itertools import pairwise, product
 from pathlib import Path
+from string import punctuation
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark import TaskContext
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from forecourt.llm.jobs import token_shards
 from forecourt.llm.seekable import CorruptFile, SeekableReader, SeekableWriter
-from forecourt.llm.token_shards import Encoding, read_token_shards, write_token_shards
+from forecourt.llm.token_shards import Encoding, _Encoder, read_token_shards, write_token_shards
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, table_rows
 
 
@@ -53,6 +57,60 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, name, end_id, wordwise):
     assert bag(read_token_shards(spark, path)) == bag(expected_tokens(rows, encoding))
 
 
+def assert_same_ids_by_word(tokenizer, *batches: list[str]) -> None:
+    encoder = _Encoder(tokenizer, Encoding(vocabulary(), 1, wordwise=True))
+    for texts in batches:
+        ids, bounds = encoder.encode(pa.array(texts))
+        whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == whole
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_closing_marks():
+    tokenizer = Mock(wraps=Tokenizer.from_file(vocabulary()))
+    stems, endings = ["gearbox", "mileage", "sunroof"], ["", ",", ".", "?!"]
+    forms = product(stems, (str.lower, str.title, str.upper), endings)
+    assert_same_ids_by_word(tokenizer, *([case(stem) + ending] for stem, case, ending in forms))
+    prepared = [text for call in tokenizer.encode_batch_fast.mock_calls for text in call.args[0]]
+    assert sorted(prepared) == endings
+    assert sorted(call.args[0] for call in tokenizer.model.tokenize.mock_calls) == stems
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Whitespace()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_special_tokens(["car!", "The"]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("7s", single_word=True)]),
+    ],
+    ids=["as given", "cased", "keeps underscores", "keeps marks", "added words", "whole words"],
+)
+def test_case_and_marks_get_the_ids_of_whole_texts(change):
+    tokenizer, rng = Tokenizer.from_file(vocabulary()), random.Random(3)
+    change(tokenizer)
+    # The garbled texts are made up for the test.
+    letters = ["car", "The", "J", "s", "ll", "7", "é", "İ", "Σ", "ß", "车", "\u030c", "\u0338"]
+    bits = [*punctuation, *letters * 3, *" " * 15, *"''\xa0\x1f", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    assert_same_ids_by_word(tokenizer, ["".join(rng.choices(bits, k=40)) for _ in range(2000)])
+
+
+def test_words_that_are_not_remembered_get_their_ids_too(monkeypatch):
+    monkeypatch.setattr("forecourt.llm.token_shards._MAX_REMEMBERED_WORDS", 2)
+    batches = [[""], ["One car."], [" ", ""], ["\xa0"], ["Two cars, one van."], ["van two ONE"]]
+    assert_same_ids_by_word(Tokenizer.from_file(vocabulary()), *batches)
+
+
+def test_bytes_that_are_no_utf8_are_encoded_as_replacement_characters():
+    # The broken text is made up for the test.
+    text, tokenizer = b"Caf\xc3, \xffCar! \xe2\x82 Van.\x80", Tokenizer.from_file(vocabulary())
+    encoder = _Encoder(tokenizer, Encoding(vocabulary(), 1, wordwise=True))
+    ids, _ = encoder.encode(pa.array([text]).view(pa.string()))
+    whole = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    assert ids.tolist() == [*whole.ids, 1]
+
+
 def test_only_the_frames_of_wanted_documents_are_read(spark, out):
     rng = random.Random(2)
     rows = [(n, " ".join(prose(rng, 50))) for n in range(200)]
