warehouse_backfill: merge a page column by column

Symptom: warehouse_backfill spent most of its CPU in the JVM, in the stage that merges parsed pages into records.
Evidence: That stage took 130 s of JVM CPU for 76,931 fetches. All columns came out of one loop over maps, so the null filter that Spark derives from the join on record_id held 12 copies of the section reading.
Fix: The document and the other sources are now structs, and each column is one coalesce over their fields, so a filter on the id reads only the id. Every page is still parsed whole and once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2503 -> 856 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 242 -> 42 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 9188 -> 2904 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 6.96 GB, longest task 361 -> 93 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1769 -> 712 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 126 -> 35 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -32,13 +32,17 @@ DETAIL_PART_TYPES = {
     "pairs": "array<struct<section string, label string, value string, pair_no int>>",
     "shapes": "array<struct<path string, json_type string>>",
 }
-DOCUMENT_TYPES = {
-    "script_state": "string",
-    "document": "map<string, string>",
-    "zero_or_false": "array<string>",
-    "has_string_id": "boolean",
-    "has_raw_data": "boolean",
-}
+
+
+def document_types(columns: Sequence[str]) -> dict[str, str]:
+    """The types of what `read_detail_page` finds in a document for the given record columns."""
+    return {
+        "script_state": "string",
+        "document": f"struct<{', '.join(f'{name} string' for name in dict.fromkeys(columns))}>",
+        "zero_or_false": "array<string>",
+        "has_string_id": "boolean",
+        "has_raw_data": "boolean",
+    }
 
 
 def read_search_page(markup: str, parts: Sequence[str]) -> dict:
@@ -64,7 +68,7 @@ def read_search_page(markup: str, parts: Sequence[str]) -> dict:
 
 
 def read_detail_page(markup: str, columns: Sequence[str], parts: Sequence[str]) -> dict:
-    """`DOCUMENT_TYPES` for the given record columns, and the requested `DETAIL_PART_TYPES`."""
+    """`document_types` for the given record columns, and the requested `DETAIL_PART_TYPES`."""
     page = Page(markup)
     found = {"pairs": _section_pairs(page)} if "pairs" in parts else {}
     if columns or "shapes" in parts:
@@ -149,11 +153,11 @@ def _document_values(document: object, columns: Sequence[str]) -> dict:
     zero_or_false = [column for column, value in values.items() if value == 0]
 
     description, options = values.pop("description", None), values.pop("options", None)
-    texts = [(column, str(value)) for column, value in values.items() if type(value) in _SCALARS]
+    texts = {column: str(value) for column, value in values.items() if type(value) in _SCALARS}
     if description and isinstance(description, str):
-        texts.append(("description", " ".join(Page(description).stretches())))
+        texts["description"] = " ".join(Page(description).stretches())
     if options and isinstance(options, dict | list):
-        texts.append(("options", write_json(options)))
+        texts["options"] = write_json(options)
     return {
         "document": texts,
         "zero_or_false": zero_or_false,

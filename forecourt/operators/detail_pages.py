@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.fetches import readable_html
-from forecourt.functions.page_readers import DETAIL_PART_TYPES, DOCUMENT_TYPES, read_detail_page
+from forecourt.functions.page_readers import DETAIL_PART_TYPES, document_types, read_detail_page
 from forecourt.operators.equipment import equipment_entries
 from forecourt.operators.parsing import parse_html
 from forecourt.operators.skew import commonest
@@ -29,11 +29,12 @@ _LABEL_COLUMNS = SECTION_LABELS | {
 def parse_detail_pages(
     pages: DataFrame, columns: Sequence[str] = (), parts: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace `html` by the parts `pairs` or `shapes`, and a `document` map with `columns`.
+    """Replace `html` by the parts `pairs` or `shapes`, and a `document` struct with `columns`.
 
     If `record_id` is among the columns, `status` says whether the page is usable and if not, why.
     """
-    types = {part: DETAIL_PART_TYPES[part] for part in parts} | (DOCUMENT_TYPES if columns else {})
+    types = {part: DETAIL_PART_TYPES[part] for part in parts}
+    types |= document_types(columns) if columns else {}
     parsed = parse_html(pages, partial(read_detail_page, columns=columns, parts=parts), types)
     return parsed.withColumn("status", F.expr(_STATUS)) if "record_id" in columns else parsed
 
@@ -59,10 +60,7 @@ def document_texts(detail_pages: DataFrame, columns: Sequence[str]) -> DataFrame
     return (
         parse_detail_pages(with_html(detail_pages, "fetch_id"), columns)
         .where("script_state = 'valid'")
-        .withColumn(
-            "texts", F.transform(F.lit(list(columns)), lambda name: F.col("document")[name])
-        )
-        .selectExpr("fetch_id", *[f"texts[{n}] AS {column}" for n, column in enumerate(columns)])
+        .selectExpr("fetch_id", *[f"document.{column}" for column in columns])
     )
 
 

@@ -3,7 +3,7 @@
 Each column takes the first usable value from the document, then the card, then the sections.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,6 @@ _UNUSABLE_TEXTS = ("", "None", "null")
 
 # Questions to which "no" is an answer. Elsewhere the site uses 0 and false for "not given".
 _YES_OR_NO_COLUMNS = ("vehicle_hadaccident", "vehicle_hasfullservicehistory")
-_IS_PASSED_OVER = (
-    f"array_contains(zero_or_false, name) AND name NOT IN ({sql_list(_YES_OR_NO_COLUMNS)})"
-)
 
 _MERGED_COLUMNS = tuple(column for column in RECORD_COLUMNS if column not in RUN_COLUMNS)
 _MERGED_NAMES = f"array({sql_list(_MERGED_COLUMNS)})"
@@ -61,32 +58,25 @@ def merge_records(
     `pages` are parsed, have `detail_fetched_at`, and may have any of the card's columns. With
     `keep_zeros`, a 0 or false in the document counts as a value in every column.
     """
-    # The outer transform has one element. It makes Spark build the maps once, not once per column.
-    first_usable = f"""
-        transform(array(struct(from_document, from_card, from_section)), ad ->
-            transform({_MERGED_NAMES}, name ->
-                coalesce(ad.from_document[name], ad.from_card[name], ad.from_section[name])
-            )
-        )[0]
-    """
-    merged = _with_all_sources(pages, keep_zeros).selectExpr(
-        *keep, "status", "detail_fetched_at", f"{first_usable} AS merged"
-    )
-    values = {column: f"merged[{n}] AS {column}" for n, column in enumerate(_MERGED_COLUMNS)}
-    return with_run_columns(merged, "detail_fetched_at", site).selectExpr(
-        *keep, "status", *[values.get(column, column) for column in RECORD_COLUMNS]
-    )
+    sources = with_run_columns(_with_all_sources(pages, keep_zeros), "detail_fetched_at", site)
+    # One expression per column: Spark repeats a column's expression in any filter or join on it.
+    values = {
+        name: f"coalesce(from_document.{name}, from_card.{name}, from_section.{name}) AS {name}"
+        for name in _MERGED_COLUMNS
+    }
+    return sources.selectExpr(*keep, "status", *[values.get(name, name) for name in RECORD_COLUMNS])
 
 
 def provenance(pages: DataFrame) -> DataFrame:
     """Per merged column, how many usable pages had it filled by each source."""
-    cases = " ".join(f"WHEN from_{source}[name] IS NOT NULL THEN '{source}'" for source in _SOURCES)
+
+    def origin(name: str) -> str:
+        cases = " ".join(f"WHEN from_{one}.{name} IS NOT NULL THEN '{one}'" for one in _SOURCES)
+        return f"'{name}', CASE {cases} ELSE 'none' END, {_is_passed_over(name)}"
+
     origins = f"""
-        inline_outer(transform({_MERGED_NAMES}, name -> struct(
-            name AS column_name,
-            CASE {cases} ELSE 'none' END AS origin,
-            {_IS_PASSED_OVER} AS is_passed_over
-        )))
+        stack({len(_MERGED_COLUMNS)}, {", ".join(map(origin, _MERGED_COLUMNS))})
+        AS (column_name, origin, is_passed_over)
     """
     seen = _with_all_sources(pages).where("status = 'ok'")
     # These rows count nowhere; they give each column its row even without any record.
@@ -105,44 +95,51 @@ def provenance(pages: DataFrame) -> DataFrame:
 
 def conflicts(pages: DataFrame) -> DataFrame:
     """The columns for which a card and its usable page's document give different values."""
+    pages = pages.withColumnRenamed("guid", "record_id")
+    shared = [name for name in pages.columns if name in _MERGED_COLUMNS]
+    both = ", ".join(f"'{name}', from_document.{name}, from_card.{name}" for name in shared)
+    compared = f"stack({len(shared)}, {both}) AS (column_name, document_value, card_value)"
     return (
-        _with_document_and_card(pages.withColumnRenamed("guid", "record_id"))
+        _with_document_and_card(pages)
         .where("status = 'ok'")
-        .selectExpr(*LINK, "from_card", "explode_outer(from_document) AS (column_name, value)")
-        .selectExpr(
-            *LINK, "column_name", "value AS document_value", "from_card[column_name] AS card_value"
-        )
+        .selectExpr(*LINK, compared)
         .where("lower(document_value) != lower(card_value)")
     )
 
 
 def _with_all_sources(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
-    """Add for each source a map `from_<source>` of its usable values."""
+    """Add for each source a struct `from_<source>` with its usable value, or null, per column."""
     equipment = f"filter(pairs, pair -> pair.section = '{EQUIPMENT_SECTION}')"
     options = "to_json(map_from_arrays(equipment.label, equipment.value))"
-    in_sections = f"""
-        map_from_arrays(
-            section_columns.column_name || array('options'),
-            section_columns.value || array(IF(size(equipment) > 0, {options}, NULL))
-        )
-    """
-    return (
-        with_section_columns(_with_document_and_card(parsed, keep_zeros))
-        .withColumn("equipment", F.expr(equipment))
+    labelled = "map_from_arrays(section_columns.column_name, section_columns.value)"
+    in_sections = {name: f"labelled['{name}']" for name in _MERGED_COLUMNS if name != "record_id"}
+    in_sections["options"] = f"IF(size(equipment) > 0, {options}, NULL)"
+    with_sections = (
+        with_section_columns(parsed)
+        .selectExpr("*", f"{equipment} AS equipment", f"{labelled} AS labelled")
         .withColumn("from_section", _usable(in_sections))
     )
+    return _with_document_and_card(with_sections, keep_zeros)
 
 
 def _with_document_and_card(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
-    given = f"map_filter(document, (name, text) -> NOT ({_IS_PASSED_OVER}))"
-    on_card = ", ".join(f"'{name}', {name}" for name in parsed.columns if name in RECORD_COLUMNS)
-    return parsed.withColumns(
-        {
-            "from_document": _usable("document" if keep_zeros else given),
-            "from_card": _usable(f"CAST(map({on_card}) AS map<string, string>)"),
-        }
-    )
+    given = {
+        name: f"IF({'false' if keep_zeros else _is_passed_over(name)}, NULL, document.{name})"
+        for name in DOCUMENT_PATHS
+    }
+    on_card = {name: f"CAST({name} AS string)" for name in parsed.columns}
+    return parsed.withColumns({"from_document": _usable(given), "from_card": _usable(on_card)})
+
+
+def _is_passed_over(column: str) -> str:
+    return "false" if column in _YES_OR_NO_COLUMNS else f"array_contains(zero_or_false, '{column}')"
+
+
+def _usable(texts: Mapping[str, str]) -> Column:
+    """A struct of all merged columns, with the usable ones among the SQL expressions `texts`."""
 
+    def field(name: str) -> str:
+        text = texts.get(name, "CAST(NULL AS string)")
+        return f"IF({text} NOT IN ({sql_list(_UNUSABLE_TEXTS)}), {text}, NULL) AS {name}"
 
-def _usable(values: str) -> Column:
-    return F.expr(f"map_filter({values}, (_, text) -> text NOT IN ({sql_list(_UNUSABLE_TEXTS)}))")
+    return F.expr(f"struct({', '.join(map(field, _MERGED_COLUMNS))})")
