field_provenance: join flags instead of whole pages

Symptom: field_provenance shuffled about four times what it read, to return 56 rows of counts.
Evidence: Parsed detail pages made up 94 of 136 MB. They went to the join with their cards with every text in them, although the counts ask only whether a value is there.
Fix: Each page and each link's card get flags for the columns they can fill before that join. The counts read only the flags, so Spark leaves the texts out of it. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 742 s, shuffle 1.46 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.34 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 206 -> 180 MB; at 6 GB of input CPU 3358 -> 2926 s, shuffle 8.76 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.04 GB, longest task 75 -> 84 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 759 -> 608 s, shuffle 1.24 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.34 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 206 -> 180 MB.

@@ -1,6 +1,6 @@
 """The links from cards to detail pages, and what became of their fetches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +57,19 @@ def with_parsed_page(
     detail_pages: DataFrame,
     columns: Sequence[str],
     parts: Sequence[str] = (),
+    per_page: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add to the rows of `with_last_fetch` what `parse_detail_pages` finds in that fetch.
 
     The scan of the log drops the other fetches and parses the rest where it reads them, so only the
     fields of needed pages are shuffled. A link without a readable page has the status 'no_page'.
+    `per_page` adds columns before that shuffle, so a job that reads only those moves no others.
     """
     links = materialise_as_table(fetched_links)
     wanted = links.where("http_status = 200").selectExpr("detail_fetch_id AS fetch_id")
     pages = prefilter(with_html(detail_pages, "fetch_id"), wanted, ["fetch_id"])
     parsed = parse_detail_pages(spread(pages, "fetch_id", scan=detail_pages), columns, parts)
+    parsed = per_page(parsed) if per_page else parsed
     # Compressed pages look small enough to broadcast long after they have ceased to be.
     parsed = parsed.withColumnRenamed("fetch_id", "detail_fetch_id").hint("merge")
     return links.join(parsed, "detail_fetch_id", "left").fillna("no_page", "status")

@@ -3,7 +3,7 @@
 Each column takes the first usable value from the document, then the card, then the sections.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +26,29 @@ _YES_OR_NO_COLUMNS = ("vehicle_hadaccident", "vehicle_hasfullservicehistory")
 _MERGED_COLUMNS = tuple(column for column in RECORD_COLUMNS if column not in RUN_COLUMNS)
 _MERGED_NAMES = f"array({sql_list(_MERGED_COLUMNS)})"
 _WHOLE_PAGE = list(DOCUMENT_PATHS), ["pairs"]
-_SOURCES = ("document", "card", "section")
 
 
 def cards_with_pages(
     search_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Per run and link on any result page: its first card, and its last fetch, parsed."""
+    """Per run and link on any result page: its first card, and its last fetch, parsed.
+
+    Card and page each bring flags for the columns that they can fill. These are set before the two
+    are joined, so `provenance`, which needs nothing else, takes no texts through that join.
+    """
     cards = extract_cards(search_pages.where(is_result_page()), site).drop("fetched_at")
-    return with_pages(first_card_per_link(cards, ["fetch_id", "position"]), detail_pages)
+    links = first_card_per_link(cards, ["fetch_id", "position"])
+    return with_pages(_with_card_flags(links), detail_pages, _with_page_flags)
 
 
-def with_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
+def with_pages(
+    links: DataFrame,
+    detail_pages: DataFrame,
+    per_page: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add to each link its run's last fetch, parsed for everything that a merge needs."""
-    return with_parsed_page(with_last_fetch(links, detail_pages), detail_pages, *_WHOLE_PAGE)
+    fetched = with_last_fetch(links, detail_pages)
+    return with_parsed_page(fetched, detail_pages, *_WHOLE_PAGE, per_page)
 
 
 def records_without_cards(fetches: DataFrame, keep: Sequence[str], site: Site) -> DataFrame:
@@ -69,26 +78,28 @@ def merge_records(
 
 def provenance(pages: DataFrame) -> DataFrame:
     """Per merged column, how many usable pages had it filled by each source."""
-
-    def origin(name: str) -> str:
-        cases = " ".join(f"WHEN from_{one}.{name} IS NOT NULL THEN '{one}'" for one in _SOURCES)
-        return f"'{name}', CASE {cases} ELSE 'none' END, {_is_passed_over(name)}"
-
-    origins = f"""
-        stack({len(_MERGED_COLUMNS)}, {", ".join(map(origin, _MERGED_COLUMNS))})
-        AS (column_name, origin, is_passed_over)
+    if "on_card" not in pages.columns:
+        pages = _with_card_flags(_with_page_flags(pages))
+    on_card = _array(
+        f"on_card.{name}" if name in pages.columns else "false" for name in _MERGED_COLUMNS
+    )
+    flags = f"""
+        inline_outer(arrays_zip({_MERGED_NAMES}, in_document, {on_card}, in_section, passed_over))
+        AS (column_name, in_document, on_card, in_section, passed_over)
     """
-    seen = _with_all_sources(pages).where("status = 'ok'")
     # These rows count nowhere; they give each column its row even without any record.
     all_columns = pages.sparkSession.sql(f"SELECT explode({_MERGED_NAMES}) AS column_name")
     return (
-        seen.selectExpr(origins)
+        pages.where("status = 'ok'")
+        .selectExpr(flags)
         .unionByName(all_columns, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            *[F.expr(f"count_if(origin = '{source}') AS from_{source}") for source in _SOURCES],
-            F.expr("count_if(origin = 'none') AS n_unfilled"),
-            F.expr("count_if(is_passed_over) AS n_zero_or_false"),
+            F.expr("count_if(in_document) AS from_document"),
+            F.expr("count_if(on_card AND NOT in_document) AS from_card"),
+            F.expr("count_if(in_section AND NOT (in_document OR on_card)) AS from_section"),
+            F.expr("count_if(NOT (in_document OR on_card OR in_section)) AS n_unfilled"),
+            F.expr("count_if(passed_over) AS n_zero_or_false"),
         )
     )
 
@@ -107,6 +118,24 @@ def conflicts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_card_flags(cards: DataFrame) -> DataFrame:
+    """Add the struct `on_card`: for each of the card's columns, whether its value is usable."""
+    names = [name for name in cards.columns if name in _MERGED_COLUMNS]
+    flags = [f"({_is_usable(f'string({name})')}) IS TRUE AS {name}" for name in names]
+    return cards.withColumn("on_card", F.expr(f"struct({', '.join(flags)})"))
+
+
+def _with_page_flags(parsed: DataFrame) -> DataFrame:
+    """Add the arrays `in_document`, `in_section` and `passed_over`, a flag per merged column."""
+    flags = {
+        "in_document": [f"from_document.{name} IS NOT NULL" for name in _MERGED_COLUMNS],
+        "in_section": [f"from_section.{name} IS NOT NULL" for name in _MERGED_COLUMNS],
+        "passed_over": [_is_passed_over(name) for name in _MERGED_COLUMNS],
+    }
+    arrays = [f"{_array(per_column)} AS {name}" for name, per_column in flags.items()]
+    return _with_all_sources(parsed).selectExpr(*parsed.columns, *arrays)
+
+
 def _with_all_sources(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
     """Add for each source a struct `from_<source>` with its usable value, or null, per column."""
     equipment = f"filter(pairs, pair -> pair.section = '{EQUIPMENT_SECTION}')"
@@ -135,11 +164,19 @@ def _is_passed_over(column: str) -> str:
     return "false" if column in _YES_OR_NO_COLUMNS else f"array_contains(zero_or_false, '{column}')"
 
 
+def _is_usable(text: str) -> str:
+    return f"{text} NOT IN ({sql_list(_UNUSABLE_TEXTS)})"
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def _usable(texts: Mapping[str, str]) -> Column:
     """A struct of all merged columns, with the usable ones among the SQL expressions `texts`."""
 
     def field(name: str) -> str:
         text = texts.get(name, "CAST(NULL AS string)")
-        return f"IF({text} NOT IN ({sql_list(_UNUSABLE_TEXTS)}), {text}, NULL) AS {name}"
+        return f"IF({_is_usable(text)}, {text}, NULL) AS {name}"
 
     return F.expr(f"struct({', '.join(map(field, _MERGED_COLUMNS))})")

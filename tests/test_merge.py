@@ -1,12 +1,18 @@
 """What the merge costs, by its plans, and how it treats odd pages. All pages are made up."""
 
+from random import Random
+
 from forecourt.operators.backfill import latest_page_values
-from forecourt.operators.merge import records_without_cards
+from forecourt.operators.merge import provenance, records_without_cards, with_pages
 from forecourt.operators.records import known_ids
+from forecourt.plans.extraction import field_provenance
 from forecourt.plans.warehouse_upkeep import warehouse_backfill
 from forecourt.settings import DEFAULT_SITE
 from forecourt.sources.tables import read_table
 from tests.support import builders as build
+from tests.support.shuffles import shuffled
+
+RESULTS = f"{build.FEED}&page=1"
 
 
 def test_joining_on_the_merged_id_does_not_repeat_the_merge(spark, awkward):
@@ -40,3 +46,44 @@ def test_backfill_copes_with_null_repeated_and_empty_values(spark, folder):
         ("a", "seats", "2", 2, 1),
         ("a", "vehicle_hadaccident", "False", 2, 2),
     ]
+
+
+def test_provenance_shuffles_no_texts_of_detail_pages(spark, folder, like_a_cluster):
+    def cost(n_bytes: int) -> int:
+        cards, fetches = [], []
+        for n in range(100):
+            text = Random(n).randbytes(n_bytes).hex()
+            notes = build.section("seller-notes", [("engine", text)])
+            page = build.detail_page({"id": f"ad{n}", "description": text}, notes)
+            cards.append(build.card(f"ad{n}"))
+            fetches.append(build.fetch(f"{build.BASE}/offers/ad{n}", page))
+        crawl = folder(search_pages=build.fetch_log(build.fetch(RESULTS, "".join(cards))))
+        # With a file for every core, the pages are parsed where they are read.
+        for part in range(4):
+            crawl.deliver("detail_pages", build.fetch_log(*fetches)[part::4])
+        return shuffled(spark, lambda: field_provenance(spark, crawl).collect())
+
+    assert 0 < cost(5000) < cost(1) + 5000
+
+
+def test_provenance_copes_with_null_repeated_and_empty_values(spark, folder):
+    document = {"id": "a", "prices": {"public": {"priceRaw": 0}}, "vehicle": {"hadAccident": False}}
+    page = build.detail_page(document, build.section("basic-details", [("price", "7")]))
+    prices = {"a": "5", "b": "None", "c": "", "keyless": "5", "empty": "5", "unfetched": "5"}
+    cards = "".join(build.card(ad, price=price) for ad, price in prices.items()) + "<article>"
+    pages = {"a": page, "b": page, "c": page, "keyless": build.detail_page({}), "empty": None}
+    details = [build.fetch(f"{build.BASE}/offers/{ad}", html) for ad, html in pages.items()]
+    searches = [build.fetch(RESULTS, cards, run_id=run_id) for run_id in (1, 1, None)]
+    crawl = folder(
+        search_pages=build.fetch_log(*searches),
+        detail_pages=build.fetch_log(*details, *details, build.fetch(None, page, run_id=None)),
+    )
+    counts = {name: rest for name, *rest in field_provenance(spark, crawl).collect()}
+    assert counts["price"] == [0, 1, 2, 0, 3]
+    assert counts["vehicle_hadaccident"] == [3, 0, 0, 0, 0]
+    assert counts["model_orig"] == [0, 0, 0, 3, 0]
+
+    link = spark.createDataFrame([(1, f"{build.BASE}/offers/a")], "run_id bigint, ad_url string")
+    unflagged = with_pages(link, read_table(spark, crawl, "detail_pages"))
+    counts = {name: rest for name, *rest in provenance(unflagged).collect()}
+    assert (counts["ad_url"], counts["price"]) == ([0, 1, 0, 0, 0], [0, 0, 1, 0, 1])
