comparable_offers: search each slice of the offers in one pass

Symptom: comparable_offers shuffled about seven times what it read.
Evidence: The offers went through seven shuffles. The last two, which joined every mileage's candidate list back to every offer, took 130 of 284 MB.
Fix: Offers are cut into even slices by group, mileage and id, and a window finds the neighbours inside each slice. Only the few cars at a slice's ends go through the numbering and the join, so a large group or a common mileage is spread over many tasks.
Effect: at 1 GB of input CPU 548 -> 538 s, shuffle 2.36 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 243 -> 135 MB; at 6 GB of input CPU 1862 -> 1898 s, shuffle 12.08 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.56 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 527 -> 536 s, shuffle 2.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 243 -> 68 MB.

@@ -1,35 +1,46 @@
 """Each offer's nearest neighbours by mileage among the offers of its make, model and year.
 
 The offers of such a group that share a mileage form a rung. They all choose their k neighbours
-from the same k + 1 candidates, and those stand no more than k rungs away. So the search runs over
-rungs, and the work per offer is constant however large a group is and however many offers tie.
+from the same k + 1 candidates, and those stand no more than k rungs away. So the work per offer is
+constant however large a group is and however many offers tie.
+
+The offers are cut into even slices by group and mileage, and each slice is searched in one pass.
+Only the few cars at the ends of a slice are compared with those of other slices.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.offers import each_once, named_offers
-from forecourt.operators.ordering import Ordering
+from forecourt.operators.ordering import SLICE, Ordering
 from forecourt.operators.skew import first_rows, join_hot
 from forecourt.operators.taxonomy import MODEL
 from forecourt.session import materialise
 
 _GROUP = [*MODEL, "first_reg_year"]
 _RUNG = [*_GROUP, "mileage"]
+_CAR = ["mileage", "offer_id", "price"]
 
 
 def comparables(offers: DataFrame, k: int = 5, block_size: int = 10_000) -> DataFrame:
     """Per offer a summary of its `k` nearest neighbours; ties go to the lower offer id."""
-    cars = materialise(each_once(named_offers(offers).where("price > 0"), *_RUNG, "price").dropna())
-    rungs = (
-        first_rows(cars, _RUNG, ["offer_id"], k + 1)
-        .groupBy(*_RUNG)
-        .agg(F.collect_list(F.struct("mileage", "offer_id", "price")).alias("cars"))
+    n_slices = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usable = named_offers(offers).where("price > 0").select(*_GROUP, *_CAR).dropna()
+    # Copies of an offer fall into the same range, so dropping them needs no shuffle of its own.
+    once = each_once(usable.repartitionByRange(n_slices, *_RUNG, "offer_id"), *_RUNG, "price")
+    cars = materialise(once.withColumn(SLICE, F.spark_partition_id()))
+    # A sorted slice compresses better in the shuffle, and leaves the window little to sort.
+    searched = (
+        cars.sortWithinPartitions(*_GROUP, *_CAR)
+        .withColumn("is_visitor", F.lit(False))
+        .unionByName(_visitors(cars, k, block_size).withColumn("is_visitor", F.lit(True)))
+        .repartitionById(n_slices, SLICE)
     )
     others = "filter(candidates, car -> car.offer_id != offer_id)"
     total_price = "aggregate(nearest, 0D, (total, car) -> total + car.price)"
     return (
-        join_hot(cars, _candidates(rungs, k, block_size), _RUNG)
+        _with_candidates_in_slice(searched, k)
+        .where("NOT is_visitor")
         .selectExpr("offer_id", f"slice({others}, 1, {k}) AS nearest")
         .selectExpr(
             "offer_id",
@@ -41,6 +52,47 @@ def comparables(offers: DataFrame, k: int = 5, block_size: int = 10_000) -> Data
     )
 
 
+def _with_candidates_in_slice(cars: DataFrame, k: int) -> DataFrame:
+    """Add `candidates`: the k + 1 cars of the slice that are nearest to a car's rung.
+
+    Only the first k + 1 cars of a rung can be chosen. Among those, the candidates are at most k
+    places ahead and 2k places back, because a lower rung's first choice is at its far end.
+    """
+    line = f"OVER (PARTITION BY {', '.join(_GROUP)}, {SLICE} ORDER BY {', '.join(_CAR)})"
+    eligible = f"IF(lag(mileage, {k + 1}) {line} = mileage, NULL, struct({', '.join(_CAR)}))"
+    behind = [f"lag(eligible, {n}) IGNORE NULLS {line}" for n in range(1, 2 * k + 1)]
+    ahead = [f"lead(eligible, {n}) {line}" for n in range(1, k + 1)]
+    return (
+        cars.selectExpr("*", f"{eligible} AS eligible")
+        .selectExpr("*", f"array({', '.join(['eligible', *behind, *ahead])}) AS nearby")
+        .selectExpr(*cars.columns, f"{_nearest('array_compact(nearby)', k + 1)} AS candidates")
+    )
+
+
+def _visitors(cars: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Per slice, the cars of other slices that its own may choose.
+
+    Such a car is among the k + 1 at an end of its slice, and a candidate for an end of this one.
+    """
+    lowest, highest = (
+        first_rows(cars, [SLICE], [*map(direction, _RUNG), "offer_id", "price"], k + 1)
+        for direction in (F.asc, F.desc)
+    )
+    ends = materialise(lowest.union(highest).distinct())
+    rungs = (
+        first_rows(ends, _RUNG, ["offer_id", "price"], k + 1)
+        .groupBy(*_RUNG)
+        .agg(F.collect_list(F.struct(*_CAR)).alias("cars"))
+    )
+    return (
+        join_hot(ends, _candidates(rungs, k, block_size), _RUNG)
+        .select(*_GROUP, SLICE, F.inline("candidates"))
+        .select(*ends.columns)
+        .distinct()
+        .exceptAll(ends)
+    )
+
+
 def _candidates(rungs: DataFrame, k: int, block_size: int) -> DataFrame:
     """Per rung, the k + 1 cars nearest to it, nearest first.
 
@@ -48,16 +100,22 @@ def _candidates(rungs: DataFrame, k: int, block_size: int) -> DataFrame:
     """
     blocks = f"sequence((rung_no - {k}) DIV {block_size}, (rung_no + {k}) DIV {block_size})"
     around = Window.partitionBy(*_GROUP, "block").orderBy("rung_no").rowsBetween(-k, k)
-    with_gaps = """
-        transform(flatten(nearby), car -> struct(
-            abs(car.mileage - mileage) AS gap, car.offer_id AS offer_id, car.price AS price
-        ))
-    """
     return (
         Ordering(_GROUP, ["mileage"])
         .numbered(rungs, "rung_no")
         .withColumn("block", F.explode(F.expr(blocks)))
         .withColumn("nearby", F.collect_list("cars").over(around))
         .where(f"block = rung_no DIV {block_size}")
-        .selectExpr(*_RUNG, f"slice(sort_array({with_gaps}), 1, {k + 1}) AS candidates")
+        .selectExpr(*_RUNG, f"{_nearest('flatten(nearby)', k + 1)} AS candidates")
     )
+
+
+def _nearest(cars: str, n: int) -> str:
+    """SQL for the `n` of an array of `cars` with the smallest `gap` to the row's mileage."""
+    with_gaps = f"""
+        transform({cars}, car -> struct(
+            abs(car.mileage - mileage) AS gap,
+            car.offer_id AS offer_id, car.price AS price, car.mileage AS mileage
+        ))
+    """
+    return f"slice(sort_array({with_gaps}), 1, {n})"

@@ -6,11 +6,11 @@ from pathlib import Path
 from tempfile import TemporaryDirectory
 
 
-def shuffled(spark, action: Callable[[], object]) -> int:
-    """The bytes that all tasks write to shuffles while `action` runs."""
+def shuffled(spark, action: Callable[[], object], unit: str = "Bytes") -> int:
+    """The "Bytes" or "Records" that all tasks write to shuffles while `action` runs."""
     tasks = _events(spark, action, "Task Metrics")
     writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks)
-    return sum(write["Shuffle Bytes Written"] for write in writes)
+    return sum(write[f"Shuffle {unit} Written"] for write in writes)
 
 
 def planned_steps(spark, action: Callable[[], object]) -> set[str]:
